@@ -3,9 +3,14 @@
 from collections.abc import Iterable
 
 
+def is_finite(value: str) -> str:
+    """The value is neither NaN nor infinite. Spark orders NaN above infinity."""
+    return f"abs({value}) < double('inf')"
+
+
 def finite(value: str) -> str:
     """The value, or null where it is NaN or infinite."""
-    return f"if(abs({value}) < double('inf'), {value}, null)"
+    return f"if({is_finite(value)}, {value}, null)"
 
 
 def ratio_or_zero(numerator: str, denominator: str) -> str:
@@ -22,6 +27,16 @@ def array_of(items: Iterable) -> str:
     return f"array({', '.join(map(str, items))})"
 
 
+def leading_bits(value: str, bits: int) -> str:
+    """A key that never falls as the value rises and is shared by values that round to the same leading ``bits``.
+
+    This is Veltkamp's splitting of a double. The value is scaled down first, so that the product cannot overflow.
+    """
+    small = f"({value} * {double_literal(2.0**-53)})"
+    product = f"({small} * {double_literal(2 ** (53 - bits) + 1)})"
+    return f"({product} - ({product} - {small}))"
+
+
 def varies(value: str) -> str:
     """Aggregate: the values are not all equal. A computed variance cannot tell, as it is seldom exactly 0."""
     return f"min({value}) < max({value})"

@@ -1,17 +1,30 @@
-"""Predicates and derived values of one payment whose missing values are already null."""
+"""Predicates and derived values of one payment."""
 
-from cardsieve.functions.numeric import array_of
-from cardsieve.schema import FEATURES, INPUTS
+from collections.abc import Sequence
 
-IS_LABELLED = "is_fraud is not null"
-# A model can score the row: every input is there and the amount has a logarithm.
-IS_COMPLETE = " and ".join([*(f"{name} is not null" for name in INPUTS), "amount > -1"])
-# A model can learn from the row.
-IS_USABLE = f"{IS_LABELLED} and {IS_COMPLETE}"
+from cardsieve.functions.numeric import array_of, finite, is_finite
+from cardsieve.schema import DATA_COLUMNS, FEATURES, INPUTS
+
+IS_LABELLED = "is_fraud in (0, 1)"
+# A model can score the row: every input is a finite number and the amount has a logarithm.
+IS_COMPLETE = " and ".join([*map(is_finite, INPUTS), "amount > -1"])
 
 # The logarithm tames the amount's long tail. The hour replaces absolute time, which says nothing about another week.
 AMOUNT_LOG = "log1p(amount)"
 TIME_HOUR = "pmod(time_s, 86400D) / 3600"
-DAY_NO = "floor(time_s / 86400)"
+DAY_NO = f"floor({finite('time_s')} / 86400)"
 
 FEATURE_ARRAY = array_of(FEATURES)
+
+FINGERPRINT = ("print_a", "print_b")
+
+
+def fingerprint(columns: Sequence[str] = DATA_COLUMNS) -> list[str]:
+    """The two ``FINGERPRINT`` columns: 128 bits that stand for a row's values at a sixteenth of their size.
+
+    Null equals null and -0.0 equals 0.0. Rows that differ in one value never share a fingerprint, and the chance
+    that any two of a trillion different rows do is about 1e-15.
+    """
+    # xxhash64 skips nulls, which would make it blind to the column in which a gap lies.
+    values = array_of(f"coalesce(double({name}), double('nan'))" for name in columns)
+    return [f"xxhash64({seed}, {values}) as {half}" for seed, half in enumerate(FINGERPRINT)]

@@ -1,8 +1,18 @@
-"""Between Arrow list columns and numpy matrices."""
+"""Between Arrow and numpy."""
+
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+# Numpy's cost per call no longer matters at this many rows, and thirty columns of them take 16 MB.
+CHUNK_ROWS = 65_536
+
+
+def as_columns(arrays: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    """One matrix row per array; nulls become NaN."""
+    return np.array([array.to_numpy(zero_copy_only=False) for array in arrays], float)
+
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """One matrix row per list; null elements become NaN."""
@@ -14,3 +24,16 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def as_lists(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in the same order, about ``CHUNK_ROWS`` at a time."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= CHUNK_ROWS:
+            yield pa.Table.from_batches(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(waiting)

@@ -1,9 +1,14 @@
-"""Outputs and SHAP values of a tree ensemble for one batch of rows."""
+"""Outputs and SHAP values of a tree ensemble for one batch of rows, given as ``columns``: features by rows."""
 
+from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+# Trees are explained in branches of about this many splits, which rows can pass in at most 2 ** 11 ways.
+BRANCH_SPLITS = 11
+
 
 class Ensemble(NamedTuple):
     """The nodes of all trees in parallel arrays, tree after tree. A leaf is its own left and right child."""
@@ -17,16 +22,16 @@ class Ensemble(NamedTuple):
     cover: np.ndarray
 
 
-def leaf_sums(trees: Ensemble, rows: np.ndarray) -> np.ndarray:
+def leaf_sums(trees: Ensemble, columns: np.ndarray) -> np.ndarray:
     """For each row, the sum of the leaves it reaches. A value equal to the split goes left."""
-    cells, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-    children = trees.children.ravel()
+    cells, children = columns.ravel(), trees.children.ravel()
+    rows, column_start = np.arange(columns.shape[1]), trees.feature * columns.shape[1]
     total = np.zeros(len(rows))
     for root, depth in zip(trees.roots, trees.depths):
-        node = root
-        for _ in range(depth):
-            goes_right = cells.take(row_starts + trees.feature.take(node)) > trees.split_at.take(node)
-            node = children.take(2 * node + goes_right)
+        node = children.take(2 * root + (columns[trees.feature[root]] > trees.split_at[root]))
+        for _ in range(depth - 1):
+            goes_right = cells.take(column_start.take(node) + rows) > trees.split_at.take(node)
+            node = children.take(node + node + goes_right)
         total += trees.leaf_value.take(node)
     return total
 
@@ -37,40 +42,77 @@ def expected_leaf_sum(trees: Ensemble) -> float:
     return float((weighted / trees.cover[trees.roots]).sum())
 
 
-def shap_values(trees: Ensemble, rows: np.ndarray) -> np.ndarray:
-    """Exact path-dependent Shapley values of ``leaf_sums`` (Lundberg, Erion and Lee, 2018), rows by features.
+def shap_values(trees: Ensemble, columns: np.ndarray) -> np.ndarray:
+    """Exact path-dependent Shapley values of ``leaf_sums`` (Lundberg, Erion and Lee, 2018), features by rows.
 
-    Let each feature be known with probability t. A leaf is then reached with a weight that has one factor
-    per feature on its path: t if the row follows all its splits, plus (1 - t) times the cover they keep.
-    A Shapley value is the integral over t of the difference that knowing the feature makes (Owen, 1972).
-    That is a polynomial of degree below the depth, which Gauss-Legendre points integrate exactly.
+    What the leaves of a branch contribute depends only on how a row passes the splits above them. So it is worked
+    out for one row of each kind and looked up for the others.
     """
-    columns = np.ascontiguousarray(rows.T)
     shap = np.zeros_like(columns)
     points, weights = np.polynomial.legendre.leggauss(max(1, (int(trees.depths.max(initial=0)) + 1) // 2))
     t, weights = (points[:, None] + 1) / 2, weights[:, None] / 2
+    for root in trees.roots.tolist():
+        for stem, splits in _branches(trees, (root,)):
+            kind = np.zeros(columns.shape[1], np.min_scalar_type(2 ** len(splits) - 1))
+            for node in splits:
+                kind += kind + (columns[trees.feature[node]] > trees.split_at[node])
+            _, examples, example_of_row = np.unique(kind, return_index=True, return_inverse=True)
+            for feature, values in _branch_shap(trees, stem, columns.take(examples, axis=1), t, weights).items():
+                shap[feature] += values.take(example_of_row)
+    return shap
+
+
+def _splits_below(trees: Ensemble, node: int) -> list[int]:
+    left, right = trees.children[node].tolist()
+    return [] if left == node else [node, *_splits_below(trees, left), *_splits_below(trees, right)]
+
+
+def _branches(trees: Ensemble, stem: tuple[int, ...]) -> Iterator[tuple[tuple[int, ...], list[int]]]:
+    """Share out the leaves below a ``stem``, a path from the root: (a longer stem, the splits on and below it)."""
+    splits = [*stem[:-1], *_splits_below(trees, stem[-1])]
+    if len(splits) <= max(BRANCH_SPLITS, len(stem)):
+        yield stem, splits
+    else:
+        for child in trees.children[stem[-1]].tolist():
+            yield from _branches(trees, (*stem, child))
+
+
+def _branch_shap(
+    trees: Ensemble, stem: tuple[int, ...], columns: np.ndarray, t: np.ndarray, weights: np.ndarray
+) -> dict[int, np.ndarray]:
+    """By feature, the part of the Shapley values that is due to the leaves below a stem.
+
+    Let each feature be known with probability t. A leaf is then reached with a weight that has one factor
+    per feature on its path: t if the row follows all its splits, plus (1 - t) times the cover they keep.
+    A Shapley value is the integral over t of the difference that knowing the feature makes (Owen, 1972).
+    That is a polynomial of degree below the depth, which the Gauss-Legendre points ``t`` integrate exactly.
+    """
+    shap = defaultdict(float)
+    next_on_stem = dict(zip(stem, stem[1:]))
 
     def weighted_leaves(node: int, reach, path: dict):
         """The sum of value times weight over the leaves below a node, crediting each split on the way back."""
-        left, right = trees.children[node]
+        left, right = trees.children[node].tolist()
         if left == node:
             return trees.leaf_value[node] * reach
-        feature = trees.feature[node]
+        feature = int(trees.feature[node])
         followed, kept, factor, effect = path.get(feature, (True, 1.0, 1.0, 0.0))
         others = reach / factor if feature in path else reach
-        goes_left = columns[feature] <= trees.split_at[node]
+        goes_right = columns[feature] > trees.split_at[node]
         total = 0.0
-        for child, taken in ((left, goes_left), (right, ~goes_left)):
+        for child, taken in ((left, ~goes_right), (right, goes_right)):
+            if next_on_stem.get(node, child) != child:
+                continue
             follows, keeps = followed & taken, kept * trees.cover[child] / trees.cover[node]
-            known = follows.astype(float)
-            new_factor = t * known + (1 - t) * keeps
-            new_effect = weights * (known - keeps) / new_factor
-            below = weighted_leaves(child, others * new_factor, {**path, feature: (follows, keeps, new_factor, new_effect)})
+            lift = follows - keeps
+            new_factor = keeps + t * lift
+            new_effect = weights * lift / new_factor
+            longer_path = {**path, feature: (follows, keeps, new_factor, new_effect)}
+            below = weighted_leaves(child, others * new_factor, longer_path)
             # An earlier split on the same feature credits these leaves too, so its share is taken back.
             shap[feature] += (below * (new_effect - effect)).sum(axis=0)
             total = total + below
         return total
 
-    for root in trees.roots:
-        weighted_leaves(root, 1.0, {})
-    return shap.T
+    weighted_leaves(stem[0], 1.0, {})
+    return shap

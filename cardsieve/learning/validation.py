@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.numeric import array_of
 from cardsieve.learning.logistic import fit_logistic
 from cardsieve.learning.training_set import TrainingSet
-from cardsieve.operators.features import Scaler, scaler_statistics
+from cardsieve.operators.features import Scaler, feature_values, scaler_statistics
 from cardsieve.operators.scoring import logistic
 from cardsieve.schema import FEATURES
 from cardsieve.session import CONCURRENT_ACTIONS, concurrently
@@ -48,10 +48,14 @@ def out_of_sample_scores(features: DataFrame, part: str, teaches: Callable) -> D
         model = fit_logistic(train, balanced=True).model
         return target, train.size, model.intercept, model.weights, scaler.centers, scaler.spreads
 
+    def once_per_target(targets: tuple[int, ...], rows: DataFrame) -> DataFrame:
+        repeated = rows.selectExpr("*", f"explode({array_of(f'{target}L' for target in targets)}) as target")
+        return repeated.where(teaches(F.col(part), F.col("target")))
+
     models = []
     for targets in batched(taught, CONCURRENT_ACTIONS):
-        lessons = features.selectExpr("*", f"explode({array_of(f'{target}L' for target in targets)}) as target")
-        statistics = scaler_statistics(lessons.where(teaches(F.col(part), F.col("target"))), ["target"]).collect()
+        regroup = partial(once_per_target, targets)
+        statistics = scaler_statistics(feature_values(features, part), ["target"], regroup).collect()
         models += concurrently(spark, *(partial(fit, target, statistics) for target in targets))
 
     table = literal_table(spark, models, f"{part} bigint, {_MODEL_SCHEMA}")

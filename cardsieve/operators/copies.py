@@ -1,28 +1,25 @@
-"""Copies: payments that are equal in all 31 data columns, whatever their ids.
+"""Copies: payments that are equal in all 31 data columns, whatever their ids. Null equals null and -0.0 equals 0.0.
 
-Rows are compared by value, never by hash. Null equals null and -0.0 equals 0.0. Every grouping
-combines map-side, so a payment repeated a billion times reaches the shuffle once per task.
+Where the payments themselves are wanted, they are grouped by their values. Where ids and counts will do, only
+a ``fingerprint`` of the values is shuffled. Every grouping combines map-side, so a payment that is repeated
+a billion times reaches the shuffle once per task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.payments import IS_LABELLED, IS_USABLE
+from cardsieve.functions.payments import FINGERPRINT, IS_LABELLED, fingerprint
 from cardsieve.operators.joins import lookup
 from cardsieve.schema import DATA_COLUMNS, INPUTS
 from cardsieve.sources.workspace import materialize
 
 
-def _content(columns: Sequence[str] = DATA_COLUMNS) -> Column:
-    return F.expr(f"struct({', '.join(columns)}) as content")
-
-
 def first_copies(payments: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Of each set of copies the row with the lowest ``txn_id``, and the set's size as ``copy_count``."""
     others = [name for name in payments.columns if name not in ("txn_id", *DATA_COLUMNS, *within)]
-    sets = payments.groupBy(_content(), *within).agg(
+    sets = payments.groupBy(F.expr(f"struct({', '.join(DATA_COLUMNS)}) as content"), *within).agg(
         F.min("txn_id").alias("txn_id"),
         *(F.min_by(name, "txn_id").alias(name) for name in others),
         F.count("*").alias("copy_count"),
@@ -30,56 +27,61 @@ def first_copies(payments: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return sets.select("txn_id", *within, *others, "content.*", "copy_count")
 
 
-def clean(payments: DataFrame) -> DataFrame:
-    """The rows to train or test on: complete, labelled, and each payment once."""
-    return first_copies(payments.where(IS_USABLE))
+def fingerprints(payments: DataFrame, *keep: str) -> DataFrame:
+    """Each payment's ``txn_id``, ``is_fraud``, the ``keep`` columns and its fingerprint."""
+    return payments.selectExpr("txn_id", "is_fraud", *keep, *fingerprint())
 
 
-def repeated_sets(payments: DataFrame, *more: Column) -> DataFrame:
-    """One row per set of two or more copies: ``content``, ``first_txn_id``, ``copy_count`` and further aggregates."""
-    sets = payments.groupBy(_content()).agg(
-        F.min("txn_id").alias("first_txn_id"), F.count("*").alias("copy_count"), *more
-    )
-    return sets.where("copy_count > 1")
+def first_ids(payments: DataFrame) -> DataFrame:
+    """``txn_id`` and ``is_fraud`` of the rows that ``first_copies`` keeps."""
+    sets = fingerprints(payments).groupBy(*FINGERPRINT, "is_fraud").agg(F.min("txn_id").alias("txn_id"))
+    return sets.select("txn_id", "is_fraud")
+
+
+def repeated_sets(prints: DataFrame, *more: str) -> DataFrame:
+    """One row per fingerprint that occurs twice or more: ``first_txn_id``, ``copy_count`` and further aggregates."""
+    aggregates = ("min(txn_id) as first_txn_id", "count(*) as copy_count", *more)
+    return materialize(prints.groupBy(*FINGERPRINT).agg(*map(F.expr, aggregates)).where("copy_count > 1"))
 
 
-def with_sets(payments: DataFrame, sets: DataFrame, how: str = "inner") -> DataFrame:
-    """Give each payment the columns of the set it belongs to."""
-    keyed = payments.select("*", _content())
-    return lookup(keyed, materialize(sets), ["content"], how=how, salt_by="txn_id").drop("content")
+def with_sets(prints: DataFrame, *more: str, how: str = "inner") -> DataFrame:
+    """Give each of the ``fingerprints`` the columns of its repeated set. A left join keeps the single rows too."""
+    prints = materialize(prints)
+    return lookup(prints, repeated_sets(prints, *more), FINGERPRINT, how).drop(*FINGERPRINT)
+
+
+def timed_sets(payments: DataFrame) -> DataFrame:
+    """The ``repeated_sets`` with their ``time_s``."""
+    return repeated_sets(fingerprints(payments, "time_s"), "min(time_s) as time_s")
 
 
 def first_duplicates(payments: DataFrame, sets: DataFrame, limit: int) -> DataFrame:
-    """The first rows of ``repeated_sets`` in value order, missing values last, numbered by ``position``."""
-    leading = sets.orderBy(*(F.asc_nulls_last(f"content.{name}") for name in DATA_COLUMNS)).limit(limit)
+    """The first rows of the ``timed_sets`` in value order, missing values last, numbered by ``position``."""
+    # Time leads the order, so payments after the earliest sets are out of the running.
+    times = [row.time_s for row in sets.orderBy(F.asc_nulls_last("time_s")).take(limit)]
+    early = F.lit(True) if None in times else F.col("time_s") <= max(times, default=None)
+    marked = payments.where(early).selectExpr("*", *fingerprint())
     order = [*map(F.asc_nulls_last, DATA_COLUMNS), "txn_id"]
-    first = with_sets(payments, leading.select("content"), "semi").orderBy(*order).limit(limit)
+    first = lookup(marked, sets.where(early).select(*FINGERPRINT), FINGERPRINT, "semi").orderBy(*order).limit(limit)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "txn_id", *DATA_COLUMNS)
 
 
 def label_conflicts(payments: DataFrame) -> DataFrame:
     """One row per set of equal inputs that was recorded both as legit and as fraud."""
-    groups = (
-        payments.where(IS_LABELLED)
-        .groupBy(_content(INPUTS))
-        .agg(
-            F.expr("min(txn_id) as first_txn_id"),
-            F.expr("min(if(is_fraud = 1, txn_id, null)) as first_fraud_txn_id"),
-            F.expr("count_if(is_fraud = 0) as n_legit"),
-            F.expr("count_if(is_fraud = 1) as n_fraud"),
-        )
+    prints = payments.where(IS_LABELLED).selectExpr("txn_id", "is_fraud", *fingerprint(INPUTS))
+    groups = prints.groupBy(*FINGERPRINT).agg(
+        F.expr("min(txn_id) as first_txn_id"),
+        F.expr("min(if(is_fraud = 1, txn_id, null)) as first_fraud_txn_id"),
+        F.expr("count_if(is_fraud = 0) as n_legit"),
+        F.expr("count_if(is_fraud = 1) as n_fraud"),
     )
-    return groups.where("n_legit > 0 and n_fraud > 0").drop("content")
+    return groups.where("n_legit > 0 and n_fraud > 0").drop(*FINGERPRINT)
 
 
 def leaked_rows(train: DataFrame, test: DataFrame) -> DataFrame:
-    """The test rows that have copies in train, with ``train_copies`` and ``first_train_txn_id``."""
-    both = train.select(_content(), F.col("txn_id").alias("train_id")).unionByName(
-        test.select(_content()), allowMissingColumns=True
-    )
-    sets = both.groupBy("content").agg(
-        F.count("train_id").alias("train_copies"),
-        F.min("train_id").alias("first_train_txn_id"),
-        F.count("*").alias("all_copies"),
-    )
-    return with_sets(test, sets.where("train_copies between 1 and all_copies - 1").drop("all_copies"))
+    """``txn_id`` and ``is_fraud`` of the test rows that have copies in train, ``train_copies`` and the first of them."""
+    seen = fingerprints(train).groupBy(*FINGERPRINT)
+    seen = seen.agg(F.count("*").alias("train_copies"), F.min("txn_id").alias("first_train_txn_id"))
+    tested = materialize(fingerprints(test))
+    shared = materialize(seen.join(tested.select(*FINGERPRINT).distinct(), list(FINGERPRINT)))
+    return lookup(tested, shared, FINGERPRINT).drop(*FINGERPRINT)

@@ -1,30 +1,30 @@
 """How the values of a series are spread: summaries, outlier bounds, box plots and histograms.
 
-A series is the ``value``s that share the ``keys``, as ``quantiles.as_series`` lays them out.
+A series is the ``value``s that share the ``keys``, as ``quantiles.as_series`` lays them out. No key is null.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.numeric import sample_std
-from cardsieve.operators.joins import join_on, lookup
-from cardsieve.operators.quantiles import exact_quantiles, series_extents
+from cardsieve.operators.joins import lookup
+from cardsieve.operators.quantiles import Regroup, coarse_cells, exact_quantiles
 from cardsieve.sources.workspace import materialize
 
 SUBSETS = ("all", "legit", "fraud")
 BOX_COLUMNS = ("n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_fliers")
 
 # A value within 1e-9 of a bound is on it, so floating-point noise in the bound makes no outliers.
-IS_BELOW = "lower_bound - value > 1e-9"
-IS_ABOVE = "value - upper_bound > 1e-9"
+_IS_BELOW = "lower_bound - value > 1e-9"
+_IS_ABOVE = "value - upper_bound > 1e-9"
+_BOUNDS = ("q1 - 1.5D * (q3 - q1) as lower_bound", "q3 + 1.5D * (q3 - q1) as upper_bound")
 
 
-def by_subset(payments: DataFrame) -> DataFrame:
+def by_subset(rows: DataFrame) -> DataFrame:
     """Each row once under the ``subset`` 'all' and, if labelled, once more under 'legit' or 'fraud'."""
     subsets = "case is_fraud when 0 then array('all', 'legit') when 1 then array('all', 'fraud') else array('all') end"
-    return payments.selectExpr("*", f"explode({subsets}) as subset")
+    return rows.selectExpr("*", f"explode({subsets}) as subset")
 
 
 def missing_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,34 +33,46 @@ def missing_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.unpivot("n_rows", list(columns), "column_name", "missing_count").where("missing_count > 0")
 
 
-def describe(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of each series."""
-    moments = materialize(series_extents(values, keys, "avg(value) as mean", f"{sample_std('value')} as std"))
-    summary = join_on(moments, exact_quantiles(values, keys, extents=moments).drop("n"), keys)
+def describe(values: DataFrame, keys: Sequence[str], regroup: Regroup | None = None) -> DataFrame:
+    """Count, mean, sample standard deviation, extremes and exact quartiles of each series.
+
+    The moments are pooled from the cells that the quartiles need anyway, so they cost no scan of their own.
+    """
+    values = values if regroup else values.select(*keys, "value")
+    cells = materialize(coarse_cells(values, keys, "avg(value) as cell_mean", "var_pop(value) as cell_variance"))
+    series = Window.partitionBy(*keys)
+    mean = F.sum(F.col("size") * F.col("cell_mean")).over(series) / F.sum("size").over(series)
+    variance = "sum(size * (cell_variance + pow(cell_mean - mean, 2))) / (sum(size) - 1)"
+    aggregates = (
+        "max(mean) as mean",
+        f"case when min(low) < max(high) then sqrt({variance}) when sum(size) > 1 then 0D end as std",
+        "min(low) as min_value",
+        "max(high) as max_value",
+    )
+    centred = (regroup(cells) if regroup else cells).withColumn("mean", mean)
+    moments = centred.groupBy(*keys).agg(*map(F.expr, aggregates))
+    summary = moments.join(exact_quantiles(values, keys, regroup=regroup, cells=cells), list(keys))
     return summary.select(*keys, "n", "mean", "std", "min_value", "q1", "median", "q3", "max_value")
 
 
-def with_bounds(values: DataFrame, keys: Sequence[str], quartiles: DataFrame | None = None) -> DataFrame:
-    """Give each value its series' quartiles and the bounds 1.5 interquartile ranges beyond them."""
-    quartiles = materialize(exact_quantiles(values, keys)) if quartiles is None else quartiles
-    bounds = quartiles.selectExpr(
-        *keys, "q1", "median", "q3", "q1 - 1.5D * (q3 - q1) as lower_bound", "q3 + 1.5D * (q3 - q1) as upper_bound"
-    )
-    return lookup(values, bounds, keys, salt_by="txn_id" if "txn_id" in values.columns else "value")
+def outliers(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows more than 1.5 interquartile ranges beyond their series' quartiles, with these two bounds."""
+    bounds = materialize(exact_quantiles(values, keys, {"q1": 0.25, "q3": 0.75}).selectExpr(*keys, *_BOUNDS))
+    return lookup(values, bounds, keys).where(f"{_IS_BELOW} or {_IS_ABOVE}")
 
 
 def box_statistics(values: DataFrame, keys: Sequence[str], quartiles: DataFrame | None = None) -> DataFrame:
     """Per series: quartiles, bounds, the counts beyond them, and whiskers at the furthest values within them."""
+    quartiles = materialize(exact_quantiles(values, keys)) if quartiles is None else quartiles
+    bounds = quartiles.selectExpr(*keys, "n", "q1", "median", "q3", *_BOUNDS)
     aggregates = (
-        "count(*) as n",
-        *(f"max({name}) as {name}" for name in ("q1", "median", "q3", "lower_bound", "upper_bound")),
-        f"count_if({IS_BELOW}) as n_below",
-        f"count_if({IS_ABOVE}) as n_above",
-        f"min(if({IS_BELOW}, q1, least(value, q1))) as whisker_low",
-        f"max(if({IS_ABOVE}, q3, greatest(value, q3))) as whisker_high",
+        f"count_if({_IS_BELOW}) as n_below",
+        f"count_if({_IS_ABOVE}) as n_above",
+        f"min(if({_IS_BELOW}, q1, least(value, q1))) as whisker_low",
+        f"max(if({_IS_ABOVE}, q3, greatest(value, q3))) as whisker_high",
     )
-    boxes = with_bounds(values, keys, quartiles).groupBy(*keys).agg(*map(F.expr, aggregates))
-    return boxes.selectExpr("*", "n_below + n_above as n_fliers")
+    tails = lookup(values, bounds, keys).groupBy(*keys).agg(*map(F.expr, aggregates))
+    return bounds.join(tails, list(keys)).selectExpr("*", "n_below + n_above as n_fliers")
 
 
 def density_histograms(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
@@ -68,23 +80,22 @@ def density_histograms(values: DataFrame, keys: Sequence[str], bins: int) -> Dat
 
     The last bin includes the greatest value. The range of a constant series is widened by 0.5 each way.
     """
-    extents = materialize(series_extents(values, keys).withColumnRenamed("n", "total"))
-    bin_no = f"""
-        if(min_value = max_value, {bins // 2},
-           int(least({bins - 1}, floor({bins} * (value - min_value) / (max_value - min_value))))) as bin_no"""
-    counts = lookup(values, extents, keys, salt_by="value").groupBy(*keys, F.expr(bin_no)).count()
+    extent = ("count(*) as total", "min(value) as low", "max(value) as high")
+    extents = materialize(values.groupBy(*keys).agg(*map(F.expr, extent)))
+    bin_no = f"if(low = high, {bins // 2}, int(least({bins - 1}, floor({bins} * (value - low) / (high - low)))))"
+    counts = lookup(values, extents, keys).groupBy(*keys, F.expr(f"{bin_no} as bin_no")).count()
     grid = extents.selectExpr(
         *keys,
         "total",
-        "if(min_value = max_value, min_value - 0.5D, min_value) as low",
-        f"if(min_value = max_value, 1D, max_value - min_value) / {bins} as width",
+        "if(low = high, low - 0.5D, low) as origin",
+        f"if(low = high, 1D, high - low) / {bins} as width",
         f"explode(sequence(0, {bins - 1})) as bin_no",
     )
-    return join_on(grid, counts, [*keys, "bin_no"], "left").selectExpr(
+    return grid.join(counts, [*keys, "bin_no"], "left").selectExpr(
         *keys,
         "bin_no",
-        "low + bin_no * width as bin_start",
-        "low + bin_no * width + width as bin_end",
+        "origin + bin_no * width as bin_start",
+        "origin + bin_no * width + width as bin_end",
         "coalesce(count, 0) as n",
         "try_divide(coalesce(count, 0), total * width) as density",
     )

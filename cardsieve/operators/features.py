@@ -1,14 +1,14 @@
 """The 30 model features and their robust scaling. Training and serving share this one definition."""
 
-from dataclasses import dataclass
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from cardsieve.functions.numeric import double_literal
 from cardsieve.functions.payments import AMOUNT_LOG, TIME_HOUR
-from cardsieve.operators.quantiles import as_series, exact_quantiles
+from cardsieve.operators.quantiles import Regroup, as_series, exact_quantiles
 from cardsieve.schema import FEATURES
 
 _SCALER_QUANTILES = {"q1": 0.25, "center": 0.5, "q3": 0.75}
@@ -26,9 +26,14 @@ def feature_rows(payments: DataFrame, *keep: str) -> DataFrame:
     return with_features(payments).selectExpr("txn_id", "is_fraud", *keep, *FEATURES)
 
 
+def feature_values(features: DataFrame, *keep: str) -> DataFrame:
+    """One row per feature of each row: the ``keep`` columns, the ``feature`` and its ``value``."""
+    return as_series(features, FEATURES, "feature", keep)
+
+
 @dataclass(frozen=True)
 class Scaler:
-    """Each feature's median and interquartile range, in feature order. Unlike mean and variance, they ignore outliers."""
+    """Each feature's median and interquartile range, in feature order. Outliers move neither."""
 
     centers: tuple[float, ...]
     spreads: tuple[float, ...]
@@ -43,7 +48,11 @@ class Scaler:
 
     @classmethod
     def fit(cls, features: DataFrame) -> "Scaler":
-        return cls.from_rows(scaler_statistics(features).collect())
+        return cls.from_rows(scaler_statistics(feature_values(features)).collect())
+
+    def as_arrays(self) -> tuple[np.ndarray, np.ndarray]:
+        """Centers and spreads in the shape that applies to a matrix of features by rows."""
+        return np.array(self.centers)[:, None], np.array(self.spreads)[:, None]
 
     def expressions(self) -> list[str]:
         return [
@@ -57,17 +66,16 @@ class Scaler:
         return features.selectExpr(*others, *(f"{sql} as {name}" for sql, name in zip(self.expressions(), FEATURES)))
 
 
-def scaler_statistics(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per ``feature`` and group: ``n``, the exact ``q1``, ``center`` and ``q3``, and ``spread``."""
-    values = as_series(features, FEATURES, "feature", by)
-    return exact_quantiles(values, [*by, "feature"], _SCALER_QUANTILES).selectExpr("*", _SPREAD)
+def scaler_statistics(values: DataFrame, by: Sequence[str] = (), regroup: Regroup | None = None) -> DataFrame:
+    """Per group and feature of the ``feature_values``: ``n``, exact ``q1``, ``center`` and ``q3``, and ``spread``."""
+    return exact_quantiles(values, [*by, "feature"], _SCALER_QUANTILES, regroup).selectExpr("*", _SPREAD)
 
 
 def approximate_scaler_statistics(features: DataFrame, rank_error: float) -> DataFrame:
     """The same statistics from one scan, each at most ``rank_error`` of the rows away from its true rank."""
     # Merging sketches loosens their guarantee, so they are built twice as fine as asked.
-    quartiles = F.percentile_approx("value", list(_SCALER_QUANTILES.values()), round(2 / rank_error))
-    sketches = as_series(features, FEATURES, "feature").groupBy("feature")
-    estimates = sketches.agg(F.count("*").alias("n"), quartiles.alias("quartiles"))
-    named = (f"quartiles[{place}] as {name}" for place, name in enumerate(_SCALER_QUANTILES))
+    shares = ", ".join(map(double_literal, _SCALER_QUANTILES.values()))
+    sketches = (f"percentile_approx({name}, array({shares}), {round(2 / rank_error)}) as {name}" for name in FEATURES)
+    estimates = feature_values(features.selectExpr("count(*) as n", *sketches), "n")
+    named = (f"value[{place}] as {name}" for place, name in enumerate(_SCALER_QUANTILES))
     return estimates.selectExpr("feature", "n", *named).selectExpr("*", _SPREAD)

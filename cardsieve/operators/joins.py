@@ -1,47 +1,42 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""A join that stays balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 100_000
-ROWS_PER_SALT = 100_000
-MAX_SALTS = 16_384
-MAX_HOT_KEYS = 256
-PROBE_SHARE = 0.01
+from cardsieve.schema import FEATURES
 
+# The most values that are broadcast: about 32 MB of numbers.
+BROADCAST_VALUES = 4_000_000
+# A key with more rows than this is kept out of the shuffle.
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 1_000
+PROBE_SHARE = 0.002
 
-def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null matches null, with the key columns of ``rows``."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    condition = F.expr(" and ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", table_rows: int | None = None
+) -> DataFrame:
+    """Join ``rows``, however skewed, to a ``table`` that has a few rows per key (inner, left or semi).
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, salt_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, however skewed, to a ``table`` that has a few rows per key (inner, left, semi or anti).
-
-    The table is counted, so it should be stored or materialized. A small one is broadcast. Otherwise the
-    rows of each hot key are spread over several tasks by the column ``salt_by``, and only those keys'
-    table rows are replicated.
+    Unless ``table_rows`` is given the table is counted, so it should be stored or materialized. A small one is
+    broadcast. Of a large one only the rows of the hot keys are, and the other keys meet in a shuffle.
     """
-    if table.count() <= BROADCAST_ROWS:
-        return join_on(rows, F.broadcast(table), keys, how)
-    hot = _salts_of_hot_keys(rows, keys)
+    keys = list(keys)
+    values_per_row = sum(len(FEATURES) if kind.startswith("array") else 1 for _, kind in table.dtypes)
+    if (table.count() if table_rows is None else table_rows) * values_per_row <= BROADCAST_VALUES:
+        return rows.join(F.broadcast(table), keys, how)
+    hot = _hashes_of_hot_keys(rows, keys)
     if not hot:
-        return join_on(rows, table, keys, how)
-    entries = ", ".join(f"{key_hash}L, {salts}" for key_hash, salts in hot.items())
-    salts = f"coalesce(try_element_at(map({entries}), xxhash64({', '.join(keys)})), 1)"
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64({salt_by}), {salts})) as _salt")
-    replicated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) as _salt")
-    return join_on(salted, replicated, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(table, keys, how)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+    return in_place.unionByName(rows.where(~is_hot).join(table, keys, how))
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """How many tasks each of the heaviest keys needs, by key hash. The estimate affects balance, never results."""
+def _hashes_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Estimated from a sample. The estimate decides which way a row is joined, never whether it is."""
     probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(PROBE_SHARE, seed=0)
-    loads = probe.groupBy("key_hash").agg((F.count("*") / (PROBE_SHARE * ROWS_PER_SALT)).alias("tasks"))
-    heaviest = loads.where("tasks > 1").orderBy(F.desc("tasks")).take(MAX_HOT_KEYS)
-    return {row.key_hash: min(math.ceil(row.tasks), MAX_SALTS) for row in heaviest}
+    frequent = probe.groupBy("key_hash").count().where(F.col("count") > HOT_KEY_ROWS * PROBE_SHARE)
+    return [row.key_hash for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

@@ -1,10 +1,10 @@
 """Classification metrics for any number of groups (models, days, merchants) in one job.
 
-The input has the group's ``keys``, a ``score`` and either the label ``is_fraud`` or the counts of a ``tally``.
+The input has the group's ``keys``, a ``score`` and the label ``is_fraud``.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +18,10 @@ from cardsieve.session import shuffle_width
 from cardsieve.sources.workspace import materialize
 
 ABOVE_DEFAULT_CUT = f"score > {double_literal(DEFAULT_CUT)}"
+AT_THRESHOLD = tuple(f"{rate} as {rate}_at_threshold" for rate in ("precision", "recall", "f1"))
+
 BANDS_PER_PARTITION = 4
+MAX_BANDS = 100_000
 
 _RATES = (
     f"{ratio_or_zero('tp + tn', 'tp + fp + fn + tn')} as accuracy",
@@ -41,8 +44,6 @@ _AREAS = (
 
 
 def _counted(scores: DataFrame) -> DataFrame:
-    if "frauds" in scores.columns:
-        return scores
     return scores.selectExpr("*", "bigint(is_fraud) as frauds", "bigint(1 - is_fraud) as legit")
 
 
@@ -55,31 +56,35 @@ def _confusion_counts(flagged: str) -> list[Column]:
     ]
 
 
-def tally(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``frauds`` and ``legit`` rows at each distinct score. Ties, however many, shrink to one row map-side."""
-    levels = _counted(scores).groupBy(*keys, "score")
-    return levels.agg(F.sum("frauds").alias("frauds"), F.sum("legit").alias("legit"))
-
-
 def confusion(scores: DataFrame, keys: Sequence[str], flagged: str = ABOVE_DEFAULT_CUT) -> DataFrame:
     """tp, fp, fn, tn, accuracy, precision, recall and F1 of one decision rule. Also runs on a stream."""
     return _counted(scores).groupBy(*keys).agg(*_confusion_counts(flagged)).selectExpr("*", *_RATES)
 
 
-def curve(scores: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
-    """The ``tally`` with ``tp`` and ``fp`` of flagging from each score up, and ``total_tp`` and ``total_fp``.
+def curve(
+    scores: DataFrame, keys: Sequence[str], like: DataFrame | None = None, sums: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Per distinct score: its ``frauds`` and ``legit`` rows, ``tp`` and ``fp`` of flagging from it up, and their totals.
+
+    Ties, however many, shrink to one row map-side. ``sums`` adds further ``running_totals``.
 
     The scores are read twice: first to cut their range into bands of similar size, which only balances the work.
     If they are costly to compute, ``like`` can name cheaper rows with similar scores to cut the bands from.
     """
-    bands = BANDS_PER_PARTITION * shuffle_width(scores.sparkSession)
-    descending = "0D - score as _descending"
-    shares = [band / bands for band in range(1, bands)]
-    edges = (scores if like is None else like).selectExpr(descending).approxQuantile("_descending", shares, 0.25 / bands)
+    sums = {"tp": "frauds", "fp": "legit", **(sums or {})}
+    levels = _counted(scores).groupBy(*keys, "score").agg(*(F.sum(name).alias(name) for name in sums.values()))
+    banded = _with_bands(levels, scores if like is None else like)
+    return running_totals(banded, keys, "band", F.desc("score"), sums).drop("band")
+
+
+def _with_bands(levels: DataFrame, like: DataFrame) -> DataFrame:
+    """Add ``band``, which counts up as the score falls."""
+    bands = min(BANDS_PER_PARTITION * shuffle_width(levels.sparkSession), MAX_BANDS)
+    falling = "0D - score as falling"
+    edges = like.selectExpr(falling).approxQuantile("falling", [no / bands for no in range(1, bands)], 0.25 / bands)
     splits = [-math.inf, *sorted(set(edges) or [0.0]), math.inf]
-    banding = Bucketizer(splits=splits, inputCol="_descending", outputCol="_band")
-    levels = banding.transform(tally(scores, keys).selectExpr("*", descending)).drop("_descending")
-    return running_totals(levels, keys, "_band", F.desc("score"), {"tp": "frauds", "fp": "legit"}).drop("_band")
+    banding = Bucketizer(splits=splits, inputCol="falling", outputCol="band")
+    return banding.transform(levels.selectExpr("*", falling)).drop("falling")
 
 
 def summarize_curve(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -147,9 +152,8 @@ def approximate_areas(scores: DataFrame, keys: Sequence[str], tolerance: float)
     )
     group = Window.partitionBy(*keys)
     from_top = group.orderBy(F.desc("cell"))
-    points = cells.withColumns(
-        {"tp": F.sum("frauds").over(from_top), "fp": F.sum("legit").over(from_top), "total_fp": F.sum("legit").over(group)}
-    )
+    running = {"tp": F.sum("frauds").over(from_top), "fp": F.sum("legit").over(from_top)}
+    points = cells.withColumns({**running, "total_fp": F.sum("legit").over(group)})
     # A fraud's precision is highest with the cell's frauds tied on top, and lowest just below its legit rows.
     precision_range = "tp / (tp + fp - legit) - (tp - frauds + 1) / (tp - frauds + 1 + fp)"
     error_bound = f"""
@@ -160,5 +164,5 @@ def approximate_areas(scores: DataFrame, keys: Sequence[str], tolerance: float)
     close_enough, too_coarse = estimates.where("certain").drop("certain"), estimates.where("not certain").select(*keys)
     if too_coarse.isEmpty():
         return close_enough
-    exact = evaluate(lookup(scores, too_coarse, keys, how="semi", salt_by="score"), keys)
+    exact = evaluate(lookup(scores, too_coarse, keys, "semi"), keys)
     return close_enough.unionByName(exact.select(*close_enough.columns))

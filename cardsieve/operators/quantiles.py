@@ -1,24 +1,33 @@
 """Exact quantiles of many series at once, without sorting or gathering a long one.
 
-Spark's ``percentile`` holds all distinct values of a group in one task. Here a long series is instead
-narrowed down: a histogram shows which cells hold the wanted ranks, and only those cells are looked at
-again. Each pass is a scan with map-side aggregation and shrinks a span up to ``CELLS`` times.
+Spark's ``percentile`` holds all distinct values of a group in one task. Here a first scan counts each series on a
+coarse grid, which shows the few cells that hold the wanted ranks, and a second scan orders only the values in those
+cells. Where these are still too many, scans in between narrow the cells down. Every scan aggregates map-side.
+
+A series is the finite ``value``s that share the ``keys``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.numeric import array_of, double_literal
+from cardsieve.functions.numeric import double_literal, leading_bits
 from cardsieve.operators.joins import lookup
 from cardsieve.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The most values that are ever gathered and sorted together (1 MiB of doubles).
-SORTABLE_VALUES = 131_072
-CELLS = 4_096
+# The most values that are ever ordered in one task, and into how many pieces a longer span is cut instead.
+SORTABLE_VALUES = 250_000
+PIECES = 16_384
+
+# The grid has 64 cells per power of two, so it needs no knowledge of a series' range.
+_GRID_BITS = 7
+_EXTENT = ("count(*) as size", "min(value) as low", "max(value) as high")
+
+# Repeats each row once per series that it belongs to, adding the keys that tell these series apart.
+Regroup = Callable[[DataFrame], DataFrame]
 
 
 def as_series(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -26,82 +35,82 @@ def as_series(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence
     return rows.unpivot(list(keep), list(columns), name, "value").where("value is not null")
 
 
-def series_extents(values: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
-    """Per series: ``n``, ``min_value``, ``max_value`` and any further aggregates."""
-    aggregates = ("count(*) as n", "min(value) as min_value", "max(value) as max_value", *more)
-    return values.groupBy(*keys).agg(*map(F.expr, aggregates))
+def coarse_cells(values: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
+    """Per ``cell`` of the grid and all other columns: ``size``, ``low``, ``high`` and any further aggregates."""
+    others = [name for name in values.columns if name != "value"]
+    return values.groupBy(*others, _cell(values, keys)).agg(*map(F.expr, (*_EXTENT, *more)))
 
 
 def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], shares: Mapping[str, float] = QUARTILES, extents: DataFrame | None = None
+    values: DataFrame,
+    keys: Sequence[str],
+    shares: Mapping[str, float] = QUARTILES,
+    regroup: Regroup | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
-    """Per series of finite ``value``s: ``n`` and, for each named share p, the value at position p * (n - 1).
+    """Per series: ``n`` and, for each named share p, the value at position p * (n - 1), interpolated linearly.
 
-    Positions between two values are interpolated linearly. A caller that has ``series_extents`` at
-    hand saves a scan by passing it.
+    Series that overlap, such as the training sets of several folds, are formed by ``regroup`` from the counts,
+    so that a value is still read only once per scan. A caller that has the ``coarse_cells`` saves the first scan.
     """
-    values = values.select(*keys, "value")
-    extents = series_extents(values, keys) if extents is None else extents
-    long_series = materialize(
-        extents.where(f"n > {SORTABLE_VALUES}").selectExpr(
-            *keys, "n", "0L as below", "n as size", "min_value as low", "max_value as high"
-        )
+    values = values if regroup else values.select(*keys, "value")
+    cells = coarse_cells(values, keys) if cells is None else cells
+    if regroup:
+        pooled = ("sum(size) as size", "min(low) as low", "max(high) as high")
+        cells = regroup(cells).groupBy(*keys, "cell").agg(*map(F.expr, pooled))
+    n = F.sum("size").over(Window.partitionBy(*keys)).alias("n")
+    cells = cells.select(*keys, "cell", n, F.expr("0L as below"), "size", "low", "high")
+
+    # A span is the ``size`` values of a series from ``low`` to ``high``; ``below`` values precede it.
+    spans, settled = _holding_ranks(cells, keys, shares.values()), False
+    while not settled:
+        spans = materialize(spans)
+        constant, mixed = spans.where("low = high"), spans.where("low < high")
+        count, longest = mixed.selectExpr("count(*)", "coalesce(max(size), 0)").first()
+        if count:
+            pieces = _pieces(_inside(values, keys, mixed, count, regroup), keys)
+            spans = constant.unionByName(_holding_ranks(pieces, keys, shares.values()))
+        settled = longest <= SORTABLE_VALUES
+    return spans.groupBy(*keys, "n").agg(*(F.expr(f"{_quantile(p)} as {name}") for name, p in shares.items()))
+
+
+def _cell(values: DataFrame, keys: Sequence[str]) -> Column:
+    """One number for a series and a cell, as Spark groups and joins fastest by that. It is unique within a series."""
+    own_keys = [key for key in keys if key in values.columns]
+    return F.xxhash64(*own_keys, F.expr(leading_bits("value", _GRID_BITS))).alias("cell")
+
+
+def _position(share: float) -> str:
+    return f"({double_literal(share)} * (n - 1))"
+
+
+def _holding_ranks(pieces: DataFrame, keys: Sequence[str], shares: Iterable[float]) -> DataFrame:
+    """Turn the pieces of spans into spans of their own, and keep those that a quantile is interpolated from."""
+    in_order = Window.partitionBy(*keys, "below").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
+    spans = pieces.withColumn("below", F.col("below") + F.sum("size").over(in_order) - F.col("size"))
+    return spans.where(" or ".join(f"({at} > below - 1 and {at} < below + size)" for at in map(_position, shares)))
+
+
+def _inside(values: DataFrame, keys: Sequence[str], spans: DataFrame, count: int, regroup: Regroup | None) -> DataFrame:
+    """The values that lie in one of the spans, each with its span's columns."""
+    spans = spans.withColumnsRenamed({key: f"span_{key}" for key in keys})
+    in_cell = lookup(values.select("*", _cell(values, keys)), spans, ["cell"], table_rows=count)
+    same_series = " and ".join(["true", *(f"{key} <=> span_{key}" for key in keys)])
+    # Inside an ``if`` the keys are checked on the few matches instead of becoming part of the join key.
+    return (regroup(in_cell) if regroup else in_cell).where(f"if({same_series}, value between low and high, false)")
+
+
+def _pieces(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each span up: a sortable one into its distinct values, a longer one into ``PIECES`` of equal width."""
+    piece = f"if(size <= {SORTABLE_VALUES}, value, floor((value - low) / (high - low) * {PIECES})) as piece"
+    return inside.groupBy(*keys, "cell", "n", "below", F.expr(piece)).agg(*map(F.expr, _EXTENT)).drop("piece")
+
+
+def _quantile(share: float) -> str:
+    """Aggregate over a series' constant spans. Halving keeps the step between two huge values finite."""
+    position = _position(share)
+    lower, upper = (
+        f"max(if({rank} >= below and {rank} < below + size, low, null))"
+        for rank in (f"floor{position}", f"ceil{position}")
     )
-    if long_series.isEmpty():
-        return _interpolate(_sorted_series(values, keys), keys, shares)
-    short_values = lookup(values, long_series.select(*keys), keys, how="anti", salt_by="value")
-    spans = _narrow(values, keys, long_series, list(shares.values()))
-    pieces = _sorted_series(short_values, keys).unionByName(_sorted_spans(values, keys, spans))
-    return _interpolate(pieces, keys, shares)
-
-
-def _narrow(values: DataFrame, keys: Sequence[str], spans: DataFrame, shares: list[float]) -> DataFrame:
-    """Cut spans down until each is sortable or constant.
-
-    A span is the ``size`` values of a series from ``low`` to ``high``; ``below`` values precede it.
-    """
-    too_long = f"size > {SORTABLE_VALUES} and low < high"
-    # Halving both ends keeps the width finite when they lie at opposite ends of the doubles.
-    place = "if(high - low < double('inf'), (value - low) / (high - low), (value / 2 - low / 2) / (high / 2 - low / 2))"
-    holds_rank = "p -> ceil(p * (n - 1)) >= below and floor(p * (n - 1)) < below + size"
-    in_order = Window.partitionBy(*keys, "below").orderBy("cell")
-    while not spans.where(too_long).isEmpty():
-        cells = (
-            _inside(values, keys, spans.where(too_long))
-            .groupBy(*keys, "n", "below", F.expr(f"floor({place} * {CELLS})").alias("cell"))
-            .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
-            .withColumn("below", F.col("below") + F.sum("size").over(in_order) - F.col("size"))
-            .where(f"exists({array_of(map(double_literal, shares))}, {holds_rank})")
-        )
-        spans = materialize(spans.where(f"not ({too_long})").unionByName(cells.drop("cell")))
-    return spans
-
-
-def _inside(values: DataFrame, keys: Sequence[str], spans: DataFrame) -> DataFrame:
-    return lookup(values, spans, keys, salt_by="value").where("value between low and high")
-
-
-def _sorted_series(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    gathered = values.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("sorted"))
-    return gathered.selectExpr(*keys, "bigint(size(sorted)) as n", "0L as below", "size(sorted) as size", "sorted")
-
-
-def _sorted_spans(values: DataFrame, keys: Sequence[str], spans: DataFrame) -> DataFrame:
-    """The values of each span in order. A constant span, however long, is represented by its one value."""
-    span = [*keys, "n", "below", "size"]
-    gathered = _inside(values, keys, spans.where("low < high")).groupBy(*span)
-    constant = spans.where("low = high").selectExpr(*span, "array(low) as sorted")
-    return gathered.agg(F.sort_array(F.collect_list("value")).alias("sorted")).unionByName(constant)
-
-
-def _interpolate(pieces: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    def at_rank(rank: str) -> str:
-        index = f"int(least({rank} - below, size(sorted) - 1))"
-        return f"max(if({rank} >= below and {rank} < below + size, sorted[{index}], null))"
-
-    def quantile(share: float) -> str:
-        position = f"{double_literal(share)} * (n - 1)"
-        lower, upper = at_rank(f"floor({position})"), at_rank(f"ceil({position})")
-        return f"{lower} + ({upper} / 2 - {lower} / 2) * ({position} - floor({position})) * 2"
-
-    return pieces.groupBy(*keys, "n").agg(*(F.expr(quantile(share)).alias(name) for name, share in shares.items()))
+    return f"{lower} + ({upper} / 2 - {lower} / 2) * ({position} - floor{position}) * 2"

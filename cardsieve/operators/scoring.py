@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.numeric import double_literal
-from cardsieve.functions.payments import FEATURE_ARRAY
-from cardsieve.kernels.arrays import as_matrix
+from cardsieve.kernels.arrays import as_columns
 from cardsieve.kernels.ensembles import Ensemble, leaf_sums
 from cardsieve.operators.features import Scaler, with_features
 from cardsieve.schema import FEATURES
@@ -93,21 +92,20 @@ def probability(model: Model) -> Column:
         return logistic(model.intercept + F.expr(" + ".join(terms)))
 
     # Thousands of nested CASE branches are beyond what the JVM compiles well, so trees are walked in Arrow batches.
-    trees, centers, spreads = model.trees, np.array(model.scaler.centers), np.array(model.scaler.spreads)
+    trees, (centers, spreads) = model.trees, model.scaler.as_arrays()
 
     @F.arrow_udf("double")
-    def sum_of_leaves(features: pa.Array) -> pa.Array:
-        return pa.array(leaf_sums(trees, (as_matrix(features, len(centers)) - centers) / spreads))
+    def sum_of_leaves(*features: pa.Array) -> pa.Array:
+        return pa.array(leaf_sums(trees, (as_columns(features) - centers) / spreads))
 
-    leaves = sum_of_leaves(F.expr(FEATURE_ARRAY))
+    leaves = sum_of_leaves(*FEATURES)
     return logistic(model.intercept + leaves) if model.kind == "boosted" else leaves / len(trees.roots)
 
 
 def score_with_each(features: DataFrame, models: Sequence[Model], keep: Sequence[str] = ("is_fraud",)) -> DataFrame:
     """One row per input row and model, from one scan: the ``keep`` columns, ``model_name`` and ``score``."""
-    answers = [F.struct(F.lit(model.name), probability(model)) for model in models]
-    typed = F.array(*(answer.cast("struct<model_name: string, score: double>") for answer in answers))
-    return features.select(*keep, F.inline(typed.cast("array<struct<model_name: string, score: double>>")))
+    answers = F.array(*(F.struct(F.lit(model.name), probability(model).alias("score")) for model in models))
+    return features.select(*keep, F.inline(answers.cast("array<struct<model_name: string, score: double>>")))
 
 
 def decide(payments: DataFrame, model: Model, threshold: float, accepted: str) -> DataFrame:

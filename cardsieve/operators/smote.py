@@ -28,14 +28,15 @@ def synthesize(points: DataFrame, count: int, seed: int = SEED, k: int = NEIGHBO
     """
     spark = points.sparkSession
     segments = materialize(_numbered_segments(points, k))
+    choices = segments.count()
     tasks = max(shuffle_width(spark), count // ROWS_PER_TASK)
     draws = spark.range(1, max(count, 0) + 1, 1, tasks).select(
         F.col("id").alias("synthetic_no"),
-        (F.pmod(draw("segment", seed, "id"), F.lit(max(segments.count(), 1))) + 1).alias("segment_no"),
+        (F.pmod(draw("segment", seed, "id"), F.lit(max(choices, 1))) + 1).alias("segment_no"),
         unit_draw("gap", seed, "id").alias("gap"),
     )
     between = (f"base[{place}] + gap * (tip[{place}] - base[{place}]) as {name}" for place, name in enumerate(FEATURES))
-    drawn = lookup(draws, segments, ["segment_no"], salt_by="synthetic_no")
+    drawn = lookup(draws, segments, ["segment_no"], table_rows=choices)
     return drawn.selectExpr("synthetic_no", "base_txn_id", "neighbour_txn_id", "gap", *between)
 
 
@@ -45,5 +46,5 @@ def _numbered_segments(points: DataFrame, k: int) -> DataFrame:
     numbered = running_totals(banded, [], "band", F.struct("txn_id", "neighbour_no"), {"segment_no": "one"})
     tips = points.selectExpr("txn_id as neighbour_txn_id", "point as tip")
     # One point can be the neighbour of very many others.
-    ends = lookup(numbered, tips, ["neighbour_txn_id"], salt_by="txn_id").join(points, "txn_id")
+    ends = lookup(numbered, tips, ["neighbour_txn_id"]).join(points, "txn_id")
     return ends.selectExpr("segment_no", "txn_id as base_txn_id", "neighbour_txn_id", "point as base", "tip")

@@ -5,26 +5,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.payments import IS_COMPLETE, IS_USABLE
-from cardsieve.operators.copies import clean, first_copies
+from cardsieve.operators.copies import first_copies
 from cardsieve.operators.features import feature_rows
+from cardsieve.operators.joins import lookup
 from cardsieve.operators.metrics import evaluate
 from cardsieve.operators.ordering import rank_by
 from cardsieve.operators.sampling import side_of
 from cardsieve.operators.scoring import Model, score_with_each
 from cardsieve.sources.output import Output
-from cardsieve.sources.tables import HISTORY, read_payments
+from cardsieve.sources.tables import (
+    HISTORY,
+    HOLDOUT,
+    complete_payments,
+    read_logged_scores,
+    read_payments,
+    read_table,
+    read_usable_payments,
+)
 from cardsieve.sources.workspace import materialize
 
+BY_MODEL = ["model_name"]
+
 
 def clean_features(spark: SparkSession, data: str, table: str = HISTORY, *keep: str) -> DataFrame:
     """Unscaled features of the rows to learn from or to judge on: complete, labelled, each payment once."""
-    return feature_rows(clean(read_payments(spark, data, table)), *keep)
+    return feature_rows(first_copies(read_usable_payments(spark, data, table)), *keep)
 
 
 def complete_features(spark: SparkSession, data: str, table: str = HISTORY, *keep: str) -> DataFrame:
     """Unscaled features of every row that can be scored, labelled or not."""
-    return feature_rows(read_payments(spark, data, table, needs_label=False).where(IS_COMPLETE), *keep)
+    return feature_rows(complete_payments(read_table(spark, data, table)), *keep)
+
+
+def with_holdout_value(scores: DataFrame, data: str, name: str, value: str) -> DataFrame:
+    """Give each logged score a value of its holdout payment. Scores without one are left out."""
+    payments = read_payments(scores.sparkSession, data, HOLDOUT, needs_label=False)
+    return lookup(scores, payments.selectExpr("txn_id", f"{value} as {name}").where(f"{name} is not null"), ["txn_id"])
+
+
+def priced_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Logged scores with their payment's ``amount``. Money counts once per model: by its highest score, ties to fraud."""
+    # Two plain maxima keep the aggregation hash-based, where the maximum of a (score, label) pair would sort.
+    highest = ("max(score) as top", "max(if(is_fraud = 1, score, null)) as top_as_fraud")
+    once = read_logged_scores(spark, data).groupBy("model_name", "txn_id").agg(*map(F.expr, highest))
+    amounts = read_payments(spark, data, HOLDOUT, needs_label=False).where("amount >= 0").select("txn_id", "amount")
+    return once.join(amounts, "txn_id").selectExpr(
+        "model_name", "top as score", "int(top <=> top_as_fraud) as is_fraud", "amount"
+    )
 
 
 def side_figures(kept: DataFrame) -> dict[str, dict]:
@@ -48,18 +75,17 @@ def split_history(
     spark: SparkSession, data: str, output: Output, test_share: float, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """Train and test features: a stratified split of the usable history, then copies dropped within each side."""
-    payments = read_payments(spark, data)
-    usable = payments.where(IS_USABLE)
+    usable = read_usable_payments(spark, data)
     # Finding the cuts takes several looks at the ids; telling usable rows takes all columns, so it is done once.
     side = side_of(materialize(usable.select("txn_id", "is_fraud")), test_share, seed)
     kept = materialize(feature_rows(first_copies(usable.withColumn("side", side), ["side"]), "side", "copy_count"))
-    report_sides(output, kept, payments.count())
+    report_sides(output, kept, read_table(spark, data, HISTORY).count())
     return tuple(kept.where(F.col("side") == name).drop("side", "copy_count") for name in ("train", "test"))
 
 
 def compare_models(test: DataFrame, models: Sequence[Model]) -> DataFrame:
     """One row of metrics per ``model``, all on the same test features, ranked by average precision."""
-    results = evaluate(materialize(score_with_each(test, models)), ["model_name"])
+    results = evaluate(materialize(score_with_each(test, models)), BY_MODEL)
     ranked = results.select(
         F.col("model_name").alias("model"),
         *("tp", "fp", "fn", "tn", "precision", "recall", "f1", "pr_auc", "roc_auc"),

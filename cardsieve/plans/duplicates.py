@@ -9,14 +9,13 @@ from cardsieve.sources.tables import HOLDOUT, read_payments
 
 def duplicate_rows(spark: SparkSession, data: str) -> DataFrame:
     """List every payment that has a copy, with the lowest id and the size of its set."""
-    payments = read_payments(spark, data)
-    return copies.with_sets(payments, copies.repeated_sets(payments)).select("txn_id", "first_txn_id", "copy_count")
+    return copies.with_sets(copies.fingerprints(read_payments(spark, data))).drop("is_fraud")
 
 
 def first_duplicate_rows(spark: SparkSession, data: str, *, limit: int = 10) -> DataFrame:
     """Show the first duplicated payments in value order, so that a person can see what repeats."""
     payments = read_payments(spark, data)
-    return copies.first_duplicates(payments, copies.repeated_sets(payments), limit)
+    return copies.first_duplicates(payments, copies.timed_sets(payments), limit)
 
 
 def drop_duplicate_rows(spark: SparkSession, data: str, *, out: str | None = None) -> DataFrame:
@@ -35,5 +34,4 @@ def conflicting_labels(spark: SparkSession, data: str) -> DataFrame:
 
 def train_test_leak_check(spark: SparkSession, data: str) -> DataFrame:
     """Find the holdout payments that a model has already seen in the history."""
-    leaked = copies.leaked_rows(read_payments(spark, data), read_payments(spark, data, HOLDOUT))
-    return leaked.select("txn_id", "is_fraud", "train_copies", "first_train_txn_id")
+    return copies.leaked_rows(read_payments(spark, data), read_payments(spark, data, HOLDOUT))

@@ -1,11 +1,18 @@
 """What the evaluation jobs return, in DuckDB SQL."""
 
-from cardsieve.plans.shared_sql import COUNTABLE, HOLDOUT, confusion, curve, probabilities, statement
+from cardsieve.plans.shared_sql import (
+    COUNTABLE,
+    HOLDOUT,
+    LOGGED_CURVES,
+    MATCHED,
+    PRICED,
+    confusion,
+    curve,
+    probabilities,
+    statement,
+)
 
-_CURVES = f"{COUNTABLE}, {curve('countable', 'model_name')}"
 _RANK = "row_number() over (order by pr_auc desc, model_name)::int as rank"
-_MATCHED = f"""{COUNTABLE}, {HOLDOUT},
-    matched as (select countable.*, merchant_id, time_s, day_no, amount from countable join holdout using (txn_id))"""
 
 CONFUSION_METRICS = statement(
     COUNTABLE,
@@ -13,25 +20,10 @@ CONFUSION_METRICS = statement(
     "select *, (fp + tn) / (tp + fp + fn + tn) as all_legit_accuracy from confusion",
 )
 
-MODEL_LEADERBOARD = statement(_CURVES, f"select *, {_RANK} from areas")
+MODEL_LEADERBOARD = statement(LOGGED_CURVES, f"select *, {_RANK} from areas")
 
-PRECISION_RECALL_CURVE = statement(_CURVES, "select model_name, threshold, tp, fp, precision, recall, f1 from points")
-
-BEST_F1_THRESHOLD = statement(
-    _CURVES,
-    confusion("countable", "model_name"),
-    """
-    select model_name, threshold, best.tp, best.fp, p - best.tp as fn, best.precision as precision_at_threshold,
-           best.recall as recall_at_threshold, best.f1 as f1_at_threshold, confusion.f1 as f1_at_default
-    from best join confusion using (model_name) where p > 0""",
-)
-
-THRESHOLD_FOR_TARGET_RECALL = statement(
-    _CURVES,
-    """
-    select model_name, target_pct, threshold, tp, fp, precision, recall
-    from (select *, unnest([80, 90, 95]) as target_pct from points) where p > 0 and 100 * tp >= target_pct * p
-    qualify threshold = max(threshold) over (partition by model_name, target_pct)""",
+PRECISION_RECALL_CURVE = statement(
+    LOGGED_CURVES, "select model_name, threshold, tp, fp, precision, recall, f1 from points"
 )
 
 GAIN_OVER_BASELINE = statement(
@@ -53,7 +45,7 @@ GAIN_OVER_BASELINE = statement(
 )
 
 METRICS_BY_DAY = statement(
-    _MATCHED,
+    MATCHED,
     curve("matched", "model_name, day_no"),
     confusion("matched", "model_name, day_no"),
     """
@@ -62,38 +54,29 @@ METRICS_BY_DAY = statement(
 )
 
 METRICS_BY_MERCHANT = statement(
-    _MATCHED,
+    MATCHED,
     curve("matched", "model_name, merchant_id"),
     confusion("matched", "model_name, merchant_id"),
     "select model_name, merchant_id, tp, fp, fn, tn, pr_auc from areas join confusion using (model_name, merchant_id)",
 )
 
-THRESHOLD_CARRY_OVER = statement(
-    _MATCHED,
-    "early as (select * from matched where time_s < 345600), late as (select * from matched where time_s >= 345600)",
-    curve("early", "model_name"),
+SCORE_CALIBRATION = statement(
+    COUNTABLE,
     """
-    select model_name, threshold, f1 as early_f1,
-           count(*) filter (score >= threshold and is_fraud = 1) as late_tp,
-           count(*) filter (score >= threshold and is_fraud = 0) as late_fp,
-           count(*) filter (score < threshold and is_fraud = 1) as late_fn,
-           if(late_tp = 0, 0, 2 * late_tp / (2 * late_tp + late_fp + late_fn)) as late_f1
-    from best left join late using (model_name) where p > 0 group by model_name, threshold, f1""",
+    select model_name, (case when score < 0 then 0 when score >= 1 then 9 else floor(10 * score) end)::int as bin_no,
+           count(*) as n_rows, avg(score) as mean_score, avg(is_fraud) as fraud_rate
+    from countable group by all""",
 )
 
 FRAUD_AMOUNT_CAUGHT = statement(
-    _MATCHED,
-    """
-    once as (
-        select * from matched where amount >= 0
-        qualify row_number() over (partition by model_name, txn_id order by score desc, is_fraud desc) = 1)""",
+    PRICED,
     """
     select model_name, count(*) as n_payments,
            coalesce(sum(amount) filter (is_fraud = 1 and score > 0.5), 0) as caught_amount,
            coalesce(sum(amount) filter (is_fraud = 1 and score <= 0.5), 0) as missed_amount,
            coalesce(sum(amount) filter (is_fraud = 0 and score > 0.5), 0) as blocked_legit_amount,
            caught_amount / nullif(caught_amount + missed_amount, 0) as caught_share
-    from once group by model_name""",
+    from priced group by model_name""",
 )
 
 MODEL_SWAP_IMPACT = statement(

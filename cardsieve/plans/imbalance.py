@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.learning.logistic import fit_logistic
 from cardsieve.learning.training_set import TrainingSet, class_sizes, require_classes
-from cardsieve.operators.copies import clean
+from cardsieve.operators.copies import first_copies, first_ids
 from cardsieve.operators.features import feature_rows
 from cardsieve.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from cardsieve.operators.sampling import survives_undersampling
@@ -18,13 +18,13 @@ from cardsieve.schema import FEATURES, SEED, TEST_SHARE
 from cardsieve.session import concurrently
 from cardsieve.sources.model_folder import ModelFolder
 from cardsieve.sources.output import Output
-from cardsieve.sources.tables import literal_table, read_payments
+from cardsieve.sources.tables import literal_table, read_usable_payments
 from cardsieve.sources.workspace import materialize
 
 
 def class_balance_and_weights(spark: SparkSession, data: str) -> DataFrame:
     """Measure the imbalance of the clean history and derive the row weights that offset it."""
-    sizes = clean(read_payments(spark, data)).groupBy("is_fraud").agg(F.count("*").alias("n_rows"))
+    sizes = first_ids(read_usable_payments(spark, data)).groupBy("is_fraud").agg(F.count("*").alias("n_rows"))
     return sizes.selectExpr(
         "*",
         "100D * n_rows / sum(n_rows) over () as percent",
@@ -35,14 +35,14 @@ def class_balance_and_weights(spark: SparkSession, data: str) -> DataFrame:
 
 def random_undersample(spark: SparkSession, data: str, *, out: str | None = None, seed: int = SEED) -> DataFrame:
     """Write ``balanced_txns``: the whole rare class and an equally large random draw of the other."""
-    rows = materialize(clean(read_payments(spark, data)).drop("copy_count"))
+    rows = materialize(first_copies(read_usable_payments(spark, data)).drop("copy_count"))
     kept = survives_undersampling(rows, seed)
     Output(spark, out).table("balanced_txns", rows.where(kept))
     return rows.select("txn_id", "is_fraud", kept.alias("kept"))
 
 
 def _fraud_points(spark: SparkSession, data: str, models: str | None) -> DataFrame:
-    frauds = feature_rows(clean(read_payments(spark, data).where("is_fraud = 1")))
+    frauds = feature_rows(first_copies(read_usable_payments(spark, data).where("is_fraud = 1")))
     return as_points(ModelFolder(spark, models or data).scaler().transform(frauds))
 
 

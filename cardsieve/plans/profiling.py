@@ -7,22 +7,20 @@ from cardsieve.functions.payments import AMOUNT_LOG, IS_LABELLED, TIME_HOUR
 from cardsieve.operators import copies
 from cardsieve.operators.distributions import (
     BOX_COLUMNS,
-    IS_ABOVE,
-    IS_BELOW,
     SUBSETS,
     box_statistics,
     by_subset,
     density_histograms,
     describe,
     missing_counts,
-    with_bounds,
+    outliers,
 )
 from cardsieve.operators.ordering import rank_by
 from cardsieve.operators.quantiles import as_series
 from cardsieve.schema import DATA_COLUMNS, INPUTS
 from cardsieve.session import concurrently
 from cardsieve.sources.output import Output
-from cardsieve.sources.tables import literal_table, read_payments
+from cardsieve.sources.tables import HISTORY, as_payments, literal_table, read_payments, read_table
 from cardsieve.sources.workspace import materialize
 
 
@@ -43,10 +41,10 @@ def missing_values_by_column(spark: SparkSession, data: str) -> DataFrame:
 def describe_columns_by_class(spark: SparkSession, data: str) -> DataFrame:
     """Summarise every input with exact quartiles, over all rows and for each class."""
     keys = ["column_name", "subset"]
-    values = as_series(by_subset(read_payments(spark, data)), INPUTS, "column_name", ["subset"])
+    values = as_series(read_payments(spark, data), INPUTS, "column_name", ["is_fraud"])
     cells = [(name, subset) for name in INPUTS for subset in SUBSETS]
     grid = literal_table(spark, cells, "column_name string, subset string")
-    return grid.join(describe(values, keys), keys, "left").fillna(0, "n")
+    return grid.join(describe(values, keys, regroup=by_subset), keys, "left").fillna(0, "n")
 
 
 def iqr_outliers_by_column(spark: SparkSession, data: str) -> DataFrame:
@@ -69,8 +67,8 @@ def merchant_amount_outliers(spark: SparkSession, data: str) -> DataFrame:
         .where("merchant_id is not null and amount is not null")
         .selectExpr("txn_id", "merchant_id", "amount as value", "is_fraud")
     )
-    outliers = with_bounds(amounts, ["merchant_id"]).where(f"{IS_BELOW} or {IS_ABOVE}")
-    return outliers.selectExpr("txn_id", "merchant_id", "value as amount", "is_fraud", "lower_bound", "upper_bound")
+    unusual = outliers(amounts, ["merchant_id"])
+    return unusual.selectExpr("txn_id", "merchant_id", "value as amount", "is_fraud", "lower_bound", "upper_bound")
 
 
 def amount_box_stats(spark: SparkSession, data: str) -> DataFrame:
@@ -119,12 +117,13 @@ def hourly_fraud_profile(spark: SparkSession, data: str) -> DataFrame:
 def data_understanding_report(spark: SparkSession, data: str, *, out: str | None = None) -> DataFrame:
     """Report a table's shape, gaps, duplicates and class balance, and the spread and outliers of its amounts.
 
-    Also writes the first ten duplicated rows and the amount's box statistics.
+    Also writes the columns' types, the first ten duplicated rows and the amount's box statistics.
     """
-    output, payments = Output(spark, out), read_payments(spark, data)
+    output, table = Output(spark, out), read_table(spark, data, HISTORY)
+    payments = as_payments(table)
 
     def count_copies() -> int:
-        sets = materialize(copies.repeated_sets(payments))
+        sets = copies.timed_sets(payments)
         output.sheet("first_duplicates", copies.first_duplicates(payments, sets, 10), "position")
         return sets.selectExpr("coalesce(sum(copy_count - 1), 0)").first()[0]
 
@@ -170,5 +169,6 @@ def data_understanding_report(spark: SparkSession, data: str, *, out: str | None
         },
     }
     output.record("data_report", sections)
+    output.record("column_types", dict(table.dtypes))
     figures = [(section, item, value) for section, items in sections.items() for item, value in items.items()]
     return literal_table(spark, figures, "section string, item string, value double")

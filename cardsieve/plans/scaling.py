@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.numeric import array_of
-from cardsieve.operators.features import Scaler, approximate_scaler_statistics, feature_rows, scaler_statistics
+from cardsieve.operators.features import (
+    Scaler,
+    approximate_scaler_statistics,
+    feature_rows,
+    feature_values,
+    scaler_statistics,
+)
 from cardsieve.plans.datasets import clean_features, complete_features, report_sides
 from cardsieve.schema import FEATURES
 from cardsieve.session import concurrently
@@ -20,7 +26,7 @@ def engineer_features(spark: SparkSession, data: str) -> DataFrame:
 
 def fit_robust_scaler(spark: SparkSession, data: str, *, out: str | None = None) -> DataFrame:
     """Find each feature's exact median and interquartile range over the clean history, and save them as a scaler."""
-    statistics = materialize(scaler_statistics(materialize(clean_features(spark, data))))
+    statistics = materialize(scaler_statistics(feature_values(materialize(clean_features(spark, data)))))
     if rows := statistics.collect():
         ModelFolder(spark, Output(spark, out).folder).save_scaler(Scaler.from_rows(rows))
     position = f"int(array_position({array_of(map(repr, FEATURES))}, feature)) as position"
@@ -53,7 +59,7 @@ def build_feature_tables(spark: SparkSession, data: str, *, out: str | None = No
     all_payments = read_payments(spark, data).union(read_payments(spark, data, HOLDOUT))
     statistics, _ = concurrently(
         spark,
-        lambda: scaler_statistics(train).collect(),
+        lambda: scaler_statistics(feature_values(train)).collect(),
         lambda: report_sides(output, train.union(test), all_payments.count()),
     )
     if not statistics:

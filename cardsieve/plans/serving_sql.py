@@ -1,16 +1,6 @@
 """What the scoring jobs return, in DuckDB SQL."""
 
-from cardsieve.plans.shared_sql import (
-    ANSWERS,
-    HISTORY,
-    HOLDOUT,
-    QUARTILES,
-    REQUESTS,
-    STATUS,
-    probabilities,
-    scaled_cells,
-    statement,
-)
+from cardsieve.plans.shared_sql import ANSWERS, HISTORY, HOLDOUT, REQUESTS, STATUS, probabilities, statement
 
 SCORE_REQUESTS_BATCH = statement(
     ANSWERS, "select request_id, received_at, status, probability, prediction from answers"
@@ -32,14 +22,6 @@ UPSERT_LATEST_DECISIONS = statement(
     from answers qualify row_number() over (partition by request_id order by received_at desc, payload desc) = 1""",
 )
 
-FEATURE_DRIFT_BY_DAY = statement(
-    REQUESTS,
-    scaled_cells("valid", "received_at"),
-    f"""
-    select received_on, feature, n_rows, median as median_shift, q3 - q1 as spread_ratio
-    from (select received_at::date as received_on, feature, count(*) as n_rows, {QUARTILES} from scaled group by all)""",
-)
-
 SCORE_WITH_ALL_MODELS = statement(
     HOLDOUT,
     probabilities("holdout_complete"),
@@ -53,16 +35,3 @@ BACKFILL_TRANSACTION_SCORES = statement(
     probabilities("history_complete"),
     f"select txn_id, day_no, {STATUS}, probability, prediction from history left join decisions using (txn_id)",
 )
-
-MERCHANT_ALERT_SUMMARY = statement(
-    HISTORY,
-    probabilities("history_complete"),
-    """
-    select merchant_id, count(*) as n_rows, count(*) filter (prediction = 1) as n_alerts,
-           count(*) filter (prediction = 1 and is_fraud = 1) as n_true_alerts,
-           count(*) filter (prediction = 1 and is_fraud = 0) as n_false_alerts,
-           count(*) filter (prediction = 0 and is_fraud = 1) as n_missed,
-           sum(prediction * amount) as alert_amount,
-           first(txn_id order by probability desc, txn_id) as top_txn_id, max(probability) as top_probability
-    from history join decisions using (txn_id) group by merchant_id""",
-)

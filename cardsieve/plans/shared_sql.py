@@ -106,6 +106,17 @@ def curve(source: str, keys: str) -> str:
         from points group by all)"""
 
 
+LOGGED_CURVES = f"{COUNTABLE}, {curve('countable', 'model_name')}"
+
+MATCHED = f"""{COUNTABLE}, {HOLDOUT},
+    matched as (select countable.*, merchant_id, time_s, day_no, amount from countable join holdout using (txn_id))"""
+
+PRICED = f"""{MATCHED},
+    priced as (
+        select * from matched where amount >= 0
+        qualify row_number() over (partition by model_name, txn_id order by score desc, is_fraud desc) = 1)"""
+
+
 def confusion(source: str, keys: str, flagged: str = "score > 0.5") -> str:
     return f"""
     confusion as (

@@ -17,9 +17,9 @@ SETTINGS = {
 }
 
 
-def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def start_session(master: str | None = None) -> SparkSession:
     """A session for the command line. The jobs themselves run on any session they are given."""
-    builder = SparkSession.builder.appName("cardsieve").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("cardsieve").config(map=SETTINGS)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,9 +23,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    system, location = locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     system, location = locate(spark, path)
-    stream = system.create(location, True)
+    stream = system.create(location, False)
     try:
         stream.write(bytearray(json.dumps(content, indent=2) + "\n", "utf-8"))
     finally:

@@ -1,58 +1,88 @@
 """The folder in which a job leaves its tables and reports."""
 
 import logging
+import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardsieve.sources import files
-from cardsieve.sources.tables import read_table, table_path
+from cardsieve.sources.tables import read_table
 from cardsieve.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
 
 
 class Output:
-    """Named results below one folder. A rerun replaces the results of the same name and touches nothing else.
+    """Named results below one folder; without a folder, below a new one in the cluster's shared checkpoint folder.
 
-    Without a folder, results go to a new one in the cluster's shared checkpoint folder.
+    A result is written in ``_staging`` and takes its name only once it is whole, so a failed run spoils nothing.
+    Nothing is ever deleted: what had the name before is kept in ``_replaced`` until its owner expires it.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else fresh_folder(spark, "output")
-        log.info("results go to %s", self.folder)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored, so that reading it repeats no work."""
-        rows.write.mode("overwrite").parquet(table_path(self.folder, name))
+        self._write(f"{name}.parquet", rows.write.parquet)
         return read_table(self.spark, self.folder, name, rows.schema)
 
-    def partitions(self, name: str, rows: DataFrame, by: str) -> None:
-        """Replace the partitions of a table that occur in ``rows`` and keep the others."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(by).parquet(table_path(self.folder, name))
+    def partition(self, name: str, rows: DataFrame, by: str, value: int) -> None:
+        """Make ``rows``, which lack the column ``by``, one partition of a table."""
+        self._write(f"{name}.parquet/{by}={value}", rows.write.parquet)
+
+    def partitions(self, name: str, rows: DataFrame, by: str) -> DataFrame:
+        """Replace the partitions of a table that occur in ``rows`` and keep the others. Returns the new ones."""
+        staged, table = self._staging_path(), f"{name}.parquet"
+        rows.write.partitionBy(by).parquet(staged)
+        written = files.matching(self.spark, f"{staged}/{by}=*")
+        placed = [self._publish(path, f"{table}/{path.rpartition('/')[2]}") for path in written]
+        if not placed:
+            return rows.limit(0)
+        reader = self.spark.read.schema(rows.schema).option("basePath", self.path(table))
+        return reader.parquet(*placed).select(rows.columns)
 
     def csv(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").csv(self.path(f"{name}.csv"), header=True)
+        self._write(f"{name}.csv", rows.write.option("header", True).csv)
 
     def sheet(self, name: str, summary: DataFrame, *order: Column | str) -> None:
         """Write a short summary for people to read, as a single ordered CSV file."""
         self.csv(name, summary.repartition(1).sortWithinPartitions(*order))
 
     def json_lines(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").json(self.path(f"{name}.jsonl"))
+        self._write(f"{name}.jsonl", rows.write.json)
 
     def record(self, name: str, content: Any) -> None:
         """Log a few figures and keep them as a JSON file, at full precision."""
         log.info("%s: %s", name, content)
-        files.write_json(self.spark, self.path(f"{name}.json"), content)
+        self._write(f"{name}.json", lambda path: files.write_json(self.spark, path, content))
 
     def read_record(self, name: str) -> Any:
         return files.read_json(self.spark, self.path(f"{name}.json"))
 
     def has_record(self, name: str) -> bool:
         return files.exists(self.spark, self.path(f"{name}.json"))
+
+    def _staging_path(self) -> str:
+        return self.path(f"_staging/{uuid.uuid4().hex}")
+
+    def _write(self, name: str, write_to: Callable[[str], None]) -> None:
+        staged = self._staging_path()
+        write_to(staged)
+        self._publish(staged, name)
+
+    def _publish(self, staged: str, name: str) -> str:
+        target = self.path(name)
+        if files.exists(self.spark, target):
+            files.move(self.spark, target, self.path(f"_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}/{name}"))
+        files.move(self.spark, staged, target)
+        self.spark.catalog.refreshByPath(target)
+        log.info("wrote %s", target)
+        return target

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
-from cardsieve.functions.numeric import finite
+from cardsieve.functions.numeric import finite, is_finite
+from cardsieve.functions.payments import IS_COMPLETE, IS_LABELLED
 from cardsieve.schema import DATA_COLUMNS, INPUTS
+from cardsieve.session import task_slots
 
 HISTORY = "card_txns"
 HOLDOUT = "holdout_txns"
 PAYMENT_SCHEMA = ", ".join(["txn_id bigint", "merchant_id bigint", *(f"{n} double" for n in INPUTS), "is_fraud int"])
 
-_LABEL = "if(is_fraud in (0, 1), int(is_fraud), null) as is_fraud"
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -26,6 +26,12 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return reader.parquet(table_path(folder, name))
 
 
+def spread_for_parsing(texts: DataFrame) -> DataFrame:
+    """Share out a table with too few files to occupy the cluster. Parsing a text costs ten times more than moving it."""
+    slots = task_slots(texts.sparkSession)
+    return texts.repartition(slots) if 0 < len(texts.inputFiles()) <= slots / 4 else texts
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows that become part of the plan, such as the 24 hours of a profile."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -44,11 +50,29 @@ def require_numeric(rows: DataFrame, names: Sequence[str]) -> None:
 def as_payments(rows: DataFrame, *, needs_label: bool = True) -> DataFrame:
     """Check a payment table and turn NaN, infinities and labels other than 0 and 1 into null."""
     require_numeric(rows, ("txn_id", *(DATA_COLUMNS if needs_label else INPUTS)))
+    return _in_standard_form(rows, [finite(f"double({name})") for name in INPUTS])
+
+
+def complete_payments(rows: DataFrame) -> DataFrame:
+    """Check a payment table and keep the rows that a model can score. A label column is optional."""
+    require_numeric(rows, ("txn_id", *INPUTS))
+    return _in_standard_form(rows.where(IS_COMPLETE), [f"double({name})" for name in INPUTS])
+
+
+def usable_payments(rows: DataFrame) -> DataFrame:
+    """Check a payment table and keep the rows that a model can learn from: the complete ones that have a label."""
+    require_numeric(rows, ("txn_id", *DATA_COLUMNS))
+    return complete_payments(rows.where(IS_LABELLED))
+
+
+def _in_standard_form(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    merchant = "merchant_id" if "merchant_id" in rows.columns else "null"
+    label = f"if({IS_LABELLED}, is_fraud, null)" if "is_fraud" in rows.columns else "null"
     return rows.selectExpr(
-        "txn_id",
-        "merchant_id" if "merchant_id" in rows.columns else "bigint(null) as merchant_id",
-        *(f"{finite(f'double({name})')} as {name}" for name in INPUTS),
-        _LABEL if "is_fraud" in rows.columns else "int(null) as is_fraud",
+        "bigint(txn_id) as txn_id",
+        f"bigint({merchant}) as merchant_id",
+        *(f"{value} as {name}" for value, name in zip(inputs, INPUTS)),
+        f"int({label}) as is_fraud",
     )
 
 
@@ -56,8 +80,15 @@ def read_payments(spark: SparkSession, folder: str, name: str = HISTORY, *, need
     return as_payments(read_table(spark, folder, name), needs_label=needs_label)
 
 
+def read_usable_payments(spark: SparkSession, folder: str, name: str = HISTORY) -> DataFrame:
+    return usable_payments(read_table(spark, folder, name))
+
+
 def read_logged_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of the score log that can be counted: those with a model name, a label and a score."""
     log = read_table(spark, folder, "logged_scores")
-    entries = log.selectExpr("txn_id", "model_name", _LABEL, f"{finite('double(score)')} as score")
-    return entries.where("model_name is not null and is_fraud is not null and score is not null")
+    require_numeric(log, ("txn_id", "is_fraud", "score"))
+    countable = log.where(f"model_name is not null and {IS_LABELLED} and {is_finite('score')}")
+    return countable.selectExpr(
+        "bigint(txn_id) as txn_id", "model_name", "int(is_fraud) as is_fraud", "double(score) as score"
+    )

@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.numeric import double_literal
-from cardsieve.functions.payments import DAY_NO, IS_USABLE
+from cardsieve.functions.payments import DAY_NO, FINGERPRINT, fingerprint
 from cardsieve.operators.decisions import ANSWER, answer_requests, without_accepted_payloads
 from cardsieve.operators.features import feature_rows
 from cardsieve.operators.metrics import confusion
 from cardsieve.operators.relevance import class_contrast
 from cardsieve.operators.scoring import probability
-from cardsieve.schema import COMPONENTS, DATA_COLUMNS, INPUTS, SERVICE_MODEL, SERVICE_THRESHOLD
+from cardsieve.schema import COMPONENTS, DATA_COLUMNS, SERVICE_MODEL, SERVICE_THRESHOLD
 from cardsieve.sources import csv_exports
 from cardsieve.sources.model_folder import ModelFolder
 from cardsieve.sources.output import Output
 from cardsieve.sources.requests import REQUEST_SCHEMA, REQUESTS, rejections
-from cardsieve.sources.tables import HISTORY, HOLDOUT, PAYMENT_SCHEMA, as_payments
+from cardsieve.sources.tables import HISTORY, HOLDOUT, PAYMENT_SCHEMA, as_payments, usable_payments
 from cardsieve.streaming.deduplication import first_seen
 from cardsieve.streaming.runner import append_rows, append_views, follow_table, keep_current, state_on_disk
 
 
-def _follow_payments(spark: SparkSession, data: str, table: str) -> DataFrame:
-    return as_payments(follow_table(spark, data, table, PAYMENT_SCHEMA))
+def _follow_history(spark: SparkSession, data: str) -> DataFrame:
+    return as_payments(follow_table(spark, data, HISTORY, PAYMENT_SCHEMA))
 
 
 def _file_tallies(parsed: DataFrame) -> DataFrame:
@@ -46,12 +46,11 @@ def stream_csv_ingest(spark: SparkSession, data: str, *, out: str | None = None,
 def stream_drop_duplicates(
     spark: SparkSession, data: str, *, out: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Append each distinct payment to ``distinct_txns`` once, remembering all of them across restarts."""
-    # State keys are compared as bytes, and adding zero turns -0.0 into 0.0.
-    unsigned_zeros = (f"{name} + 0D as {name}" for name in INPUTS)
-    payments = _follow_payments(spark, data, HISTORY).selectExpr("txn_id", *unsigned_zeros, "is_fraud")
+    """Append each distinct payment to ``distinct_txns`` once, remembering their fingerprints across restarts."""
+    payments = _follow_history(spark, data).selectExpr("txn_id", *DATA_COLUMNS, *fingerprint())
+    new_payments = first_seen(payments, FINGERPRINT).drop(*FINGERPRINT)
     with state_on_disk(spark):
-        return append_rows(first_seen(payments, DATA_COLUMNS), Output(spark, out), "distinct_txns", every)
+        return append_rows(new_payments, Output(spark, out), "distinct_txns", every)
 
 
 def score_requests_stream(
@@ -120,8 +119,8 @@ def stream_live_metrics(
 ) -> DataFrame:
     """Keep ``live_metrics`` current: the model's precision and recall per day, as labelled holdout payments arrive."""
     saved = ModelFolder(spark, models or data).model(model)
-    features = feature_rows(_follow_payments(spark, data, HOLDOUT).where(IS_USABLE), f"{DAY_NO} as day_no")
-    scores = features.withColumn("score", probability(saved))
+    payments = usable_payments(follow_table(spark, data, HOLDOUT, PAYMENT_SCHEMA))
+    scores = feature_rows(payments, f"{DAY_NO} as day_no").withColumn("score", probability(saved))
     daily = confusion(scores, ["day_no"], f"score >= {double_literal(threshold)}").drop("accuracy")
     return keep_current(daily, Output(spark, out), "live_metrics", every)
 
@@ -130,6 +129,6 @@ def stream_feature_separation(
     spark: SparkSession, data: str, *, out: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ``feature_separation`` current: each component's class means, and how far apart they lie."""
-    contrast = class_contrast(_follow_payments(spark, data, HISTORY), COMPONENTS)
+    contrast = class_contrast(_follow_history(spark, data), COMPONENTS)
     separation = contrast.withColumnRenamed("column_name", "feature").drop("label_corr")
     return keep_current(separation, Output(spark, out), "feature_separation", every)

@@ -35,5 +35,7 @@ STREAM_LIVE_METRICS = statement(
 
 STREAM_FEATURE_SEPARATION = statement(
     CONTRAST,
-    "select column_name as feature, n_legit, n_fraud, mean_legit, mean_fraud, std, separation from contrast where n > 0",
+    """
+    select column_name as feature, n_legit, n_fraud, mean_legit, mean_fraud, std, separation
+    from contrast where column_name like 'v%' and n > 0""",
 )

@@ -40,11 +40,11 @@ def append_views(
 ) -> DataFrame:
     """Append several views of a stream to one table each, computing a batch only once. Returns the first table.
 
-    Each batch has its own partition, which a replay overwrites.
+    Each batch has its own partition, which a replay replaces.
     """
 
     def write_view(name: str, batch: DataFrame, batch_no: int) -> None:
-        views[name](batch).write.mode("overwrite").parquet(f"{table_path(output.folder, name)}/batch_no={batch_no}")
+        output.partition(name, views[name](batch), "batch_no", batch_no)
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         batch.persist()
