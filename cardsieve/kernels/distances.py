@@ -1,69 +1,79 @@
 """Nearest neighbours between two bounded blocks of points, and the geometry of the cells that the blocks come from."""
 
-import numpy as np
-
-QUERIES_AT_ONCE = 128
+from collections.abc import Iterator
 
+import numpy as np
 
-def squared_distances(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All squared distances by one matrix product, and per query a bound on their rounding error."""
-    origin = np.median(queries, axis=0)
-    queries, points = queries - origin, points - origin
-    norms = (queries**2).sum(axis=1)
-    squared = queries @ (-2 * points.T)
-    squared += (points**2).sum(axis=1)
-    squared += norms[:, None]
-    return squared, 1e-12 * norms
+# How many distances are held at a time: 4 MB of them.
+DISTANCES_AT_ONCE = 1 << 19
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    chunks = np.array_split(points, 1 + len(points) // 1024)
-    return np.concatenate([squared_distances(chunk, centres)[0].argmin(axis=1) for chunk in chunks])
+    return np.concatenate([squared.argmin(axis=1) for _, squared, _ in _squared_distances(points, centres)])
 
 
 def cell_centres(sample: np.ndarray, cells: int, steps: int = 5) -> np.ndarray:
-    """A few steps of Lloyd's algorithm. The centres decide how much work is saved, never which neighbours are found."""
+    """A few steps of Lloyd's algorithm. The centres decide how much work is saved, never what an exact search finds."""
     centres = np.unique(sample[:cells], axis=0)
     for _ in range(steps):
-        home = nearest_centre(sample, centres)
-        centres = np.unique([sample[home == cell].mean(axis=0) for cell in np.unique(home)], axis=0)
+        _, home, sizes = np.unique(nearest_centre(sample, centres), return_inverse=True, return_counts=True)
+        centres = np.unique(np.transpose([np.bincount(home, column) / sizes for column in sample.T]), axis=0)
     return centres
 
 
-def distances_to_cells(points: np.ndarray, home: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """How far each point is at least from each cell: the distance to the plane between that centre and its own."""
-    squared, error = squared_distances(points, centres)
-    own = squared[np.arange(len(points)), home]
-    apart = np.sqrt(np.maximum(squared_distances(centres[home], centres)[0], 1e-12))
-    return np.fmax(squared * (1 - 1e-9) - (own + 2 * error)[:, None], 0) / (2 * apart)
+def cells_in_reach(
+    points: np.ndarray, home: np.ndarray, radii: np.ndarray, centres: np.ndarray, reach: float
+) -> tuple[np.ndarray, ...]:
+    """The other cells that come within ``reach`` times a point's radius: (point's row, cell, least such reach).
+
+    A cell begins no nearer than the plane halfway between its centre and that of the point's own cell.
+    """
+    found = []
+    chunks = zip(_squared_distances(points, centres), _squared_distances(centres[home], centres))
+    for (rows, squared, error), (_, apart, apart_error) in chunks:
+        own = np.arange(len(rows)), home[rows]
+        further = np.fmax(squared * (1 - 1e-9) - (squared[own] + 2 * error)[:, None], 0)
+        gaps = further / (2 * np.sqrt(np.fmax(apart + apart_error[:, None], 1e-12)))
+        needed = gaps / np.maximum(radii[rows], 1e-12)[:, None]
+        needed[own] = np.inf
+        visitors, cells = np.nonzero(~(needed > reach))
+        found.append((rows[visitors], cells, needed[visitors, cells]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def closest_pairs(
     queries: np.ndarray, query_ids: np.ndarray, radii: np.ndarray, points: np.ndarray, point_ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's k closest other points within its radius, ties to the lower id: (query row, point id, distance)."""
+) -> tuple[np.ndarray, ...]:
+    """Each query's k closest other points within its radius, ties to the lower id: (query's row, point's id, distance).
+
+    The fast distances only rule pairs out. Those that remain are measured exactly.
+    """
     found = []
-    for start in range(0, len(queries), QUERIES_AT_ONCE):
-        chunk = slice(start, start + QUERIES_AT_ONCE)
-        rows, others = _shortlist(queries[chunk], radii[chunk], points, k + 1)
-        rows += start
-        distinct = query_ids[rows] != point_ids[others]
-        rows, others = rows[distinct], others[distinct]
+    for chunk, squared, error in _squared_distances(queries, points):
+        limits = radii[chunk] ** 2
+        if len(points) > k and np.isinf(limits).any():
+            limits = np.fmin(limits, np.partition(squared, k, axis=1)[:, k])
+        too_far = squared > (limits * (1 + 1e-9) + 2 * error)[:, None]
+        places, others = np.divmod(np.flatnonzero(~too_far), len(points))
+        distinct = query_ids[chunk[places]] != point_ids[others]
+        rows, others = chunk[places[distinct]], others[distinct]
         distance = np.sqrt(((queries[rows] - points[others]) ** 2).sum(axis=1))
         order = np.lexsort((point_ids[others], distance, rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         found.append((rows[best], point_ids[others[best]], distance[best]))
-    return tuple(np.concatenate(part) for part in zip(*found))
-
+    return tuple(map(np.concatenate, zip(*found)))
 
-def _shortlist(queries: np.ndarray, radii: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that may be among a query's ``count`` closest. The fast distances only rule pairs out."""
-    squared, error = squared_distances(queries, points)
 
-    def within(limits: np.ndarray, rows=slice(None)) -> np.ndarray:
-        return ~(squared[rows] > (limits * (1 + 1e-9) + 2 * error[rows])[:, None])
+def _squared_distances(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per chunk of queries: their rows, squared distances to all points, and bounds on the rounding error of these.
 
-    possible = within(radii**2)
-    if (crowded := np.flatnonzero(np.count_nonzero(possible, axis=1) > count)).size:
-        possible[crowded] &= within(np.partition(squared[crowded], count - 1, axis=1)[:, count - 1], crowded)
-    return np.divmod(np.flatnonzero(possible), len(points))
+    As |q - p|² = |q|² - 2 q·p + |p|², two more coordinates make all of them one matrix product.
+    """
+    origin = np.median(points, axis=0)
+    queries, points = queries - origin, points - origin
+    norms = (queries**2).sum(axis=1)
+    left = np.column_stack([queries, norms, np.ones(len(queries))])
+    right = np.vstack([-2 * points.T, np.ones(len(points)), (points**2).sum(axis=1)])
+    step = max(1, DISTANCES_AT_ONCE // len(points))
+    for rows in np.split(np.arange(len(queries)), range(step, len(queries), step)):
+        yield rows, left[rows] @ right, 1e-12 * norms[rows]

@@ -5,12 +5,15 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from cardsieve.functions.numeric import double_literal
 from cardsieve.functions.payments import AMOUNT_LOG, TIME_HOUR
 from cardsieve.operators.quantiles import Regroup, as_series, exact_quantiles
 from cardsieve.schema import FEATURES
 
+SKETCHES_PER_MERGE = 128
+
 _SCALER_QUANTILES = {"q1": 0.25, "center": 0.5, "q3": 0.75}
 # A feature whose middle half is constant is only centred.
 _SPREAD = "if(q3 = q1, 1D, q3 - q1) as spread"
@@ -72,10 +75,19 @@ def scaler_statistics(values: DataFrame, by: Sequence[str] = (), regroup: Regrou
 
 
 def approximate_scaler_statistics(features: DataFrame, rank_error: float) -> DataFrame:
-    """The same statistics from one scan, each at most ``rank_error`` of the rows away from its true rank."""
-    # Merging sketches loosens their guarantee, so they are built twice as fine as asked.
-    shares = ", ".join(map(double_literal, _SCALER_QUANTILES.values()))
-    sketches = (f"percentile_approx({name}, array({shares}), {round(2 / rank_error)}) as {name}" for name in FEATURES)
-    estimates = feature_values(features.selectExpr("count(*) as n", *sketches), "n")
-    named = (f"value[{place}] as {name}" for place, name in enumerate(_SCALER_QUANTILES))
-    return estimates.selectExpr("feature", "n", *named).selectExpr("*", _SPREAD)
+    """The same statistics from one scan, each at most ``rank_error`` of the rows away from its true rank.
+
+    The KLL sketches (Karnin, Lang and Liberty, 2016) are sized so that this is eight standard deviations of their
+    error. They are merged in two steps, so no task receives the sketches of all others.
+    """
+    if not 0.0002 <= rank_error < 1:
+        raise ValueError(f"the rank error must lie between 0.0002 and 1, not {rank_error}")
+    sketches = (f"kll_sketch_agg_double({name}, {round(10 / rank_error)}) as {name}" for name in FEATURES)
+    of_some_tasks = features.selectExpr("*", f"spark_partition_id() div {SKETCHES_PER_MERGE} as lot").groupBy("lot")
+    of_feature = feature_values(of_some_tasks.agg(*map(F.expr, sketches))).groupBy("feature")
+    estimates = of_feature.agg(F.expr("kll_merge_agg_double(value) as sketch")).selectExpr(
+        "feature",
+        "kll_sketch_get_n_double(sketch) as n",
+        *(f"kll_sketch_get_quantile_double(sketch, {share}D) as {name}" for name, share in _SCALER_QUANTILES.items()),
+    )
+    return estimates.selectExpr("*", _SPREAD)

@@ -22,6 +22,8 @@ AT_THRESHOLD = tuple(f"{rate} as {rate}_at_threshold" for rate in ("precision",
 
 BANDS_PER_PARTITION = 4
 MAX_BANDS = 100_000
+# The bands are cut from this share of the scores, which makes them even to within a few thousand rows.
+BAND_SAMPLE_SHARE = 0.001
 
 _RATES = (
     f"{ratio_or_zero('tp + tn', 'tp + fp + fn + tn')} as accuracy",
@@ -81,7 +83,8 @@ def _with_bands(levels: DataFrame, like: DataFrame) -> DataFrame:
     """Add ``band``, which counts up as the score falls."""
     bands = min(BANDS_PER_PARTITION * shuffle_width(levels.sparkSession), MAX_BANDS)
     falling = "0D - score as falling"
-    edges = like.selectExpr(falling).approxQuantile("falling", [no / bands for no in range(1, bands)], 0.25 / bands)
+    sample = like.selectExpr(falling).sample(BAND_SAMPLE_SHARE, seed=0)
+    edges = sample.approxQuantile("falling", [no / bands for no in range(1, bands)], 0.25 / bands)
     splits = [-math.inf, *sorted(set(edges) or [0.0]), math.inf]
     banding = Bucketizer(splits=splits, inputCol="falling", outputCol="band")
     return banding.transform(levels.selectExpr("*", falling)).drop("falling")

@@ -4,6 +4,9 @@ Space is cut into cells around a bounded number of centres. A point first search
 gives it a radius, and then only the cells that come within that radius (Lu et al., 2012). Crowded cells
 are split into blocks, and a block answers a point with at most k candidates, never with all its pairs.
 
+How many cells an exact search can skip depends on the data: points that fill thirty dimensions evenly must visit
+nearly all, so the work grows with the square of their number. A ``recall`` below 1 skips most of them even then.
+
 The input has a unique ``txn_id`` and a ``point`` (array of double), and is read several times.
 """
 
@@ -14,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.draws import draw, unit_draw
+from cardsieve.functions.draws import unit_draw
 from cardsieve.functions.numeric import array_of
 from cardsieve.kernels.arrays import as_matrix
-from cardsieve.kernels.distances import cell_centres, closest_pairs, distances_to_cells, nearest_centre
+from cardsieve.kernels.distances import cell_centres, cells_in_reach, closest_pairs, nearest_centre
 from cardsieve.schema import SEED
 from cardsieve.session import shuffle_width
 from cardsieve.sources.workspace import materialize
@@ -26,8 +29,10 @@ NEIGHBOURS = 5
 
 CELL_POINTS = 2_048
 MIN_CELLS = 4
-MAX_CELLS = 2_048
-SAMPLE_PER_CELL = 32
+MAX_CELLS = 16_384
+# The centres are placed by a sample of this many points per cell, up to a fixed total.
+SAMPLE_PER_CELL = 64
+MAX_SAMPLE = 131_072
 # One group of the search compares about this many queries with about this many points.
 LANE_QUERIES = 32_768
 BLOCK_POINTS = 4_096
@@ -72,7 +77,8 @@ class _Cells:
     def __init__(self, points: DataFrame, count: int, k: int):
         self.k = k
         wanted = min(max(math.ceil(count / CELL_POINTS), MIN_CELLS), MAX_CELLS)
-        sample = points.orderBy(draw("centres", SEED)).limit(wanted * SAMPLE_PER_CELL).toArrow()["point"]
+        drawn = points.withColumn("draw", unit_draw("centres", SEED) * count)
+        sample = drawn.where(f"draw < {min(wanted * SAMPLE_PER_CELL, MAX_SAMPLE)}").toArrow().sort_by("draw")["point"]
         self.centres = centres = cell_centres(as_matrix(sample, len(sample[0])), wanted)
 
         @F.arrow_udf("bigint")
@@ -91,16 +97,13 @@ class _Cells:
         centres = self.centres
 
         @F.arrow_udf("array<struct<cell: bigint, reach: double>>")
-        def cells_in_reach(point: pa.Array, cell: pa.Array, radius: pa.Array) -> pa.Array:
-            home = cell.to_numpy()
-            gaps = distances_to_cells(as_matrix(point, centres.shape[1]), home, centres)
-            needed = gaps / np.maximum(radius.to_numpy(), 1e-12)[:, None]
-            needed[np.arange(len(home)), home] = np.inf
-            rows, others = np.nonzero(~(needed > reach))
-            visits = pa.StructArray.from_arrays([others, needed[rows, others]], ["cell", "reach"])
-            return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(home) + 1)), visits)
-
-        visitors = queries.select("txn_id", "point", "radius", F.inline(cells_in_reach("point", "cell", "radius")))
+        def visits(point: pa.Array, cell: pa.Array, radius: pa.Array) -> pa.Array:
+            matrix = as_matrix(point, centres.shape[1])
+            rows, *found = cells_in_reach(matrix, cell.to_numpy(), radius.to_numpy(), centres, reach)
+            offsets = np.searchsorted(rows, np.arange(len(point) + 1))
+            return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(found, ["cell", "reach"]))
+
+        visitors = queries.select("txn_id", "point", "radius", F.inline(visits("point", "cell", "radius")))
         return self._search(visitors, np.full(len(centres), share_of_points * self.sizes.sum()))
 
     def _search(self, visitors: DataFrame, most_visitors: np.ndarray) -> DataFrame:

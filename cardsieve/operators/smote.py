@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.draws import draw, unit_draw
 from cardsieve.functions.payments import FEATURE_ARRAY
 from cardsieve.operators.joins import lookup
-from cardsieve.operators.neighbours import NEIGHBOURS, nearest_neighbours
+from cardsieve.operators.neighbours import nearest_neighbours
 from cardsieve.operators.ordering import running_totals
 from cardsieve.schema import FEATURES, SEED
 from cardsieve.session import shuffle_width
@@ -20,14 +20,15 @@ def as_points(scaled: DataFrame) -> DataFrame:
     return materialize(scaled.selectExpr("txn_id", f"{FEATURE_ARRAY} as point"))
 
 
-def synthesize(points: DataFrame, count: int, seed: int = SEED, k: int = NEIGHBOURS) -> DataFrame:
+def synthesize(points: DataFrame, count: int, seed: int = SEED, recall: float = 1.0) -> DataFrame:
     """``count`` rows of ``synthetic_no``, ``base_txn_id``, ``neighbour_txn_id``, ``gap`` and the features.
 
     Every point has equally many neighbours, so drawing one of the numbered (point, neighbour) segments is
     the same as drawing a point and then a neighbour. Fewer than two points give no rows.
+    A ``recall`` below 1 makes do with approximate neighbours.
     """
     spark = points.sparkSession
-    segments = materialize(_numbered_segments(points, k))
+    segments = materialize(_numbered_segments(points, recall))
     choices = segments.count()
     tasks = max(shuffle_width(spark), count // ROWS_PER_TASK)
     draws = spark.range(1, max(count, 0) + 1, 1, tasks).select(
@@ -40,8 +41,8 @@ def synthesize(points: DataFrame, count: int, seed: int = SEED, k: int = NEIGHBO
     return drawn.selectExpr("synthetic_no", "base_txn_id", "neighbour_txn_id", "gap", *between)
 
 
-def _numbered_segments(points: DataFrame, k: int) -> DataFrame:
-    pairs = materialize(nearest_neighbours(points, k))
+def _numbered_segments(points: DataFrame, recall: float) -> DataFrame:
+    pairs = materialize(nearest_neighbours(points, recall=recall))
     banded = pairs.selectExpr("*", "shiftright(xxhash64(txn_id), 50) as band", "1 as one")
     numbered = running_totals(banded, [], "band", F.struct("txn_id", "neighbour_no"), {"segment_no": "one"})
     tips = points.selectExpr("txn_id as neighbour_txn_id", "point as tip")

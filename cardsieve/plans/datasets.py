@@ -71,14 +71,19 @@ def report_sides(output: Output, kept: DataFrame, all_rows: int) -> None:
     output.record("sides", {"rows_not_usable": all_rows - usable, **sides})
 
 
+def usable_with_side(spark: SparkSession, data: str, test_share: float, seed: int) -> DataFrame:
+    """The usable history, each row with its ``side`` of a stratified split."""
+    usable = read_usable_payments(spark, data)
+    # Finding the cuts takes several looks at the ids; telling usable rows takes all columns, so it is done once.
+    return usable.withColumn("side", side_of(materialize(usable.select("txn_id", "is_fraud")), test_share, seed))
+
+
 def split_history(
     spark: SparkSession, data: str, output: Output, test_share: float, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """Train and test features: a stratified split of the usable history, then copies dropped within each side."""
-    usable = read_usable_payments(spark, data)
-    # Finding the cuts takes several looks at the ids; telling usable rows takes all columns, so it is done once.
-    side = side_of(materialize(usable.select("txn_id", "is_fraud")), test_share, seed)
-    kept = materialize(feature_rows(first_copies(usable.withColumn("side", side), ["side"]), "side", "copy_count"))
+    distinct = first_copies(usable_with_side(spark, data, test_share, seed), ["side"])
+    kept = materialize(feature_rows(distinct, "side", "copy_count"))
     report_sides(output, kept, read_table(spark, data, HISTORY).count())
     return tuple(kept.where(F.col("side") == name).drop("side", "copy_count") for name in ("train", "test"))
 

@@ -59,12 +59,18 @@ def approx_smote_neighbours(
 
 
 def smote_oversample(
-    spark: SparkSession, data: str, *, models: str | None = None, out: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data: str,
+    *,
+    models: str | None = None,
+    out: str | None = None,
+    seed: int = SEED,
+    recall: float = 1.0,
 ) -> DataFrame:
     """Make synthetic frauds until they match the legit rows, and write all rows as ``balanced_features``."""
     scaled = materialize(ModelFolder(spark, models or data).scaler().transform(clean_features(spark, data)))
     legit, frauds = class_sizes(scaled)
-    synthetic = synthesize(as_points(scaled.where("is_fraud = 1")), legit - frauds, seed)
+    synthetic = synthesize(as_points(scaled.where("is_fraud = 1")), legit - frauds, seed, recall)
     balanced = scaled.unionByName(synthetic.withColumn("is_fraud", F.lit(1)), allowMissingColumns=True)
     stored = Output(spark, out).table("balanced_features", balanced)
     return stored.where("synthetic_no is not null").select(synthetic.columns)

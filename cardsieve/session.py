@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share many thirty-column stages; code that stays cached also stays compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -54,7 +54,9 @@ class ModelFolder:
         return self._read("saved_models")
 
     def nodes(self) -> DataFrame:
-        return self._read("model_nodes")
+        """A folder with only linear models needs no table of nodes."""
+        name = "model_nodes"
+        return self._read(name) if self._has(name) else literal_table(self.spark, [], _SCHEMAS[name])
 
     def scaler(self) -> Scaler:
         rows = self._read("saved_scaler").where(f"feature in {FEATURES}")
@@ -97,13 +99,14 @@ class ModelFolder:
         Output(self.spark, self.folder).table("saved_scaler", rows.coalesce(1))
 
     def save(self, *models: Model) -> None:
-        """Save models under their names, replacing older ones. The first one's scaler becomes the folder's."""
+        """Save models under their names, replacing older ones. Each keeps its own scaler.
+
+        A folder without a scaler gets the first model's. An existing one stays, as other models may rely on it.
+        """
         output = Output(self.spark, self.folder)
-        concurrently(
-            self.spark,
-            lambda: self.save_scaler(models[0].scaler),
-            lambda: output.partitions("model_nodes", nodes_of(self.spark, models).coalesce(1), "model_name"),
-        )
+        if not self._has("saved_scaler"):
+            self.save_scaler(models[0].scaler)
+        output.partitions("model_nodes", nodes_of(self.spark, models).coalesce(1), "model_name")
         # The catalog comes last, so a new model is listed only once its trees are stored.
         output.partitions("saved_models", catalog_of(self.spark, models).coalesce(1), "model_name")
 

@@ -1,6 +1,7 @@
 """A shared session, and the folders of tables that the tests run on."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -39,6 +40,12 @@ def empty(tmp_path_factory, small) -> str:
     return samples.write_folder(tmp_path_factory.mktemp("empty"), small)
 
 
+@pytest.fixture
+def tables(tmp_path, small):
+    """Makes a data folder from lists of rows, given by table name."""
+    return partial(samples.write_folder, tmp_path / "data", small)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")

@@ -14,6 +14,9 @@ from cardsieve.schema import COMPONENTS, CSV_HEADER, DATA_COLUMNS, INPUTS, RECOR
 GROWING_TABLES = ("card_txns", "holdout_txns", "csv_lines", "score_requests", "logged_scores")
 MODEL_TABLES = ("saved_scaler", "saved_models", "model_nodes")
 
+# How a fraud's components differ from a legit payment's, in a way that the saved models recognise.
+FRAUD_SHIFTS = {"v2": 2.0, "v5": -6.0, "v8": 2.0, "v9": 3.5, "v13": -2.5}
+
 
 def write_folder(folder: Path, like: str, **tables: list[dict]) -> str:
     """Write the given tables with the schemas of the folder ``like``, whose models stand in for any not given."""
@@ -27,14 +30,14 @@ def write_folder(folder: Path, like: str, **tables: list[dict]) -> str:
 
 
 def payments(count: int, frauds: int, seed: int = 0, first_id: int = 1) -> list[dict]:
-    """Complete, distinct payments, of which the first are frauds with lower components."""
+    """Complete, distinct payments, of which the first are frauds."""
     generator = random.Random(seed)
     return [
         {
             "txn_id": first_id + place,
             "merchant_id": generator.choice([1, 1, 1, 2, 3, None, 100 + place]),
             "time_s": float(generator.randrange(7 * 86400)),
-            **{name: round(generator.gauss(-2.0 * (place < frauds), 1.5), 3) for name in COMPONENTS},
+            **{v: round(generator.gauss(FRAUD_SHIFTS.get(v, 0) * (place < frauds), 1.5), 3) for v in COMPONENTS},
             "amount": round(generator.expovariate(0.02), generator.choice([-1, 2])),
             "is_fraud": int(place < frauds),
         }
@@ -85,7 +88,7 @@ def awkward_lines() -> list[dict]:
         *[plain] * 12,
         *(None, "", " \t\r", header, plain + ",1", plain[:40], plain.replace(",", ";"), "," * 30, "7," * 5000),
     ]
-    return csv_table(first=["﻿" + header, *texts], second=[header.lower(), plain], third=[None])
+    return csv_table(first=["\ufeff" + header, *texts], second=[header.lower(), plain], third=[None])
 
 
 def payload(payment: dict, **fields) -> str:
@@ -144,7 +147,8 @@ def awkward_scores(holdout: list[dict]) -> list[dict]:
     ]
     known = holdout[0]["txn_id"]
     entries += [(known, "gbt_base", label, score) for label in (0, 1) for score in (1.0, None, math.nan, math.inf)]
-    entries += [(known, None, 1, 0.9), (known, "no_fraud", 0, 0.7), (-1, "only_fraud", 1, 0.2), (known, "mute", 0, None)]
+    entries += [(known, None, 1, 0.9), (known, "mute", 0, None)]
+    entries += [(known, "no_fraud", 0, 0.7), (-1, "only_fraud", 1, 0.2)]
     return [dict(zip(("txn_id", "model_name", "is_fraud", "score"), entry)) for entry in entries]
 
 

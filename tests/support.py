@@ -5,9 +5,13 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from cardsieve.plans.shared_sql import HISTORY, HOLDOUT, statement
+from cardsieve.schema import FEATURES
 from tests.samples import GROWING_TABLES, MODEL_TABLES
 
 
@@ -20,6 +24,29 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def payment_frame(folder: str, name: str) -> pd.DataFrame:
+    """The history or the holdout, or its ``_complete`` or ``_clean`` rows, with their features and indexed by id."""
+    rows = run_sql(folder, statement(HISTORY, HOLDOUT, f"select * from {name} order by txn_id"))
+    return rows.to_pandas().set_index("txn_id")
+
+
+def saved_scaled(folder: str, payments: pd.DataFrame) -> pd.DataFrame:
+    scaler = read_stored(folder, "saved_scaler").set_index("feature").loc[list(FEATURES)]
+    return (payments[list(FEATURES)] - scaler.center) / scaler.spread
+
+
+def frame(rows: DataFrame, *index: str) -> pd.DataFrame:
+    """A result in pandas, sorted by the ``index`` columns."""
+    result = rows.toArrow().to_pandas()
+    return result.set_index(list(index)).sort_index() if index else result
+
+
+def average_precision(labels, scores) -> float:
+    """By its definition: the mean, over the frauds, of the precision when flagging from that fraud's score up."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
+
+
 def _ordered_rows(table: pa.Table) -> list[tuple]:
     def order(row: tuple) -> list:
         exact = [(value is None, value) for value, field in zip(row, table.schema) if field.type != pa.float64()]

@@ -1,29 +1,48 @@
 """Every job that SQL can state returns what DuckDB computes: on ordinary, awkward and empty tables."""
 
-import pkgutil
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-import cardsieve
+from cardsieve.catalog import jobs
+from cardsieve.operators import joins, metrics, quantiles
 from tests.support import assert_same_rows, run_sql
 
+# A job's statement has the job's name, in capitals, in the ``_sql`` module beside the job's own.
+STATEMENTS = {
+    name: statement
+    for name, job in jobs().items()
+    if find_spec(f"{job.__module__}_sql")
+    if (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+}
 
-def stated_jobs() -> list:
-    """Each job whose name, in capitals, is a constant of the ``_sql`` module beside its own."""
-    modules = [module.name for module in pkgutil.walk_packages(cardsieve.__path__, "cardsieve.")]
-    return [
-        pytest.param(job, statement, id=name)
-        for module in modules
-        if f"{module}_sql" in modules
-        for name, job in vars(import_module(module)).items()
-        if getattr(job, "__module__", None) == module
-        if (statement := getattr(import_module(f"{module}_sql"), name.upper(), None))
-    ]
-
-
-@pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
-@pytest.mark.parametrize(("job", "statement"), stated_jobs())
-def test_job_returns_what_its_sql_states(spark, request, job, statement, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(job(spark, folder).toArrow(), run_sql(folder, statement))
+
+@pytest.mark.parametrize("folder", ["medium", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_returns_what_its_sql_states(spark, request, name, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(jobs()[name](spark, data).toArrow(), run_sql(data, STATEMENTS[name]))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "describe_columns_by_class",
+        "merchant_amount_outliers",
+        "duplicate_rows",
+        "first_duplicate_rows",
+        "train_test_leak_check",
+        "precision_recall_curve",
+        "cheapest_threshold",
+        "gain_over_baseline",
+        "metrics_by_merchant",
+    ],
+)
+def test_the_paths_for_huge_tables_give_the_same_rows(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_VALUES", 0)
+    monkeypatch.setattr(joins, "PROBE_SHARE", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 6)
+    monkeypatch.setattr(metrics, "BAND_SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(quantiles, "SORTABLE_VALUES", 10)
+    assert_same_rows(jobs()[name](spark, awkward).toArrow(), run_sql(awkward, STATEMENTS[name]))
