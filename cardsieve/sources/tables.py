@@ -50,13 +50,16 @@ def require_numeric(rows: DataFrame, names: Sequence[str]) -> None:
 def as_payments(rows: DataFrame, *, needs_label: bool = True) -> DataFrame:
     """Check a payment table and turn NaN, infinities and labels other than 0 and 1 into null."""
     require_numeric(rows, ("txn_id", *(DATA_COLUMNS if needs_label else INPUTS)))
-    return _in_standard_form(rows, [finite(f"double({name})") for name in INPUTS])
+    return _in_standard_form(rows, [f"{finite(f'double({name})')} as {name}" for name in INPUTS])
 
 
 def complete_payments(rows: DataFrame) -> DataFrame:
     """Check a payment table and keep the rows that a model can score. A label column is optional."""
     require_numeric(rows, ("txn_id", *INPUTS))
-    return _in_standard_form(rows.where(IS_COMPLETE), [f"double({name})" for name in INPUTS])
+    # Each needless alias would double the constraints that Spark infers for a value derived from all inputs.
+    types = dict(rows.dtypes)
+    inputs = [name if types[name] == "double" else f"double({name}) as {name}" for name in INPUTS]
+    return _in_standard_form(rows.where(IS_COMPLETE), inputs)
 
 
 def usable_payments(rows: DataFrame) -> DataFrame:
@@ -68,12 +71,8 @@ def usable_payments(rows: DataFrame) -> DataFrame:
 def _in_standard_form(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     merchant = "merchant_id" if "merchant_id" in rows.columns else "null"
     label = f"if({IS_LABELLED}, is_fraud, null)" if "is_fraud" in rows.columns else "null"
-    return rows.selectExpr(
-        "bigint(txn_id) as txn_id",
-        f"bigint({merchant}) as merchant_id",
-        *(f"{value} as {name}" for value, name in zip(inputs, INPUTS)),
-        f"int({label}) as is_fraud",
-    )
+    ids = ("bigint(txn_id) as txn_id", f"bigint({merchant}) as merchant_id")
+    return rows.selectExpr(*ids, *inputs, f"int({label}) as is_fraud")
 
 
 def read_payments(spark: SparkSession, folder: str, name: str = HISTORY, *, needs_label: bool = True) -> DataFrame:
