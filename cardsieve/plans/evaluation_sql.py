@@ -81,7 +81,7 @@ FRAUD_AMOUNT_CAUGHT = statement(
 
 MODEL_SWAP_IMPACT = statement(
     HOLDOUT,
-    probabilities("holdout_clean"),
+    probabilities("holdout_clean", every_model=True),
     """
     swaps as (
         select is_fraud, (old.probability > 0.5)::int as old_prediction, prediction as new_prediction, amount
@@ -97,7 +97,7 @@ MODEL_SWAP_IMPACT = statement(
 
 EVALUATE_SAVED_MODELS = statement(
     HOLDOUT,
-    probabilities("holdout_clean"),
+    probabilities("holdout_clean", every_model=True),
     "scores as (select model_name, is_fraud, probability as score from probabilities join holdout using (txn_id))",
     curve("scores", "model_name"),
     confusion("scores", "model_name"),

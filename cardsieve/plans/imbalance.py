@@ -97,8 +97,8 @@ def compare_imbalance_strategies(
     """
     output = Output(spark, out)
     features, test = split_history(spark, data, output, test_share, seed)
-    require_classes(*class_sizes(features), NEIGHBOURS + 1, "SMOTE")
     train = TrainingSet.of(features)
+    require_classes(train.legit, train.frauds, NEIGHBOURS + 1, "SMOTE")
     treatments = {
         "baseline": lambda: train,
         "class_weight": lambda: train,

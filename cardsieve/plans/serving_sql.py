@@ -24,7 +24,7 @@ UPSERT_LATEST_DECISIONS = statement(
 
 SCORE_WITH_ALL_MODELS = statement(
     HOLDOUT,
-    probabilities("holdout_complete"),
+    probabilities("holdout_complete", every_model=True),
     """
     select txn_id, model_name, is_fraud, probability, (probability > 0.5)::int as prediction
     from probabilities join holdout using (txn_id)""",

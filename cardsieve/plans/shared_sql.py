@@ -54,25 +54,32 @@ def scaled_cells(source: str, keep: str) -> str:
         select {keep}, feature, (value - center) / spread as value from unscaled join saved_scaler using (feature))"""
 
 
-def probabilities(source: str, key: str = "txn_id") -> str:
-    """``probabilities`` of every saved model for the rows of ``source``, and the ``decisions`` of the one in service."""
-    return f"""{scaled_cells(source, key)},
+def probabilities(source: str, key: str = "txn_id", every_model: bool = False) -> str:
+    """``decisions`` of the model in service for the rows of ``source``, and its or every model's ``probabilities``."""
+    wanted = "true" if every_model else f"model_name = '{SERVICE_MODEL}'"
+    return f"""
+    scaler as (
+        select list(center order by place) as centers, list(spread order by place) as spreads
+        from (select *, list_position({list(FEATURES)}, feature) as place from saved_scaler)),
+    vectors as materialized (
+        select {key}, [(value - centers[place]) / spreads[place] for value, place in [{FEATURE_LIST}]] as x
+        from (select *, (select centers from scaler) as centers, (select spreads from scaler) as spreads from {source})),
+    nodes as materialized (
+        select *, list_position({list(FEATURES)}, feature) as place,
+               dense_rank() over (order by model_name, tree_no) as tree
+        from model_nodes where {wanted}),
     walk as (
-        select {key}, unnest((select list({{model_name: model_name, tree_no: tree_no, node_no: node_no}})
-                              from model_nodes where node_no = 0), recursive := true)
-        from {source}
+        select {key}, unnest((select list(distinct tree) from nodes)) as tree, 0 as node_no from vectors
         union all
-        select {key}, model_name, tree_no, if(value <= split_at, left_no, right_no)
-        from walk join model_nodes using (model_name, tree_no, node_no) join scaled using ({key}, feature)),
+        select {key}, tree, if(x[place] <= split_at, left_no, right_no)
+        from walk join nodes using (tree, node_no) join vectors using ({key}) where left_no >= 0),
     totals as (
-        select {key}, model_name, sum(leaf_value order by tree_no) as total, count(*) as trees
-        from walk join model_nodes using (model_name, tree_no, node_no) where left_no < 0 group by all
+        select {key}, model_name, sum(leaf_value) as total, count(*) as trees
+        from walk join nodes using (tree, node_no) where left_no < 0 group by all
         union all
-        select {key}, model_name, sum(weight * value order by feature), null
-        from scaled
-        join (select model_name, unnest({list(FEATURES)}) as feature, unnest(weights) as weight
-              from saved_models where kind = 'linear') using (feature)
-        group by {key}, model_name),
+        select {key}, model.model_name, list_dot_product(x, model.weights), null
+        from (select *, unnest((select list(saved_models) from saved_models where kind = 'linear' and {wanted})) as model
+              from vectors)),
     probabilities as (
         select {key}, model_name, if(kind = 'averaged', total / trees, 1 / (1 + exp(-intercept - total))) as probability
         from totals join saved_models using (model_name)),

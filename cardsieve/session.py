@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Over TCP, a short Python task can stall for 40 ms, and boosting runs hundreds of them in a row.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Jobs share many thirty-column stages; code that stays cached also stays compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -99,16 +99,17 @@ class ModelFolder:
         Output(self.spark, self.folder).table("saved_scaler", rows.coalesce(1))
 
     def save(self, *models: Model) -> None:
-        """Save models under their names, replacing older ones. Each keeps its own scaler.
+        """Save models under their names, replacing older ones, and make the first one's scaler the folder's.
 
-        A folder without a scaler gets the first model's. An existing one stays, as other models may rely on it.
+        Every model is stored with its own scaler, so those that stay in the folder score as before.
         """
+        earlier = self.models() if self._has("saved_models") else []
+        current = list({model.name: model for model in (*earlier, *models)}.values())
         output = Output(self.spark, self.folder)
-        if not self._has("saved_scaler"):
-            self.save_scaler(models[0].scaler)
-        output.partitions("model_nodes", nodes_of(self.spark, models).coalesce(1), "model_name")
-        # The catalog comes last, so a new model is listed only once its trees are stored.
-        output.partitions("saved_models", catalog_of(self.spark, models).coalesce(1), "model_name")
+        # In this order, a new model is listed only once its trees are stored.
+        output.table("model_nodes", nodes_of(self.spark, current).coalesce(1))
+        output.table("saved_models", catalog_of(self.spark, current).coalesce(1))
+        self.save_scaler(models[0].scaler)
 
     def _has(self, table: str) -> bool:
         return files.exists(self.spark, table_path(self.folder, table))

@@ -17,7 +17,7 @@ from cardsieve.sources.output import Output
 from cardsieve.sources.requests import REQUEST_SCHEMA, REQUESTS, rejections
 from cardsieve.sources.tables import HISTORY, HOLDOUT, PAYMENT_SCHEMA, as_payments, usable_payments
 from cardsieve.streaming.deduplication import first_seen
-from cardsieve.streaming.runner import append_rows, append_views, follow_table, keep_current, state_on_disk
+from cardsieve.streaming.runner import append_rows, append_views, follow_table, keep_current
 
 
 def _follow_history(spark: SparkSession, data: str) -> DataFrame:
@@ -49,8 +49,7 @@ def stream_drop_duplicates(
     """Append each distinct payment to ``distinct_txns`` once, remembering their fingerprints across restarts."""
     payments = _follow_history(spark, data).selectExpr("txn_id", *DATA_COLUMNS, *fingerprint())
     new_payments = first_seen(payments, FINGERPRINT).drop(*FINGERPRINT)
-    with state_on_disk(spark):
-        return append_rows(new_payments, Output(spark, out), "distinct_txns", every)
+    return append_rows(new_payments, Output(spark, out), "distinct_txns", every)
 
 
 def score_requests_stream(
@@ -103,8 +102,7 @@ def stream_hourly_alerts(
         .groupBy(F.expr(f"{hour} as hour_start"))
         .agg(*map(F.expr, counts))
     )
-    with state_on_disk(spark):
-        return keep_current(hourly, Output(spark, out), "hourly_alerts", every)
+    return keep_current(hourly, Output(spark, out), "hourly_alerts", every)
 
 
 def stream_live_metrics(

@@ -17,8 +17,12 @@ from cardsieve.sources.versions import VersionedTable
 # A backlog is worked off in batches of this many input bytes per task slot, each committed on its own.
 BATCH_BYTES_PER_SLOT = 1 << 30
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE = "spark.sql.streaming.stateStore"
+# Remembering every distinct payment takes more than a heap. These apply unless the session has its own.
+_STATE_ON_DISK = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def follow_table(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
@@ -69,7 +73,8 @@ def keep_current(summary: DataFrame, output: Output, name: str, every: str | Non
 
 def _run(writer: DataStreamWriter, output: Output, name: str, every: str | None) -> None:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", output.path(f"progress/{name}")).start()
+    with _defaults(output.spark, _STATE_ON_DISK):
+        query = writer.option("checkpointLocation", output.path(f"progress/{name}")).start()
     try:
         query.awaitTermination()
     finally:
@@ -77,13 +82,13 @@ def _run(writer: DataStreamWriter, output: Output, name: str, every: str | None)
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the streams started in the block keep their state in RocksDB, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session lacks, for the block. A stream keeps those that it started with."""
+    lacking = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in lacking.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in lacking:
+            spark.conf.unset(key)

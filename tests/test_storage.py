@@ -101,15 +101,15 @@ def test_dropped_copies_are_reported(spark, awkward, out):
     assert read_record(out, "deduplication") == {"rows_kept": kept, "rows_dropped": dropped}
 
 
-def test_saving_a_model_replaces_its_namesake_and_keeps_the_others(spark, small, out):
-    linear, tree, forest = ModelFolder(spark, small).models(["logistic_regression", "decision_tree", "random_forest"])
-    folder, name = ModelFolder(spark, out), "007/new: 50%"
-    rescaled = replace(tree, name=name, scaler=replace(tree.scaler, spreads=(2.0,) * 30))
-    folder.save(linear, replace(forest, name=name))
-    folder.save(rescaled)
-    first, second = folder.models()
-    assert (first.name, first.scaler, first.nodes.num_rows) == (name, rescaled.scaler, tree.nodes.num_rows)
-    assert (second.name, second.scaler, second.weights) == (linear.name, linear.scaler, linear.weights)
+def test_saving_a_model_replaces_its_namesake_and_keeps_the_others(spark, tables):
+    folder = ModelFolder(spark, tables())
+    linear, tree = folder.models(["logistic_regression", "decision_tree"])
+    newcomer = replace(tree, name="random_forest", scaler=replace(tree.scaler, spreads=(2.0,) * 30))
+    folder.save(newcomer)
+    replaced, kept = folder.models([newcomer.name, linear.name])
+    assert (replaced.scaler, replaced.nodes.num_rows) == (newcomer.scaler, tree.nodes.num_rows)
+    assert (kept.scaler, kept.weights) == (linear.scaler, linear.weights)
+    assert (folder.scaler(), folder.catalog().count()) == (newcomer.scaler, 5)
 
 
 def test_absent_models_and_features_are_named(spark, small, tables, tmp_path):
