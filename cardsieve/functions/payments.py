@@ -24,6 +24,9 @@ def fingerprint(columns: Sequence[str] = DATA_COLUMNS) -> list[str]:
 
     Null equals null and -0.0 equals 0.0. Rows that differ in one value never share a fingerprint, and the chance
     that any two of a trillion different rows do is about 1e-15.
+
+    Materialize rows that keep their values before filtering them by fingerprint. Otherwise Spark's optimizer
+    restates the filter for every combination of the 31 aliased columns, and never finishes.
     """
     # xxhash64 skips nulls, which would make it blind to the column in which a gap lies.
     values = array_of(f"coalesce(double({name}), double('nan'))" for name in columns)

@@ -57,10 +57,10 @@ def timed_sets(payments: DataFrame) -> DataFrame:
 
 def first_duplicates(payments: DataFrame, sets: DataFrame, limit: int) -> DataFrame:
     """The first rows of the ``timed_sets`` in value order, missing values last, numbered by ``position``."""
-    # Time leads the order, so payments after the earliest sets are out of the running.
+    # Time leads the order, so only payments at the times of the earliest sets are in the running.
     times = [row.time_s for row in sets.orderBy(F.asc_nulls_last("time_s")).take(limit)]
-    early = F.lit(True) if None in times else F.col("time_s") <= max(times, default=None)
-    marked = payments.where(early).selectExpr("*", *fingerprint())
+    early = F.col("time_s").isin(times) | (F.col("time_s").isNull() & F.lit(None in times))
+    marked = materialize(payments.where(early).selectExpr("*", *fingerprint()))
     order = [*map(F.asc_nulls_last, DATA_COLUMNS), "txn_id"]
     first = lookup(marked, sets.where(early).select(*FINGERPRINT), FINGERPRINT, "semi").orderBy(*order).limit(limit)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "txn_id", *DATA_COLUMNS)
@@ -79,7 +79,7 @@ def label_conflicts(payments: DataFrame) -> DataFrame:
 
 
 def leaked_rows(train: DataFrame, test: DataFrame) -> DataFrame:
-    """``txn_id`` and ``is_fraud`` of the test rows that have copies in train, ``train_copies`` and the first of them."""
+    """Id and label of the test rows that have copies in train, with ``train_copies`` and ``first_train_txn_id``."""
     seen = fingerprints(train).groupBy(*FINGERPRINT)
     seen = seen.agg(F.count("*").alias("train_copies"), F.min("txn_id").alias("first_train_txn_id"))
     tested = materialize(fingerprints(test))

@@ -66,7 +66,7 @@ def confusion(scores: DataFrame, keys: Sequence[str], flagged: str = ABOVE_DEFAU
 def curve(
     scores: DataFrame, keys: Sequence[str], like: DataFrame | None = None, sums: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Per distinct score: its ``frauds`` and ``legit`` rows, ``tp`` and ``fp`` of flagging from it up, and their totals.
+    """Per distinct score: its ``frauds`` and ``legit`` rows, ``tp`` and ``fp`` of flagging from it up, and totals.
 
     Ties, however many, shrink to one row map-side. ``sums`` adds further ``running_totals``.
 

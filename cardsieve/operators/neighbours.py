@@ -36,6 +36,8 @@ MAX_SAMPLE = 131_072
 # One group of the search compares about this many queries with about this many points.
 LANE_QUERIES = 32_768
 BLOCK_POINTS = 4_096
+# How many lanes a cell needs is estimated from this share of the queries.
+PROBE_SHARE = 0.002
 CALIBRATION_QUERIES = 500
 
 _CANDIDATES = "txn_id bigint, neighbour_txn_id bigint, distance double, reach double"
@@ -58,9 +60,8 @@ def nearest_neighbours(points: DataFrame, k: int = NEIGHBOURS, recall: float = 1
 
     reach = 1.0
     if recall < 1 and count > 2 * CALIBRATION_QUERIES:
-        share = CALIBRATION_QUERIES / count
-        in_trial = unit_draw("calibration", SEED) < share
-        truth = _closest(at_home.where(in_trial).union(cells.search_others(queries.where(in_trial), 1.0, share)), k)
+        in_trial = unit_draw("calibration", SEED) < CALIBRATION_QUERIES / count
+        truth = _closest(at_home.where(in_trial).union(cells.search_others(queries.where(in_trial), 1.0)), k)
         reach = truth.agg(F.percentile("reach", recall)).first()[0]
     found = _closest(at_home.union(cells.search_others(queries, reach)), k)
     return found.select("txn_id", "neighbour_no", "neighbour_txn_id", "distance")
@@ -86,13 +87,12 @@ class _Cells:
             return pa.array(nearest_centre(as_matrix(point, centres.shape[1]), centres))
 
         self.members = materialize(points.select("txn_id", "point", cell_of("point").alias("cell")))
-        sizes = dict(self.members.groupBy("cell").count().collect())
-        self.sizes = np.array([sizes.get(cell, 0) for cell in range(len(centres))])
+        self.sizes = self._rows_per_cell(self.members)
 
     def search_own(self) -> DataFrame:
         return self._search(self.members.selectExpr("*", "double('inf') as radius", "0D as reach"), self.sizes)
 
-    def search_others(self, queries: DataFrame, reach: float, share_of_points: float = 1.0) -> DataFrame:
+    def search_others(self, queries: DataFrame, reach: float) -> DataFrame:
         """Candidates from the other cells that come within ``reach`` times a query's radius."""
         centres = self.centres
 
@@ -104,12 +104,19 @@ class _Cells:
             return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(found, ["cell", "reach"]))
 
         visitors = queries.select("txn_id", "point", "radius", F.inline(visits("point", "cell", "radius")))
-        return self._search(visitors, np.full(len(centres), share_of_points * self.sizes.sum()))
+        if self.sizes.sum() <= LANE_QUERIES:
+            return self._search(visitors, np.full(len(centres), self.sizes.sum()))
+        probe = visitors.where(unit_draw("lanes", SEED) < PROBE_SHARE)
+        return self._search(visitors, self._rows_per_cell(probe) / PROBE_SHARE)
 
-    def _search(self, visitors: DataFrame, most_visitors: np.ndarray) -> DataFrame:
+    def _rows_per_cell(self, rows: DataFrame) -> np.ndarray:
+        counts = dict(rows.groupBy("cell").count().collect())
+        return np.array([counts.get(cell, 0) for cell in range(len(self.centres))])
+
+    def _search(self, visitors: DataFrame, expected: np.ndarray) -> DataFrame:
         """Meet each lane of a cell's visitors with each block of its members, so every group is bounded."""
         k, width = self.k, self.centres.shape[1]
-        lanes = np.ceil(np.maximum(most_visitors, 1) / LANE_QUERIES).astype(int)
+        lanes = np.ceil(np.maximum(expected, 1) / LANE_QUERIES).astype(int)
         blocks = np.ceil(np.maximum(self.sizes, 1) / BLOCK_POINTS).astype(int)
 
         def candidates(asking: pa.Table, members: pa.Table) -> pa.Table:
@@ -123,7 +130,7 @@ class _Cells:
             return pa.table({"txn_id": ids[rows], "neighbour_txn_id": others, "distance": distance, "reach": reach})
 
         # The partitions are fixed by the number of comparisons; adaptive execution would merge them by bytes.
-        work = math.ceil((most_visitors * self.sizes).sum() / (LANE_QUERIES * BLOCK_POINTS) / 16)
+        work = math.ceil((expected * self.sizes).sum() / (LANE_QUERIES * BLOCK_POINTS) / 8)
         partitions = min(max(work, shuffle_width(visitors.sparkSession)), 200_000)
 
         def grouped(rows: DataFrame, lane: Column, block: Column):

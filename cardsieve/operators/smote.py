@@ -28,7 +28,7 @@ def synthesize(points: DataFrame, count: int, seed: int = SEED, recall: float =
     A ``recall`` below 1 makes do with approximate neighbours.
     """
     spark = points.sparkSession
-    segments = materialize(_numbered_segments(points, recall))
+    segments = materialize(_numbered_segments(points if count > 0 else points.limit(0), recall))
     choices = segments.count()
     tasks = max(shuffle_width(spark), count // ROWS_PER_TASK)
     draws = spark.range(1, max(count, 0) + 1, 1, tasks).select(

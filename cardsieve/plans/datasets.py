@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators.copies import first_copies
+from cardsieve.operators.copies import first_copies, first_ids
 from cardsieve.operators.features import feature_rows
 from cardsieve.operators.joins import lookup
 from cardsieve.operators.metrics import evaluate
@@ -32,6 +32,11 @@ def clean_features(spark: SparkSession, data: str, table: str = HISTORY, *keep:
     return feature_rows(first_copies(read_usable_payments(spark, data, table)), *keep)
 
 
+def clean_ids(spark: SparkSession, data: str, table: str = HISTORY) -> DataFrame:
+    """``txn_id`` and ``is_fraud`` of the same rows, materialized. Drawing from these moves no payment."""
+    return materialize(first_ids(read_usable_payments(spark, data, table)))
+
+
 def complete_features(spark: SparkSession, data: str, table: str = HISTORY, *keep: str) -> DataFrame:
     """Unscaled features of every row that can be scored, labelled or not."""
     return feature_rows(complete_payments(read_table(spark, data, table)), *keep)
@@ -44,7 +49,7 @@ def with_holdout_value(scores: DataFrame, data: str, name: str, value: str) -> D
 
 
 def priced_scores(spark: SparkSession, data: str) -> DataFrame:
-    """Logged scores with their payment's ``amount``. Money counts once per model: by its highest score, ties to fraud."""
+    """Logged scores with their payment's ``amount``, one per model and payment: the highest, ties to fraud."""
     # Two plain maxima keep the aggregation hash-based, where the maximum of a (score, label) pair would sort.
     highest = ("max(score) as top", "max(if(is_fraud = 1, score, null)) as top_as_fraud")
     once = read_logged_scores(spark, data).groupBy("model_name", "txn_id").agg(*map(F.expr, highest))

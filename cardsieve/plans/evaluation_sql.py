@@ -30,7 +30,8 @@ GAIN_OVER_BASELINE = statement(
     COUNTABLE,
     """
     baseline as (select txn_id, is_fraud, score from countable where model_name = 'gbt_base'),
-    rivals as (select *, txn_id in (select txn_id from baseline) as shared from countable where model_name != 'gbt_base'),
+    rivals as (
+        select *, txn_id in (select txn_id from baseline) as shared from countable where model_name != 'gbt_base'),
     compared as (
         select model_name, true as own, is_fraud, score from rivals where shared
         union all
@@ -88,7 +89,8 @@ MODEL_SWAP_IMPACT = statement(
         from holdout_clean join decisions using (txn_id) join probabilities as old using (txn_id)
         where model_name = 'boosted_trees'),
     cases as (
-        select (range // 4)::int as is_fraud, (range // 2 & 1)::int as old_prediction, (range & 1)::int as new_prediction
+        select (range // 4)::int as is_fraud, (range // 2 & 1)::int as old_prediction,
+               (range & 1)::int as new_prediction
         from range(8))""",
     """
     select is_fraud, old_prediction, new_prediction, count(amount) as n_rows, coalesce(sum(amount), 0) as total_amount

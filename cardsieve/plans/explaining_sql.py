@@ -9,7 +9,8 @@ SAVED_MODEL_IMPORTANCE = statement(
         select *, gain / sum(gain) over (partition by model_name, tree_no) as share
         from model_nodes where feature != 'leaf'),
     features as (
-        select model_name, feature, count(gain) as n_splits, coalesce(if(kind = 'boosted', avg(gain), sum(share)), 0) as raw
+        select model_name, feature, count(gain) as n_splits,
+               coalesce(if(kind = 'boosted', avg(gain), sum(share)), 0) as raw
         from (select model_name, kind, unnest({list(FEATURES)}) as feature from saved_models where kind != 'linear')
         left join splits using (model_name, feature) group by model_name, kind, feature)""",
     """

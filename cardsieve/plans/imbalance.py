@@ -10,10 +10,11 @@ from cardsieve.learning.logistic import fit_logistic
 from cardsieve.learning.training_set import TrainingSet, class_sizes, require_classes
 from cardsieve.operators.copies import first_copies, first_ids
 from cardsieve.operators.features import feature_rows
+from cardsieve.operators.joins import lookup
 from cardsieve.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from cardsieve.operators.sampling import survives_undersampling
 from cardsieve.operators.smote import as_points, synthesize
-from cardsieve.plans.datasets import clean_features, compare_models, split_history
+from cardsieve.plans.datasets import clean_features, clean_ids, compare_models, split_history
 from cardsieve.schema import FEATURES, SEED, TEST_SHARE
 from cardsieve.session import concurrently
 from cardsieve.sources.model_folder import ModelFolder
@@ -35,10 +36,11 @@ def class_balance_and_weights(spark: SparkSession, data: str) -> DataFrame:
 
 def random_undersample(spark: SparkSession, data: str, *, out: str | None = None, seed: int = SEED) -> DataFrame:
     """Write ``balanced_txns``: the whole rare class and an equally large random draw of the other."""
-    rows = materialize(first_copies(read_usable_payments(spark, data)).drop("copy_count"))
-    kept = survives_undersampling(rows, seed)
-    Output(spark, out).table("balanced_txns", rows.where(kept))
-    return rows.select("txn_id", "is_fraud", kept.alias("kept"))
+    ids = clean_ids(spark, data)
+    drawn = ids.withColumn("kept", survives_undersampling(ids, seed))
+    balanced = lookup(read_usable_payments(spark, data), drawn.where("kept").select("txn_id"), ["txn_id"], "semi")
+    Output(spark, out).table("balanced_txns", balanced)
+    return drawn
 
 
 def _fraud_points(spark: SparkSession, data: str, models: str | None) -> DataFrame:

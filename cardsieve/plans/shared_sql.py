@@ -63,7 +63,8 @@ def probabilities(source: str, key: str = "txn_id", every_model: bool = False) -
         from (select *, list_position({list(FEATURES)}, feature) as place from saved_scaler)),
     vectors as materialized (
         select {key}, [(value - centers[place]) / spreads[place] for value, place in [{FEATURE_LIST}]] as x
-        from (select *, (select centers from scaler) as centers, (select spreads from scaler) as spreads from {source})),
+        from (select *, (select centers from scaler) as centers, (select spreads from scaler) as spreads
+              from {source})),
     nodes as materialized (
         select *, list_position({list(FEATURES)}, feature) as place,
                dense_rank() over (order by model_name, tree_no) as tree
@@ -78,7 +79,8 @@ def probabilities(source: str, key: str = "txn_id", every_model: bool = False) -
         from walk join nodes using (tree, node_no) where left_no < 0 group by all
         union all
         select {key}, model.model_name, list_dot_product(x, model.weights), null
-        from (select *, unnest((select list(saved_models) from saved_models where kind = 'linear' and {wanted})) as model
+        from (select *, unnest((select list(saved_models) from saved_models where kind = 'linear' and {wanted}))
+                        as model
               from vectors)),
     probabilities as (
         select {key}, model_name, if(kind = 'averaged', total / trees, 1 / (1 + exp(-intercept - total))) as probability
@@ -189,8 +191,8 @@ CSV_LINES = rf"""
         from csv_lines left join good using (line_id))"""
 
 _PAYLOAD_NUMBERS = ", ".join(
-    f"if(json_type(record, '$.{key}') in ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast(record ->> '$.{key}' as double), null)"
-    for key in RECORD_KEYS
+    f"if(json_type(record, {path}) in ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast(record ->> {path} as double), null)"
+    for path in (f"'$.{key}'" for key in RECORD_KEYS)
 )
 _PAYLOAD_FAULTS = ", ".join(
     f"if(isfinite({name}){' and amount > -1' * (name == 'amount')}, null, '{key}')"

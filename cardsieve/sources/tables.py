@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
 
 
 def spread_for_parsing(texts: DataFrame) -> DataFrame:
-    """Share out a table with too few files to occupy the cluster. Parsing a text costs ten times more than moving it."""
+    """Share out a table with too few files to occupy the cluster. Parsing a text costs far more than moving it."""
     slots = task_slots(texts.sparkSession)
     return texts.repartition(slots) if 0 < len(texts.inputFiles()) <= slots / 4 else texts
 

@@ -7,12 +7,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from cardsieve.session import SETTINGS
 from tests import samples
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", "spark.sql.shuffle.partitions": 8}
+    settings = {
+        **SETTINGS,
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": 8,
+        "spark.python.unix.domain.socket.enabled": "true",
+        # The made-up requests span the night in which this zone skips an hour. No result may depend on that.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session

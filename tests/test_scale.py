@@ -40,7 +40,8 @@ def test_a_hot_key_stays_out_of_the_shuffle(rigid, monkeypatch):
 
 
 def test_the_curve_of_a_single_model_is_shared_out(rigid):
-    scores = rigid.range(200_000).selectExpr("'m' as model", "0.5 + id * 1e-12 as score", "int(id % 99 = 0) as is_fraud")
+    crowded = ("'m' as model", "0.5 + id * 1e-12 as score", "int(id % 99 = 0) as is_fraud")
+    scores = rigid.range(200_000).selectExpr(*crowded)
     assert fullest_partition(metrics.curve(scores, ["model"])) < 0.3
 
 
