@@ -23,27 +23,28 @@ def lookup(
     Unless ``table_rows`` is given the table is counted, so it should be stored or materialized. A small one is
     broadcast. Of a large one only the rows of the hot keys are, and the other keys meet in a shuffle.
     """
-    keys = list(keys)
     values_per_row = sum(len(FEATURES) if kind.startswith("array") else 1 for _, kind in table.dtypes)
     if (table.count() if table_rows is None else table_rows) * values_per_row <= BROADCAST_VALUES:
-        return _broadcast_join(rows, table, keys, how)
+        return _join(rows, F.broadcast(table), keys, how)
     hot = _hashes_of_hot_keys(rows, keys)
     if not hot:
-        return rows.join(table, keys, how)
+        return _join(rows, table, keys, how)
     is_hot = F.xxhash64(*keys).isin(hot)
-    in_place = _broadcast_join(rows.where(is_hot), table.where(is_hot), keys, how)
-    return in_place.unionByName(rows.where(~is_hot).join(table, keys, how))
+    in_place = _join(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how)
+    return in_place.unionByName(_join(rows.where(~is_hot), table, keys, how))
 
 
-def _broadcast_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spark probes a broadcast table several times faster by one number than by text or by several keys.
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spark joins several times faster by one number than by text or by several keys.
 
     So rows are matched by a hash, and ``between`` then checks the keys without making them part of the join key.
     """
+    if unlike := [key for key in keys if rows.schema[key].dataType != table.schema[key].dataType]:
+        raise TypeError(f"keys must have the same type on both sides to hash alike: {', '.join(unlike)}")
     theirs = {key: f"table_{key}" for key in keys}
     same_keys = F.expr(" and ".join(f"{key} between {other} and {other}" for key, other in theirs.items()))
     matches = (F.xxhash64(*keys) == F.xxhash64(*theirs.values())) & same_keys
-    return rows.join(F.broadcast(table.withColumnsRenamed(theirs)), matches, how).drop(*theirs.values())
+    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
 def _hashes_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:

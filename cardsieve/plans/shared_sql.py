@@ -164,7 +164,7 @@ CONTRAST = f"""{HISTORY}, {cells("inputs", "history", INPUTS, "is_fraud", "colum
         select *, if(column_name like 'v%', abs(mean_fraud - mean_legit) / nullif(std, 0), null) as separation
         from (select column_name, count(value) as n,
                      count(value) filter (is_fraud = 0) as n_legit, count(value) filter (is_fraud = 1) as n_fraud,
-                     avg(value) filter (is_fraud = 0) as mean_legit, avg(value) filter (is_fraud = 1) as mean_fraud,
+                     favg(value) filter (is_fraud = 0) as mean_legit, favg(value) filter (is_fraud = 1) as mean_fraud,
                      stddev_samp(value) as std, nullif(corr(value, is_fraud), 'nan') as label_corr
               from inputs group by all))"""
 

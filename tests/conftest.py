@@ -26,6 +26,15 @@ def spark():
     return session
 
 
+@pytest.fixture
+def rigid(spark):
+    """A session in which Spark neither broadcasts nor rebalances on its own."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -25,6 +25,7 @@ def test_job_returns_what_its_sql_states(spark, request, name, folder):
     assert_same_rows(jobs()[name](spark, data).toArrow(), run_sql(data, STATEMENTS[name]))
 
 
+@pytest.mark.parametrize("session", ["spark", "rigid"])
 @pytest.mark.parametrize(
     "name",
     [
@@ -39,10 +40,11 @@ def test_job_returns_what_its_sql_states(spark, request, name, folder):
         "metrics_by_merchant",
     ],
 )
-def test_the_paths_for_huge_tables_give_the_same_rows(spark, awkward, monkeypatch, name):
+def test_the_paths_for_huge_tables_give_the_same_rows(request, awkward, monkeypatch, name, session):
     monkeypatch.setattr(joins, "BROADCAST_VALUES", 0)
     monkeypatch.setattr(joins, "PROBE_SHARE", 1.0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 6)
     monkeypatch.setattr(metrics, "BAND_SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(quantiles, "SORTABLE_VALUES", 10)
-    assert_same_rows(jobs()[name](spark, awkward).toArrow(), run_sql(awkward, STATEMENTS[name]))
+    result = jobs()[name](request.getfixturevalue(session), awkward)
+    assert_same_rows(result.toArrow(), run_sql(awkward, STATEMENTS[name]))

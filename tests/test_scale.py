@@ -12,15 +12,6 @@ from cardsieve.sources.tables import read_payments
 from tests import samples
 
 
-@pytest.fixture
-def rigid(spark):
-    """A session in which Spark neither broadcasts nor rebalances on its own."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 def fullest_partition(rows: DataFrame) -> float:
     sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -39,6 +30,11 @@ def test_a_hot_key_stays_out_of_the_shuffle(rigid, monkeypatch):
     assert fullest_partition(joined) < 0.1
 
 
+def test_keys_that_would_hash_differently_are_refused(spark):
+    with pytest.raises(TypeError, match="same type"):
+        joins.lookup(spark.range(3), spark.range(3).selectExpr("int(id) as id"), ["id"])
+
+
 def test_the_curve_of_a_single_model_is_shared_out(rigid):
     crowded = ("'m' as model", "0.5 + id * 1e-12 as score", "int(id % 99 = 0) as is_fraud")
     scores = rigid.range(200_000).selectExpr(*crowded)
