@@ -20,16 +20,21 @@ def running_totals(
     Each band of a group is summed by its own task and then shifted by the totals of the bands before it,
     so no task sees more of a group than one band or one row per band.
     """
-    banded = rows.withColumn("_slot", F.struct(*keys, band))
-    group = Window.partitionBy(*(f"_slot.{key}" for key in keys)).orderBy(f"_slot.{band}")
+    slot, band_of_group = F.xxhash64(*keys, band), F.struct(*keys, band)
+    group = Window.partitionBy(*keys).orderBy(band)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    band_sums = banded.groupBy("_slot").agg(*(F.sum(source).alias(name) for name, source in sums.items()))
+    band_sums = rows.groupBy(*keys, band).agg(*(F.sum(source).alias(name) for name, source in sums.items()))
     offsets = band_sums.select(
-        "_slot",
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums),
+        slot.alias("offset_slot"),
+        band_of_group.alias("offset_of"),
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"offset_{name}") for name in sums),
         *(F.sum(name).over(whole).alias(f"total_{name}") for name in sums),
     )
-    so_far = Window.partitionBy("_slot").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {name: F.col(name) + F.sum(source).over(so_far) for name, source in sums.items()}
-    return banded.join(offsets, "_slot").withColumns(totals).drop("_slot")
+    # Leading with one number lets the window and the join share a shuffle and a sort. ``between`` checks the keys.
+    so_far = Window.partitionBy("slot", *keys, band).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    slotted = rows.withColumn("slot", slot).repartition("slot")
+    within = slotted.withColumns({name: F.sum(source).over(so_far) for name, source in sums.items()})
+    matches = (F.col("slot") == F.col("offset_slot")) & band_of_group.between(F.col("offset_of"), F.col("offset_of"))
+    shifted = (f"{name} + offset_{name} as {name}" for name in sums)
+    return within.join(offsets, matches).selectExpr(*rows.columns, *shifted, *(f"total_{name}" for name in sums))

@@ -1,5 +1,6 @@
 """Starting a Spark session and sharing it between independent pieces of work."""
 
+import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -8,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CONCURRENT_ACTIONS = 8
+LOCAL_MEMORY = "6g"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,7 +24,13 @@ SETTINGS = {
 def start_session(master: str | None = None) -> SparkSession:
     """A session for the command line. The jobs themselves run on any session they are given."""
     builder = SparkSession.builder.appName("cardsieve").config(map=SETTINGS)
-    return (builder.master(master) if master else builder).getOrCreate()
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        # Without spark-submit, this process starts Spark itself, and its default heap is too small for a forest.
+        builder = builder.config("spark.driver.memory", LOCAL_MEMORY)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", task_slots(spark))
+    return spark
 
 
 def task_slots(spark: SparkSession) -> int:
