@@ -51,6 +51,17 @@ def awkward(tmp_path_factory, small) -> str:
     return samples.write_folder(tmp_path_factory.mktemp("awkward"), small, **samples.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable(tmp_path_factory, small) -> str:
+    """The odd rows among enough plain ones for a model to learn from."""
+    return samples.write_folder(tmp_path_factory.mktemp("learnable"), small, **samples.learnable_tables())
+
+
+@pytest.fixture(scope="session", params=["medium", "learnable"])
+def trainable(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory, small) -> str:
     """The saved models, and no rows to use them on."""

@@ -163,3 +163,15 @@ def awkward_tables() -> dict[str, list[dict]]:
         "score_requests": awkward_requests(),
         "logged_scores": awkward_scores(holdout),
     }
+
+
+def learnable_tables() -> dict[str, list[dict]]:
+    """The awkward tables, with enough plain rows added to train on and to measure accuracy."""
+    tables, lines = awkward_tables(), [",".join(CSV_HEADER), *map(csv_line, payments(400, 40, seed=13))]
+    plain = {
+        "card_txns": payments(1200, 100, seed=11, first_id=10_000),
+        "holdout_txns": payments(500, 40, seed=12, first_id=20_000),
+        "csv_lines": [line | {"line_id": 10_000 + line["line_id"]} for line in csv_table(fourth=lines)],
+        "score_requests": request_table(list(map(payload, payments(600, 48, seed=14)))),
+    }
+    return {name: rows + plain.get(name, []) for name, rows in tables.items()}

@@ -35,7 +35,7 @@ def assert_scored_by(train: pd.DataFrame, rows: pd.DataFrame, found: pd.Series,
     np.testing.assert_allclose(found, 1 / (1 + np.exp(-design(train, rows) @ newton(train, balanced))), atol=5e-4)
 
 
-@pytest.mark.parametrize("folder", ["medium", "awkward"])
+@pytest.mark.parametrize("folder", ["medium", "awkward", "learnable"])
 def test_balanced_fit_finds_the_minimum_and_is_saved(spark, request, folder, out):
     data = request.getfixturevalue(folder)
     found = frame(training.fit_balanced_logistic(spark, data, out=out), "term").coefficient[[*FEATURES, "intercept"]]
@@ -80,8 +80,8 @@ def test_the_fold_with_the_only_fraud_gets_no_probabilities(spark, tables):
     assert list(found.probability.isna()) == list(found.fold_no == found.fold_no[found.is_fraud == 1].item())
 
 
-def test_imbalance_strategies_share_one_test_side(spark, medium, out):
-    results = frame(compare_imbalance_strategies(spark, medium, out=out), "strategy")
+def test_imbalance_strategies_share_one_test_side(spark, trainable, out):
+    results = frame(compare_imbalance_strategies(spark, trainable, out=out), "strategy")
     legit, frauds = results.loc["baseline", ["train_legit", "train_fraud"]]
     sizes = {"class_weight": [legit, frauds], "undersample": [frauds, frauds], "smote": [legit, legit]}
     assert {name: list(results.loc[name, ["train_legit", "train_fraud"]]) for name in sizes} == sizes
