@@ -44,3 +44,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for several later steps to read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a Parquet table, so that later steps know its size and read only the columns they need."""
+    folder = fresh_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
