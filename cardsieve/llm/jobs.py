@@ -1,18 +1,30 @@
 """The corpus operators as jobs: each takes a session and a data folder, and works on whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.llm.chat import WindowBudget, format_conversations
+from cardsieve.llm.context_mixing import ContextMixer
 from cardsieve.llm.decontamination import measure_contamination
+from cardsieve.llm.frames import is_held_out
 from cardsieve.llm.mixing import mix_sources
 from cardsieve.llm.packing import pack_documents
+from cardsieve.llm.pii import replace_personal_data
 from cardsieve.llm.quality import judge_documents
+from cardsieve.llm.secret_samples import labelled_samples
+from cardsieve.llm.secret_scan import RULES, SecretScanner
 from cardsieve.llm.simhash import group_near_duplicates
+from cardsieve.llm.toxicity import fit_classifier, score_texts
+from cardsieve.llm.unigrams import unigram_scores
+from cardsieve.operators.joins import lookup
 from cardsieve.sources.output import Output
 from cardsieve.sources.tables import read_table, spread_for_parsing
+from cardsieve.sources.workspace import stored
 
 # Sources weigh 3, 1, 2, 3, ... in name order and share one and a half times the corpus; none is read over twice.
 STANDARD_MIX = {"weights": (3, 1, 2), "budget_share": 1.5, "max_epochs": 2}
+# Spark hides the value of a setting with such a name from its logs.
+SURROGATE_SECRET = "spark.cardsieve.surrogates.secret"
 
 
 def read_documents(spark: SparkSession, data: str) -> DataFrame:
@@ -27,11 +39,38 @@ def packed_sequences(
     return Output(spark, out).table("packed_sequences", sequences) if out else sequences
 
 
+def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's log10 probability under context mixing, beside that under a plain word model.
+
+    Both learn from nine tenths of the documents. The rest are ``held_out``, so their scores are free of memorising.
+    """
+    docs = read_documents(spark, data)
+    training = docs.where(~is_held_out(10))
+    baseline = unigram_scores(docs, training).dropDuplicates(["key"])
+    scored = stored(ContextMixer.fit(training).score(docs)).join(stored(baseline), "key")
+    return scored.select(
+        "doc_id", is_held_out(10).alias("held_out"), *baseline.drop("key").columns, "score", "n_bytes", "bits_per_byte"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from the ``labels`` of all but a ``held_out`` fifth."""
+    docs = read_documents(spark, data).select("doc_id", "text")
+    labels = read_table(spark, data, "labels").select("doc_id", F.col("toxic").alias("label"))
+    scored = score_texts(docs, fit_classifier(lookup(docs, labels.where(~is_held_out(5)), ["doc_id"])))
+    return scored.select("doc_id", is_held_out(5).alias("held_out"), "score", F.expr("int(score >= 0.5) as predicted"))
+
+
 def source_mix(spark: SparkSession, data: str) -> DataFrame:
     """How many words the ``STANDARD_MIX`` takes of each document, beside the size and target of its source."""
     return mix_sources(read_documents(spark, data), **STANDARD_MIX).report()
 
 
+def chat_windows(spark: SparkSession, data: str, *, budget: dict | None = None, vocabulary: str | None = None) -> DataFrame:
+    """Format all conversations as masked training windows. ``budget`` overrides fields of ``WindowBudget``."""
+    return format_conversations(read_table(spark, data, "conversations"), WindowBudget(**budget or {}), vocabulary)
+
+
 def near_duplicate_groups(spark: SparkSession, data: str) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and the smallest id in its group of near duplicates."""
     return group_near_duplicates(read_documents(spark, data)).select(
@@ -41,6 +80,43 @@ def near_duplicate_groups(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def pseudonymised_documents(spark: SparkSession, data: str) -> DataFrame:
+    """All documents with surrogates in place of their personal data.
+
+    The key is the setting ``spark.cardsieve.surrogates.secret``. Without it, a digest of all the original texts
+    serves: reruns then agree, but any change to the corpus changes every surrogate.
+    """
+    docs = read_documents(spark, data)
+    secret = spark.conf.get(SURROGATE_SECRET, None)
+    if not secret:
+        sums = (F.sum(F.xxhash64(F.lit(salt), "text").cast("decimal(28)")) for salt in range(4))
+        secret = " ".join(map(str, docs.agg(*sums).first()))
+    return replace_personal_data(docs, secret.encode())
+
+
+def secret_findings(spark: SparkSession, data: str, *, sample_documents: int = 2_000) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the fixed rules find.
+
+    The scanner learns what ordinary identifiers look like from the words of ``sample_documents`` texts.
+    """
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    docs = read_documents(spark, data)
+    scanner = SecretScanner.fit(labelled_samples(docs, sample_documents))
+    return scanner.scan(docs).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(of_kind(*RULES)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(of_kind("random")).cast("long").alias("n_random"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and a digest of the items they come from."""
     found = measure_contamination(read_documents(spark, data), read_table(spark, data, "benchmark"))
