@@ -4,8 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# How many distances are held at a time: 4 MB of them.
-DISTANCES_AT_ONCE = 1 << 19
+# How many distances are held at a time: 16 MB of them.
+DISTANCES_AT_ONCE = 1 << 21
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -22,9 +22,9 @@ def cell_centres(sample: np.ndarray, cells: int, steps: int = 5) -> np.ndarray:
 
 
 def cells_in_reach(
-    points: np.ndarray, home: np.ndarray, radii: np.ndarray, centres: np.ndarray, reach: float
+    points: np.ndarray, home: np.ndarray, radii: np.ndarray, centres: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    """The other cells that come within ``reach`` times a point's radius: (point's row, cell, least such reach).
+    """The other cells that come within a point's radius: (point's row, cell).
 
     A cell begins no nearer than the plane halfway between its centre and that of the point's own cell.
     """
@@ -34,10 +34,10 @@ def cells_in_reach(
         own = np.arange(len(rows)), home[rows]
         further = np.fmax(squared * (1 - 1e-9) - (squared[own] + 2 * error)[:, None], 0)
         gaps = further / (2 * np.sqrt(np.fmax(apart + apart_error[:, None], 1e-12)))
-        needed = gaps / np.maximum(radii[rows], 1e-12)[:, None]
-        needed[own] = np.inf
-        visitors, cells = np.nonzero(~(needed > reach))
-        found.append((rows[visitors], cells, needed[visitors, cells]))
+        in_reach = ~(gaps > np.maximum(radii[rows], 1e-12)[:, None])
+        in_reach[own] = False
+        visitors, cells = np.nonzero(in_reach)
+        found.append((rows[visitors], cells))
     return tuple(map(np.concatenate, zip(*found)))
 
 

@@ -5,7 +5,7 @@ gives it a radius, and then only the cells that come within that radius (Lu et a
 are split into blocks, and a block answers a point with at most k candidates, never with all its pairs.
 
 How many cells an exact search can skip depends on the data: points that fill thirty dimensions evenly must visit
-nearly all, so the work grows with the square of their number. A ``recall`` below 1 skips most of them even then.
+nearly all, so the work grows with the square of their number. That of ``neighbour_descent`` does not.
 
 The input has a unique ``txn_id`` and a ``point`` (array of double), and is read several times.
 """
@@ -27,49 +27,40 @@ from cardsieve.sources.workspace import materialize
 
 NEIGHBOURS = 5
 
-CELL_POINTS = 2_048
+CELL_POINTS = 16_384
 MIN_CELLS = 4
-MAX_CELLS = 16_384
-# The centres are placed by a sample of this many points per cell, up to a fixed total.
+MAX_CELLS = 512
+# The centres are placed by a sample of this many points per cell.
 SAMPLE_PER_CELL = 64
-MAX_SAMPLE = 131_072
 # One group of the search compares about this many queries with about this many points.
 LANE_QUERIES = 32_768
-BLOCK_POINTS = 4_096
+BLOCK_POINTS = 32_768
 # How many lanes a cell needs is estimated from this share of the queries.
 PROBE_SHARE = 0.002
-CALIBRATION_QUERIES = 500
 
-_CANDIDATES = "txn_id bigint, neighbour_txn_id bigint, distance double, reach double"
+CANDIDATES = "txn_id bigint, neighbour_txn_id bigint, distance double"
 
 
-def nearest_neighbours(points: DataFrame, k: int = NEIGHBOURS, recall: float = 1.0) -> DataFrame:
-    """``txn_id``, ``neighbour_no``, ``neighbour_txn_id`` and the Euclidean ``distance``; ties go to the lower id.
-
-    The search is exact if ``recall`` is 1. Otherwise cells are visited only within a fraction of the radius,
-    the least at which an exact search for a few hundred random points finds that share of their neighbours.
-    """
+def nearest_neighbours(points: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """``txn_id``, ``neighbour_no``, ``neighbour_txn_id`` and the Euclidean ``distance``; ties go to the lower id."""
     count = points.count()
     if count < 2:
-        return points.limit(0).selectExpr("txn_id", "0 as neighbour_no", "txn_id as neighbour_txn_id", "0D as distance")
+        return no_neighbours(points)
     cells = _Cells(points, count, k)
-    at_home = materialize(_closest(cells.search_own(), k))
+    at_home = materialize(closest(cells.search_own(), k))
     radii = at_home.where(f"neighbour_no = {k}").selectExpr("txn_id", "distance as radius")
     queries = cells.members.join(radii, "txn_id", "left").fillna(math.inf, "radius")
-    at_home = at_home.drop("neighbour_no")
-
-    reach = 1.0
-    if recall < 1 and count > 2 * CALIBRATION_QUERIES:
-        in_trial = unit_draw("calibration", SEED) < CALIBRATION_QUERIES / count
-        truth = _closest(at_home.where(in_trial).union(cells.search_others(queries.where(in_trial), 1.0)), k)
-        reach = truth.agg(F.percentile("reach", recall)).first()[0]
-    found = _closest(at_home.union(cells.search_others(queries, reach)), k)
-    return found.select("txn_id", "neighbour_no", "neighbour_txn_id", "distance")
+    return closest(at_home.drop("neighbour_no").union(cells.search_others(queries)), k)
 
 
-def _closest(candidates: DataFrame, k: int) -> DataFrame:
+def closest(candidates: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("txn_id").orderBy("distance", "neighbour_txn_id")
-    return candidates.withColumn("neighbour_no", F.row_number().over(nearest_first)).where(f"neighbour_no <= {k}")
+    number = F.row_number().over(nearest_first).alias("neighbour_no")
+    return candidates.select("txn_id", number, "neighbour_txn_id", "distance").where(f"neighbour_no <= {k}")
+
+
+def no_neighbours(points: DataFrame) -> DataFrame:
+    return points.limit(0).selectExpr("txn_id", "0 as neighbour_no", "txn_id as neighbour_txn_id", "0D as distance")
 
 
 class _Cells:
@@ -79,7 +70,7 @@ class _Cells:
         self.k = k
         wanted = min(max(math.ceil(count / CELL_POINTS), MIN_CELLS), MAX_CELLS)
         drawn = points.withColumn("draw", unit_draw("centres", SEED) * count)
-        sample = drawn.where(f"draw < {min(wanted * SAMPLE_PER_CELL, MAX_SAMPLE)}").toArrow().sort_by("draw")["point"]
+        sample = drawn.where(f"draw < {wanted * SAMPLE_PER_CELL}").toArrow().sort_by("draw")["point"]
         self.centres = centres = cell_centres(as_matrix(sample, len(sample[0])), wanted)
 
         @F.arrow_udf("bigint")
@@ -90,20 +81,19 @@ class _Cells:
         self.sizes = self._rows_per_cell(self.members)
 
     def search_own(self) -> DataFrame:
-        return self._search(self.members.selectExpr("*", "double('inf') as radius", "0D as reach"), self.sizes)
+        return self._search(self.members.selectExpr("*", "double('inf') as radius"), self.sizes)
 
-    def search_others(self, queries: DataFrame, reach: float) -> DataFrame:
-        """Candidates from the other cells that come within ``reach`` times a query's radius."""
+    def search_others(self, queries: DataFrame) -> DataFrame:
+        """Candidates from the other cells that come within a query's radius."""
         centres = self.centres
 
-        @F.arrow_udf("array<struct<cell: bigint, reach: double>>")
+        @F.arrow_udf("array<bigint>")
         def visits(point: pa.Array, cell: pa.Array, radius: pa.Array) -> pa.Array:
             matrix = as_matrix(point, centres.shape[1])
-            rows, *found = cells_in_reach(matrix, cell.to_numpy(), radius.to_numpy(), centres, reach)
-            offsets = np.searchsorted(rows, np.arange(len(point) + 1))
-            return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(found, ["cell", "reach"]))
+            rows, cells = cells_in_reach(matrix, cell.to_numpy(), radius.to_numpy(), centres)
+            return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(point) + 1)), cells)
 
-        visitors = queries.select("txn_id", "point", "radius", F.inline(visits("point", "cell", "radius")))
+        visitors = queries.withColumn("cell", F.explode(visits("point", "cell", "radius")))
         if self.sizes.sum() <= LANE_QUERIES:
             return self._search(visitors, np.full(len(centres), self.sizes.sum()))
         probe = visitors.where(unit_draw("lanes", SEED) < PROBE_SHARE)
@@ -126,11 +116,10 @@ class _Cells:
                 queries, points = as_matrix(asking["point"], width), as_matrix(members["point"], width)
                 radii, member_ids = asking["radius"].to_numpy(), members["txn_id"].to_numpy()
                 rows, others, distance = closest_pairs(queries, ids, radii, points, member_ids, k)
-            reach = asking["reach"].to_numpy()[rows]
-            return pa.table({"txn_id": ids[rows], "neighbour_txn_id": others, "distance": distance, "reach": reach})
+            return pa.table({"txn_id": ids[rows], "neighbour_txn_id": others, "distance": distance})
 
         # The partitions are fixed by the number of comparisons; adaptive execution would merge them by bytes.
-        work = math.ceil((expected * self.sizes).sum() / (LANE_QUERIES * BLOCK_POINTS) / 8)
+        work = math.ceil((expected * self.sizes).sum() / (LANE_QUERIES * BLOCK_POINTS))
         partitions = min(max(work, shuffle_width(visitors.sparkSession)), 200_000)
 
         def grouped(rows: DataFrame, lane: Column, block: Column):
@@ -139,7 +128,7 @@ class _Cells:
 
         asking = grouped(visitors, _one_part(lanes), _every_part(blocks))
         answering = grouped(self.members, _every_part(lanes), _one_part(blocks))
-        return asking.cogroup(answering).applyInArrow(candidates, _CANDIDATES)
+        return asking.cogroup(answering).applyInArrow(candidates, CANDIDATES)
 
 
 def _one_part(parts_per_cell: np.ndarray) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.sources.workspace import stored
+
 
 def rank_by(value: str, name: str, within: Sequence[str] = ()) -> Column:
     """Rank from 1 by ``value`` descending, nulls last, ties by ``name``. For one row per feature or model."""
@@ -38,3 +40,12 @@ def running_totals(
     matches = (F.col("slot") == F.col("offset_slot")) & band_of_group.between(F.col("offset_of"), F.col("offset_of"))
     shifted = (f"{name} + offset_{name} as {name}" for name in sums)
     return within.join(offsets, matches).selectExpr(*rows.columns, *shifted, *(f"total_{name}" for name in sums))
+
+
+def prefix_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    """The ``running_totals`` within each group of ``keys`` by ascending ``order``, for rows that come without bands.
+
+    The rows are range-sorted, so a large group spans many tasks. Finding the ranges reads ``rows`` a second time.
+    """
+    ranged = stored(rows.repartitionByRange(*keys, *order).withColumn("band", F.spark_partition_id()))
+    return running_totals(ranged, keys, "band", F.struct(*order), sums).drop("band")

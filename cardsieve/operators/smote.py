@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.draws import draw, unit_draw
 from cardsieve.functions.payments import FEATURE_ARRAY
 from cardsieve.operators.joins import lookup
+from cardsieve.operators.neighbour_descent import approximate_neighbours
 from cardsieve.operators.neighbours import nearest_neighbours
 from cardsieve.operators.ordering import running_totals
 from cardsieve.schema import FEATURES, SEED
@@ -42,7 +43,7 @@ def synthesize(points: DataFrame, count: int, seed: int = SEED, recall: float =
 
 
 def _numbered_segments(points: DataFrame, recall: float) -> DataFrame:
-    pairs = materialize(nearest_neighbours(points, recall=recall))
+    pairs = materialize(approximate_neighbours(points, recall=recall) if recall < 1 else nearest_neighbours(points))
     banded = pairs.selectExpr("*", "shiftright(xxhash64(txn_id), 50) as band", "1 as one")
     numbered = running_totals(banded, [], "band", F.struct("txn_id", "neighbour_no"), {"segment_no": "one"})
     tips = points.selectExpr("txn_id as neighbour_txn_id", "point as tip")

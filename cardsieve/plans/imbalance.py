@@ -11,6 +11,7 @@ from cardsieve.learning.training_set import TrainingSet, class_sizes, require_cl
 from cardsieve.operators.copies import first_copies, first_ids
 from cardsieve.operators.features import feature_rows
 from cardsieve.operators.joins import lookup
+from cardsieve.operators.neighbour_descent import approximate_neighbours
 from cardsieve.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from cardsieve.operators.sampling import survives_undersampling
 from cardsieve.operators.smote import as_points, synthesize
@@ -20,7 +21,7 @@ from cardsieve.session import concurrently
 from cardsieve.sources.model_folder import ModelFolder
 from cardsieve.sources.output import Output
 from cardsieve.sources.tables import literal_table, read_usable_payments
-from cardsieve.sources.workspace import materialize
+from cardsieve.sources.workspace import stored
 
 
 def class_balance_and_weights(spark: SparkSession, data: str) -> DataFrame:
@@ -56,8 +57,8 @@ def smote_neighbours(spark: SparkSession, data: str, *, models: str | None = Non
 def approx_smote_neighbours(
     spark: SparkSession, data: str, *, models: str | None = None, k: int = NEIGHBOURS, recall: float = 0.95
 ) -> DataFrame:
-    """Find near frauds with a fraction of the comparisons, about ``recall`` of them being the truly nearest."""
-    return nearest_neighbours(_fraud_points(spark, data, models), k, recall)
+    """Find near frauds at a cost in proportion to their number, about ``recall`` of them being the truly nearest."""
+    return approximate_neighbours(_fraud_points(spark, data, models), k, recall)
 
 
 def smote_oversample(
@@ -70,12 +71,12 @@ def smote_oversample(
     recall: float = 1.0,
 ) -> DataFrame:
     """Make synthetic frauds until they match the legit rows, and write all rows as ``balanced_features``."""
-    scaled = materialize(ModelFolder(spark, models or data).scaler().transform(clean_features(spark, data)))
+    scaled = stored(ModelFolder(spark, models or data).scaler().transform(clean_features(spark, data)))
     legit, frauds = class_sizes(scaled)
     synthetic = synthesize(as_points(scaled.where("is_fraud = 1")), legit - frauds, seed, recall)
     balanced = scaled.unionByName(synthetic.withColumn("is_fraud", F.lit(1)), allowMissingColumns=True)
-    stored = Output(spark, out).table("balanced_features", balanced)
-    return stored.where("synthetic_no is not null").select(synthetic.columns)
+    written = Output(spark, out).table("balanced_features", balanced)
+    return written.where("synthetic_no is not null").select(synthetic.columns)
 
 
 def _undersampled(train: TrainingSet, seed: int) -> TrainingSet:
@@ -83,19 +84,26 @@ def _undersampled(train: TrainingSet, seed: int) -> TrainingSet:
     return replace(train, rows=train.rows.where(survives_undersampling(train.rows, seed)), legit=size, frauds=size)
 
 
-def _oversampled(train: TrainingSet, seed: int) -> TrainingSet:
+def _oversampled(train: TrainingSet, seed: int, recall: float) -> TrainingSet:
     size, rare = max(train.legit, train.frauds), int(train.frauds < train.legit)
-    synthetic = synthesize(as_points(train.rows.where(f"is_fraud = {rare}")), 2 * size - train.size, seed)
+    synthetic = synthesize(as_points(train.rows.where(f"is_fraud = {rare}")), 2 * size - train.size, seed, recall)
     added = synthetic.selectExpr("synthetic_no as txn_id", f"{rare} as is_fraud", *FEATURES)
     return replace(train, rows=train.rows.unionByName(added), legit=size, frauds=size)
 
 
 def compare_imbalance_strategies(
-    spark: SparkSession, data: str, *, out: str | None = None, test_share: float = TEST_SHARE, seed: int = SEED
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    recall: float = 1.0,
 ) -> DataFrame:
     """Fit a logistic regression untreated, weighted, undersampled and with SMOTE, and rank the four.
 
-    Only train is ever resampled: the test side keeps the true fraud rate.
+    Only train is ever resampled: the test side keeps the true fraud rate. With a ``recall`` below 1, SMOTE makes
+    do with approximate neighbours.
     """
     output = Output(spark, out)
     features, test = split_history(spark, data, output, test_share, seed)
@@ -105,7 +113,7 @@ def compare_imbalance_strategies(
         "baseline": lambda: train,
         "class_weight": lambda: train,
         "undersample": lambda: _undersampled(train, seed),
-        "smote": lambda: _oversampled(train, seed),
+        "smote": lambda: _oversampled(train, seed, recall),
     }
 
     def probe(strategy: str):

@@ -2,13 +2,16 @@
 
 import json
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.plans.shared_sql import HISTORY, HOLDOUT, statement
 from cardsieve.schema import FEATURES
@@ -41,6 +44,21 @@ def frame(rows: DataFrame, *index: str) -> pd.DataFrame:
     return result.set_index(list(index)).sort_index() if index else result
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the number of rows that the block's jobs wrote to shuffles."""
+    context, tag, total = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds}
+    total.append(sum(store.lastStageAttempt(no).shuffleWriteRecords() for no in stages if tracker.getStageInfo(no)))
+
+
 def average_precision(labels, scores) -> float:
     """By its definition: the mean, over the frauds, of the precision when flagging from that fraud's score up."""
     labels, scores = np.asarray(labels), np.asarray(scores)
