@@ -16,6 +16,8 @@ from cardsieve.sources.versions import VersionedTable
 
 # A backlog is worked off in batches of this many input bytes per task slot, each committed on its own.
 BATCH_BYTES_PER_SLOT = 1 << 30
+# How deep in a table's folders a partition by one of its own columns is looked for.
+PARTITION_LEVELS = 4
 
 _STORE = "spark.sql.streaming.stateStore"
 # Remembering every distinct payment takes more than a heap. These apply unless the session has its own.
@@ -25,11 +27,15 @@ _STATE_ON_DISK = {
 }
 
 
-def follow_table(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
-    """The rows of a Parquet table as its files appear."""
+def follow_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """The rows of a Parquet table as its files appear: a single file, a folder, or a folder of partitions."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES_PER_SLOT * task_slots(spark))
+    path, own_columns = table_path(folder, name), ",".join(StructType.fromDDL(schema).names)
+    if any(files.matching(spark, f"{path}/{'*=*/' * depth}{{{own_columns}}}=*") for depth in range(PARTITION_LEVELS)):
+        return reader.parquet(path).select(*StructType.fromDDL(schema).names)
+    # No column comes from a folder's name, so the folders are ignored, even those that appear after the start.
     # A stream takes only a folder or a pattern. As a pattern, the name also matches a table that is a single file.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return reader.option("recursiveFileLookup", True).parquet(table_path(folder, f"{{{name}}}"))
 
 
 def append_rows(rows: DataFrame, output: Output, name: str, every: str | None) -> DataFrame:

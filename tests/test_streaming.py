@@ -9,8 +9,9 @@ import pytest
 from cardsieve.plans.duplicates_sql import DROP_DUPLICATE_ROWS
 from cardsieve.schema import DATA_COLUMNS
 from cardsieve.sources.output import Output
+from cardsieve.sources.tables import read_table
 from cardsieve.streaming import jobs, jobs_sql, runner
-from tests.support import assert_same_rows, read_stored, run_sql
+from tests.support import assert_same_rows, frame, read_stored, run_sql
 
 
 def deliver_in_parts(source: str, table: str, inbox: Path, parts: int = 3):
@@ -64,3 +65,22 @@ def test_a_batch_that_failed_after_writing_is_not_stored_twice(spark, awkward, t
     assert_same_rows(tallies, run_sql(awkward, jobs_sql.STREAM_CSV_INGEST))
     for table, counted in (("card_txns", "n_good"), ("quarantine", "n_bad")):
         assert len(read_stored(out, table)) == sum(tallies[counted].to_pylist())
+
+
+def test_streams_follow_the_table_that_the_ingesting_stream_writes(spark, awkward, tmp_path, out):
+    ingested = str(tmp_path / "ingested")
+    for inbox in deliver_in_parts(awkward, "csv_lines", tmp_path / "inbox", parts=2):
+        jobs.stream_csv_ingest(spark, inbox, out=ingested)
+        distinct = jobs.stream_drop_duplicates(spark, ingested, out=out)
+        separation = frame(jobs.stream_feature_separation(spark, ingested, out=out), "feature")
+    payments = read_stored(ingested, "card_txns")
+    assert distinct.count() == len(payments.drop_duplicates(list(DATA_COLUMNS))) > 0
+    assert separation.mean_fraud["v1"] == pytest.approx(payments.v1[payments.is_fraud == 1].mean())
+
+
+@pytest.mark.parametrize("by", [["day"], ["day", "merchant_id"]])
+def test_requests_may_be_partitioned_by_date_and_by_their_own_columns(spark, awkward, tmp_path, by):
+    requests = read_table(spark, awkward, "score_requests").selectExpr("*", "date(received_at) as day")
+    requests.write.partitionBy(*by).parquet(f"{tmp_path}/score_requests.parquet")
+    answers = jobs.score_requests_stream(spark, str(tmp_path), models=awkward)
+    assert_same_rows(answers.toArrow(), run_sql(awkward, jobs_sql.SCORE_REQUESTS_STREAM))
