@@ -22,7 +22,7 @@ from cardsieve.sources.tables import (
     read_table,
     read_usable_payments,
 )
-from cardsieve.sources.workspace import materialize
+from cardsieve.sources.workspace import materialize, stored
 
 BY_MODEL = ["model_name"]
 
@@ -88,7 +88,7 @@ def split_history(
 ) -> tuple[DataFrame, DataFrame]:
     """Train and test features: a stratified split of the usable history, then copies dropped within each side."""
     distinct = first_copies(usable_with_side(spark, data, test_share, seed), ["side"])
-    kept = materialize(feature_rows(distinct, "side", "copy_count"))
+    kept = stored(feature_rows(distinct, "side", "copy_count"))
     report_sides(output, kept, read_table(spark, data, HISTORY).count())
     return tuple(kept.where(F.col("side") == name).drop("side", "copy_count") for name in ("train", "test"))
 

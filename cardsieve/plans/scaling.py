@@ -16,7 +16,7 @@ from cardsieve.session import concurrently
 from cardsieve.sources.model_folder import ModelFolder
 from cardsieve.sources.output import Output
 from cardsieve.sources.tables import HISTORY, HOLDOUT, read_payments
-from cardsieve.sources.workspace import materialize
+from cardsieve.sources.workspace import materialize, stored
 
 
 def engineer_features(spark: SparkSession, data: str) -> DataFrame:
@@ -26,7 +26,7 @@ def engineer_features(spark: SparkSession, data: str) -> DataFrame:
 
 def fit_robust_scaler(spark: SparkSession, data: str, *, out: str | None = None) -> DataFrame:
     """Find each feature's exact median and interquartile range over the clean history, and save them as a scaler."""
-    statistics = materialize(scaler_statistics(feature_values(materialize(clean_features(spark, data)))))
+    statistics = materialize(scaler_statistics(feature_values(stored(clean_features(spark, data)))))
     if rows := statistics.collect():
         ModelFolder(spark, Output(spark, out).folder).save_scaler(Scaler.from_rows(rows))
     position = f"int(array_position({array_of(map(repr, FEATURES))}, feature)) as position"
@@ -52,8 +52,8 @@ def build_feature_tables(spark: SparkSession, data: str, *, out: str | None = No
     output = Output(spark, out)
     train, test = concurrently(
         spark,
-        lambda: materialize(clean_features(spark, data, HISTORY, "'train' as side", "copy_count")),
-        lambda: materialize(clean_features(spark, data, HOLDOUT, "'test' as side", "copy_count")),
+        lambda: stored(clean_features(spark, data, HISTORY, "'train' as side", "copy_count")),
+        lambda: stored(clean_features(spark, data, HOLDOUT, "'test' as side", "copy_count")),
     )
     columns = ["side", "txn_id", "is_fraud", *FEATURES]
     all_payments = read_payments(spark, data).union(read_payments(spark, data, HOLDOUT))
