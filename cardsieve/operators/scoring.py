@@ -14,7 +14,7 @@ from cardsieve.functions.numeric import double_literal
 from cardsieve.kernels.arrays import as_columns
 from cardsieve.kernels.ensembles import Ensemble, leaf_sums
 from cardsieve.operators.features import Scaler, with_features
-from cardsieve.schema import FEATURES
+from cardsieve.schema import FEATURES, SERVICE_THRESHOLD
 
 NODE_SCHEMA = pa.schema(
     {
@@ -37,7 +37,7 @@ class Model:
 
     A 'linear' model has ``weights``; 'boosted' and 'averaged' ones have ``nodes``. The first two kinds
     turn intercept plus weighted features, or plus leaves, into a probability by the logistic function.
-    An averaged model's probability is its mean leaf.
+    An averaged model's probability is its mean leaf. A model has a ``threshold`` once an evaluation has chosen one.
     """
 
     name: str
@@ -46,6 +46,7 @@ class Model:
     intercept: float = 0.0
     weights: tuple[float, ...] = ()
     nodes: pa.Table = field(default_factory=NODE_SCHEMA.empty_table, repr=False)
+    threshold: float | None = None
 
     def __post_init__(self):
         if self.kind not in ("linear", "boosted", "averaged"):
@@ -55,6 +56,10 @@ class Model:
         if self.kind != "linear" and not self.nodes.num_rows:
             raise ValueError(f"model {self.name} has no trees")
 
+    def flags_from(self, explicit: float | None = None) -> float:
+        """The least probability that raises an alert: the ``explicit`` one, else the model's own, else the standard."""
+        return next(value for value in (explicit, self.threshold, SERVICE_THRESHOLD) if value is not None)
+
     @cached_property
     def trees(self) -> Ensemble:
         nodes = self.nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
@@ -108,11 +113,11 @@ def score_with_each(features: DataFrame, models: Sequence[Model], keep: Sequence
     return features.select(*keep, F.inline(answers.cast("array<struct<model_name: string, score: double>>")))
 
 
-def decide(payments: DataFrame, model: Model, threshold: float, accepted: str) -> DataFrame:
+def decide(payments: DataFrame, model: Model, threshold: float | None, accepted: str) -> DataFrame:
     """Add ``status``, ``probability`` and ``prediction``. Rows that are not ``accepted`` are rejected, not imputed."""
     return (
         with_features(payments)
         .selectExpr("*", f"if({accepted}, 'scored', 'rejected') as status")
         .withColumn("probability", F.when(F.col("status") == "scored", probability(model)))
-        .withColumn("prediction", (F.col("probability") >= threshold).cast("int"))
+        .withColumn("prediction", (F.col("probability") >= model.flags_from(threshold)).cast("int"))
     )

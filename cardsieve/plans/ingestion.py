@@ -7,18 +7,33 @@ from pyspark.sql import functions as F
 
 from cardsieve.schema import CSV_HEADER, DATA_COLUMNS
 from cardsieve.session import concurrently
-from cardsieve.sources import csv_exports
+from cardsieve.sources import csv_exports, named_columns
 from cardsieve.sources.output import Output
 from cardsieve.sources.requests import REQUESTS
 from cardsieve.sources.tables import HISTORY, literal_table
-from cardsieve.sources.workspace import materialize
+from cardsieve.sources.workspace import stored
 
 log = logging.getLogger(__name__)
 
 
 def import_csv_files(spark: SparkSession, data: str, *, out: str | None = None) -> DataFrame:
-    """Store the CSV files at the path ``data`` line by line, as the ``csv_lines`` table that other jobs start from."""
-    return Output(spark, out).table(csv_exports.LINES, csv_exports.number_lines(spark, data))
+    """Store the CSV files at the path ``data`` line by line, as the ``csv_lines`` table that other jobs start from.
+
+    Columns are found by name and put in the standard order; ``Class`` may be absent. A file that lacks an input is
+    listed in ``refused_files``. Its lines go to ``refused_lines``, as do those whose fields cannot be put in order.
+    """
+    output, lines = Output(spark, out), csv_exports.number_lines(spark, data)
+    ordered = named_columns.in_standard_order(lines, report_layouts(lines, output))
+    output.table("refused_lines", csv_exports.bad_lines(ordered))
+    return output.table(csv_exports.LINES, ordered.where("reason is null").drop("reason"))
+
+
+def report_layouts(lines: DataFrame, output: Output) -> DataFrame:
+    """The layout of each file. Those that lack an input are written to ``refused_files``, with the names lacking."""
+    layouts = named_columns.file_layouts(lines)
+    if refused := output.table("refused_files", named_columns.refused_files(layouts)).count():
+        log.warning("%d files lack required columns; see refused_files in %s", refused, output.folder)
+    return layouts
 
 
 def import_json_records(spark: SparkSession, data: str, *, out: str | None = None) -> DataFrame:
@@ -41,7 +56,7 @@ def ingest_transaction_csv(spark: SparkSession, data: str, *, out: str | None =
     Writes ``card_txns``, ``quarantine`` and ``unexpected_headers``, and returns every data line with its status.
     """
     output, lines = Output(spark, out), csv_exports.read_lines(spark, data)
-    parsed = materialize(csv_exports.data_lines(lines))
+    parsed = stored(csv_exports.data_lines(lines))
     _, _, headers = concurrently(
         spark,
         lambda: output.table(HISTORY, csv_exports.good_payments(parsed)),

@@ -7,11 +7,11 @@ from cardsieve.functions.numeric import array_of, double_literal
 from cardsieve.operators.features import feature_values, scaler_statistics, with_features
 from cardsieve.operators.scoring import probability
 from cardsieve.plans.datasets import complete_features
-from cardsieve.schema import FEATURES, SERVICE_MODEL, SERVICE_THRESHOLD
+from cardsieve.schema import FEATURES, SERVICE_MODEL
 from cardsieve.sources.model_folder import ModelFolder
 from cardsieve.sources.requests import parse_requests, read_requests
 from cardsieve.sources.tables import HISTORY, HOLDOUT
-from cardsieve.sources.workspace import materialize
+from cardsieve.sources.workspace import stored
 
 # Where probabilities are cut into bands. Most payments score near 0, so the bands widen towards 1.
 PROBABILITY_EDGES = (0.0003, 0.001, 0.003, 0.01, 0.03, 0.1, 0.3, 0.6, 0.9)
@@ -28,7 +28,7 @@ def merchant_alert_summary(
     *,
     models: str | None = None,
     model: str = SERVICE_MODEL,
-    threshold: float = SERVICE_THRESHOLD,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Show at which merchants the model raises its alerts, how many are right, and each one's most suspect payment."""
     saved = ModelFolder(spark, models or data).model(model)
@@ -45,7 +45,7 @@ def merchant_alert_summary(
     return (
         complete_features(spark, data, HISTORY, "merchant_id", "amount")
         .withColumn("probability", probability(saved))
-        .withColumn("alert", F.col("probability") >= threshold)
+        .withColumn("alert", F.col("probability") >= saved.flags_from(threshold))
         .groupBy("merchant_id")
         .agg(*map(F.expr, aggregates))
     )
@@ -53,7 +53,7 @@ def merchant_alert_summary(
 
 def feature_drift_by_day(spark: SparkSession, data: str, *, models: str | None = None) -> DataFrame:
     """Compare each day's valid requests with the data behind the saved scaler: no drift is shift 0 and ratio 1."""
-    scaled = materialize(ModelFolder(spark, models or data).scaler().transform(_features_by_day(spark, data)))
+    scaled = stored(ModelFolder(spark, models or data).scaler().transform(_features_by_day(spark, data)))
     return scaler_statistics(feature_values(scaled, "received_on"), ["received_on"]).selectExpr(
         "received_on", "feature", "n as n_rows", "center as median_shift", "q3 - q1 as spread_ratio"
     )

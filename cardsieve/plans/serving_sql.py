@@ -1,6 +1,7 @@
 """What the scoring jobs return, in DuckDB SQL."""
 
-from cardsieve.plans.shared_sql import ANSWERS, HISTORY, HOLDOUT, REQUESTS, STATUS, probabilities, statement
+from cardsieve.plans.shared_sql import ANSWERS, DERIVED, HISTORY, HOLDOUT, REQUESTS, STATUS, probabilities, statement
+from cardsieve.schema import INPUTS, RECORD_KEYS
 
 SCORE_REQUESTS_BATCH = statement(
     ANSWERS, "select request_id, received_at, status, probability, prediction from answers"
@@ -35,3 +36,39 @@ BACKFILL_TRANSACTION_SCORES = statement(
     probabilities("history_complete"),
     f"select txn_id, day_no, {STATUS}, probability, prediction from history left join decisions using (txn_id)",
 )
+
+_NAMED_INPUTS = ", ".join(f"max(number) filter (name = '{key}') as {name}" for key, name in zip(RECORD_KEYS, INPUTS))
+
+SCORE_CSV_EXPORTS = statement(
+    rf"""
+    fields as (
+        select line_id, file_name, position, width,
+               regexp_replace(trim(piece, ' ' || chr(9) || chr(13)), '(?s)^"(.*)"$', '\1') as text,
+               if(regexp_full_match(text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  and isfinite(try_cast(text as double)), try_cast(text as double), null) as number
+        from (select *, unnest(pieces) as piece, generate_subscripts(pieces, 1) as position, len(pieces) as width
+              from (select line_id, file_name,
+                           string_split(if(line_no = 1, regexp_replace(line_text, '^' || chr(65279), ''), line_text),
+                                        ',') as pieces
+                    from csv_lines))),
+    names as (
+        select file_name, width, text as name, min(position) as position from fields
+        where line_id in (select min(line_id) from csv_lines where line_no = 1 group by file_name) group by all),
+    accepted as (select file_name from names where name in {RECORD_KEYS} group by all having count(*) = {len(INPUTS)}),
+    complete as (
+        select *, {DERIVED}
+        from (select line_id, {_NAMED_INPUTS},
+                     max(number) filter (name = 'Class' and number in (0, 1))::int as is_fraud
+              from fields join names using (file_name, width, position) group by line_id
+              having count(number) filter (name in {RECORD_KEYS}) = {len(INPUTS)})
+        where amount > -1)""",
+    probabilities("complete", "line_id"),
+    """
+    select line_id, file_name,
+           case when file_name not in (from accepted) then 'bad_header'
+                when probability is null then 'rejected' else 'scored' end as status,
+           time_s, amount, is_fraud, probability, prediction
+    from csv_lines left join complete using (line_id) left join decisions using (line_id)
+    where line_no != 1 and trim(line_text, ' ' || chr(9) || chr(13)) != ''
+    """,
+)

@@ -10,7 +10,7 @@ INPUT_LIST = ", ".join(INPUTS)
 DATA_LIST = ", ".join(DATA_COLUMNS)
 FEATURE_LIST = ", ".join(FEATURES)
 
-_DERIVED = """
+DERIVED = """
     case when amount > -1 then ln(1 + amount) end as amount_log,
     (time_s - 86400 * floor(time_s / 86400)) / 3600 as time_hour"""
 
@@ -25,7 +25,7 @@ def payments(name: str, table: str) -> str:
     numbers = ", ".join(f"case when isfinite({column}) then {column} end as {column}" for column in INPUTS)
     return f"""
     {name} as (
-        select *, {_DERIVED}, floor(time_s / 86400)::bigint as day_no
+        select *, {DERIVED}, floor(time_s / 86400)::bigint as day_no
         from (select txn_id, merchant_id, {numbers}, case when is_fraud in (0, 1) then is_fraud end as is_fraud
               from {table})),
     {name}_complete as (
@@ -205,7 +205,7 @@ REQUESTS = f"""
         from (select {_PAYLOAD_NUMBERS}, *
               from (select *, if(try(json_type(payload)) = 'OBJECT', payload, null) as record from score_requests)
              ) as numbers({INPUT_LIST})),
-    valid as (select *, {_DERIVED} from requests where faults = '')"""
+    valid as (select *, {DERIVED} from requests where faults = '')"""
 
 ANSWERS = f"""{REQUESTS}, {probabilities("valid", "row_no")},
     answers as (select *, {STATUS} from requests left join decisions using (row_no))"""

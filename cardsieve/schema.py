@@ -18,8 +18,8 @@ TEST_SHARE = 0.2
 FOLDS = 5
 SHAP_SAMPLE_ROWS = 2_000
 
-# Models are compared by flagging probabilities above DEFAULT_CUT. The model in service
-# flags from SERVICE_THRESHOLD up, the point of its best F1.
+# Models are compared by flagging probabilities above DEFAULT_CUT. A model in service
+# that was saved without a threshold of its own flags from SERVICE_THRESHOLD up.
 DEFAULT_CUT = 0.5
 SERVICE_THRESHOLD = 0.5490231514
 SERVICE_MODEL = "best_model"

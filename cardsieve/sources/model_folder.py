@@ -1,9 +1,14 @@
 """A folder of saved models, as three plain Parquet tables that any engine can read.
 
 ``saved_scaler`` has one row per feature, ``saved_models`` one per model and ``model_nodes`` one per tree node.
+
+Every save writes all three into a new folder below ``versions``, and marks it complete last. Readers take the newest
+complete version, so they never mix the parts of two. A folder without versions may hold the three tables itself.
+There is one writer at a time, and older versions may be expired.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,15 +32,15 @@ _SCHEMAS = {
     # A model saved without centers and spreads of its own uses the folder's scaler.
     "saved_models": """
         model_name string, kind string, intercept double, weights array<double>,
-        centers array<double>, spreads array<double>""",
+        centers array<double>, spreads array<double>, threshold double""",
     "model_nodes": """
-        model_name string, tree_no int, node_no int, feature string, split_at double,
+        node_id bigint, model_name string, tree_no int, node_no int, feature string, split_at double,
         left_no int, right_no int, leaf_value double, cover double, gain double""",
 }
 
 
 def catalog_of(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
-    rows = [(m.name, m.kind, m.intercept, m.weights, m.scaler.centers, m.scaler.spreads) for m in models]
+    rows = [(m.name, m.kind, m.intercept, m.weights, m.scaler.centers, m.scaler.spreads, m.threshold) for m in models]
     return literal_table(spark, rows, _SCHEMAS["saved_models"])
 
 
@@ -48,34 +53,37 @@ def nodes_of(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
 class ModelFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = folder.rstrip("/")
+
+    def current(self) -> "ModelFolder":
+        """The newest complete version, as a folder that later saves do not change."""
+        marks = files.matching(self.spark, f"{self.folder}/versions/*/complete.json")
+        return ModelFolder(self.spark, marks[-1].rpartition("/")[0]) if marks else self
 
     def catalog(self) -> DataFrame:
-        return self._read("saved_models")
+        return self.current()._read("saved_models")
 
     def nodes(self) -> DataFrame:
         """A folder with only linear models needs no table of nodes."""
-        name = "model_nodes"
-        return self._read(name) if self._has(name) else literal_table(self.spark, [], _SCHEMAS[name])
+        return self.current()._read_if_any("model_nodes")
 
     def scaler(self) -> Scaler:
-        rows = self._read("saved_scaler").where(f"feature in {FEATURES}")
-        return Scaler.from_rows(rows.take(len(FEATURES)))
+        return self.current()._scaler()
 
     def has_model(self, name: str) -> bool:
-        return self._has("saved_models") and not self.catalog().where(F.col("model_name") == name).isEmpty()
+        return not self.current()._read_if_any("saved_models").where(F.col("model_name") == name).isEmpty()
 
     def model(self, name: str) -> Model:
         return self.models([name])[0]
 
     def models(self, names: Sequence[str] | None = None) -> list[Model]:
         """The named models in the order given, or all of them by name."""
-        wanted = F.col("model_name").isin(list(names)) if names else F.lit(True)
+        version, wanted = self.current(), F.col("model_name").isin(list(names)) if names else F.lit(True)
         entries, nodes, shared_scaler = concurrently(
             self.spark,
-            lambda: self.catalog().where(wanted).take(MAX_MODELS + 1),
-            lambda: self.nodes().where(wanted).limit(MAX_NODES + 1).toArrow(),
-            self.scaler,
+            lambda: version._read("saved_models").where(wanted).take(MAX_MODELS + 1),
+            lambda: version._read_if_any("model_nodes").where(wanted).limit(MAX_NODES + 1).toArrow(),
+            version._scaler,
         )
         if len(entries) > MAX_MODELS or len(nodes) > MAX_NODES:
             raise ValueError(f"at most {MAX_MODELS} models with {MAX_NODES} nodes can be loaded at once; name fewer")
@@ -87,6 +95,7 @@ class ModelFolder:
                 intercept=entry.intercept,
                 weights=tuple(entry.weights),
                 nodes=nodes.filter(pc.field("model_name") == entry.model_name).select(NODE_SCHEMA.names),
+                threshold=entry.threshold,
             )
             for entry in entries
         }
@@ -95,21 +104,36 @@ class ModelFolder:
         return [found[name] for name in names or sorted(found)]
 
     def save_scaler(self, scaler: Scaler) -> None:
-        rows = literal_table(self.spark, zip(FEATURES, scaler.centers, scaler.spreads), _SCHEMAS["saved_scaler"])
-        Output(self.spark, self.folder).table("saved_scaler", rows.coalesce(1))
+        self._add_version(scaler, ())
 
     def save(self, *models: Model) -> None:
         """Save models under their names, replacing older ones, and make the first one's scaler the folder's.
 
-        Every model is stored with its own scaler, so those that stay in the folder score as before.
+        Every model is stored with its own scaler and threshold, so those that stay in the folder score as before.
         """
-        earlier = self.models() if self._has("saved_models") else []
-        current = list({model.name: model for model in (*earlier, *models)}.values())
-        output = Output(self.spark, self.folder)
-        # In this order, a new model is listed only once its trees are stored.
-        output.table("model_nodes", nodes_of(self.spark, current).coalesce(1))
-        output.table("saved_models", catalog_of(self.spark, current).coalesce(1))
-        self.save_scaler(models[0].scaler)
+        self._add_version(models[0].scaler, models)
+
+    def _add_version(self, scaler: Scaler, models: Sequence[Model]) -> None:
+        earlier, stays = self.current(), ~F.col("model_name").isin([model.name for model in models])
+        catalog, nodes = (earlier._read_if_any(name).where(stays) for name in ("saved_models", "model_nodes"))
+        if earlier._has("saved_models") and not catalog.where("centers is null").isEmpty():
+            shared = vars(earlier._scaler())
+            catalog = catalog.withColumns({name: F.coalesce(name, F.lit(list(own))) for name, own in shared.items()})
+        statistics = zip(FEATURES, scaler.centers, scaler.spreads)
+        tables = {
+            "saved_scaler": literal_table(self.spark, statistics, _SCHEMAS["saved_scaler"]),
+            "saved_models": catalog.unionByName(catalog_of(self.spark, models)),
+            "model_nodes": nodes.unionByName(nodes_of(self.spark, models)) if models else nodes,
+        }
+        begun = files.matching(self.spark, f"{self.folder}/versions/[0-9]*")
+        number = 1 + max((int(path.rpartition("/")[2]) for path in begun), default=0)
+        version = Output(self.spark, f"{self.folder}/versions/{number:010d}")
+        concurrently(self.spark, *(partial(version.table, name, rows.coalesce(1)) for name, rows in tables.items()))
+        version.record("complete", {"saved": [model.name for model in models]})
+
+    def _scaler(self) -> Scaler:
+        rows = self._read("saved_scaler").where(f"feature in {FEATURES}")
+        return Scaler.from_rows(rows.take(len(FEATURES)))
 
     def _has(self, table: str) -> bool:
         return files.exists(self.spark, table_path(self.folder, table))
@@ -118,3 +142,6 @@ class ModelFolder:
         if not self._has(table):
             raise FileNotFoundError(f"the model folder {self.folder} has no {table} table")
         return read_table(self.spark, self.folder, table, _SCHEMAS[table])
+
+    def _read_if_any(self, table: str) -> DataFrame:
+        return self._read(table) if self._has(table) else literal_table(self.spark, [], _SCHEMAS[table])

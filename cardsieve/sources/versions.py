@@ -1,40 +1,72 @@
 """A table that changes by gaining a version, so that readers never see half of a change."""
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardsieve.sources import files
 
+# How many superseded versions a writer leaves for readers that are still at work on them.
+RETENTION_SETTING = "spark.cardsieve.versions.retained"
+RETAINED_VERSIONS = 100
+
 
 class VersionedTable:
-    """Numbered Parquet folders, each a snapshot of the whole table or an increment to what came before.
+    """Numbered Parquet folders, each a snapshot or an increment to what came before.
 
-    A version counts once Spark has marked it with ``_SUCCESS``; an interrupted one is passed over.
-    There is one writer at a time. Versions before the latest snapshot are not read and may be expired.
+    With a ``bucket`` expression, a snapshot stands only for the buckets that it has rows in.
+    A version counts once Spark has marked it with ``_SUCCESS``; an interrupted one is passed over. There is one writer
+    at a time. It expires the superseded versions that it wrote itself; those of earlier runs are left to their owner.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, bucket: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schema = schema
+        self.bucket = bucket
+        self._written: list[str] = []
 
     def add_snapshot(self, rows: DataFrame) -> None:
         self._add(rows, "snapshot")
+        self._expire()
 
     def add_increment(self, rows: DataFrame) -> None:
         self._add(rows, "increment")
 
+    def live_parts(self) -> dict[str, list[str]]:
+        """By bucket, the names of its latest snapshot and of the increments after it."""
+        finished = {path.split("/")[-2] for path in files.matching(self.spark, f"{self.folder}/*/_SUCCESS")}
+        parts = [(version, "") for version in sorted(finished)]
+        if self.bucket:
+            parts = [path.split("/")[-2:] for path in files.matching(self.spark, f"{self.folder}/*/bucket=*")]
+        live = defaultdict(list)
+        for version, bucket in parts:
+            if version in finished:
+                live[bucket] = [version] if version.endswith("snapshot") else [*live[bucket], version]
+        return live
+
     def live_versions(self) -> list[str]:
-        """The latest snapshot and the increments after it."""
-        finished = [path.removesuffix("/_SUCCESS") for path in files.matching(self.spark, f"{self.folder}/*/_SUCCESS")]
-        snapshots = [place for place, path in enumerate(finished) if path.endswith("snapshot")]
-        return finished[max(snapshots, default=0) :]
+        return sorted({version for versions in self.live_parts().values() for version in versions})
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*self.live_versions())
+    def read(self, parts: Iterable[tuple[str, list[str]]] | None = None) -> DataFrame:
+        """The rows of all ``live_parts``, or of the given ones."""
+        parts = self.live_parts().items() if parts is None else parts
+        paths = [f"{self.folder}/{version}/{bucket}" for bucket, versions in parts for version in versions]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _add(self, rows: DataFrame, kind: str) -> None:
         names = [path.rpartition("/")[2] for path in files.matching(self.spark, f"{self.folder}/[0-9]*-*")]
-        number = 1 + max((int(name.partition("-")[0]) for name in names), default=0)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{number:010d}-{kind}")
+        version = f"{1 + max((int(name.partition('-')[0]) for name in names), default=0):010d}-{kind}"
+        writer = rows.selectExpr("*", f"{self.bucket} as bucket").write.partitionBy("bucket") if self.bucket else rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.folder}/{version}")
+        self._written.append(version)
+
+    def _expire(self) -> None:
+        retained, live = int(self.spark.conf.get(RETENTION_SETTING, str(RETAINED_VERSIONS))), self.live_versions()
+        superseded = [version for version in reversed(self._written) if version not in live]
+        for version in superseded[retained:]:
+            system, location = files.locate(self.spark, f"{self.folder}/{version}")
+            system.delete(location, True)
+            self._written.remove(version)

@@ -10,7 +10,7 @@ from cardsieve.operators.features import feature_rows
 from cardsieve.operators.metrics import confusion
 from cardsieve.operators.relevance import class_contrast
 from cardsieve.operators.scoring import probability
-from cardsieve.schema import COMPONENTS, DATA_COLUMNS, SERVICE_MODEL, SERVICE_THRESHOLD
+from cardsieve.schema import COMPONENTS, DATA_COLUMNS, SERVICE_MODEL
 from cardsieve.sources import csv_exports
 from cardsieve.sources.model_folder import ModelFolder
 from cardsieve.sources.output import Output
@@ -59,7 +59,7 @@ def score_requests_stream(
     models: str | None = None,
     out: str | None = None,
     model: str = SERVICE_MODEL,
-    threshold: float = SERVICE_THRESHOLD,
+    threshold: float | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Append exactly one answer per delivery to ``answers``, and what is not valid also to ``rejected_requests``."""
@@ -79,7 +79,7 @@ def stream_hourly_alerts(
     models: str | None = None,
     out: str | None = None,
     model: str = SERVICE_MODEL,
-    threshold: float = SERVICE_THRESHOLD,
+    threshold: float | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep ``hourly_alerts`` current: requests, rejects and alerts by the hour of sending. Exact repeats count once."""
@@ -112,14 +112,14 @@ def stream_live_metrics(
     models: str | None = None,
     out: str | None = None,
     model: str = SERVICE_MODEL,
-    threshold: float = SERVICE_THRESHOLD,
+    threshold: float | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep ``live_metrics`` current: the model's precision and recall per day, as labelled holdout payments arrive."""
     saved = ModelFolder(spark, models or data).model(model)
     payments = usable_payments(follow_table(spark, data, HOLDOUT, PAYMENT_SCHEMA))
     scores = feature_rows(payments, f"{DAY_NO} as day_no").withColumn("score", probability(saved))
-    daily = confusion(scores, ["day_no"], f"score >= {double_literal(threshold)}").drop("accuracy")
+    daily = confusion(scores, ["day_no"], f"score >= {double_literal(saved.flags_from(threshold))}").drop("accuracy")
     return keep_current(daily, Output(spark, out), "live_metrics", every)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.catalog import jobs
 from cardsieve.operators import copies, joins, metrics
+from cardsieve.plans.datasets import split_history
+from cardsieve.sources.output import Output
 from cardsieve.sources.tables import read_payments
 from tests import samples
 
@@ -54,6 +56,19 @@ def test_scans_read_only_what_a_job_needs(rigid, small, capsys):
     assert re.search(r"PushedFilters: .*In\(is_fraud", plan_of(jobs()["confusion_metrics"](rigid, small), capsys))
 
 
+def test_class_counts_of_a_split_read_only_the_side_and_the_label(rigid, small, out, capsys):
+    train, _ = split_history(rigid, small, Output(rigid, out), 0.2, 42)
+    plan = plan_of(train.groupBy("is_fraud").count(), capsys)
+    assert "ReadSchema: struct<is_fraud:int,side:string>" in plan
+    assert "EqualTo(side,train)" in plan
+
+
+def test_summarising_shap_values_shuffles_the_features_once(rigid, small, capsys):
+    exchanges = re.findall(r"Exchange (\w+\(?\w*)", plan_of(jobs()["shap_summary"](rigid, small), capsys, "simple"))
+    assert exchanges[:2] == ["SinglePartition", "hashpartitioning(feature"]
+    assert len(exchanges) == 3
+
+
 @pytest.mark.parametrize("name", ["engineer_features", "apply_saved_scaler", "stratified_split"])
 def test_row_by_row_results_need_no_shuffle(rigid, small, capsys, name):
     assert "Exchange" not in plan_of(jobs()[name](rigid, small), capsys)

@@ -14,6 +14,7 @@ from cardsieve.sources import workspace
 from cardsieve.sources.model_folder import ModelFolder
 from cardsieve.sources.output import Output
 from cardsieve.sources.tables import as_payments, complete_payments, read_table
+from cardsieve.sources.versions import RETENTION_SETTING, VersionedTable
 from tests import samples
 from tests.support import frame, payment_frame, read_record, read_sheet, read_stored, run_sql
 
@@ -112,6 +113,45 @@ def test_saving_a_model_replaces_its_namesake_and_keeps_the_others(spark, tables
     assert (folder.scaler(), folder.catalog().count()) == (newcomer.scaler, 5)
 
 
+@pytest.mark.parametrize("last", ["saved_scaler.parquet", "saved_models.parquet", "model_nodes.parquet", "complete.json"])
+def test_a_save_that_stops_after_any_write_leaves_the_old_model_or_the_new(spark, tables, monkeypatch, last):
+    def parts(model) -> tuple:
+        return model.scaler, model.intercept, model.threshold, model.trees.leaf_value.tolist()
+
+    def publish_then_stop(output, staged, name):
+        publish(output, staged, name)
+        if name == last:
+            raise InterruptedError
+
+    folder, publish = ModelFolder(spark, tables()), Output._publish
+    old, other = folder.models(["best_model", "boosted_trees"])
+    new = replace(other, name=old.name, scaler=replace(old.scaler, spreads=(2.0,) * 30), intercept=1.0, threshold=0.9)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Output, "_publish", publish_then_stop)
+        folder.save(new)
+    assert parts(folder.model(old.name)) == parts(new if last == "complete.json" else old)
+    folder.save(replace(new, threshold=None))
+    assert parts(folder.model(old.name)) == parts(replace(new, threshold=None))
+
+
+def test_a_writer_expires_only_its_own_superseded_versions(spark, out):
+    session = spark.newSession()
+    session.conf.set(RETENTION_SETTING, 1)
+    VersionedTable(session, out, "id bigint").add_snapshot(session.range(1))
+    table = VersionedTable(session, out, "id bigint")
+    for size in (2, 3, 4, 5):
+        table.add_snapshot(session.range(size))
+    assert [int(path.name[:10]) for path in sorted(Path(out).iterdir())] == [1, 4, 5]
+    assert table.read().count() == 5
+
+
+def test_a_snapshot_replaces_only_the_buckets_that_it_has(spark, out):
+    table = VersionedTable(spark, out, "id bigint", bucket="id div 10")
+    table.add_increment(spark.range(5, 25, 5))
+    table.add_snapshot(spark.range(11, 12))
+    assert sorted(frame(table.read()).id) == [5, 11, 20]
+
+
 def test_absent_models_and_features_are_named(spark, small, tables, tmp_path):
     with pytest.raises(LookupError, match="no saved model named other"):
         serving.score_requests_batch(spark, small, model="other")
