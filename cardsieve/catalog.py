@@ -1,7 +1,8 @@
 """Every job by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -43,11 +44,11 @@ MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the ``MODULES`` that take a session and ``data`` and return a DataFrame."""
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the ``modules`` that take a session and ``data`` and return a DataFrame."""
     return {
         name: member
-        for module in MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
     }

@@ -9,22 +9,24 @@ import typing
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from cardsieve.catalog import jobs
+from cardsieve.catalog import MODULES, jobs
 from cardsieve.session import start_session
+from cardsieve.sources.workspace import temporary_tables
 
 _OPTION_HELP = {
     "out": "folder for the job's tables and reports",
     "models": "folder of the saved models and scaler; DATA unless given",
+    "threshold": "flag from this probability up; by default the one saved with the model",
     "every": 'keep running and look for new files this often, such as "30 seconds"',
     "params": "boosting parameters, as a JSON object or @FILE",
     "space": "parameter ranges that replace the standard ones, as a JSON object or @FILE",
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cardsieve", description="Find rare fraud in card payments with Spark.")
+def build_parser(modules: Sequence[types.ModuleType] = MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cardsieve", description="Run a Spark job on a folder of tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)
@@ -43,17 +45,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, master, result_path, shown = (options.pop(name) for name in ("job", "master", "result", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cardsieve").setLevel(logging.INFO)
     spark = start_session(master)
-    result = job(spark, **options)
-    if result_path:
-        result.write.parquet(result_path)
-        result = spark.read.parquet(result_path)
-    result.show(shown, truncate=False)
+    with temporary_tables(spark):
+        result = job(spark, **options)
+        if result_path:
+            result.write.parquet(result_path)
+            result = spark.read.parquet(result_path)
+        result.show(shown, truncate=False)
 
 
 def _reader_for(annotation: type) -> Callable[[str], object]:

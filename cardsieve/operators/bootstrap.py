@@ -54,10 +54,10 @@ def _draw_lots(seated: DataFrame, resamples: int, seed: int) -> DataFrame:
         models = rows["model_name"].combine_chunks().dictionary_encode()
         keys, sums = sums_by(rows["step"].to_numpy() * len(models.dictionary) + models.indices.to_numpy(), draws)
         steps, model_nos = np.divmod(keys, len(models.dictionary))
-        own = {"is_fraud": np.full(len(keys), label), "lot": np.full(len(keys), lot)}
-        return pa.table({**own, "model_name": models.dictionary.take(model_nos), "step": steps, "draws": as_lists(sums)})
+        own = {"is_fraud": np.full(len(keys), label), "lot": np.full(len(keys), lot), "step": steps}
+        return pa.table({**own, "model_name": models.dictionary.take(model_nos), "draws": as_lists(sums)})
 
-    schema = "is_fraud bigint, lot bigint, model_name string, step bigint, draws array<bigint>"
+    schema = "is_fraud bigint, lot bigint, step bigint, model_name string, draws array<bigint>"
     return _grouped(seated, ["is_fraud", "lot"]).applyInArrow(draw, schema)
 
 

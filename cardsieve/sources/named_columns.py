@@ -60,8 +60,8 @@ def named_payments(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     judged = parsed.selectExpr("*", *inputs).selectExpr(
         *lines.columns, f"{reason} as reason", f"if({reason} is null, numbers, null) as numbers"
     )
-    label = f"numbers[{len(INPUTS)}]"
-    return judged.selectExpr(*lines.columns, "reason", *inputs, f"int(if({label} + 0 in (0, 1), {label}, null)) as is_fraud")
+    label = f"case numbers[{len(INPUTS)}] when 0 then 0 when 1 then 1 end as is_fraud"
+    return judged.selectExpr(*lines.columns, "reason", *inputs, label)
 
 
 def _with_fields(lines: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -11,10 +11,13 @@ from cardsieve.functions.numeric import finite, is_finite
 from cardsieve.functions.payments import IS_COMPLETE, IS_LABELLED
 from cardsieve.schema import DATA_COLUMNS, INPUTS
 from cardsieve.session import task_slots
+from cardsieve.sources import files
 
 HISTORY = "card_txns"
 HOLDOUT = "holdout_txns"
 PAYMENT_SCHEMA = ", ".join(["txn_id bigint", "merchant_id bigint", *(f"{n} double" for n in INPUTS), "is_fraud int"])
+# A Parquet file up to this size is usually one row group, which only one task can read.
+UNSPLIT_FILE_BYTES = 128 << 20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,10 +29,12 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return reader.parquet(table_path(folder, name))
 
 
-def spread_for_parsing(texts: DataFrame) -> DataFrame:
-    """Share out a table with too few files to occupy the cluster. Parsing a text costs far more than moving it."""
-    slots = task_slots(texts.sparkSession)
-    return texts.repartition(slots) if 0 < len(texts.inputFiles()) <= slots / 4 else texts
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Share out a table of too few and too small files to occupy the cluster, before work that is costly per row."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    slots = task_slots(spark)
+    is_small = 0 < len(paths) <= slots / 4 and all(files.size(spark, path) <= UNSPLIT_FILE_BYTES for path in paths)
+    return rows.repartition(slots) if is_small else rows
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

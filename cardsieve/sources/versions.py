@@ -59,7 +59,9 @@ class VersionedTable:
     def _add(self, rows: DataFrame, kind: str) -> None:
         names = [path.rpartition("/")[2] for path in files.matching(self.spark, f"{self.folder}/[0-9]*-*")]
         version = f"{1 + max((int(name.partition('-')[0]) for name in names), default=0):010d}-{kind}"
-        writer = rows.selectExpr("*", f"{self.bucket} as bucket").write.partitionBy("bucket") if self.bucket else rows.write
+        writer = rows.write
+        if self.bucket:
+            writer = rows.selectExpr("*", f"{self.bucket} as bucket").write.partitionBy("bucket")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.folder}/{version}")
         self._written.append(version)
 

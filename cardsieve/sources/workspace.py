@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.sources import files
 
+_stored_folders: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
@@ -18,6 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="cardsieve-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -41,13 +46,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, for several later steps to read."""
+    """Compute narrow rows once, for several later steps to read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table, so that later steps know its size and read only the columns they need."""
+    """Compute rows once into a Parquet table, so later steps know its size and read only the columns they need."""
     folder = fresh_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
+    _stored_folders.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, after the block, the tables that were ``stored`` during it. Its results must be written by then."""
+    earlier = len(_stored_folders)
+    try:
+        yield
+    finally:
+        while len(_stored_folders) > earlier:
+            system, location = files.locate(spark, _stored_folders.pop())
+            system.delete(location, True)

@@ -31,7 +31,7 @@ def test_intervals_agree_with_plain_resampling(spark, medium, monkeypatch):
         return {name: average_precision(labels[rows], own.to_numpy()[rows]) for name, own in scores.items()}
 
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-    drawn = pd.DataFrame(areas(np.concatenate([generator.choice(own, len(own)) for own in classes])) for _ in range(1000))
+    drawn = pd.DataFrame(map(areas, np.hstack([generator.choice(own, (1000, len(own))) for own in classes])))
     assert found.pr_auc.to_dict() == pytest.approx(areas(...))
     assert list(found.gain) == list(found.pr_auc - found.pr_auc["boosted_trees"])
     for name, values in (("pr_auc", drawn), ("gain", drawn.sub(drawn.boosted_trees, axis=0))):
@@ -42,5 +42,6 @@ def test_intervals_agree_with_plain_resampling(spark, medium, monkeypatch):
 def test_intervals_need_both_classes_and_gains_a_baseline(spark, small, tables):
     assert pr_auc_confidence(spark, tables(holdout_txns=samples.payments(5, 5)), resamples=10).isEmpty()
     others = run_sql(small, "from saved_models where model_name != 'boosted_trees'").to_pylist()
-    found = frame(pr_auc_confidence(spark, tables(holdout_txns=samples.payments(9, 3), saved_models=others), resamples=10))
+    data = tables(holdout_txns=samples.payments(9, 3), saved_models=others)
+    found = frame(pr_auc_confidence(spark, data, resamples=10))
     assert found.count().to_dict() == {name: 0 if name.startswith("gain") else 4 for name in found.columns}

@@ -46,7 +46,7 @@ def test_imported_files_have_their_values_in_the_right_columns(spark, exports, o
         pd.testing.assert_frame_equal(lines[lines.status == "good"][list(INPUTS)], expected[list(INPUTS)])
     assert list(files["reversed"].is_fraud) == list(expected.is_fraud)
     assert files["unlabelled"].is_fraud.isna().all()
-    assert read_stored(out, "refused_lines").reason.value_counts().to_dict() == {"bad_header": 9, "wrong_field_count": 2}
+    assert sorted(read_stored(out, "refused_lines").reason) == ["bad_header"] * 9 + ["wrong_field_count"] * 2
 
 
 def test_files_score_alike_in_any_order_and_without_labels(spark, small, exports, out):
@@ -61,7 +61,8 @@ def test_files_score_alike_in_any_order_and_without_labels(spark, small, exports
 
 
 def test_the_first_of_repeated_headers_and_names_counts(spark, tables):
-    lines = samples.csv_table(twice=export(("Amount", *CSV_HEADER)), headless=export(CSV_HEADER), plain=export(CSV_HEADER))
+    standard = export(CSV_HEADER)
+    lines = samples.csv_table(twice=export(("Amount", *CSV_HEADER)), headless=standard, two_headers=standard)
     lines[1]["line_text"] = "7," + lines[1]["line_text"].partition(",")[2]
     lines[9]["line_no"], lines[-1]["line_no"] = 2, 1
     data = tables(csv_lines=lines)

@@ -113,7 +113,7 @@ def test_saving_a_model_replaces_its_namesake_and_keeps_the_others(spark, tables
     assert (folder.scaler(), folder.catalog().count()) == (newcomer.scaler, 5)
 
 
-@pytest.mark.parametrize("last", ["saved_scaler.parquet", "saved_models.parquet", "model_nodes.parquet", "complete.json"])
+@pytest.mark.parametrize("last", [*(f"{name}.parquet" for name in samples.MODEL_TABLES), "complete.json"])
 def test_a_save_that_stops_after_any_write_leaves_the_old_model_or_the_new(spark, tables, monkeypatch, last):
     def parts(model) -> tuple:
         return model.scaler, model.intercept, model.threshold, model.trees.leaf_value.tolist()
