@@ -10,6 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 STRIPE_CELLS = 1 << 13
+# Stretches of a text, in code points from 0, their ends exclusive.
+SPANS = "array<struct<kind string, start int, end int>>"
 
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

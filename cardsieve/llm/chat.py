@@ -27,8 +27,9 @@ from cardsieve.llm.chat_template import (
     read_turns,
     unescape,
 )
-from cardsieve.llm.frames import prefix_sums, text_or_empty
+from cardsieve.llm.frames import text_or_empty
 from cardsieve.llm.tokenizer import Tokenizer, broadcast_ranks
+from cardsieve.operators.ordering import prefix_sums
 from cardsieve.sources.workspace import stored
 
 BLOCK_BYTES = 1 << 20
@@ -224,8 +225,9 @@ def conversation_digests(windows: DataFrame, vocabulary: str | None = None) -> D
 def _sections(sized: DataFrame, budget: WindowBudget) -> DataFrame:
     """Per ``conv_id`` and ``section``: the ``turns`` that start in it, after those that it may have to repeat."""
     numbered = sized.withColumns({"unnumbered": F.isnull("turn"), "row_no": F.monotonically_increasing_id()})
-    summed = prefix_sums(stored(numbered), ["conv_id"], ["unnumbered", "turn", "role", "text", "row_no"], {"to": "tokens"})
-    placed = stored(summed.selectExpr("conv_id", "role", "text", "to - tokens as start", "total_to as total"))
+    order = ["unnumbered", "turn", "role", "text", "row_no"]
+    summed = prefix_sums(stored(numbered), ["conv_id"], order, {"stop": "tokens"})
+    placed = stored(summed.selectExpr("conv_id", "role", "text", "stop - tokens as start", "total_stop as total"))
 
     own = F.expr(f"start div {budget.section_tokens}")
     reach = F.expr(f"if(start = 0 and role = 'system', total, start + {budget.history_tokens})")

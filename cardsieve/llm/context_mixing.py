@@ -130,8 +130,8 @@ def code_lengths(texts: pa.Array, contexts: Contexts, logits: np.ndarray) -> np.
         cells, gates = contexts.cells(stretches)
         inputs = logits.take(cells).view(np.int8).astype(np.float32)
         # No gate is open beyond the end of a text. Its logits are 0 there, teach nothing, and cost exactly one bit.
-        is_open = (np.where(coded, gates, GATES).repeat(4, axis=1)[:, None] == np.arange(GATES, dtype=np.uint8)[:, None])
-        is_open = is_open.astype(np.float32)
+        gate_of_bit = np.where(coded, gates, GATES).repeat(4, axis=1)
+        is_open = (gate_of_bit[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).astype(np.float32)
         mixed = np.einsum("hlgb,lgb->hlb", (weights[:, lanes] * LOGIT_STEP) @ inputs, is_open)
 
         # The map scales a logit by a gain that it learns for logits of that size.

@@ -88,7 +88,7 @@ def _formed(text: str) -> Iterator[Mention]:
 
 
 def _canonical(kind: str, spelling: str) -> str | None:
-    """An entity without its layout, or nothing if it fails its kind's check. Sixteen digits are a card even mistyped."""
+    """An entity without its layout, or nothing if it fails its check. Sixteen digits are a card even if mistyped."""
     digits = "".join(filter(str.isdigit, spelling))
     match kind:
         case "email":

@@ -5,14 +5,10 @@ be hot come straight from storage, because only then can adaptive execution spli
 """
 
 import string
-from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.ordering import running_totals
-from cardsieve.sources.workspace import stored
-
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -42,12 +38,3 @@ def keyed_rows(docs: DataFrame, *also: str) -> DataFrame:
 def is_held_out(one_in: int) -> Column:
     """Whether the CRC-32 of the id's digits is divisible by ``one_in``. A row without an id is never learned from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % one_in == 0, F.lit(True))
-
-
-def prefix_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
-    """Add inclusive running sums, and their ``total_`` columns, within each group of ``keys`` by ascending ``order``.
-
-    The rows are range-sorted, so a large group spans many tasks. Finding the ranges reads ``rows`` a second time.
-    """
-    ranged = stored(rows.repartitionByRange(*keys, *order).withColumn("band", F.spark_partition_id()))
-    return running_totals(ranged, keys, "band", F.struct(*order), sums).drop("band")

@@ -66,7 +66,9 @@ def source_mix(spark: SparkSession, data: str) -> DataFrame:
     return mix_sources(read_documents(spark, data), **STANDARD_MIX).report()
 
 
-def chat_windows(spark: SparkSession, data: str, *, budget: dict | None = None, vocabulary: str | None = None) -> DataFrame:
+def chat_windows(
+    spark: SparkSession, data: str, *, budget: dict | None = None, vocabulary: str | None = None
+) -> DataFrame:
     """Format all conversations as masked training windows. ``budget`` overrides fields of ``WindowBudget``."""
     return format_conversations(read_table(spark, data, "conversations"), WindowBudget(**budget or {}), vocabulary)
 

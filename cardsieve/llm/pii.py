@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.batches import batch_of, blocks, rows_of, schema_of
+from cardsieve.llm.batches import SPANS, batch_of, blocks, rows_of, schema_of
 from cardsieve.llm.entities import find_mentions
 from cardsieve.llm.frames import row_key
 from cardsieve.llm.surrogates import draw_surrogate, respell
@@ -31,7 +31,7 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
         raise ValueError("surrogates need a secret key")
     texts = docs.select(row_key(), "text")
     found_schema, found_arrow = schema_of(texts, ["key"], "start int, kind string, value string")
-    schema, arrow_schema = schema_of(docs, ["doc_id"], "text string, spans array<struct<kind string, start int, end int>>")
+    schema, arrow_schema = schema_of(docs, ["doc_id"], f"text string, spans {SPANS}")
 
     def find(batches):
         for block in blocks(batches, BLOCK_BYTES):
@@ -40,7 +40,7 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
 
     def rewrite(batches):
         for block in blocks(batches, BLOCK_BYTES):
-            rows = [(doc_id, *_rewritten(text, dict(redrawn or ()), secret)) for doc_id, text, redrawn in rows_of(block)]
+            rows = [(doc_id, *_rewritten(text, dict(own or ()), secret)) for doc_id, text, own in rows_of(block)]
             yield batch_of(rows, arrow_schema)
 
     mentions = materialize(texts.mapInArrow(find, found_schema))
@@ -69,8 +69,9 @@ def settle_collisions(entities: DataFrame, secret: bytes) -> DataFrame:
     taken, settled = waiting.select(F.col("value").alias("surrogate")), None
     for attempt in range(MAX_ATTEMPTS):
         drawn = waiting.withColumn("attempt", F.lit(attempt)).mapInArrow(draw, schema)
-        free = drawn.join(taken, "surrogate", "left_anti").groupBy("surrogate")
-        winners = materialize(free.agg(F.min(F.struct("kind", "value", "attempt")).alias("won")).select("won.*", "surrogate"))
+        free = drawn.join(taken, "surrogate", "left_anti")
+        won = free.groupBy("surrogate").agg(F.min(F.struct("kind", "value", "attempt")).alias("winner"))
+        winners = materialize(won.select("winner.*", "surrogate"))
         taken, settled = taken.union(winners.select("surrogate")), settled.union(winners) if settled else winners
         waiting = materialize(waiting.join(winners, ["kind", "value"], "left_anti"))
         if not waiting.count():

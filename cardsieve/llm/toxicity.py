@@ -29,7 +29,7 @@ _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class NGrams:
-    """The runs of ``shortest`` to ``longest`` characters of a lower-cased text between two spaces, hashed to ``bits``."""
+    """Runs of ``shortest`` to ``longest`` characters of a lower-cased text between two spaces, hashed to ``bits``."""
 
     shortest: int = 3
     longest: int = 6
@@ -95,7 +95,8 @@ def fit_classifier(
     arranged = vectors.repartitionById(math.ceil(size / EXAMPLES_PER_TASK), F.hash("place"))
     negatives = size - positives
     weight = F.when(F.col("label") == 1, negatives / positives).otherwise(1.0)
-    learner = LogisticRegression(regParam=penalty / (2 * negatives), weightCol="weight", standardization=False, tol=1e-4)
+    mean_penalty = penalty / (2 * negatives)
+    learner = LogisticRegression(regParam=mean_penalty, weightCol="weight", standardization=False, tol=1e-4)
     model = learner.fit(stored(arranged.sortWithinPartitions("place")).withColumn("weight", weight))
     return TextClassifier(ngrams, hashes, model.coefficients.toArray() * ratios, model.intercept)
 
@@ -123,8 +124,8 @@ def score_texts(docs: DataFrame, model: TextClassifier) -> DataFrame:
 def log_count_ratios(counts: np.ndarray, least_evidence: float, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """From the number of texts per class and hash: the hashes worth a weight, and their log-count ratios.
 
-    Among millions of rare n-grams many lean to one class by chance, and a long text collects them. So a likelihood-ratio
-    test must put a ratio ``least_evidence`` standard errors from zero, and the ``max_features`` best attested stay.
+    Among millions of rare n-grams many lean to one class by chance, and a long text collects them. So a G-test
+    must put a ratio ``least_evidence`` standard errors from zero, and the ``max_features`` best attested stay.
     """
     seen = np.flatnonzero(counts.sum(axis=0) > 1)
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)

@@ -33,8 +33,9 @@ def document(doc_id: int | None, text: str | None, source: str | None = "web") -
 
 def odd_documents() -> list[dict]:
     """Nulls in every column, empty and very long texts, unusual characters, and repeated ids, texts and rows."""
-    texts = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "É é İ \N{KELVIN SIGN} ß", "\x00 \x1c \x85 x\xa0y", "😀 漢字"]
-    texts += ["same " * 70, prose(1, 30_000), "x" * 50_000, "a\n\na\r\na\n \n \nb\n", prose(2, 80), prose(2, 80).upper()]
+    texts = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "É é İ \N{KELVIN SIGN} ß"]
+    texts += ["\x00 \x1c \x85 x\xa0y", "😀 漢字", "same " * 70, prose(1, 30_000), "x" * 50_000]
+    texts += ["a\n\na\r\na\n \n \nb\n", prose(2, 80), prose(2, 80).upper()]
     rows = [document(-1 - place, text, ("web", None, "Zine", "")[place % 4]) for place, text in enumerate(texts)]
     twice, unnamed = document(2**62, prose(3, 90)), [document(None, prose(seed, 60), None) for seed in (3, 4)]
     return [*rows, twice, twice, document(2**62, prose(5, 70)), *unnamed, document(None, None, None)]

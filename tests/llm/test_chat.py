@@ -17,7 +17,7 @@ from cardsieve.sources.workspace import stored
 from tests.llm.corpus import given_rows, prose, records, tuples
 
 BUDGET = WindowBudget(tokens=96, system_tokens=24, history_tokens=30, section_tokens=400)
-SCHEMA = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), **dict.fromkeys(["role", "text", "tokens"], pa.string())})
+SCHEMA = pa.schema({"conv_id": "int64", "turn": "int64", "role": "string", "text": "string", "tokens": "string"})
 TURNS = [
     dict(zip(SCHEMA.names, turn))
     for turn in [
@@ -75,7 +75,7 @@ def test_tokens_spell_the_text_within_the_budget_and_each_reply_is_stopped_once(
     marker_ids = {marker: [tokenizer.first_free_id + place] for place, marker in enumerate(MARKERS)}
     for window in records(windows):
         parts = re.split(f"({'|'.join(map(re.escape, MARKERS))})", window["text"])
-        assert window["input_ids"] == [token for part in parts for token in marker_ids.get(part) or tokenizer.encode(part)]
+        assert window["input_ids"] == sum((marker_ids.get(part) or tokenizer.encode(part) for part in parts), [])
         assert len(window["loss_mask"]) == len(window["input_ids"]) <= BUDGET.tokens
         stops += list(zip(window["input_ids"], window["loss_mask"])).count((*marker_ids["</s>"], True))
     assert stops == sum(turn["role"] == "assistant" for turn in TURNS)

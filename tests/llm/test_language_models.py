@@ -24,7 +24,7 @@ def mixer(spark):
 
 
 def bit_contexts(text: str):
-    """For each bit of a text and of its end: the bit, its place, the depth in the word, and each predictor's context."""
+    """For each bit of a text and of its end: the bit, its place, the depth in the word, and its contexts."""
     data = b"\xff" * 8 + text.encode().lower() + b"\xff"
     for place in range(8, len(data)):
         depth = next((back for back in range(1, 8) if data[place - back] <= 0x20), 8)
@@ -34,7 +34,8 @@ def bit_contexts(text: str):
 
 
 def plain_code_length(text: str) -> float:
-    counts = Counter((own, bit) for seen in TRAINING_TEXTS for bit, *_, contexts in bit_contexts(seen) for own in contexts)
+    learned = (bit for seen in TRAINING_TEXTS for bit in bit_contexts(seen))
+    counts = Counter((own, bit) for bit, *_, contexts in learned for own in contexts)
     weights, gains = np.full((2, mixing.GATES, 4), 0.25), np.ones(mixing.MAP_CELLS)
     weight_slopes, gain_slopes, total = 0 * weights, 0 * gains, 0.0
     for bit, place, depth, contexts in bit_contexts(text):
@@ -74,7 +75,8 @@ def test_held_out_prose_compresses_and_scrambled_prose_does_not(spark, small, tm
         return doc_id is None or zlib.crc32(str(doc_id).encode()) % 10 == 0
 
     given = given_rows(small)
-    scrambled_id, letters = next(filter(is_held_out, range(10_000, 11_000))), max((row["text"] for row in given), key=len)
+    scrambled_id = next(filter(is_held_out, range(10_000, 11_000)))
+    letters = max((row["text"] for row in given), key=len)
     rows = [*given, *odd_documents(), document(scrambled_id, "".join(random.Random(0).sample(letters, 3_000)))]
     found = records(language_model_scores(spark, write_folder(tmp_path, rows)))
     expected = plain_word_scores(rows, [row for row in rows if not is_held_out(row["doc_id"])])

@@ -57,7 +57,8 @@ def test_ordinary_numbers_and_capitals_are_left_alone():
 def test_names_keep_their_gender_and_script():
     given, family, other_given, other_family, greek, _ = surrogates("Mary O'Neil, Ольга Петрова, Νικόλαος Παππάς")
     assert {given, other_given} <= set(GIVEN_NAMES["female"]) and greek in GIVEN_NAMES["male"]
-    assert regex.fullmatch(r"\p{Latin}+ \p{Cyrillic}+ова \p{Greek}+", f"{given}{family} {other_given}{other_family} {greek}")
+    names = f"{given}{family} {other_given}{other_family} {greek}"
+    assert regex.fullmatch(r"\p{Latin}+ \p{Cyrillic}+ова \p{Greek}+", names)
 
 
 def test_an_entity_is_the_same_in_every_document_and_spelling(spark):
@@ -75,7 +76,7 @@ def test_an_entity_is_the_same_in_every_document_and_spelling(spark):
 
 
 def test_entities_stay_distinct_where_their_format_is_crowded(spark):
-    originals = [".".join(str(number)) for number in range(1_111, 1_711)] + [f"{name} Quibble" for name in ("Anna", "Mary")]
+    originals = [".".join(str(number)) for number in range(1_111, 1_711)] + ["Anna Quibble", "Mary Quibble"]
     docs = table(spark, [document(no, text) for no, text in enumerate(originals * 2)])
     texts = dict(tuples(replace_personal_data(docs, KEY), "doc_id", "text"))
     assert all(texts[no] == texts[no + len(originals)] for no in range(len(originals)))

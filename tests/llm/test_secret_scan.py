@@ -23,7 +23,8 @@ TEXTS = [
 
 def plain_findings(row: dict) -> tuple:
     text = row["text"] or ""
-    assigned = re.finditer(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", text, re.A | re.I)
+    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+    assigned = re.finditer(assignment, text, re.ASCII | re.IGNORECASE)
     spans = {
         "assign": [match.span(2) for match in assigned if len(match[2]) >= 6],
         "access": [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20],
@@ -49,7 +50,8 @@ def test_unseen_keys_are_told_from_unseen_identifiers(spark, small):
     for encode in (base64.b64encode, base64.urlsafe_b64encode, base64.b32encode, base64.b16encode):
         keys = [encode(generator.randbytes(20)).decode() for _ in range(200)]
         assert sum(bool(scanner.find(f"sk_{key}")) for key in keys) >= 190
-    names = {name for module in (pytest, spark, spark.sparkContext, spark.range(0)) for name in dir(module) if len(name) > 15}
+    owners = pytest, spark, spark.sparkContext, spark.range(0)
+    names = {name for owner in owners for name in dir(owner) if len(name) > 15}
     assert len(names) > 30
     assert sum(bool(scanner.find(name)) for name in names) <= 0.03 * len(names)
 

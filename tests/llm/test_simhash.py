@@ -79,4 +79,5 @@ def test_a_long_chain_and_a_hub_each_end_at_their_smallest_node(spark):
 def test_one_row_of_each_group_stays(spark):
     first, alone, empty = document(1, prose(1, 2_000)), document(1, prose(2, 60)), document(8, None)
     copies = [document(2, first["text"] + " more"), document(None, first["text"]), document(9, " ")]
-    assert tuples(drop_near_duplicates(table(spark, [*copies, first, alone, alone, empty]))) == tuples([first, alone, empty])
+    kept = drop_near_duplicates(table(spark, [*copies, first, alone, alone, empty]))
+    assert tuples(kept) == tuples([first, alone, empty])
