@@ -37,8 +37,8 @@ def schema_of(rows: DataFrame, kept: Iterable[str], added: str) -> tuple[StructT
     return schema, to_arrow_schema(schema)
 
 
-def count_cells(rows: DataFrame, cells_of: Callable[[Iterable], Iterable[np.ndarray]], size: int) -> np.ndarray:
-    """How often ``cells_of`` yields each number below ``size``, over the batches of all partitions.
+def count_cells(rows: DataFrame, cells_of: Callable[[Iterable], Iterable[tuple]], size: int) -> np.ndarray:
+    """Sum the counts of ``size`` cells. From a partition's batches, ``cells_of`` yields cells and their repeats.
 
     Each task counts on its own and shuffles its non-zero counts by stripe, so the result is fetched just once.
     """
@@ -52,8 +52,8 @@ def count_cells(rows: DataFrame, cells_of: Callable[[Iterable], Iterable[np.ndar
 
     def count(batches):
         counts = np.zeros(n_stripes * STRIPE_CELLS, np.int64)
-        for cells in cells_of(batches):
-            np.add.at(counts, cells, 1)
+        for cells, repeats in cells_of(batches):
+            np.add.at(counts, cells, repeats)
         yield packed(enumerate(counts.reshape(n_stripes, -1)))
 
     def add_up(batches):

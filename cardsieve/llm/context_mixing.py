@@ -94,7 +94,7 @@ class ContextMixer:
             for block in blocks(batches, BLOCK_BYTES):
                 for _, stretches, coded in _stretches(block["text"]):
                     cells, _ = contexts.cells(stretches)
-                    yield np.where(coded[:, None], cells, contexts.n_cells).ravel()
+                    yield np.where(coded[:, None], cells, contexts.n_cells).ravel(), 1
 
         counts = count_cells(training.select(text_or_empty().alias("text")), cells_of, contexts.n_cells + 1)
         slots = np.array_split(counts[:-1].reshape(-1, 16), 64)

@@ -83,7 +83,7 @@ def fit_classifier(
     def cells_of(batches):
         for block in blocks(batches, BLOCK_BYTES):
             owners, hashes = ngrams.present(block["text"])
-            yield block["label"].to_numpy().astype(np.int64)[owners] << ngrams.bits | hashes
+            yield block["label"].to_numpy().astype(np.int64)[owners] << ngrams.bits | hashes, 1
 
     hashes, ratios = np.empty(0, np.int64), np.empty(0)
     if 0 < positives < size:
