@@ -6,6 +6,7 @@ which travels to the texts that it scores.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from cardsieve.llm.batches import blocks, count_cells, schema_of
 from cardsieve.llm.frames import text_or_empty
 from cardsieve.sources.workspace import stored
 
-BLOCK_BYTES = 1 << 17
+BLOCK_BYTES = 1 << 16
+SLICE = 1 << 17
 EXAMPLES_PER_TASK = 50_000
 
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -38,19 +40,24 @@ class NGrams:
     def present(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of a text's number and a hash in it, once and in order; only the hashes that ``wanted`` marks."""
         padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
-        characters = np.maximum(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), 0x20).astype(np.uint64)
-        owners = np.arange(len(padded)).repeat(list(map(len, padded)))
-        rolling, pairs = np.zeros(len(characters) + 1, np.uint64), []
+        characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+        owners = np.arange(len(padded), dtype=np.int32).repeat(list(map(len, padded)))
+        # Overlapping slices keep the arrays small, however long a text is.
+        slices = (slice(start, start + SLICE + self.longest) for start in range(0, len(characters), SLICE))
+        pairs = reduce(_union, (self._pairs(characters[own], owners[own], wanted) for own in slices))
+        return pairs >> self.bits, pairs & (1 << self.bits) - 1
+
+    def _pairs(self, characters: np.ndarray, owners: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
+        spaced = np.maximum(characters, 0x20).astype(np.uint64)
+        rolling, pairs = np.zeros(len(spaced) + 1, np.uint64), []
         for length in range(1, self.longest + 1):
-            rolling = (rolling[:-1] + characters[length - 1 :]) * _HASH_MULTIPLIER
+            rolling = (rolling[:-1] + spaced[length - 1 :]) * _HASH_MULTIPLIER
             if length >= self.shortest:
                 hashes = (rolling >> 64 - self.bits).view(np.int64)
                 starts = np.arange(len(hashes)) if wanted is None else np.flatnonzero(wanted.take(hashes))
                 starts = starts[owners[starts] == owners[starts + (length - 1)]]
-                pairs.append(owners[starts] << self.bits | hashes[starts])
-        ordered = np.sort(np.concatenate(pairs))
-        distinct = ordered[np.diff(ordered, prepend=-1) > 0]
-        return distinct >> self.bits, distinct & (1 << self.bits) - 1
+                pairs.append(owners[starts].astype(np.int64) << self.bits | hashes[starts])
+        return _union(*pairs)
 
 
 @dataclass(frozen=True)
@@ -137,6 +144,12 @@ def log_count_ratios(counts: np.ndarray, least_evidence: float, max_features: in
     return seen[chosen], np.log(positive[chosen] / negative[chosen])
 
 
+def _union(*parts: np.ndarray) -> np.ndarray:
+    """Sorting is several times faster here than the hash table of ``np.unique``."""
+    ordered = np.sort(np.concatenate(parts))
+    return ordered[np.diff(ordered, prepend=-1) > 0]
+
+
 def _marked(hashes: np.ndarray, ngrams: NGrams) -> np.ndarray:
     wanted = np.zeros(1 << ngrams.bits, bool)
     wanted[hashes] = True

@@ -13,8 +13,8 @@ from tests.support import frame
 
 
 def test_each_ngram_of_each_text_counts_once():
-    texts = ["Éa éa\néa", "", "x", "😀😀😀😀 abcdefg"]
-    owners, hashes = NGrams(bits=40).present(pa.array(texts))
+    texts = ["Éa éa\néa", "", "x", prose(1, 50_000), "😀😀😀😀 abcdefg"]
+    owners, hashes = NGrams(bits=48).present(pa.array(texts))
     for number, text in enumerate(texts):
         padded = f" {text} ".lower().replace("\n", " ")
         runs = {padded[start : start + size] for size in range(3, 7) for start in range(len(padded) - size + 1)}
