@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs share many thirty-column stages; code that stays cached also stays compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Jobs build many plans. Noting each column's line of Python and laying out each plan for a web page slows that.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
 }
 
 

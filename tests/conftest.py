@@ -16,6 +16,7 @@ def spark():
     settings = {
         **SETTINGS,
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": 8,
         "spark.python.unix.domain.socket.enabled": "true",
         # The made-up requests span the night in which this zone skips an hour. No result may depend on that.
