@@ -20,20 +20,23 @@ from cardsieve.llm.frames import row_key, text_or_empty
 
 # UTF-8 never holds this byte. It ends each text, and fills the context of a text's first bytes.
 END = 0xFF
-CONTEXT_BYTES = 8
+# A window is a byte and at most this many before it, read as one little-endian number.
+CONTEXT_BYTES = 7
 # The mixer and the map are updated after every stretch of this many bytes.
 STRETCH_BYTES = 128
-# Texts of similar length are coded side by side, this many at a time.
-LANES = 48
-BLOCK_BYTES = 16 << 20
+# Texts are coded side by side, this many at a time.
+LANES = 64
+COUNTED_BYTES, CODED_BYTES = 4 << 20, 16 << 20
+CACHE_BITS = 19
 
 # Logits are stored in one byte, in these steps.
 LOGIT_STEP = 1 / 16
-# By the number of bytes since the last space, that space included: which set of weights mixes the predictions.
-GATE_OF_DEPTH = np.array([0, 0, 1, 1, 2, 2, 2, 2, 2], np.uint8)
+# Each bit of a byte has three sets of weights: for a word's first byte, for its next two, and for the later ones.
 GATES = 3
-MAP_CELLS = 8
-MIXER_RATE, MAP_RATE, LARGEST_UPDATE = 0.004, 0.002, 0.05
+LARGEST_LOGIT = 16
+# The adaptive map starts as the identity, and learns how far to bend at each of these logits.
+MAP_KNOTS = (1, 3)
+MIXER_RATE, MAP_RATE, LARGEST_UPDATE = 0.012, 0.001, 0.05
 
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,7 +53,7 @@ class Contexts:
     slot_bits: int = 19
 
     def __post_init__(self):
-        if not all(1 <= order <= CONTEXT_BYTES for order in self.orders):
+        if not 1 <= min(self.orders) <= max(self.orders) <= CONTEXT_BYTES:
             raise ValueError(f"a context is 1 to {CONTEXT_BYTES} bytes long")
 
     @property
@@ -61,22 +64,22 @@ class Contexts:
     def n_cells(self) -> int:
         return 16 * (2**self.slot_bits + 16)
 
-    def cells(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cells of stretches that follow their context: by half, stretch, predictor and byte. Also their gates."""
-        n_stretches, width = stretches.shape
-        before = np.ndarray((n_stretches, STRETCH_BYTES), "<u8", stretches, strides=(width, 1))
-        places = np.arange(width, dtype=np.uint8)
-        last_space = np.maximum.accumulate((stretches <= 0x20) * places, axis=1)[:, CONTEXT_BYTES - 1 : -1]
-        depth = np.minimum(places[CONTEXT_BYTES:] - last_space, CONTEXT_BYTES)
+    def windows(self, stretches: np.ndarray) -> np.ndarray:
+        """For each byte of stretches that follow their context, its window, as long as the longest order needs."""
+        widest = np.ndarray((len(stretches), STRETCH_BYTES), "<u8", stretches, strides=stretches.strides)
+        return (widest >> 8 * (CONTEXT_BYTES - max(self.orders))).ravel()
 
-        slots = np.empty((n_stretches, self.n_predictors, STRETCH_BYTES), np.uint64)
-        for predictor, length in enumerate((*self.orders, depth)):
-            np.right_shift(before, 64 - 8 * length, out=slots[:, predictor])
-        slots *= _HASH_MULTIPLIER ** np.arange(1, self.n_predictors + 1, dtype=np.uint64)[:, None]
-        slots >>= 64 - self.slot_bits
-        slots <<= 4
-        coded = stretches[:, None, CONTEXT_BYTES:].astype(np.int64)
-        return slots.view(np.int64) + np.stack([coded >> 4, coded + 16]), GATE_OF_DEPTH.take(depth)
+    def cells(self, windows: np.ndarray) -> np.ndarray:
+        """The cells of each window's last byte, by window, predictor and half of the byte."""
+        longest = max(self.orders)
+        coded, before = windows >> 8 * longest, windows << 64 - 8 * longest
+        word = before >> 64 - 8 * longest
+        for length in range(longest - 1, 0, -1):
+            shorter = before >> 64 - 8 * length
+            word = np.where(shorter & 0xFF <= 0x20, shorter, word)
+        contexts = np.array([*(before >> 64 - 8 * order for order in self.orders), word])
+        hashes = contexts * _HASH_MULTIPLIER ** np.arange(1, self.n_predictors + 1, dtype=np.uint64)[:, None]
+        return ((hashes >> 64 - self.slot_bits << 4) + np.array([coded >> 4, coded + 16])[:, None]).view(np.int64).T
 
 
 @dataclass(frozen=True)
@@ -91,13 +94,14 @@ class ContextMixer:
         """Count every byte of every ``text`` in all its contexts. Without texts, all bits are equally likely."""
 
         def cells_of(batches):
-            for block in blocks(batches, BLOCK_BYTES):
-                for _, stretches, coded in _stretches(block["text"]):
-                    cells, _ = contexts.cells(stretches)
-                    yield np.where(coded[:, None], cells, contexts.n_cells).ravel(), 1
-
-        counts = count_cells(training.select(text_or_empty().alias("text")), cells_of, contexts.n_cells + 1)
-        slots = np.array_split(counts[:-1].reshape(-1, 16), 64)
+            for block in blocks(batches, COUNTED_BYTES):
+                windows = (contexts.windows(own)[coded.ravel()] for _, own, coded in _stretches(block["text"]))
+                distinct, repeats = np.unique(np.concatenate(list(windows)), return_counts=True)
+                for some in np.array_split(np.arange(len(distinct)), 32):
+                    yield contexts.cells(distinct[some]).ravel(), repeats[some].repeat(2 * contexts.n_predictors)
+
+        counts = count_cells(training.select(text_or_empty().alias("text")), cells_of, contexts.n_cells)
+        slots = np.array_split(counts.reshape(-1, 16), 64)
         return cls(contexts, np.concatenate([_path_logits(some) for some in slots]))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -111,9 +115,10 @@ class ContextMixer:
         contexts, logits = self.contexts, docs.sparkSession.sparkContext.broadcast(self.logits)
 
         def code(batches):
-            for block in blocks(batches, BLOCK_BYTES):
+            predictions = Predictions(contexts, logits.value)
+            for block in blocks(batches, CODED_BYTES):
                 n_bytes = pc.binary_length(block["text"]).to_numpy().astype(np.int64) + 1
-                bits = code_lengths(block["text"], contexts, logits.value)
+                bits = code_lengths(block["text"], predictions)
                 yield pa.record_batch([block["key"], n_bytes, bits], schema=arrow_schema)
 
         return texts.mapInArrow(code, schema).selectExpr(
@@ -121,35 +126,63 @@ class ContextMixer:
         )
 
 
-def code_lengths(texts: pa.Array, contexts: Contexts, logits: np.ndarray) -> np.ndarray:
+class Predictions:
+    """What all predictors say of each bit of a window. Most windows recur, and are answered from a cache."""
+
+    def __init__(self, contexts: Contexts, logits: np.ndarray):
+        self.contexts, self._logits = contexts, logits
+        self._windows = np.zeros(1 << CACHE_BITS, np.uint64)
+        self._answers = self._look_up(self._windows[:1]).repeat(len(self._windows), axis=0)
+
+    def of(self, stretches: np.ndarray) -> np.ndarray:
+        """In steps of ``LOGIT_STEP``: by stretch, by byte, and then eight bits for each predictor."""
+        windows = self.contexts.windows(stretches)
+        places = (windows * _HASH_MULTIPLIER >> 64 - CACHE_BITS).view(np.int64)
+        answers, missed = self._answers.take(places), np.flatnonzero(self._windows.take(places) != windows)
+        answers[missed] = self._answers[places[missed]] = self._look_up(windows[missed])
+        self._windows[places[missed]] = windows[missed]
+        return answers.view(np.int8).astype(np.float32).reshape(len(stretches), STRETCH_BYTES, -1)
+
+    def _look_up(self, windows: np.ndarray) -> np.ndarray:
+        return self._logits.take(self.contexts.cells(windows).ravel()).view(f"V{8 * self.contexts.n_predictors}")
+
+
+def code_lengths(texts: pa.Array, predictions: Predictions) -> np.ndarray:
     """The bits that each text costs. Every logit here is that of the bit which really follows."""
-    weights = np.full((2, len(texts), GATES, contexts.n_predictors), 1 / contexts.n_predictors, np.float32)
-    gains = np.ones((len(texts), MAP_CELLS), np.float32)
+    n_predictors = predictions.contexts.n_predictors
+    weights = np.full((len(texts), GATES, 8 * n_predictors), 1 / n_predictors, np.float32)
+    bends = np.zeros((len(MAP_KNOTS), len(texts)), np.float32)
     bits = np.zeros(len(texts))
+    by_bit = np.tile(np.eye(8, dtype=np.float32), (n_predictors, 1)) * LOGIT_STEP
+    to_inputs = by_bit.T.copy()
+    # No gate is open beyond the end of a text. Its logits are 0 there, teach nothing, and cost exactly one bit.
+    openings = np.eye(GATES + 1, GATES, dtype=np.float32)
     for lanes, stretches, coded in _stretches(texts):
-        cells, gates = contexts.cells(stretches)
-        inputs = logits.take(cells).view(np.int8).astype(np.float32)
-        # No gate is open beyond the end of a text. Its logits are 0 there, teach nothing, and cost exactly one bit.
-        gate_of_bit = np.where(coded, gates, GATES).repeat(4, axis=1)
-        is_open = (gate_of_bit[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).astype(np.float32)
-        mixed = np.einsum("hlgb,lgb->hlb", (weights[:, lanes] * LOGIT_STEP) @ inputs, is_open)
-
-        # The map scales a logit by a gain that it learns for logits of that size.
-        map_cells = np.minimum(np.abs(mixed), MAP_CELLS - 1).astype(np.intp)
-        map_cells += MAP_CELLS * np.arange(len(lanes))[:, None]
-        gain = gains[lanes].take(map_cells)
-        odds_against = np.exp(-np.clip(mixed * gain, -16, 16))
+        inputs, is_open = predictions.of(stretches), openings.take(np.where(coded, _gates(stretches), GATES), axis=0)
+        weighted = is_open @ weights[lanes]
+        weighted *= inputs
+        logits = (weighted @ by_bit).reshape(len(lanes), -1)
+        ramps = [logits.clip(-knot, knot) for knot in MAP_KNOTS]
+        for bend, ramp in zip(bends, ramps):
+            logits += bend[lanes, None] * ramp
+        odds_against = np.exp(-logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT))
         surprise = 1 + odds_against
-        bits[lanes] += np.log2(surprise).sum(axis=2).sum(axis=0, dtype=float) - 8 * (~coded).sum(axis=1)
+        bits[lanes] += np.log2(surprise).sum(axis=1) - 8 * (~coded).sum(axis=1)
 
         error = odds_against / surprise
-        map_slope = np.bincount(map_cells.ravel(), (error * mixed).ravel(), MAP_CELLS * len(lanes))
-        mixer_slope = ((error * gain)[:, :, None] * is_open) @ inputs.swapaxes(2, 3) * LOGIT_STEP
-        gains[lanes] += np.clip(MAP_RATE * map_slope, -LARGEST_UPDATE, LARGEST_UPDATE).reshape(-1, MAP_CELLS)
-        weights[:, lanes] += np.clip(MIXER_RATE * mixer_slope, -LARGEST_UPDATE, LARGEST_UPDATE)
+        for bend, ramp in zip(bends, ramps):
+            bend[lanes] += (MAP_RATE * np.vecdot(error, ramp)).clip(-LARGEST_UPDATE, LARGEST_UPDATE)
+        inputs *= np.matmul(error.reshape(len(lanes), -1, 8), to_inputs, out=weighted)
+        weights[lanes] += (MIXER_RATE * (is_open.mT @ inputs)).clip(-LARGEST_UPDATE, LARGEST_UPDATE)
     return bits
 
 
+def _gates(stretches: np.ndarray) -> np.ndarray:
+    in_word = (stretches > 0x20).view(np.uint8)
+    last, second, third = (in_word[:, CONTEXT_BYTES - back : -back] for back in (1, 2, 3))
+    return last + (last & second & third)
+
+
 def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The numbers of some texts, the next stretch of each after its context, and which of its bytes are the text's."""
     data, bounds = utf8_bytes(pc.ascii_lower(texts))
@@ -157,10 +190,16 @@ def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
     stream = np.append(np.insert(data, bounds[:-1].repeat(CONTEXT_BYTES), END), padding)
     windows = sliding_window_view(stream, CONTEXT_BYTES + STRETCH_BYTES)
     starts, lengths = bounds[:-1] + CONTEXT_BYTES * np.arange(len(texts)), np.diff(bounds) + 1
-    for group in np.split(np.argsort(lengths), range(LANES, len(texts), LANES)):
-        for done in range(0, lengths[group].max(initial=0), STRETCH_BYTES):
-            lanes = group[lengths[group] > done]
-            yield lanes, windows[starts[lanes] + done], np.arange(done, done + STRETCH_BYTES) < lengths[lanes, None]
+    counts = -(-lengths // STRETCH_BYTES)
+    firsts, owners = counts.cumsum() - counts, np.arange(len(texts)).repeat(counts)
+    # The stretches are dealt over the steps in turn, which keeps all lanes busy. A text that wraps around from the
+    # last step to the first begins with the part that it has in the first steps.
+    steps = max(counts.max(initial=1), -(-len(owners) // LANES))
+    wrapped = np.maximum(firsts % steps + counts - steps, 0)
+    offsets = (np.arange(len(owners)) + (wrapped - firsts)[owners]) % counts[owners] * STRETCH_BYTES
+    for step in range(steps):
+        lanes, done = owners[step::steps], offsets[step::steps]
+        yield lanes, windows[starts[lanes] + done], np.arange(STRETCH_BYTES) < (lengths[lanes] - done)[:, None]
 
 
 def _path_logits(slots: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from cardsieve.llm import context_mixing as mixing
-from cardsieve.llm.context_mixing import ContextMixer, Contexts, code_lengths
+from cardsieve.llm.context_mixing import ContextMixer, Contexts, Predictions, code_lengths
 from cardsieve.llm.jobs import language_model_scores
 from cardsieve.llm.unigrams import unigram_scores
 from tests.llm.corpus import document, given_rows, odd_documents, prose, records, table, tuples, words_of, write_folder
@@ -27,7 +27,7 @@ def bit_contexts(text: str):
     """For each bit of a text and of its end: the bit, its place, the depth in the word, and its contexts."""
     data = b"\xff" * 8 + text.encode().lower() + b"\xff"
     for place in range(8, len(data)):
-        depth = next((back for back in range(1, 8) if data[place - back] <= 0x20), 8)
+        depth = next((back for back in range(1, 5) if data[place - back] <= 0x20), 5)
         contexts = list(enumerate(data[place - length : place] for length in (*Contexts().orders, depth)))
         for bit_no, bit in enumerate(bits := f"{data[place]:08b}"):
             yield int(bit), 8 * (place - 8) + bit_no, depth, [(*context, bits[:bit_no]) for context in contexts]
@@ -36,21 +36,21 @@ def bit_contexts(text: str):
 def plain_code_length(text: str) -> float:
     learned = (bit for seen in TRAINING_TEXTS for bit in bit_contexts(seen))
     counts = Counter((own, bit) for bit, *_, contexts in learned for own in contexts)
-    weights, gains = np.full((2, mixing.GATES, 4), 0.25), np.ones(mixing.MAP_CELLS)
-    weight_slopes, gain_slopes, total = 0 * weights, 0 * gains, 0.0
+    weights, bends, knots = np.full((mixing.GATES, 8, 4), 0.25), np.zeros(2), np.array(mixing.MAP_KNOTS)
+    weight_slopes, bend_slopes, total = 0 * weights, 0 * bends, 0.0
     for bit, place, depth, contexts in bit_contexts(text):
         if place % (8 * mixing.STRETCH_BYTES) == 0:
             weights += np.clip(mixing.MIXER_RATE * weight_slopes, -0.05, 0.05)
-            gains += np.clip(mixing.MAP_RATE * gain_slopes, -0.05, 0.05)
-            weight_slopes, gain_slopes = 0 * weights, 0 * gains
+            bends += np.clip(mixing.MAP_RATE * bend_slopes, -0.05, 0.05)
+            weight_slopes, bend_slopes = 0 * weights, 0 * bends
         inputs = np.round([16 * math.log((counts[own, 1] + 0.4) / (counts[own, 0] + 0.4)) for own in contexts]) / 16
-        gate = place % 8 // 4, mixing.GATE_OF_DEPTH[depth]
+        gate = depth // 2, place % 8
         mixed = weights[gate] @ inputs
-        cell = min(int(abs(mixed)), mixing.MAP_CELLS - 1)
-        one = 1 / (1 + math.exp(-mixed * gains[cell]))
+        ramps = np.clip(mixed, -knots, knots)
+        one = 1 / (1 + math.exp(-mixed - bends @ ramps))
         total -= math.log2(one if bit else 1 - one)
-        weight_slopes[gate] += (bit - one) * gains[cell] * inputs
-        gain_slopes[cell] += (bit - one) * mixed
+        weight_slopes[gate] += (bit - one) * inputs
+        bend_slopes += (bit - one) * ramps
     return total
 
 
@@ -65,8 +65,8 @@ def plain_word_scores(rows: list[dict], training: list[dict]) -> list[tuple]:
 
 
 def test_texts_cost_what_coding_them_bit_by_bit_costs(mixer):
-    texts = ["", "The cat sat", "the rat ran on the mat. " * 15, "x" * 127, "x" * 128, prose(1, 70)] * 9
-    found = code_lengths(pa.array(texts), mixer.contexts, mixer.logits)
+    texts = ["", "The cat sat", "the rat ran on the mat. " * 40, "x" * 127, "x" * 128, prose(1, 70)] * 9
+    found = code_lengths(pa.array(texts), Predictions(mixer.contexts, mixer.logits))
     assert found.tolist() == pytest.approx(list(map(plain_code_length, texts[:6])) * 9, rel=1e-5)
 
 
