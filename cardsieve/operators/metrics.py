@@ -20,7 +20,8 @@ from cardsieve.sources.workspace import materialize
 ABOVE_DEFAULT_CUT = f"score > {double_literal(DEFAULT_CUT)}"
 AT_THRESHOLD = tuple(f"{rate} as {rate}_at_threshold" for rate in ("precision", "recall", "f1"))
 
-BANDS_PER_PARTITION = 4
+# Bands are dealt to partitions by a hash, which comes out even only if there are many.
+BANDS_PER_PARTITION = 16
 MAX_BANDS = 100_000
 # The bands are cut from this share of the scores, which makes them even to within a few thousand rows.
 BAND_SAMPLE_SHARE = 0.001
