@@ -1,6 +1,7 @@
 """Arrow batches of texts inside a task, and fixed-size counts summed over all tasks."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 STRIPE_CELLS = 1 << 13
+STREAMED_ROWS = 256
 # Stretches of a text, in code points from 0, their ends exclusive.
 SPANS = "array<struct<kind string, start int, end int>>"
 
@@ -66,7 +68,7 @@ def count_cells(rows: DataFrame, cells_of: Callable[[Iterable], Iterable[tuple]]
     return totals.ravel()[:size]
 
 
-def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([[row[place] for row in rows] for place in range(len(schema))], schema=schema)
 
 
@@ -74,6 +76,17 @@ def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in batch.columns))
 
 
+def stream_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Large rows as Python values, of which only a few exist at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), STREAMED_ROWS):
+            yield from rows_of(batch.slice(start, STREAMED_ROWS))
+
+
+def stream_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (batch_of(some, schema) for some in batched(rows, STREAMED_ROWS))
+
+
 def _stripe_totals(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     totals = {}
     for batch in batches:

@@ -4,36 +4,24 @@ Prefix sums of the turns' tokens first cut each conversation into sections of bo
 one is shared among tasks. Within a section they choose the longest run of whole turns that fits each window.
 """
 
-import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, batched, groupby
-from operator import itemgetter
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.batches import batch_of, blocks, rows_of, schema_of
-from cardsieve.llm.chat_template import (
-    CONTINUED,
-    MARKERS,
-    OTHER_MARKERS,
-    ROLE_MARKERS,
-    WINDOW_START,
-    escape,
-    read_turns,
-    unescape,
-)
+from cardsieve.llm.batches import blocks, rows_of, schema_of, stream_batches, stream_rows
+from cardsieve.llm.chat_template import CONTINUED, MARKERS, OTHER_MARKERS, ROLE_MARKERS, WINDOW_START, escape
 from cardsieve.llm.frames import text_or_empty
 from cardsieve.llm.tokenizer import Tokenizer, broadcast_ranks
 from cardsieve.operators.ordering import prefix_sums
 from cardsieve.sources.workspace import stored
 
 BLOCK_BYTES = 1 << 20
-ROWS_PER_BATCH = 256
 # Room for the markers of a piece and for any one character.
 SMALLEST_PIECE = 8
 
@@ -87,7 +75,7 @@ class Formatter:
         """Each window, and the character at which its new turns begin. Before it, nothing is a target."""
         head, pieces, done = [self._marker(WINDOW_START)], [], 0
         system_is_new = False
-        if turns[0]["start"] == 0 and turns[0]["role"] == "system":
+        if turns[0]["opens"] and turns[0]["role"] == "system":
             system, *turns = turns
             retained, *overflow = self._pieces("system", system["text"], self.budget.system_tokens)
             head.append(retained)
@@ -154,6 +142,7 @@ def format_conversations(
     earlier turns as history, and from character ``new_from`` on the new turns. Each turn is new exactly once, and
     only then is an assistant's text under the mask. A turn too long for a window continues in the next; of an
     overlong system turn the first piece is retained. Only a role name too long for a window can break the budget.
+    ``is_last`` marks the window that ends a conversation.
 
     Null texts and roles are empty, and null ids form one conversation. Turns without a number come last, ties go by
     role and then text, and a repeated row is a repeated turn. Other columns are ignored.
@@ -164,7 +153,8 @@ def format_conversations(
     schema, arrow_schema = schema_of(
         named,
         ["conv_id"],
-        "section long, window_no int, text string, input_ids array<int>, loss_mask array<boolean>, new_from int",
+        """section long, window_no int, is_last boolean, text string, input_ids array<int>, loss_mask array<boolean>,
+        new_from int""",
     )
 
     def measure(batches):
@@ -173,87 +163,53 @@ def format_conversations(
             tokens = [formatter.turn_tokens(*turn) for turn in rows_of(block.select(["role", "text"]))]
             yield pa.record_batch([*block.columns, tokens], schema=sized_arrow)
 
-    def cut(batches):
+    def numbered_windows(batches):
         formatter = Formatter(Tokenizer(ranks.value), budget)
-        windows = (
-            (conv_id, section, number, *window, new_from)
-            for conv_id, section, own in _few_rows_at_a_time(batches)
-            for number, (window, new_from) in enumerate(formatter.windows(own))
-        )
-        for some in batched(windows, ROWS_PER_BATCH):
-            yield batch_of(some, arrow_schema)
-
-    return _sections(named.mapInArrow(measure, sized_schema), budget).mapInArrow(cut, schema)
-
-
-def conversation_digests(windows: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Read conversations back from their windows, to show that formatting lost, repeated and reordered nothing.
-
-    Per ``conv_id``: ``n_turns`` and ``turns_sha256`` over role, line feed, text, line feed; ``loss_chars`` and
-    ``loss_sha256`` of the text under the mask; ``formatted_chars`` and ``n_windows``. A digest is sequential by
-    nature, so a conversation's windows stream past one task, which holds only a few of them at a time.
-    """
-    ranks = broadcast_ranks(windows.sparkSession, vocabulary)
-    schema, arrow_schema = schema_of(
-        windows,
-        ["conv_id"],
-        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_windows long",
-    )
-    place = ["conv_id", "section", "window_no"]
-    read_schema, read_arrow = schema_of(windows, place, "new_text string, loss_text string, chars long")
+        for conv_id, section, closes, own in stream_rows(batches):
+            windows = list(formatter.windows(own))
+            for number, (window, new_from) in enumerate(windows):
+                yield conv_id, section, number, closes and number == len(windows) - 1, *window, new_from
 
-    def read(batches):
-        tokenizer = Tokenizer(ranks.value)
+    # Escaping at most doubles a text, and no token is shorter than a byte.
+    most_tokens = F.sum(2 * (F.octet_length("role") + F.octet_length("text").cast("long")) + len(OTHER_MARKERS))
+    bounds = named.groupBy(F.col("conv_id").alias("long_id")).agg(most_tokens.alias("most_tokens"))
+    long = stored(bounds.where(F.col("most_tokens") > budget.section_tokens))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    sections = _single_sections(named.join(long, is_long, "left_anti"))
+    if not long.isEmpty():
+        sized = named.join(long, is_long, "left_semi").mapInArrow(measure, sized_schema)
+        sections = sections.union(_cut_into_sections(sized, budget))
+    return sections.mapInArrow(lambda batches: stream_batches(numbered_windows(batches), arrow_schema), schema)
 
-        def contents(text, ids, mask, new_from):
-            targets = [token for token, is_target in zip(ids, mask) if is_target and token < tokenizer.first_free_id]
-            return text[new_from:], unescape(tokenizer.decode(targets)), len(text)
 
-        for some in batched(_few_rows_at_a_time(batches), ROWS_PER_BATCH):
-            yield batch_of([(*row[:3], *contents(*row[3:])) for row in some], read_arrow)
+def _single_sections(turns: DataFrame) -> DataFrame:
+    """What ``_cut_into_sections`` gives for conversations that cannot fill a section, in one shuffle."""
 
-    def digest(batches):
-        conversations = groupby(_few_rows_at_a_time(batches), itemgetter(0))
-        digests = ((conv_id, *_digests(row[3:] for row in rows)) for conv_id, rows in conversations)
-        for some in batched(digests, ROWS_PER_BATCH):
-            yield batch_of(some, arrow_schema)
+    def described(turn: Column, place: Column) -> Column:
+        return F.struct((place == 0).alias("opens"), turn.role, turn.text, F.lit(True).alias("is_new"))
 
-    texts = windows.select(*place, "text", "input_ids", "loss_mask", "new_from").mapInArrow(read, read_schema)
-    return texts.repartition("conv_id").sortWithinPartitions(*place).mapInArrow(digest, schema)
+    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    grouped = turns.groupBy("conv_id").agg(F.transform(ordered, described).alias("turns"))
+    return grouped.selectExpr("conv_id", "0L as section", "true as closes", "turns")
 
 
-def _sections(sized: DataFrame, budget: WindowBudget) -> DataFrame:
+def _cut_into_sections(sized: DataFrame, budget: WindowBudget) -> DataFrame:
     """Per ``conv_id`` and ``section``: the ``turns`` that start in it, after those that it may have to repeat."""
     numbered = sized.withColumns({"unnumbered": F.isnull("turn"), "row_no": F.monotonically_increasing_id()})
     order = ["unnumbered", "turn", "role", "text", "row_no"]
     summed = prefix_sums(stored(numbered), ["conv_id"], order, {"stop": "tokens"})
-    placed = stored(summed.selectExpr("conv_id", "role", "text", "stop - tokens as start", "total_stop as total"))
 
-    own = F.expr(f"start div {budget.section_tokens}")
-    reach = F.expr(f"if(start = 0 and role = 'system', total, start + {budget.history_tokens})")
-    last = F.floor(F.least(reach, F.col("total") - 1) / budget.section_tokens)
-    turn = F.struct("start", "role", "text", (F.col("section") == own).alias("is_new"))
+    own, opens = F.expr(f"start div {budget.section_tokens}"), F.col("start") == 0
+    reach = F.expr(f"if(start = 0 and role = 'system', total_stop, start + {budget.history_tokens})")
+    last = F.floor(F.least(reach, F.col("total_stop") - 1) / budget.section_tokens)
+    turns = F.sort_array(F.collect_list(F.struct("start", opens.alias("opens"), "role", "text", "is_new")))
     return (
-        placed.withColumn("section", F.explode(F.sequence(own, last)))
+        summed.withColumn("start", F.col("stop") - F.col("tokens"))
+        .withColumn("section", F.explode(F.sequence(own, last)))
+        .withColumn("is_new", F.col("section") == own)
         .groupBy("conv_id", "section")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .agg(
+            F.expr("any(is_new and stop = total_stop) as closes"),
+            F.transform(turns, lambda turn: turn.dropFields("start")).alias("turns"),
+        )
     )
-
-
-def _few_rows_at_a_time(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_PER_BATCH):
-            yield from rows_of(batch.slice(start, ROWS_PER_BATCH))
-
-
-def _digests(windows: Iterable[tuple[str, str, int]]) -> tuple:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = n_windows = 0
-    is_open = False
-    for new_text, loss_text, chars in windows:
-        for role, text, goes_on in read_turns(new_text):
-            turns.update((("" if is_open else f"{role}\n") + text + ("" if goes_on else "\n")).encode())
-            n_turns, is_open = n_turns + (not goes_on), goes_on
-        loss.update(loss_text.encode())
-        loss_chars, formatted_chars, n_windows = loss_chars + len(loss_text), formatted_chars + chars, n_windows + 1
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows

@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardsieve.llm.chat import WindowBudget, conversation_digests, format_conversations
+from cardsieve.llm.chat import WindowBudget, format_conversations
+from cardsieve.llm.chat_digests import conversation_digests
 from cardsieve.llm.chat_template import MARKERS, escape, read_turns
 from cardsieve.llm.jobs import chat_windows
 from cardsieve.llm.tokenizer import Tokenizer, read_ranks
@@ -61,8 +62,11 @@ def test_no_text_can_pass_for_a_marker(text):
     assert list(read_turns(formatted)) == [("system", text, False), ("assistant", text, False)]
 
 
-def test_odd_conversations_can_be_read_back(windows):
-    assert tuples(conversation_digests(windows).drop("formatted_chars", "n_windows")) == plain_digests(TURNS)
+@pytest.mark.parametrize("scattered", [False, True])
+def test_odd_conversations_can_be_read_back(windows, scattered):
+    digests = conversation_digests(windows.repartition(3) if scattered else windows)
+    assert tuples(digests.drop("formatted_chars", "n_windows")) == plain_digests(TURNS)
+    assert tuples(windows.where("is_last"), "conv_id") == [digest[:1] for digest in plain_digests(TURNS)]
 
 
 def test_the_given_conversations_can_be_read_back(spark, small):
