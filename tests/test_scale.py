@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.catalog import jobs
-from cardsieve.operators import copies, joins, metrics
+from cardsieve.operators import copies, joins, metrics, sampling
 from cardsieve.plans.datasets import split_history
 from cardsieve.sources.output import Output
 from cardsieve.sources.tables import read_payments
@@ -43,6 +43,13 @@ def test_the_curve_of_a_single_model_is_shared_out(rigid):
     assert fullest_partition(metrics.curve(scores, ["model"])) < 0.3
 
 
+def test_a_large_sample_is_numbered_by_many_tasks(rigid):
+    numbered = sampling.in_drawing_order(rigid.range(50_000).toDF("txn_id"))
+    extent = numbered.selectExpr("min(draw_no)", "max(draw_no)", "count(distinct draw_no)").first()
+    assert tuple(extent) == (1, 50_000, 50_000)
+    assert fullest_partition(numbered.where("draw_no > 0")) < 0.6
+
+
 def test_gaps_in_different_columns_make_different_fingerprints(spark, tables):
     (payment,) = samples.payments(1, 0)
     pairs = [(1.0, None), (None, 1.0), (0.0, 1.0), (1.0, 0.0), (None, None), (1.0, 1.0)]
