@@ -8,6 +8,8 @@ import numpy as np
 
 # Trees are explained in branches of about this many splits, which rows can pass in at most 2 ** 11 ways.
 BRANCH_SPLITS = 11
+# Trees are walked side by side, in about this many pairs of tree and row, so that few rows still make long arrays.
+WALKED_PAIRS = 1 << 13
 
 
 class Ensemble(NamedTuple):
@@ -26,13 +28,16 @@ def leaf_sums(trees: Ensemble, columns: np.ndarray) -> np.ndarray:
     """For each row, the sum of the leaves it reaches. A value equal to the split goes left."""
     cells, children = columns.ravel(), trees.children.ravel()
     rows, column_start = np.arange(columns.shape[1]), trees.feature * columns.shape[1]
-    total = np.zeros(len(rows))
-    for root, depth in zip(trees.roots, trees.depths):
-        node = children.take(2 * root + (columns[trees.feature[root]] > trees.split_at[root]))
-        for _ in range(depth - 1):
+    total, abreast = np.zeros(len(rows)), 1 + WALKED_PAIRS // (len(rows) + 1)
+    for first in range(0, len(trees.roots), abreast):
+        roots, depths = trees.roots[first : first + abreast], trees.depths[first : first + abreast]
+        node = children.take(2 * roots[:, None] + (columns[trees.feature[roots]] > trees.split_at[roots, None]))
+        for _ in range(depths.max() - 1):
             goes_right = cells.take(column_start.take(node) + rows) > trees.split_at.take(node)
             node = children.take(node + node + goes_right)
-        total += trees.leaf_value.take(node)
+        # Adding tree by tree gives a row the very same sum in a batch of any size.
+        for leaves in trees.leaf_value.take(node):
+            total += leaves
     return total
 
 
