@@ -1,12 +1,12 @@
 """Score texts by how well they compress under online logistic context mixing (Mahoney, 2005).
 
-Several predictors each give a probability for the next bit, from the counts that the training corpus has for a hashed
+Several predictors each give a probability for the next bit, from the counts that the training corpus has for a
 context: the last few bytes, or the current word. A mixer adds their logits with weights picked by a gate, and an
 adaptive map refines the sum. Mixer and map learn from a text while they code it, and start afresh for each text, so a
 score depends on the text and the corpus but not on how either is partitioned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,9 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cardsieve.llm.batches import blocks, count_cells, schema_of, utf8_bytes
+from cardsieve.llm.batches import blocks, schema_of, utf8_bytes
+from cardsieve.llm.context_counts import COMMON_CELLS, LOGIT_STEP, Logits, count_contexts, split_contexts
 from cardsieve.llm.frames import row_key, text_or_empty
+from cardsieve.sources.workspace import stored
 
 # UTF-8 never holds this byte. It ends each text, and fills the context of a text's first bytes.
 END = 0xFF
@@ -29,8 +32,6 @@ LANES = 64
 COUNTED_BYTES, CODED_BYTES = 4 << 20, 16 << 20
 CACHE_BITS = 19
 
-# Logits are stored in one byte, in these steps.
-LOGIT_STEP = 1 / 16
 # Each bit of a byte has three sets of weights: for a word's first byte, for its next two, and for the later ones.
 GATES = 3
 LARGEST_LOGIT = 16
@@ -43,14 +44,9 @@ _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Contexts:
-    """One predictor per length in ``orders`` and one for the current word, sharing ``2 ** slot_bits`` hashed slots.
-
-    A slot has a cell for each value of half a byte. A context's own slot predicts the high half, and the sixteen
-    slots after it predict the low half given the high one.
-    """
+    """One predictor per length in ``orders`` and one for the current word."""
 
     orders: tuple[int, ...] = (2, 3, 5)
-    slot_bits: int = 19
 
     def __post_init__(self):
         if not 1 <= min(self.orders) <= max(self.orders) <= CONTEXT_BYTES:
@@ -60,49 +56,50 @@ class Contexts:
     def n_predictors(self) -> int:
         return len(self.orders) + 1
 
-    @property
-    def n_cells(self) -> int:
-        return 16 * (2**self.slot_bits + 16)
-
     def windows(self, stretches: np.ndarray) -> np.ndarray:
         """For each byte of stretches that follow their context, its window, as long as the longest order needs."""
         widest = np.ndarray((len(stretches), STRETCH_BYTES), "<u8", stretches, strides=stretches.strides)
         return (widest >> 8 * (CONTEXT_BYTES - max(self.orders))).ravel()
 
     def cells(self, windows: np.ndarray) -> np.ndarray:
-        """The cells of each window's last byte, by window, predictor and half of the byte."""
+        """The cells of each window's last byte, by window and order."""
         longest = max(self.orders)
         coded, before = windows >> 8 * longest, windows << 64 - 8 * longest
-        word = before >> 64 - 8 * longest
-        for length in range(longest - 1, 0, -1):
-            shorter = before >> 64 - 8 * length
-            word = np.where(shorter & 0xFF <= 0x20, shorter, word)
-        contexts = np.array([*(before >> 64 - 8 * order for order in self.orders), word])
-        hashes = contexts * _HASH_MULTIPLIER ** np.arange(1, self.n_predictors + 1, dtype=np.uint64)[:, None]
-        return ((hashes >> 64 - self.slot_bits << 4) + np.array([coded >> 4, coded + 16])[:, None]).view(np.int64).T
+        contexts = np.array([before >> 64 - 8 * order | 1 << 8 * order for order in self.orders])
+        return (contexts * _HASH_MULTIPLIER >> 8 << 8 | coded).T
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """``logits`` has, for each cell, the four logits with which its slot predicts the cell's own four bits."""
+    """The ``logits`` of the common contexts, and a table of the ``rare`` ones if not all can be broadcast."""
 
     contexts: Contexts
-    logits: np.ndarray
+    logits: Logits
+    rare: DataFrame | None = None
 
     @classmethod
-    def fit(cls, training: DataFrame, contexts: Contexts = Contexts()) -> "ContextMixer":
-        """Count every byte of every ``text`` in all its contexts. Without texts, all bits are equally likely."""
+    def fit(
+        cls, training: DataFrame, contexts: Contexts = Contexts(), common_cells: int = COMMON_CELLS
+    ) -> "ContextMixer":
+        """Count every byte of every ``text`` in all its contexts. Without texts, all bits are equally likely.
+
+        ``common_cells`` bounds what is broadcast, and has no effect on any score.
+        """
 
         def cells_of(batches):
             for block in blocks(batches, COUNTED_BYTES):
-                windows = (contexts.windows(own)[coded.ravel()] for _, own, coded in _stretches(block["text"]))
-                distinct, repeats = np.unique(np.concatenate(list(windows)), return_counts=True)
-                for some in np.array_split(np.arange(len(distinct)), 32):
-                    yield contexts.cells(distinct[some]).ravel(), repeats[some].repeat(2 * contexts.n_predictors)
-
-        counts = count_cells(training.select(text_or_empty().alias("text")), cells_of, contexts.n_cells)
-        slots = np.array_split(counts.reshape(-1, 16), 64)
-        return cls(contexts, np.concatenate([_path_logits(some) for some in slots]))
+                found = [
+                    (contexts.windows(stretches)[coded.ravel()], words[coded.ravel()])
+                    for _, stretches, words, coded in _stretches(block["text"])
+                ]
+                (windows, repeats), (words, word_repeats) = (
+                    np.unique(np.concatenate(own), return_counts=True) for own in zip(*found)
+                )
+                cells = np.append(contexts.cells(windows), words)
+                yield cells, np.append(repeats.repeat(len(contexts.orders)), word_repeats)
+
+        counted = count_contexts(training.select(text_or_empty().alias("text")), cells_of)
+        return cls(contexts, *split_contexts(counted, common_cells))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``key``, ``doc_id``, ``n_bytes``, the ``bits`` that code them, ``bits_per_byte`` and ``score``.
@@ -114,9 +111,21 @@ class ContextMixer:
         schema, arrow_schema = schema_of(texts, ["key"], "n_bytes long, bits double")
         contexts, logits = self.contexts, docs.sparkSession.sparkContext.broadcast(self.logits)
 
+        def ask(batches):
+            for block in blocks(batches, CODED_BYTES):
+                lacking = _lacking_contexts(block["text"], contexts, logits.value)
+                yield pa.record_batch([block["key"], lacking], ["key", "contexts"])
+
+        if self.rare is not None:
+            asked = texts.mapInArrow(ask, schema_of(texts, ["key"], "contexts array<long>")[0])
+            found = asked.select("key", F.explode("contexts").alias("context")).join(self.rare, "context")
+            texts = texts.join(stored(found.groupBy("key").agg(F.collect_set("entries").alias("rare"))), "key", "left")
+
         def code(batches):
             predictions = Predictions(contexts, logits.value)
             for block in blocks(batches, CODED_BYTES):
+                if "rare" in block.column_names:
+                    predictions = Predictions(contexts, logits.value, Logits(block["rare"].flatten().unique()))
                 n_bytes = pc.binary_length(block["text"]).to_numpy().astype(np.int64) + 1
                 bits = code_lengths(block["text"], predictions)
                 yield pa.record_batch([block["key"], n_bytes, bits], schema=arrow_schema)
@@ -127,24 +136,40 @@ class ContextMixer:
 
 
 class Predictions:
-    """What all predictors say of each bit of a window. Most windows recur, and are answered from a cache."""
+    """What all predictors say of each bit, from ``tables`` that have no context in common."""
+
+    def __init__(self, contexts: Contexts, *tables: Logits):
+        def of_cells(cells: np.ndarray) -> np.ndarray:
+            return sum(table.of(cells.ravel()) for table in tables).reshape(cells.shape)
+
+        def of_windows(windows: np.ndarray) -> np.ndarray:
+            answers = np.zeros((len(windows), contexts.n_predictors), np.uint64)
+            answers[:, :-1] = of_cells(contexts.cells(windows))
+            return answers.ravel().view(f"V{8 * contexts.n_predictors}")
 
-    def __init__(self, contexts: Contexts, logits: np.ndarray):
-        self.contexts, self._logits = contexts, logits
-        self._windows = np.zeros(1 << CACHE_BITS, np.uint64)
-        self._answers = self._look_up(self._windows[:1]).repeat(len(self._windows), axis=0)
+        self.contexts, self._windows, self._words = contexts, _Cache(of_windows), _Cache(of_cells)
 
-    def of(self, stretches: np.ndarray) -> np.ndarray:
+    def of(self, stretches: np.ndarray, words: np.ndarray) -> np.ndarray:
         """In steps of ``LOGIT_STEP``: by stretch, by byte, and then eight bits for each predictor."""
-        windows = self.contexts.windows(stretches)
-        places = (windows * _HASH_MULTIPLIER >> 64 - CACHE_BITS).view(np.int64)
-        answers, missed = self._answers.take(places), np.flatnonzero(self._windows.take(places) != windows)
-        answers[missed] = self._answers[places[missed]] = self._look_up(windows[missed])
-        self._windows[places[missed]] = windows[missed]
+        answers = self._windows.of(self.contexts.windows(stretches)).view(np.uint64).reshape(len(words), -1)
+        answers[:, -1] = self._words.of(words)
         return answers.view(np.int8).astype(np.float32).reshape(len(stretches), STRETCH_BYTES, -1)
 
-    def _look_up(self, windows: np.ndarray) -> np.ndarray:
-        return self._logits.take(self.contexts.cells(windows).ravel()).view(f"V{8 * self.contexts.n_predictors}")
+
+class _Cache:
+    """The latest answers of ``look_up``. Most windows and words recur, so few have to be searched for."""
+
+    def __init__(self, look_up: Callable[[np.ndarray], np.ndarray]):
+        self._look_up, self._keys = look_up, np.zeros(1 << CACHE_BITS, np.uint64)
+        self._answers = look_up(self._keys[:1]).repeat(len(self._keys))
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        places = (keys * _HASH_MULTIPLIER >> 64 - CACHE_BITS).view(np.int64)
+        answers, missed = self._answers.take(places), np.flatnonzero(self._keys.take(places) != keys)
+        places, keys = places[missed], keys[missed]
+        answers[missed] = self._answers[places] = self._look_up(keys)
+        self._keys[places] = keys
+        return answers
 
 
 def code_lengths(texts: pa.Array, predictions: Predictions) -> np.ndarray:
@@ -157,8 +182,9 @@ def code_lengths(texts: pa.Array, predictions: Predictions) -> np.ndarray:
     to_inputs = by_bit.T.copy()
     # No gate is open beyond the end of a text. Its logits are 0 there, teach nothing, and cost exactly one bit.
     openings = np.eye(GATES + 1, GATES, dtype=np.float32)
-    for lanes, stretches, coded in _stretches(texts):
-        inputs, is_open = predictions.of(stretches), openings.take(np.where(coded, _gates(stretches), GATES), axis=0)
+    for lanes, stretches, words, coded in _stretches(texts):
+        inputs = predictions.of(stretches, words)
+        is_open = openings.take(np.where(coded, _gates(stretches), GATES), axis=0)
         weighted = is_open @ weights[lanes]
         weighted *= inputs
         logits = (weighted @ by_bit).reshape(len(lanes), -1)
@@ -177,14 +203,44 @@ def code_lengths(texts: pa.Array, predictions: Predictions) -> np.ndarray:
     return bits
 
 
+def _lacking_contexts(texts: pa.Array, contexts: Contexts, common: Logits) -> pa.Array:
+    """For each text, the distinct contexts of its bytes that ``common`` does not have."""
+
+    def any_lacking(windows: np.ndarray) -> np.ndarray:
+        return common.lacks(contexts.cells(windows).ravel()).reshape(-1, len(contexts.orders)).any(axis=1)
+
+    by_window, by_word, found = _Cache(any_lacking), _Cache(common.lacks), []
+    for lanes, stretches, words, coded in _stretches(texts):
+        windows = contexts.windows(stretches)
+        places = np.flatnonzero((by_window.of(windows) | by_word.of(words)) & coded.ravel())
+        cells = np.column_stack([contexts.cells(windows[places]), words[places]]).ravel()
+        owners, lacking = lanes[places // STRETCH_BYTES].repeat(contexts.n_predictors), common.lacks(cells)
+        found.append((owners[lacking], (cells[lacking] >> 8).view(np.int64)))
+    owners, wanted = map(np.concatenate, zip(*found))
+    order = np.lexsort((wanted, owners))
+    order = order[(np.diff(owners[order], prepend=-1) != 0) | (np.diff(wanted[order], prepend=-1) != 0)]
+    return pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(len(texts) + 1)), wanted[order])
+
+
+def _word_cells(stretches: np.ndarray) -> np.ndarray:
+    """The cell of each byte after the last five bytes of its word, the space before the word included."""
+    windows = Contexts((5,)).windows(stretches)
+    before = windows << 24
+    word = before >> 24
+    for length in range(4, 0, -1):
+        shorter = before >> 64 - 8 * length
+        word = np.where(shorter & 0xFF <= 0x20, shorter | length << 40, word)
+    return (word | 1 << 60) * _HASH_MULTIPLIER >> 8 << 8 | windows >> 40
+
+
 def _gates(stretches: np.ndarray) -> np.ndarray:
     in_word = (stretches > 0x20).view(np.uint8)
     last, second, third = (in_word[:, CONTEXT_BYTES - back : -back] for back in (1, 2, 3))
     return last + (last & second & third)
 
 
-def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The numbers of some texts, the next stretch of each after its context, and which of its bytes are the text's."""
+def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some texts' numbers, the next stretch of each after its context, its word cells, and which bytes are its own."""
     data, bounds = utf8_bytes(pc.ascii_lower(texts))
     padding = np.full(CONTEXT_BYTES + STRETCH_BYTES, END, np.uint8)
     stream = np.append(np.insert(data, bounds[:-1].repeat(CONTEXT_BYTES), END), padding)
@@ -199,14 +255,5 @@ def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
     offsets = (np.arange(len(owners)) + (wrapped - firsts)[owners]) % counts[owners] * STRETCH_BYTES
     for step in range(steps):
         lanes, done = owners[step::steps], offsets[step::steps]
-        yield lanes, windows[starts[lanes] + done], np.arange(STRETCH_BYTES) < (lengths[lanes] - done)[:, None]
-
-
-def _path_logits(slots: np.ndarray) -> np.ndarray:
-    """From counts by slot and cell, four one-byte logits per cell, packed into one number so one lookup fetches all."""
-    logits = np.empty((len(slots), 16, 4), np.int8)
-    for bit in range(4):
-        branches = np.log(slots.reshape(len(slots), 2**bit, 2, 8 >> bit).sum(axis=3, dtype=np.float32) + 0.4)
-        steps = np.clip(np.rint((branches - branches[:, :, ::-1]) / LOGIT_STEP), -127, 127)
-        logits[:, :, bit] = steps.reshape(len(slots), 2 << bit).repeat(8 >> bit, axis=1)
-    return logits.view(np.uint32).ravel()
+        stretches, coded = windows[starts[lanes] + done], np.arange(STRETCH_BYTES) < (lengths[lanes] - done)[:, None]
+        yield lanes, stretches, _word_cells(stretches), coded

@@ -70,6 +70,26 @@ def test_texts_cost_what_coding_them_bit_by_bit_costs(mixer):
     assert found.tolist() == pytest.approx(list(map(plain_code_length, texts[:6])) * 9, rel=1e-5)
 
 
+def test_unrelated_contexts_do_not_change_a_score_however_many_they_are(spark):
+    # Random letters, made up for the test. They share no context with the digits but those of the common opening.
+    generator = random.Random(0)
+    noise = "".join(generator.choices("abcdefghijklmnopqrstuvwxyz", k=600_000))
+    digits = document(1, "........" + "".join(generator.choices("0123456789", k=500)))
+    few, many = (
+        ContextMixer.fit(table(spark, [digits, document(2, f"........{noise[:size]}")])) for size in (9, len(noise))
+    )
+    assert tuples(many.score(table(spark, [digits])), "bits") == tuples(few.score(table(spark, [digits])), "bits")
+
+
+@pytest.mark.parametrize("common_cells", [0, 2_000])
+def test_rare_contexts_score_as_if_they_were_common(spark, common_cells):
+    docs, training = table(spark, odd_documents()), table(spark, odd_documents()[:12])
+    whole, split = ContextMixer.fit(training), ContextMixer.fit(training, common_cells=common_cells)
+    assert whole.rare is None and len(split.logits.cells) <= max(common_cells, 1) < len(whole.logits.cells)
+    found, expected = (sorted(tuples(own.score(docs), "n_bytes", "bits")) for own in (split, whole))
+    np.testing.assert_allclose(found, expected, rtol=1e-6)
+
+
 def test_held_out_prose_compresses_and_scrambled_prose_does_not(spark, small, tmp_path):
     def is_held_out(doc_id: int | None) -> bool:
         return doc_id is None or zlib.crc32(str(doc_id).encode()) % 10 == 0
