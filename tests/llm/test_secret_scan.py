@@ -56,6 +56,17 @@ def test_unseen_keys_are_told_from_unseen_identifiers(spark, small):
     assert sum(bool(scanner.find(name)) for name in names) <= 0.03 * len(names)
 
 
+def test_ordinary_path_segments_do_not_hide_keys(spark, small):
+    scanner = SecretScanner.fit(labelled_samples(read_table(spark, small, "documents"), sample_documents=100))
+    # The address and the keys are made up for the test.
+    path = "/account/password-reset/confirm/customer-service/request/"
+    keys = [UNKNOWN_FORMAT[:20], "Zx8Qw1Vk-T0bN5k_Wm3Yd7Lq"]
+    text = f"see https://example.com{path}{keys[0]}{path}{keys[1]}{path}"
+    assert [text[start:end] for _, start, end in scanner.find(text)] == keys
+    assert [kind for kind, *_ in scanner.find(f"{path}9f3b07c1e58d42a6b0f7c93e{path}")] == ["hex"]
+    assert scanner.find(f"https://example.com{path} {'-' * 40}") == []
+
+
 def test_without_samples_only_the_rules_find_anything(spark):
     scanner = SecretScanner.fit(literal_table(spark, [(None, True), ("abc", None)], "text string, is_random boolean"))
     assert scanner.find(f"{UNKNOWN_FORMAT} secret=abcdef") == [("assign", 32, 38)]
