@@ -40,6 +40,10 @@ MAP_KNOTS = (1, 3)
 MIXER_RATE, MAP_RATE, LARGEST_UPDATE = 0.012, 0.001, 0.05
 
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A word's hash is a polynomial in its bytes. With these powers it is a difference of two running sums.
+_WORD_BASE = 0xD1342543DE82EF95
+_RISING_POWERS = np.array([pow(_WORD_BASE, place + 1, 1 << 64) for place in range(STRETCH_BYTES)], np.uint64)
+_FALLING_POWERS = np.array([pow(_WORD_BASE, -place, 1 << 64) for place in range(STRETCH_BYTES)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -222,15 +226,19 @@ def _lacking_contexts(texts: pa.Array, contexts: Contexts, common: Logits) -> pa
     return pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(len(texts) + 1)), wanted[order])
 
 
-def _word_cells(stretches: np.ndarray) -> np.ndarray:
-    """The cell of each byte after the last five bytes of its word, the space before the word included."""
-    windows = Contexts((5,)).windows(stretches)
-    before = windows << 24
-    word = before >> 24
-    for length in range(4, 0, -1):
-        shorter = before >> 64 - 8 * length
-        word = np.where(shorter & 0xFF <= 0x20, shorter | length << 40, word)
-    return (word | 1 << 60) * _HASH_MULTIPLIER >> 8 << 8 | windows >> 40
+def _word_cells(stretches: np.ndarray, begun: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each byte after all of its word so far, the space before the word included.
+
+    ``begun`` is the hash of the word in which each text's last stretch ended; that of this stretch is returned too.
+    """
+    last = stretches[:, CONTEXT_BYTES - 1 : -1]
+    terms, opens = (last + np.uint64(1)) * _FALLING_POWERS, last <= 0x20
+    terms[:, 0] += begun * ~opens[:, 0]
+    opens[:, 0] = True
+    sums, starts = terms.cumsum(), np.flatnonzero(opens)
+    sums -= (sums.take(starts) - terms.take(starts)).repeat(np.diff(starts, append=len(sums)))
+    hashes = sums.reshape(last.shape) * _RISING_POWERS
+    return (hashes >> 8 << 8 | stretches[:, CONTEXT_BYTES:]).ravel(), hashes[:, -1]
 
 
 def _gates(stretches: np.ndarray) -> np.ndarray:
@@ -253,7 +261,9 @@ def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     steps = max(counts.max(initial=1), -(-len(owners) // LANES))
     wrapped = np.maximum(firsts % steps + counts - steps, 0)
     offsets = (np.arange(len(owners)) + (wrapped - firsts)[owners]) % counts[owners] * STRETCH_BYTES
+    begun = np.zeros(len(texts), np.uint64)
     for step in range(steps):
         lanes, done = owners[step::steps], offsets[step::steps]
         stretches, coded = windows[starts[lanes] + done], np.arange(STRETCH_BYTES) < (lengths[lanes] - done)[:, None]
-        yield lanes, stretches, _word_cells(stretches), coded
+        words, begun[lanes] = _word_cells(stretches, begun[lanes])
+        yield lanes, stretches, words, coded

@@ -28,7 +28,8 @@ def bit_contexts(text: str):
     data = b"\xff" * 8 + text.encode().lower() + b"\xff"
     for place in range(8, len(data)):
         depth = next((back for back in range(1, 5) if data[place - back] <= 0x20), 5)
-        contexts = list(enumerate(data[place - length : place] for length in (*Contexts().orders, depth)))
+        word = next((back for back in range(1, place) if data[place - back] <= 0x20), place)
+        contexts = list(enumerate(data[place - length : place] for length in (*Contexts().orders, word)))
         for bit_no, bit in enumerate(bits := f"{data[place]:08b}"):
             yield int(bit), 8 * (place - 8) + bit_no, depth, [(*context, bits[:bit_no]) for context in contexts]
 
@@ -90,6 +91,14 @@ def test_rare_contexts_score_as_if_they_were_common(spark, common_cells):
     np.testing.assert_allclose(found, expected, rtol=1e-6)
 
 
+@pytest.mark.parametrize("length", [8, 300])
+def test_the_start_of_a_long_word_predicts_its_end(spark, length):
+    seen, other, crossed = (f"{first}{'m' * length}{last}" for first, last in ("ax", "by", "ay"))
+    model = ContextMixer.fit(table(spark, [document(0, seen), document(1, other)] * 20))
+    bits = code_lengths(pa.array([seen, crossed]), Predictions(model.contexts, model.logits))
+    assert bits[0] + 1 < bits[1]
+
+
 def test_held_out_prose_compresses_and_scrambled_prose_does_not(spark, small, tmp_path):
     def is_held_out(doc_id: int | None) -> bool:
         return doc_id is None or zlib.crc32(str(doc_id).encode()) % 10 == 0
