@@ -1,7 +1,7 @@
 """A linear text classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-The ratios are counted, and the weights fitted by MLlib, over all labelled texts. The model is a table of fixed size,
-which travels to the texts that it scores.
+The ratios are counted, and the weights fitted by MLlib, over all labelled texts. The model has at most one weight
+per hash, and travels to the texts that it scores.
 """
 
 import math
@@ -75,7 +75,6 @@ def fit_classifier(
     ngrams: NGrams = NGrams(),
     penalty: float = 10.0,
     least_evidence: float = 3.0,
-    max_features: int = 1 << 14,
 ) -> TextClassifier:
     """Learn from all rows of ``text`` and ``label``; ``penalty`` is the L2 weight beside the summed log loss.
 
@@ -95,7 +94,7 @@ def fit_classifier(
     hashes, ratios = np.empty(0, np.int64), np.empty(0)
     if 0 < positives < size:
         counts = count_cells(distinct, cells_of, 2 << ngrams.bits).reshape(2, -1)
-        hashes, ratios = log_count_ratios(counts, least_evidence, max_features)
+        hashes, ratios = log_count_ratios(counts, least_evidence)
     if not len(hashes):
         return TextClassifier(ngrams, hashes, ratios, math.log((positives + 1) / (size - positives + 1)))
     vectors = _scaled_vectors(distinct, ngrams, hashes, ratios)
@@ -128,19 +127,18 @@ def score_texts(docs: DataFrame, model: TextClassifier) -> DataFrame:
     return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(scores, schema)
 
 
-def log_count_ratios(counts: np.ndarray, least_evidence: float, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+def log_count_ratios(counts: np.ndarray, least_evidence: float) -> tuple[np.ndarray, np.ndarray]:
     """From the number of texts per class and hash: the hashes worth a weight, and their log-count ratios.
 
     Among millions of rare n-grams many lean to one class by chance, and a long text collects them. So a G-test
-    must put a ratio ``least_evidence`` standard errors from zero, and the ``max_features`` best attested stay.
+    must put a ratio ``least_evidence`` standard errors from zero. Every hash that passes it stays.
     """
     seen = np.flatnonzero(counts.sum(axis=0) > 1)
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     negative, positive = (counts[:, seen] + 2 * shares) / shares
     total = counts[:, seen].sum(axis=0)
     deviance = 2 * (counts[:, seen] * np.log(np.maximum(counts[:, seen], 1) / (shares * total))).sum(axis=0)
-    best = np.argsort(-deviance, kind="stable")[:max_features]
-    chosen = np.sort(best[deviance[best] >= least_evidence**2])
+    chosen = deviance >= least_evidence**2
     return seen[chosen], np.log(positive[chosen] / negative[chosen])
 
 

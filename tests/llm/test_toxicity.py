@@ -1,5 +1,7 @@
 """The classifier on held-out documents. The insults here are made up for the tests."""
 
+import random
+import string
 import zlib
 
 import numpy as np
@@ -22,10 +24,21 @@ def test_each_ngram_of_each_text_counts_once():
 
 
 def test_only_well_attested_ratios_are_kept():
-    hashes, ratios = log_count_ratios(np.array([[1_000, 0, 0, 42], [1_000, 40, 2, 0]]), 3, 10)
+    hashes, ratios = log_count_ratios(np.array([[1_000, 0, 0, 42], [1_000, 40, 2, 0]]), 3)
     assert (hashes.tolist(), ratios.tolist()) == ([1, 3], pytest.approx([np.log(41), -np.log(43)]))
 
 
+def test_a_rare_insult_keeps_its_weight_beside_many_better_attested_ngrams(spark):
+    # Random letters, made up for the test, give each class some ten thousand n-grams of its own.
+    rant, chat = ("".join(random.Random(seed).choices(string.ascii_lowercase, k=4_000)) for seed in (0, 1))
+    examples = [{"text": f"{rant} {no}" + " grawlix" * (no < 10), "label": "1"} for no in range(30)]
+    examples += [{"text": f"{chat} {no}", "label": "0"} for no in range(30)]
+    model = fit_classifier(table(spark, examples))
+    _, insult = model.ngrams.present(pa.array(["grawlix"]))
+    assert len(model.hashes) > 25_000 and model.weights[np.isin(model.hashes, insult)].sum() > 0
+    assert np.isin(insult, model.hashes).mean() > 0.8
+
+
 def test_held_out_documents_are_told_apart_and_their_labels_are_never_read(spark, medium, tmp_path):
     scores, labels = frame(toxicity_scores(spark, medium), "doc_id"), given_rows(medium, "labels")
     unseen = {row["doc_id"]: row["toxic"] for row in labels if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0}
