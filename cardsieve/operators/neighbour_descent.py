@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.draws import draw
 from cardsieve.kernels.arrays import as_lists, as_matrix
 from cardsieve.kernels.distances import closest_pairs
-from cardsieve.operators.neighbours import CANDIDATES, NEIGHBOURS, closest, no_neighbours
+from cardsieve.operators.neighbours import CANDIDATES, NEIGHBOURS, closest, nearest_neighbours, no_neighbours
 from cardsieve.operators.ordering import prefix_sums
 from cardsieve.schema import SEED
 from cardsieve.session import shuffle_width
@@ -34,6 +34,7 @@ KEPT_PER_NEIGHBOUR = 4
 GROUP_PER_NEIGHBOUR = 6
 # A sweep that closes less than this share of the gap to the wanted recall makes every point keep half as many again.
 STALLED_GAIN = 0.25
+# If this many sweeps do not reach the wanted recall, the exact search answers instead.
 MAX_SWEEPS = 12
 
 
@@ -53,7 +54,10 @@ def approximate_neighbours(points: DataFrame, k: int = NEIGHBOURS, recall: float
         earlier, reached = reached, _recall(graph, k, true_radii)
         if reached - earlier < STALLED_GAIN * (recall - earlier):
             kept += kept // 2
-    log.log(logging.INFO if reached >= recall else logging.WARNING, "recall %.3f after %d sweeps", reached, sweeps)
+    if reached < recall:
+        log.warning("recall %.3f after %d sweeps; searching exactly instead", reached, sweeps)
+        return nearest_neighbours(points, k)
+    log.info("recall %.3f after %d sweeps", reached, sweeps)
     return graph.where(f"neighbour_no <= {k}")
 
 
