@@ -75,9 +75,11 @@ def count_contexts(rows: DataFrame, cells_of: Callable[[Iterable], Iterable[tupl
         return batch_of([part for part in parts if part[1]], arrow_schema)
 
     def count(batches):
+        # Python workers are reused, and Arrow holds on to what earlier tasks have freed.
+        pa.default_memory_pool().release_unused()
         held = nothing = np.empty(0, np.uint64), np.empty(0, np.int64)
         for more in cells_of(batches):
-            held = _summed(*map(np.concatenate, zip(held, more)))
+            held = _merged(*held, *_summed(*more))
             if len(held[0]) >= HELD_CELLS:
                 yield striped(*held)
                 held = nothing
@@ -99,11 +101,15 @@ def split_contexts(counted: DataFrame, common_cells: int) -> tuple[Logits, DataF
     return Logits(counted.select("entries").toArrow()["entries"].combine_chunks()), rare
 
 
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+
+
 def _contexts(stripe: pa.Table) -> pa.Table:
     cells, counts = _summed(*(_numbers(stripe[name].combine_chunks()) for name in ("cells", "counts")))
     logits, agreeing = np.empty((len(cells), 8), np.int8), counts
     for bit in reversed(range(8)):
-        starts = _run_starts(cells >> 8 - bit)
+        starts = run_starts(cells >> 8 - bit)
         totals, bounds = np.add.reduceat(counts, starts), np.append(starts, len(cells))
         reaching = totals.repeat(np.diff(bounds))
         odds = (agreeing + 0.4) / (reaching - agreeing + 0.4)
@@ -116,12 +122,16 @@ def _contexts(stripe: pa.Table) -> pa.Table:
 
 def _summed(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(cells)
-    starts = _run_starts(cells := cells[order])
+    starts = run_starts(cells := cells[order])
     return cells[starts], np.add.reduceat(counts[order], starts)
 
 
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+def _merged(cells: np.ndarray, counts: np.ndarray, more: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Add to sorted, distinct cells some more of that kind, without sorting them again."""
+    places = np.searchsorted(cells, more)
+    is_new = places == np.searchsorted(cells, more, side="right")
+    counts[places[~is_new]] += repeats[~is_new]
+    return np.insert(cells, places[is_new], more[is_new]), np.insert(counts, places[is_new], repeats[is_new])
 
 
 def _numbers(packed: pa.Array) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.batches import blocks, schema_of, utf8_bytes
-from cardsieve.llm.context_counts import COMMON_CELLS, LOGIT_STEP, Logits, count_contexts, split_contexts
+from cardsieve.llm.context_counts import COMMON_CELLS, LOGIT_STEP, Logits, count_contexts, run_starts, split_contexts
 from cardsieve.llm.frames import row_key, text_or_empty
 from cardsieve.sources.workspace import stored
 
@@ -91,16 +91,7 @@ class ContextMixer:
         """
 
         def cells_of(batches):
-            for block in blocks(batches, COUNTED_BYTES):
-                found = [
-                    (contexts.windows(stretches)[coded.ravel()], words[coded.ravel()])
-                    for _, stretches, words, coded in _stretches(block["text"])
-                ]
-                (windows, repeats), (words, word_repeats) = (
-                    np.unique(np.concatenate(own), return_counts=True) for own in zip(*found)
-                )
-                cells = np.append(contexts.cells(windows), words)
-                yield cells, np.append(repeats.repeat(len(contexts.orders)), word_repeats)
+            return (_cell_counts(block["text"], contexts) for block in blocks(batches, COUNTED_BYTES))
 
         counted = count_contexts(training.select(text_or_empty().alias("text")), cells_of)
         return cls(contexts, *split_contexts(counted, common_cells))
@@ -122,8 +113,11 @@ class ContextMixer:
 
         if self.rare is not None:
             asked = texts.mapInArrow(ask, schema_of(texts, ["key"], "contexts array<long>")[0])
-            found = asked.select("key", F.explode("contexts").alias("context")).join(self.rare, "context")
-            texts = texts.join(stored(found.groupBy("key").agg(F.collect_set("entries").alias("rare"))), "key", "left")
+            # Rows whose keys hash alike merely get each other's contexts as well.
+            asker = F.xxhash64("key").alias("asker")
+            found = asked.select(asker, F.explode("contexts").alias("context")).join(self.rare, "context")
+            answers = found.groupBy("asker").agg(F.collect_set("entries").alias("rare"))
+            texts = texts.select("*", asker).join(answers, "asker", "left")
 
         def code(batches):
             predictions = Predictions(contexts, logits.value)
@@ -207,6 +201,20 @@ def code_lengths(texts: pa.Array, predictions: Predictions) -> np.ndarray:
     return bits
 
 
+def _cell_counts(texts: pa.Array, contexts: Contexts) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of all bytes of the texts, and how often each occurs."""
+    found, done = np.empty((2, pc.sum(pc.binary_length(texts)).as_py() + len(texts)), np.uint64), 0
+    for _, stretches, words, coded in _stretches(texts):
+        own = np.flatnonzero(coded)
+        found[:, done : done + len(own)] = contexts.windows(stretches).take(own), words.take(own)
+        done += len(own)
+    found.sort()
+    starts = [run_starts(own) for own in found]
+    repeats, word_repeats = (np.diff(own, append=done) for own in starts)
+    cells = np.append(contexts.cells(found[0, starts[0]]), found[1, starts[1]])
+    return cells, np.append(repeats.repeat(len(contexts.orders)), word_repeats)
+
+
 def _lacking_contexts(texts: pa.Array, contexts: Contexts, common: Logits) -> pa.Array:
     """For each text, the distinct contexts of its bytes that ``common`` does not have."""
 
