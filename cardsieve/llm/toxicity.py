@@ -1,7 +1,7 @@
 """A linear text classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-The ratios are counted, and the weights fitted by MLlib, over all labelled texts. The model has at most one weight
-per hash, and travels to the texts that it scores.
+The ratios are counted, and the weights fitted, over all labelled texts. The model has at most one weight per hash,
+and travels to the texts that it scores.
 """
 
 import math
@@ -11,20 +11,17 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from cardsieve.llm.batches import blocks, count_cells, schema_of
+from cardsieve.llm.batches import batch_of, blocks, count_cells, schema_of
 from cardsieve.llm.frames import text_or_empty
+from cardsieve.llm.set_regression import SETS_SCHEMA, fit_sets, pack_sets
 from cardsieve.sources.workspace import stored
 
 BLOCK_BYTES = 1 << 16
+PACKED_BYTES = 1 << 18
 SLICE = 1 << 17
-EXAMPLES_PER_TASK = 50_000
 
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,14 +94,9 @@ def fit_classifier(
         hashes, ratios = log_count_ratios(counts, least_evidence)
     if not len(hashes):
         return TextClassifier(ngrams, hashes, ratios, math.log((positives + 1) / (size - positives + 1)))
-    vectors = _scaled_vectors(distinct, ngrams, hashes, ratios)
-    arranged = vectors.repartitionById(math.ceil(size / EXAMPLES_PER_TASK), F.hash("place"))
-    negatives = size - positives
-    weight = F.when(F.col("label") == 1, negatives / positives).otherwise(1.0)
-    mean_penalty = penalty / (2 * negatives)
-    learner = LogisticRegression(regParam=mean_penalty, weightCol="weight", standardization=False, tol=1e-4)
-    model = learner.fit(stored(arranged.sortWithinPartitions("place")).withColumn("weight", weight))
-    return TextClassifier(ngrams, hashes, model.coefficients.toArray() * ratios, model.intercept)
+    sets, class_sizes = _ngram_sets(distinct, ngrams, hashes), (size - positives, positives)
+    coefficients, intercept = fit_sets(sets, ratios, counts[:, hashes], class_sizes, penalty)
+    return TextClassifier(ngrams, hashes, coefficients * ratios, intercept)
 
 
 def score_texts(docs: DataFrame, model: TextClassifier) -> DataFrame:
@@ -114,14 +106,16 @@ def score_texts(docs: DataFrame, model: TextClassifier) -> DataFrame:
     """
     schema, arrow_schema = schema_of(docs, ["doc_id"], "score double")
 
-    def margins(texts: pa.Array, wanted: np.ndarray) -> np.ndarray:
+    def margins(texts: pa.Array, wanted: np.ndarray, weights: np.ndarray) -> np.ndarray:
         owners, hashes = model.ngrams.present(texts, wanted)
-        return model.intercept + np.bincount(owners, model.weights[np.searchsorted(model.hashes, hashes)], len(texts))
+        return model.intercept + np.bincount(owners, weights.take(hashes), len(texts))
 
     def scores(batches):
-        wanted = _marked(model.hashes, model.ngrams)
+        wanted, weights = _marked(model.hashes, model.ngrams), np.zeros(1 << model.ngrams.bits)
+        weights[model.hashes] = model.weights
         for batch in batches:
-            odds = np.concatenate([[], *(margins(block["text"], wanted) for block in blocks([batch], BLOCK_BYTES))])
+            parts = (margins(block["text"], wanted, weights) for block in blocks([batch], BLOCK_BYTES))
+            odds = np.concatenate([[], *parts])
             yield pa.record_batch([batch["doc_id"], np.exp(-np.logaddexp(0, -odds))], schema=arrow_schema)
 
     return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(scores, schema)
@@ -154,17 +148,16 @@ def _marked(hashes: np.ndarray, ngrams: NGrams) -> np.ndarray:
     return wanted
 
 
-def _scaled_vectors(examples: DataFrame, ngrams: NGrams, hashes: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """The examples as MLlib takes them, each with a ``place`` by which their order can be made repeatable."""
-    schema = StructType().add("place", "long").add("label", "double").add("features", VectorUDT())
-    arrow_schema = to_arrow_schema(schema)
+def _ngram_sets(examples: DataFrame, ngrams: NGrams, hashes: np.ndarray) -> DataFrame:
+    """The examples as sets of places in ``hashes``."""
+    schema, arrow_schema = schema_of(examples, [], SETS_SCHEMA)
 
-    def vectors(batches):
+    def sets(batches):
         wanted = _marked(hashes, ngrams)
-        for block in blocks(batches, BLOCK_BYTES):
+        places = wanted.cumsum(dtype=np.int32) - 1
+        for block in blocks(batches, PACKED_BYTES):
             owners, found = ngrams.present(block["text"], wanted)
-            by_text = np.split(np.searchsorted(hashes, found), np.searchsorted(owners, np.arange(1, len(block))))
-            sparse = [{"type": 0, "size": len(hashes), "indices": own, "values": ratios[own]} for own in by_text]
-            yield pa.record_batch([block["place"], block["label"], sparse], schema=arrow_schema)
+            packed = pack_sets(block["label"].to_numpy(), owners, places.take(found), len(hashes))
+            yield batch_of([packed], arrow_schema)
 
-    return examples.withColumn("place", F.xxhash64("text", "label")).mapInArrow(vectors, schema)
+    return examples.mapInArrow(sets, schema)
