@@ -5,11 +5,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cardsieve.llm.jobs import secret_findings
 from cardsieve.llm.secret_samples import labelled_samples
-from cardsieve.llm.secret_scan import SecretScanner
+from cardsieve.llm.secret_scan import ALPHABET, SecretScanner
 from cardsieve.sources.tables import literal_table, read_table
 from tests.llm.corpus import document, given_rows, odd_documents, prose, records, tuples, write_folder
 
@@ -26,7 +27,7 @@ def plain_findings(row: dict) -> tuple:
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     assigned = re.finditer(assignment, text, re.ASCII | re.IGNORECASE)
     spans = {
-        "assign": [match.span(2) for match in assigned if len(match[2]) >= 6],
+        "assign": [match.span() for match in assigned if len(match[2]) >= 6],
         "access": [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20],
         "hex": [match.span() for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24],
     }
@@ -69,4 +70,9 @@ def test_ordinary_path_segments_do_not_hide_keys(spark, small):
 
 def test_without_samples_only_the_rules_find_anything(spark):
     scanner = SecretScanner.fit(literal_table(spark, [(None, True), ("abc", None)], "text string, is_random boolean"))
-    assert scanner.find(f"{UNKNOWN_FORMAT} secret=abcdef") == [("assign", 32, 38)]
+    assert scanner.find(f"{UNKNOWN_FORMAT} secret=abcdef") == [("assign", 25, 38)]
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long_enough():
+    scanner = SecretScanner(np.zeros(len(ALPHABET) ** 3))
+    assert scanner.find(f"😀 Token = '{'0f' * 12}' password=short") == [("assign", 2, 35), ("hex", 11, 35)]
