@@ -23,9 +23,12 @@ SETS_SCHEMA = "labels binary, sizes binary, places binary"
 PAGE = 1 << 16
 # At most about this many tasks' gradients are added up in one place.
 FAN_IN = 16
-MAX_STEPS, REMEMBERED_STEPS, MAX_HALVINGS = 100, 10, 30
-# The search ends when the last ``REMEMBERED_STEPS`` have together lowered the loss by less than this share.
-TOLERANCE = 1e-6
+# The search has the settings of MLlib's logistic regression, and so finds the same model. It ends when the gradient, or
+# the progress over ``WATCHED_STEPS``, is within ``TOLERANCE`` of the loss.
+MAX_STEPS, REMEMBERED_STEPS, WATCHED_STEPS, MAX_TRIALS = 100, 10, 20, 20
+TOLERANCE = 1e-4
+
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 def pack_sets(labels: np.ndarray, owners: np.ndarray, columns: np.ndarray, n_columns: int) -> tuple[bytes, ...]:
@@ -44,15 +47,18 @@ def fit_sets(
     """
     context, total = sets.sparkSession.sparkContext, 2 * class_sizes[0]
     class_weights = class_sizes[0] / np.array(class_sizes)
-    # Centred columns need fewer steps to the same optimum.
+    # The search sees each column centred and divided by its weighted standard deviation.
     shares = class_weights @ counts / total
+    variances = shares * (class_weights @ (np.array(class_sizes)[:, None] - counts))
+    spreads = np.abs(values) * np.sqrt(variances / (total - class_weights**2 @ class_sizes / total))
+    scales = np.divide(1, spreads, out=np.zeros(len(values)), where=spreads > 0)
     # Terms on this grid add up exactly, so the model does not depend on the order or partitions of the examples.
     grid = 2.0 ** (total.bit_length() - 50)
     cached = sets.coalesce(task_slots(sets.sparkSession)).rdd.persist(StorageLevel.MEMORY_AND_DISK)
     depth = math.ceil(math.log(max(cached.getNumPartitions(), 2), FAN_IN))
 
     def uncentred(point: np.ndarray) -> np.ndarray:
-        weights = point[:-1] * values
+        weights = point[:-1] * scales * values
         return np.append(weights, point[-1] - _dot(weights, shares))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -60,15 +66,15 @@ def fit_sets(
         summing = partial(_sum_errors, model=model, class_weights=class_weights, grid=grid)
         sums = cached.mapPartitions(summing).treeReduce(np.add, depth)
         model.destroy()
-        by_column, (error, loss), coefficients = sums[:-2], sums[-2:], point[:-1]
-        gradient = np.append((by_column - error * shares) * values + penalty * coefficients, error)
-        return loss + penalty / 2 * _dot(coefficients, coefficients), gradient
+        by_column, (error, loss), coefficients = sums[:-2], sums[-2:], point[:-1] * scales
+        gradient = np.append(((by_column - error * shares) * values + penalty * coefficients) * scales, error)
+        return (loss + penalty / 2 * _dot(coefficients, coefficients)) / total, gradient / total
 
     try:
         best = _minimise(objective, np.zeros(len(values) + 1))
     finally:
         cached.unpersist()
-    return best[:-1], float(uncentred(best)[-1])
+    return best[:-1] * scales, float(uncentred(best)[-1])
 
 
 def _sum_errors(rows: Iterable, model: Broadcast, class_weights: np.ndarray, grid: float) -> Iterator[np.ndarray]:
@@ -90,33 +96,58 @@ def _sum_errors(rows: Iterable, model: Broadcast, class_weights: np.ndarray, gri
     yield sums * grid
 
 
-def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """L-BFGS with backtracking (Nocedal, 1980), for a convex ``objective`` that gives its value and gradient."""
-    loss, gradient = objective(point)
-    memory, losses = deque(maxlen=REMEMBERED_STEPS), deque([math.inf], REMEMBERED_STEPS)
+def _minimise(objective: Objective, point: np.ndarray) -> np.ndarray:
+    """L-BFGS (Nocedal, 1980), for a convex ``objective`` that gives its value and gradient."""
+    first_loss, gradient = objective(point)
+    loss, memory, losses = first_loss, deque(maxlen=REMEMBERED_STEPS), deque([math.inf], WATCHED_STEPS)
     for _ in range(MAX_STEPS):
-        step = _newton_step(gradient, memory)
-        if min(losses[0] - loss, -_dot(gradient, step) / TOLERANCE) <= TOLERANCE * loss:
-            return point
-        for _ in range(MAX_HALVINGS):
-            next_loss, next_gradient = objective(point + step)
-            if next_loss <= loss + 1e-4 * _dot(gradient, step):
-                break
-            step /= 2
-        else:
+        is_level = math.sqrt(_dot(gradient, gradient)) <= max(TOLERANCE * loss, 1e-8)
+        if is_level or losses[0] - loss <= TOLERANCE * first_loss:
             return point
+        if not (found := _line_search(objective, point, loss, gradient, _newton_step(gradient, memory))):
+            break
+        step, loss, next_gradient = found
         change = next_gradient - gradient
-        if (curvature := _dot(step, change)) > 0:
-            memory.append((step, change, curvature))
+        memory.append((step, change, _dot(step, change)))
         losses.append(loss)
-        point, loss, gradient = point + step, next_loss, next_gradient
-    log.warning("stopped after %d steps; the last ones lowered the loss from %g to %g", MAX_STEPS, losses[0], loss)
+        point, gradient = point + step, next_gradient
+    log.warning("the search ended at a loss of %g before it had converged", loss)
     return point
 
 
+def _line_search(
+    objective: Objective, point: np.ndarray, loss: float, gradient: np.ndarray, direction: np.ndarray
+) -> tuple[np.ndarray, float, np.ndarray] | None:
+    """A step that meets the strong Wolfe conditions, with the loss and gradient after it."""
+    descent = _dot(gradient, direction)
+    length, best, beyond = 1.0, (0.0, loss, descent), None
+    for _ in range(MAX_TRIALS):
+        value, gradient = objective(point + length * direction)
+        slope = _dot(gradient, direction)
+        if value > loss + 1e-4 * length * descent or value >= best[1]:
+            beyond = length, value, slope
+        elif abs(slope) <= 0.9 * abs(descent):
+            return length * direction, value, gradient
+        else:
+            if slope * (beyond[0] - best[0] if beyond else 1) >= 0:
+                beyond = best
+            best = length, value, slope
+        length = _cubic_minimum(*sorted([best, beyond])) if beyond else 1.5 * length
+    return None
+
+
+def _cubic_minimum(left: tuple[float, ...], right: tuple[float, ...]) -> float:
+    """Well inside two places with their values and slopes, where the cubic through them is least."""
+    (start, first, first_slope), (end, last, last_slope) = left, right
+    bend = first_slope + last_slope - 3 * (last - first) / (end - start)
+    root = math.sqrt(max(bend**2 - first_slope * last_slope, 0))
+    divisor = last_slope - first_slope + 2 * root
+    return end - (end - start) * (min(max((last_slope + root - bend) / divisor, 0.1), 0.9) if divisor else 0.5)
+
+
 def _newton_step(gradient: np.ndarray, memory: deque) -> np.ndarray:
     if not memory:
-        return -gradient / max(math.sqrt(_dot(gradient, gradient)), 1)
+        return -gradient / math.sqrt(_dot(gradient, gradient))
     direction, parts = -gradient, []
     for step, change, curvature in reversed(memory):
         parts.append(_dot(step, direction) / curvature)
