@@ -27,6 +27,8 @@ FAN_IN = 16
 # the progress over ``WATCHED_STEPS``, is within ``TOLERANCE`` of the loss.
 MAX_STEPS, REMEMBERED_STEPS, WATCHED_STEPS, MAX_TRIALS = 100, 10, 20, 20
 TOLERANCE = 1e-4
+# Classes that separate almost perfectly leave so little loss that progress must also be within this share of the rest.
+SETTLED_SHARE = 0.01
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -102,7 +104,7 @@ def _minimise(objective: Objective, point: np.ndarray) -> np.ndarray:
     loss, memory, losses = first_loss, deque(maxlen=REMEMBERED_STEPS), deque([math.inf], WATCHED_STEPS)
     for _ in range(MAX_STEPS):
         is_level = math.sqrt(_dot(gradient, gradient)) <= max(TOLERANCE * loss, 1e-8)
-        if is_level or losses[0] - loss <= TOLERANCE * first_loss:
+        if is_level or losses[0] - loss <= min(TOLERANCE * first_loss, SETTLED_SHARE * loss):
             return point
         if not (found := _line_search(objective, point, loss, gradient, _newton_step(gradient, memory))):
             break

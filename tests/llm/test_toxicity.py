@@ -3,7 +3,6 @@
 import random
 import string
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ import pytest
 
 from cardsieve.llm.jobs import toxicity_scores
 from cardsieve.llm.toxicity import NGrams, fit_classifier, log_count_ratios, score_texts
-from cardsieve.sources.workspace import shared_folder
+from cardsieve.sources import workspace
 from tests.llm.corpus import document, given_rows, odd_documents, prose, table, tuples, write_folder
 from tests.support import frame
 
@@ -68,17 +67,15 @@ def test_with_a_single_class_all_texts_score_alike(spark):
     assert tuples(score_texts(table(spark, [document(1, "fine")]), model)) == [(1, pytest.approx(1 / 3))]
 
 
-def test_fitting_reaches_the_optimum_and_stores_no_more_than_the_texts(spark):
-    def stored_bytes() -> int:
-        return sum(file.stat().st_size for file in Path(shared_folder(spark).removeprefix("file:")).rglob("*.parquet"))
-
+def test_fitting_reaches_the_optimum_and_stores_no_more_than_the_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
     # Random letters, made up for the test, give more significant n-grams than two bytes can number.
     letters = ["".join(random.Random(seed).choices(string.ascii_lowercase, k=15_000)) for seed in (0, 1)]
     labels = np.arange(60) % 3 // 2
     texts = [letters[label][20 * no :] if no else "" for no, label in enumerate(labels)]
-    before = stored_bytes()
     model = fit_classifier(table(spark, [{"text": text, "label": str(label)} for text, label in zip(texts, labels)]))
-    assert len(model.hashes) > 1 << 16 and 0 < stored_bytes() - before < sum(map(len, texts))
+    stored_bytes = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert len(model.hashes) > 1 << 16 and 0 < stored_bytes < sum(map(len, texts))
 
     owners, hashes = model.ngrams.present(pa.array(texts))
     counts = np.array([np.bincount(hashes[labels[owners] == label], minlength=1 << 21) for label in (0, 1)])
