@@ -2,9 +2,11 @@
 
 A cell is a 56-bit hash of a context followed by a byte. Each cell that occurs has an entry of its own, so the table
 grows with the corpus. The most frequent contexts are broadcast, and all others stay in a table that is joined.
+Cells travel packed by stripe, a range of hashes, because a row for each would be several times as large.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.batches import batch_of, schema_of, utf8_bytes
 from cardsieve.session import shuffle_width
-from cardsieve.sources.workspace import stored
+from cardsieve.sources.workspace import short_lived_shuffles, stored
 
 # Logits are stored in one byte, in these steps.
 LOGIT_STEP = 1 / 16
@@ -62,17 +64,57 @@ class Logits:
         return places + (above < below), np.minimum(np.minimum(below, above), 256).view(np.int64)
 
 
-def count_contexts(rows: DataFrame, cells_of: Callable[[Iterable], Iterable[tuple]]) -> DataFrame:
-    """Per ``context``: its ``total`` and its ``entries``. From batches, ``cells_of`` yields cells and their repeats."""
+@dataclass(frozen=True)
+class ContextTable:
+    """``rows`` has the ``entries`` of each ``stripe`` and ``level``, which rises with the frequency of a context."""
+
+    rows: DataFrame
+    n_stripes: int
+
+    def split(self, common_cells: int) -> tuple[Logits, "ContextTable | None"]:
+        """The most frequent contexts that fit in ``common_cells`` entries, and the others if there are any."""
+        sizes = self.rows.groupBy("level").agg(F.sum(F.octet_length("entries"))).collect()
+        room, common, rare = common_cells * ENTRY_BYTES, self.rows, None
+        for level, size in sorted(sizes, reverse=True):
+            if (room := room - size) < 0:
+                is_common = F.col("level") > level
+                common, rare = self.rows.where(is_common), replace(self, rows=self.rows.where(~is_common))
+                break
+        return Logits(common.select("entries").toArrow()["entries"].combine_chunks()), rare
+
+    def entries_for(self, bundled: DataFrame, cells_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+        """For each ``bundle`` of rows, ``entries`` for those of its sorted ``cells_of`` whose context is known."""
+        asked_schema, asked_arrow = schema_of(bundled, ["bundle"], "stripe int, cells binary")
+        found_schema, found_arrow = schema_of(bundled, ["bundle"], "entries binary")
+        n_stripes = self.n_stripes
+
+        def ask(bundle: pa.Table) -> pa.Table:
+            number, cells = bundle["bundle"][0].as_py(), cells_of(bundle)
+            parts = [(number, no, cells[own].tobytes()) for no, own in _stripes(cells, n_stripes)]
+            return pa.table(batch_of(parts, asked_arrow))
+
+        def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+            if not (len(asked) and len(known)):
+                return found_arrow.empty_table()
+            packed, bounds = utf8_bytes(asked["cells"].combine_chunks())
+            logits, cells = Logits(known["entries"].combine_chunks()), packed.view(np.uint64)
+            found = np.flatnonzero(~logits.lacks(cells))
+            entries = _entries(cells[found], logits.of(cells[found]), np.searchsorted(found, bounds // cells.itemsize))
+            return pa.table([asked["bundle"], entries], schema=found_arrow)
+
+        asked = bundled.groupBy("bundle").applyInArrow(ask, asked_schema)
+        return asked.groupBy("stripe").cogroup(self.rows.groupBy("stripe")).applyInArrow(answer, found_schema)
+
+
+def count_contexts(rows: DataFrame, cells_of: Callable[[Iterable], Iterable[tuple]]) -> ContextTable:
+    """The entries of all contexts. From batches, ``cells_of`` yields cells and their repeats."""
     schema, arrow_schema = schema_of(rows, [], "stripe int, cells binary, counts binary")
     width = shuffle_width(rows.sparkSession)
     n_stripes = max(LEAST_STRIPES, STRIPES_PER_TASK * width)
 
     def striped(cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        firsts = np.arange(n_stripes, dtype=np.uint64) * ((1 << 56) // n_stripes) << 8
-        stripes = (slice(*ends) for ends in pairwise([*np.searchsorted(cells, firsts), len(cells)]))
-        parts = [(no, cells[own].tobytes(), counts[own].tobytes()) for no, own in enumerate(stripes)]
-        return batch_of([part for part in parts if part[1]], arrow_schema)
+        parts = [(no, cells[own].tobytes(), counts[own].tobytes()) for no, own in _stripes(cells, n_stripes)]
+        return batch_of(parts, arrow_schema)
 
     def count(batches):
         # Python workers are reused, and Arrow holds on to what earlier tasks have freed.
@@ -86,25 +128,22 @@ def count_contexts(rows: DataFrame, cells_of: Callable[[Iterable], Iterable[tupl
         yield striped(*held)
 
     by_stripe = rows.mapInArrow(count, schema).repartition(width, "stripe").groupBy("stripe")
-    return stored(by_stripe.applyInArrow(_contexts, "context long, total long, entries binary"))
-
-
-def split_contexts(counted: DataFrame, common_cells: int) -> tuple[Logits, DataFrame | None]:
-    """The most frequent contexts, as long as they fit in ``common_cells`` entries, and the others if there are any."""
-    level = F.floor(8 * F.log2("total"))
-    sizes = counted.groupBy(level).agg(F.sum(F.octet_length("entries"))).collect()
-    room, rare = common_cells * ENTRY_BYTES, None
-    for own, size in sorted(sizes, reverse=True):
-        if (room := room - size) < 0:
-            counted, rare = counted.where(level > own), counted.where(level <= own).drop("total")
-            break
-    return Logits(counted.select("entries").toArrow()["entries"].combine_chunks()), rare
+    with short_lived_shuffles(rows.sparkSession):
+        counted = stored(by_stripe.applyInArrow(_contexts, "stripe int, level int, entries binary"))
+    return ContextTable(counted, n_stripes)
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
 
 
+def _stripes(cells: np.ndarray, n_stripes: int) -> Iterator[tuple[int, slice]]:
+    """The stripes that some sorted cells lie in, and which of the cells each has."""
+    firsts = np.arange(n_stripes, dtype=np.uint64) * ((1 << 56) // n_stripes) << 8
+    ends = pairwise([*np.searchsorted(cells, firsts), len(cells)])
+    return ((no, slice(start, stop)) for no, (start, stop) in enumerate(ends) if start < stop)
+
+
 def _contexts(stripe: pa.Table) -> pa.Table:
     cells, counts = _summed(*(_numbers(stripe[name].combine_chunks()) for name in ("cells", "counts")))
     logits, agreeing = np.empty((len(cells), 8), np.int8), counts
@@ -114,10 +153,19 @@ def _contexts(stripe: pa.Table) -> pa.Table:
         reaching = totals.repeat(np.diff(bounds))
         odds = (agreeing + 0.4) / (reaching - agreeing + 0.4)
         logits[:, bit], agreeing = np.rint(np.log(odds) / LOGIT_STEP).clip(-127, 127), reaching
-    buffers = (ENTRY_BYTES * bounds).astype(np.int32), np.column_stack([cells, logits.view(np.uint64)])
-    entries = pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, buffers)])
-    contexts = (cells[starts] >> 8).view(np.int64)
-    return pa.table({"context": contexts, "total": totals.view(np.int64), "entries": entries})
+    levels = (8 * np.log2(totals)).astype(np.int16).repeat(np.diff(bounds))
+    order = np.argsort(levels, kind="stable")
+    starts = run_starts(levels := levels[order].astype(np.int32))
+    entries = _entries(cells[order], logits.view(np.uint64)[order], np.append(starts, len(cells)))
+    return pa.table(
+        {"stripe": pa.repeat(stripe["stripe"][0], len(starts)), "level": levels[starts], "entries": entries}
+    )
+
+
+def _entries(cells: np.ndarray, logits: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The entries between each two ``bounds`` as one value."""
+    buffers = (ENTRY_BYTES * bounds).astype(np.int32), np.column_stack([cells, logits]).ravel()
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
 
 
 def _summed(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

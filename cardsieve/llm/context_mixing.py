@@ -6,20 +6,21 @@ adaptive map refines the sum. Mixer and map learn from a text while they code it
 score depends on the text and the corpus but not on how either is partitioned.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.batches import blocks, schema_of, utf8_bytes
-from cardsieve.llm.context_counts import COMMON_CELLS, LOGIT_STEP, Logits, count_contexts, run_starts, split_contexts
+from cardsieve.llm.context_counts import COMMON_CELLS, LOGIT_STEP, ContextTable, Logits, count_contexts, run_starts
 from cardsieve.llm.frames import row_key, text_or_empty
-from cardsieve.sources.workspace import stored
+from cardsieve.session import shuffle_width
 
 # UTF-8 never holds this byte. It ends each text, and fills the context of a text's first bytes.
 END = 0xFF
@@ -30,6 +31,8 @@ STRETCH_BYTES = 128
 # Texts are coded side by side, this many at a time.
 LANES = 64
 COUNTED_BYTES, CODED_BYTES = 4 << 20, 16 << 20
+# Texts ask for their rare contexts together, in bundles of about this many bytes.
+BUNDLE_BYTES = 8 << 20
 CACHE_BITS = 19
 
 # Each bit of a byte has three sets of weights: for a word's first byte, for its next two, and for the later ones.
@@ -39,6 +42,7 @@ LARGEST_LOGIT = 16
 MAP_KNOTS = (1, 3)
 MIXER_RATE, MAP_RATE, LARGEST_UPDATE = 0.012, 0.001, 0.05
 
+_CODED = "n_bytes long, bits double"
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A word's hash is a polynomial in its bytes. With these powers it is a difference of two running sums.
 _WORD_BASE = 0xD1342543DE82EF95
@@ -79,7 +83,7 @@ class ContextMixer:
 
     contexts: Contexts
     logits: Logits
-    rare: DataFrame | None = None
+    rare: ContextTable | None = None
 
     @classmethod
     def fit(
@@ -94,7 +98,7 @@ class ContextMixer:
             return (_cell_counts(block["text"], contexts) for block in blocks(batches, COUNTED_BYTES))
 
         counted = count_contexts(training.select(text_or_empty().alias("text")), cells_of)
-        return cls(contexts, *split_contexts(counted, common_cells))
+        return cls(contexts, *counted.split(common_cells))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``key``, ``doc_id``, ``n_bytes``, the ``bits`` that code them, ``bits_per_byte`` and ``score``.
@@ -103,48 +107,59 @@ class ContextMixer:
         byte, so empty and null texts have one. Equal texts get equal scores, and other columns are ignored.
         """
         texts = docs.select(row_key(), text_or_empty().alias("text"))
-        schema, arrow_schema = schema_of(texts, ["key"], "n_bytes long, bits double")
-        contexts, logits = self.contexts, docs.sparkSession.sparkContext.broadcast(self.logits)
-
-        def ask(batches):
-            for block in blocks(batches, CODED_BYTES):
-                lacking = _lacking_contexts(block["text"], contexts, logits.value)
-                yield pa.record_batch([block["key"], lacking], ["key", "contexts"])
-
-        if self.rare is not None:
-            asked = texts.mapInArrow(ask, schema_of(texts, ["key"], "contexts array<long>")[0])
-            # Rows whose keys hash alike merely get each other's contexts as well.
-            asker = F.xxhash64("key").alias("asker")
-            found = asked.select(asker, F.explode("contexts").alias("context")).join(self.rare, "context")
-            answers = found.groupBy("asker").agg(F.collect_set("entries").alias("rare"))
-            texts = texts.select("*", asker).join(answers, "asker", "left")
-
-        def code(batches):
-            predictions = Predictions(contexts, logits.value)
-            for block in blocks(batches, CODED_BYTES):
-                if "rare" in block.column_names:
-                    predictions = Predictions(contexts, logits.value, Logits(block["rare"].flatten().unique()))
-                n_bytes = pc.binary_length(block["text"]).to_numpy().astype(np.int64) + 1
-                bits = code_lengths(block["text"], predictions)
-                yield pa.record_batch([block["key"], n_bytes, bits], schema=arrow_schema)
-
-        return texts.mapInArrow(code, schema).selectExpr(
+        common = docs.sparkSession.sparkContext.broadcast(self.logits)
+        coded = self._code_in_place(texts, common) if self.rare is None else self._code_in_bundles(texts, common)
+        return coded.selectExpr(
             "key", "key.doc_id", "n_bytes", "bits", "bits / n_bytes as bits_per_byte", "-bits * log10(2) as score"
         )
 
+    def _code_in_place(self, texts: DataFrame, common: Broadcast) -> DataFrame:
+        schema, arrow_schema = schema_of(texts, ["key"], _CODED)
+        contexts = self.contexts
+
+        def code(batches):
+            return _coded(batches, Predictions(contexts, common.value), arrow_schema)
+
+        return texts.mapInArrow(code, schema)
+
+    def _code_in_bundles(self, texts: DataFrame, common: Broadcast) -> DataFrame:
+        """Asking and coding read the same shuffle of the texts. Equal rows are coded once, so no bundle swells."""
+        size = texts.agg(F.sum(F.octet_length("text") + STRETCH_BYTES)).first()[0] or 0
+        n_bundles = max(size // BUNDLE_BYTES + 1, shuffle_width(texts.sparkSession))
+        dealt = texts.withColumn("bundle", F.pmod(F.xxhash64("key"), F.lit(n_bundles))).repartition(n_bundles, "bundle")
+        bundled = dealt.groupBy("bundle", "key", "text").count()
+        schema, arrow_schema = schema_of(bundled, ["key", "count"], _CODED)
+        contexts = self.contexts
+
+        def lacking(bundle: pa.Table) -> np.ndarray:
+            return _lacking_cells(bundle["text"].combine_chunks(), contexts, common.value)
+
+        def code(bundle: pa.Table, found: pa.Table) -> pa.Table:
+            predictions = Predictions(contexts, common.value, Logits(found["entries"].combine_chunks()))
+            return pa.Table.from_batches(_coded(bundle.to_batches(), predictions, arrow_schema), arrow_schema)
+
+        found = self.rare.entries_for(bundled, lacking).repartition(n_bundles, "bundle")
+        coded = bundled.groupBy("bundle").cogroup(found.groupBy("bundle")).applyInArrow(code, schema)
+        return coded.withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("count").cast("int"))))
+
 
 class Predictions:
-    """What all predictors say of each bit, from ``tables`` that have no context in common."""
+    """What all predictors say of each bit. No context is both ``common`` and ``rare``."""
 
-    def __init__(self, contexts: Contexts, *tables: Logits):
+    def __init__(self, contexts: Contexts, common: Logits, rare: Logits | None = None):
         def of_cells(cells: np.ndarray) -> np.ndarray:
-            return sum(table.of(cells.ravel()) for table in tables).reshape(cells.shape)
+            answers = common.of(cells)
+            if rare is not None:
+                unknown = np.flatnonzero(answers == 0)
+                answers[unknown] = rare.of(cells[unknown])
+            return answers
 
         def of_windows(windows: np.ndarray) -> np.ndarray:
             answers = np.zeros((len(windows), contexts.n_predictors), np.uint64)
-            answers[:, :-1] = of_cells(contexts.cells(windows))
+            answers[:, :-1] = by_cell.of(contexts.cells(windows).ravel()).reshape(-1, len(contexts.orders))
             return answers.ravel().view(f"V{8 * contexts.n_predictors}")
 
+        by_cell = _Cache(of_cells)
         self.contexts, self._windows, self._words = contexts, _Cache(of_windows), _Cache(of_cells)
 
     def of(self, stretches: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -162,7 +177,7 @@ class _Cache:
         self._answers = look_up(self._keys[:1]).repeat(len(self._keys))
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        places = (keys * _HASH_MULTIPLIER >> 64 - CACHE_BITS).view(np.int64)
+        places = _cache_places(keys)
         answers, missed = self._answers.take(places), np.flatnonzero(self._keys.take(places) != keys)
         places, keys = places[missed], keys[missed]
         answers[missed] = self._answers[places] = self._look_up(keys)
@@ -170,6 +185,21 @@ class _Cache:
         return answers
 
 
+class _Repeats:
+    """The latest keys seen, by which most repeats are dropped before they have to be sorted."""
+
+    def __init__(self):
+        self._keys = np.zeros(1 << CACHE_BITS, np.uint64)
+        # The first place is that of the key 0, which has not been seen yet.
+        self._keys[0] = 1
+
+    def dropped_from(self, keys: np.ndarray) -> np.ndarray:
+        places = _cache_places(keys)
+        new = np.flatnonzero(self._keys.take(places) != keys)
+        self._keys[places[new]] = keys = keys[new]
+        return keys
+
+
 def code_lengths(texts: pa.Array, predictions: Predictions) -> np.ndarray:
     """The bits that each text costs. Every logit here is that of the bit which really follows."""
     n_predictors = predictions.contexts.n_predictors
@@ -201,6 +231,18 @@ def code_lengths(texts: pa.Array, predictions: Predictions) -> np.ndarray:
     return bits
 
 
+def _cache_places(keys: np.ndarray) -> np.ndarray:
+    return (keys * _HASH_MULTIPLIER >> 64 - CACHE_BITS).view(np.int64)
+
+
+def _coded(batches: Iterable[pa.RecordBatch], predictions: Predictions, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The columns of ``schema``, of which the last two are each text's bytes and bits."""
+    for block in blocks(batches, CODED_BYTES):
+        n_bytes = pc.binary_length(block["text"]).to_numpy().astype(np.int64) + 1
+        kept = block.select(schema.names[:-2]).columns
+        yield pa.record_batch([*kept, n_bytes, code_lengths(block["text"], predictions)], schema=schema)
+
+
 def _cell_counts(texts: pa.Array, contexts: Contexts) -> tuple[np.ndarray, np.ndarray]:
     """The cells of all bytes of the texts, and how often each occurs."""
     found, done = np.empty((2, pc.sum(pc.binary_length(texts)).as_py() + len(texts)), np.uint64), 0
@@ -215,23 +257,18 @@ def _cell_counts(texts: pa.Array, contexts: Contexts) -> tuple[np.ndarray, np.nd
     return cells, np.append(repeats.repeat(len(contexts.orders)), word_repeats)
 
 
-def _lacking_contexts(texts: pa.Array, contexts: Contexts, common: Logits) -> pa.Array:
-    """For each text, the distinct contexts of its bytes that ``common`` does not have."""
-
-    def any_lacking(windows: np.ndarray) -> np.ndarray:
-        return common.lacks(contexts.cells(windows).ravel()).reshape(-1, len(contexts.orders)).any(axis=1)
-
-    by_window, by_word, found = _Cache(any_lacking), _Cache(common.lacks), []
-    for lanes, stretches, words, coded in _stretches(texts):
-        windows = contexts.windows(stretches)
-        places = np.flatnonzero((by_window.of(windows) | by_word.of(words)) & coded.ravel())
-        cells = np.column_stack([contexts.cells(windows[places]), words[places]]).ravel()
-        owners, lacking = lanes[places // STRETCH_BYTES].repeat(contexts.n_predictors), common.lacks(cells)
-        found.append((owners[lacking], (cells[lacking] >> 8).view(np.int64)))
-    owners, wanted = map(np.concatenate, zip(*found))
-    order = np.lexsort((wanted, owners))
-    order = order[(np.diff(owners[order], prepend=-1) != 0) | (np.diff(wanted[order], prepend=-1) != 0)]
-    return pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(len(texts) + 1)), wanted[order])
+def _lacking_cells(texts: pa.Array, contexts: Contexts, common: Logits) -> np.ndarray:
+    """The distinct cells of the texts whose context ``common`` does not have, sorted."""
+    repeated_windows, repeated_cells, found = _Repeats(), _Repeats(), []
+    for _, stretches, words, coded in _stretches(texts):
+        own = np.flatnonzero(coded)
+        windows = repeated_windows.dropped_from(contexts.windows(stretches).take(own))
+        found.append(repeated_cells.dropped_from(np.append(contexts.cells(windows).T, words.take(own))))
+    cells = np.concatenate(found)
+    cells.sort()
+    cells = cells[run_starts(cells)]
+    pieces = np.array_split(cells, len(cells) // (LANES * STRETCH_BYTES) + 1)
+    return np.concatenate([piece[common.lacks(piece)] for piece in pieces])
 
 
 def _word_cells(stretches: np.ndarray, begun: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

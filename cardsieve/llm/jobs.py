@@ -19,7 +19,7 @@ from cardsieve.llm.unigrams import unigram_scores
 from cardsieve.operators.joins import lookup
 from cardsieve.sources.output import Output
 from cardsieve.sources.tables import read_table, spread_for_parsing
-from cardsieve.sources.workspace import stored
+from cardsieve.sources.workspace import short_lived_shuffles, stored
 
 # Sources weigh 3, 1, 2, 3, ... in name order and share one and a half times the corpus; none is read over twice.
 STANDARD_MIX = {"weights": (3, 1, 2), "budget_share": 1.5, "max_epochs": 2}
@@ -47,7 +47,8 @@ def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
     docs = read_documents(spark, data)
     training = docs.where(~is_held_out(10))
     baseline = unigram_scores(docs, training).dropDuplicates(["key"])
-    scored = stored(ContextMixer.fit(training).score(docs)).join(stored(baseline), "key")
+    with short_lived_shuffles(spark):
+        scored = stored(ContextMixer.fit(training).score(docs)).join(stored(baseline), "key")
     return scored.select(
         "doc_id", is_held_out(10).alias("held_out"), *baseline.drop("key").columns, "score", "n_bytes", "bits_per_byte"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.batches import blocks, schema_of
 from cardsieve.llm.frames import row_key, text_or_empty
-from cardsieve.sources.workspace import stored
+from cardsieve.sources.workspace import short_lived_shuffles, stored
 
 BLOCK_BYTES = 8 << 20
 # A short word is broadcast if it makes up more than one in this many tokens, so there are fewer than this many.
@@ -24,7 +24,8 @@ def unigram_scores(
     Tokens are the words, with A-Z in lower case, and one end per text; a null text has only its end. They are counted
     over all of ``training``. Common words are looked up where the text lies, and only the rare ones are joined.
     """
-    vocabulary = stored(_word_counts(training))
+    with short_lived_shuffles(docs.sparkSession):
+        vocabulary = stored(_word_counts(training))
     n_words, n_distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     n_ends = training.count()
     total = n_words + n_ends

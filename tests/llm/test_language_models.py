@@ -91,6 +91,22 @@ def test_rare_contexts_score_as_if_they_were_common(spark, common_cells):
     np.testing.assert_allclose(found, expected, rtol=1e-6)
 
 
+def test_a_bundle_fetches_each_rare_cell_once_and_keeps_equal_rows(spark, monkeypatch):
+    split = ContextMixer.fit(table(spark, [document(0, text) for text in TRAINING_TEXTS]), common_cells=0)
+    entries_for, fetched, text = mixing.ContextTable.entries_for, [], "The cat sat on the mat."
+
+    def noted(*given):
+        found = entries_for(*given)
+        fetched.extend(cell for row in found.collect() for cell in np.frombuffer(row.entries, np.uint64)[::2])
+        return found
+
+    monkeypatch.setattr(mixing, "shuffle_width", lambda _: 1)
+    monkeypatch.setattr(mixing.ContextTable, "entries_for", noted)
+    bits = [row.bits for row in split.score(table(spark, [document(no // 2, text) for no in range(100)])).collect()]
+    assert bits == pytest.approx([plain_code_length(text)] * 100, rel=1e-5)
+    assert 0 < len(fetched) == len(set(fetched)) <= split.contexts.n_predictors * (len(text) + 1)
+
+
 @pytest.mark.parametrize("length", [8, 300])
 def test_the_start_of_a_long_word_predicts_its_end(spark, length):
     seen, other, crossed = (f"{first}{'m' * length}{last}" for first, last in ("ax", "by", "ay"))
