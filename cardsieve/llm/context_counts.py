@@ -7,7 +7,7 @@ Cells travel packed by stripe, a range of hashes, because a row for each would b
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,9 @@ LOGIT_STEP = 1 / 16
 ENTRY_BYTES = 16
 # At most this many entries are broadcast.
 COMMON_CELLS = 1 << 22
-# A task sends on its counts whenever it holds this many.
-HELD_CELLS = 1 << 21
 LEAST_STRIPES, STRIPES_PER_TASK = 1024, 16
+# Most cells are found by halving their range of entries this often.
+USUAL_HALVINGS = 3
 
 # By the XOR of two cells: they share logits up to the first bit that differs, which has the opposite one. Nothing
 # is known of the bits after it, nor, in the last row, of another context.
@@ -42,9 +42,9 @@ class Logits:
         pairs = _numbers(entries).reshape(-1, 2) if len(entries) else np.zeros((1, 2), np.uint64)
         order = np.argsort(pairs[:, 0])
         self.cells, self._logits = pairs[order, 0], pairs[order, 1]
-        self._shift = 64 - max(len(order).bit_length() - 5, 1)
+        self._shift = 64 - max(len(order).bit_length() - 2, 1)
         sizes = np.bincount((self.cells >> self._shift).view(np.int64), minlength=1 << 64 - self._shift)
-        self._before, self._halvings = sizes.cumsum() - sizes - 1, int(sizes.max()).bit_length()
+        self._before, self._halvings = (sizes.cumsum() - sizes - 1).astype(np.int32), int(sizes.max()).bit_length()
 
     def of(self, cells: np.ndarray) -> np.ndarray:
         """The logits of each cell's own eight bits, packed into one number. It is 0 for an unknown context."""
@@ -57,12 +57,18 @@ class Logits:
 
     def _nearest(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The entry that shares most leading bits with each cell. All searches halve their ranges side by side."""
-        places = self._before.take((cells >> self._shift).view(np.int64))
-        for halving in reversed(range(self._halvings)):
-            places += (self.cells.take(places + (1 << halving), mode="clip") <= cells) * (1 << halving)
+        places = self._before.take((cells >> self._shift).view(np.int64)).astype(np.int64)
+        far = np.flatnonzero(self.cells.take(places + (1 << USUAL_HALVINGS), mode="clip") <= cells)
+        places[far] = self._halved(places.take(far), cells.take(far), range(USUAL_HALVINGS, self._halvings))
+        places = self._halved(places, cells, range(USUAL_HALVINGS))
         below, above = (self.cells.take(own, mode="clip") ^ cells for own in (places, places + 1))
         return places + (above < below), np.minimum(np.minimum(below, above), 256).view(np.int64)
 
+    def _halved(self, places: np.ndarray, cells: np.ndarray, halvings: range) -> np.ndarray:
+        for halving in reversed(halvings):
+            places += (self.cells.take(places + (1 << halving), mode="clip") <= cells) * (1 << halving)
+        return places
+
 
 @dataclass(frozen=True)
 class ContextTable:
@@ -119,13 +125,7 @@ def count_contexts(rows: DataFrame, cells_of: Callable[[Iterable], Iterable[tupl
     def count(batches):
         # Python workers are reused, and Arrow holds on to what earlier tasks have freed.
         pa.default_memory_pool().release_unused()
-        held = nothing = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for more in cells_of(batches):
-            held = _merged(*held, *_summed(*more))
-            if len(held[0]) >= HELD_CELLS:
-                yield striped(*held)
-                held = nothing
-        yield striped(*held)
+        return starmap(striped, cells_of(batches))
 
     by_stripe = rows.mapInArrow(count, schema).repartition(width, "stripe").groupBy("stripe")
     with short_lived_shuffles(rows.sparkSession):
@@ -137,15 +137,28 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
 
 
-def _stripes(cells: np.ndarray, n_stripes: int) -> Iterator[tuple[int, slice]]:
-    """The stripes that some sorted cells lie in, and which of the cells each has."""
-    firsts = np.arange(n_stripes, dtype=np.uint64) * ((1 << 56) // n_stripes) << 8
-    ends = pairwise([*np.searchsorted(cells, firsts), len(cells)])
-    return ((no, slice(start, stop)) for no, (start, stop) in enumerate(ends) if start < stop)
+def summed_counts(keys: np.ndarray, counts: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, put in order by a sort of that ``kind``, and the sum of each one's counts."""
+    order = np.argsort(keys, kind=kind)
+    starts = run_starts(keys := keys.take(order))
+    running = counts.take(order).cumsum()
+    return keys.take(starts), np.diff(running.take(starts[1:] - 1), prepend=running.dtype.type(0), append=running[-1])
+
+
+def merged_counts(held: tuple | None, more: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Add sorted keys and their counts to those ``held``, if any. A stable sort only has to merge the two."""
+    return more if held is None else summed_counts(*map(np.concatenate, zip(held, more)), "stable")
+
+
+def _stripes(cells: np.ndarray, n_stripes: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The stripes that some cells lie in, and which of the cells each has."""
+    stripes = ((cells >> 32) * n_stripes >> 32).astype(np.min_scalar_type(n_stripes))
+    members = np.split(np.argsort(stripes, kind="stable"), np.bincount(stripes).cumsum())
+    return ((no, own) for no, own in enumerate(members) if len(own))
 
 
 def _contexts(stripe: pa.Table) -> pa.Table:
-    cells, counts = _summed(*(_numbers(stripe[name].combine_chunks()) for name in ("cells", "counts")))
+    cells, counts = summed_counts(*(_numbers(stripe[name].combine_chunks()) for name in ("cells", "counts")))
     logits, agreeing = np.empty((len(cells), 8), np.int8), counts
     for bit in reversed(range(8)):
         starts = run_starts(cells >> 8 - bit)
@@ -168,19 +181,5 @@ def _entries(cells: np.ndarray, logits: np.ndarray, bounds: np.ndarray) -> pa.Ar
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
 
 
-def _summed(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(cells)
-    starts = run_starts(cells := cells[order])
-    return cells[starts], np.add.reduceat(counts[order], starts)
-
-
-def _merged(cells: np.ndarray, counts: np.ndarray, more: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Add to sorted, distinct cells some more of that kind, without sorting them again."""
-    places = np.searchsorted(cells, more)
-    is_new = places == np.searchsorted(cells, more, side="right")
-    counts[places[~is_new]] += repeats[~is_new]
-    return np.insert(cells, places[is_new], more[is_new]), np.insert(counts, places[is_new], repeats[is_new])
-
-
 def _numbers(packed: pa.Array) -> np.ndarray:
     return utf8_bytes(packed)[0].view(np.uint64)

@@ -8,6 +8,7 @@ score depends on the text and the corpus but not on how either is partitioned.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +19,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.batches import blocks, schema_of, utf8_bytes
-from cardsieve.llm.context_counts import COMMON_CELLS, LOGIT_STEP, ContextTable, Logits, count_contexts, run_starts
+from cardsieve.llm.context_counts import (
+    COMMON_CELLS,
+    LOGIT_STEP,
+    ContextTable,
+    Logits,
+    count_contexts,
+    merged_counts,
+    run_starts,
+    summed_counts,
+)
 from cardsieve.llm.frames import row_key, text_or_empty
+from cardsieve.llm.word_contexts import END, Words
 from cardsieve.session import shuffle_width
 
-# UTF-8 never holds this byte. It ends each text, and fills the context of a text's first bytes.
-END = 0xFF
 # A window is a byte and at most this many before it, read as one little-endian number.
 CONTEXT_BYTES = 7
 # The mixer and the map are updated after every stretch of this many bytes.
 STRETCH_BYTES = 128
-# Texts are coded side by side, this many at a time.
-LANES = 64
-COUNTED_BYTES, CODED_BYTES = 4 << 20, 16 << 20
+# Texts are coded side by side, this many at a time. Their contexts are looked up for several steps at once.
+LANES, STEPS_PER_LOOK_UP = 64, 8
+COUNTED_BYTES, CODED_BYTES = 4 << 20, 10 << 20
+# Windows are turned into cells once this many different ones have been counted.
+HELD_WINDOWS = 1 << 20
 # Texts ask for their rare contexts together, in bundles of about this many bytes.
 BUNDLE_BYTES = 8 << 20
 CACHE_BITS = 19
@@ -44,10 +55,6 @@ MIXER_RATE, MAP_RATE, LARGEST_UPDATE = 0.012, 0.001, 0.05
 
 _CODED = "n_bytes long, bits double"
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# A word's hash is a polynomial in its bytes. With these powers it is a difference of two running sums.
-_WORD_BASE = 0xD1342543DE82EF95
-_RISING_POWERS = np.array([pow(_WORD_BASE, place + 1, 1 << 64) for place in range(STRETCH_BYTES)], np.uint64)
-_FALLING_POWERS = np.array([pow(_WORD_BASE, -place, 1 << 64) for place in range(STRETCH_BYTES)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -66,15 +73,21 @@ class Contexts:
 
     def windows(self, stretches: np.ndarray) -> np.ndarray:
         """For each byte of stretches that follow their context, its window, as long as the longest order needs."""
-        widest = np.ndarray((len(stretches), STRETCH_BYTES), "<u8", stretches, strides=stretches.strides)
+        shape = len(stretches), stretches.shape[1] - CONTEXT_BYTES
+        widest = np.ndarray(shape, "<u8", stretches, strides=stretches.strides)
         return (widest >> 8 * (CONTEXT_BYTES - max(self.orders))).ravel()
 
-    def cells(self, windows: np.ndarray) -> np.ndarray:
-        """The cells of each window's last byte, by window and order."""
+    def cells(self, windows: np.ndarray, order: int) -> np.ndarray:
+        """The cell of each window's last byte after the ``order`` bytes before it."""
         longest = max(self.orders)
         coded, before = windows >> 8 * longest, windows << 64 - 8 * longest
-        contexts = np.array([before >> 64 - 8 * order | 1 << 8 * order for order in self.orders])
-        return (contexts * _HASH_MULTIPLIER >> 8 << 8 | coded).T
+        return (before >> 64 - 8 * order | 1 << 8 * order) * _HASH_MULTIPLIER >> 8 << 8 | coded
+
+    def distinct_cells(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """By order, the cells of sorted windows and the first window of each. Those of one cell lie side by side."""
+        for order in self.orders:
+            firsts = run_starts(windows >> 8 * (max(self.orders) - order))
+            yield self.cells(windows.take(firsts), order), firsts
 
 
 @dataclass(frozen=True)
@@ -95,7 +108,7 @@ class ContextMixer:
         """
 
         def cells_of(batches):
-            return (_cell_counts(block["text"], contexts) for block in blocks(batches, COUNTED_BYTES))
+            return _cell_counts(batches, contexts)
 
         counted = count_contexts(training.select(text_or_empty().alias("text")), cells_of)
         return cls(contexts, *counted.split(common_cells))
@@ -132,7 +145,7 @@ class ContextMixer:
         contexts = self.contexts
 
         def lacking(bundle: pa.Table) -> np.ndarray:
-            return _lacking_cells(bundle["text"].combine_chunks(), contexts, common.value)
+            return _lacking_cells(bundle.to_batches(), contexts, common.value)
 
         def code(bundle: pa.Table, found: pa.Table) -> pa.Table:
             predictions = Predictions(contexts, common.value, Logits(found["entries"].combine_chunks()))
@@ -155,79 +168,77 @@ class Predictions:
             return answers
 
         def of_windows(windows: np.ndarray) -> np.ndarray:
-            answers = np.zeros((len(windows), contexts.n_predictors), np.uint64)
-            answers[:, :-1] = by_cell.of(contexts.cells(windows).ravel()).reshape(-1, len(contexts.orders))
-            return answers.ravel().view(f"V{8 * contexts.n_predictors}")
+            answers = np.empty((len(windows), len(contexts.orders)), np.uint64)
+            for place, order in enumerate(contexts.orders):
+                # A new window is always a new cell of the longest order, but seldom of a shorter one.
+                look_up = of_cells if order == max(contexts.orders) else short_cells.of
+                answers[:, place] = look_up(contexts.cells(windows, order)).ravel()
+            return answers
 
-        by_cell = _Cache(of_cells)
-        self.contexts, self._windows, self._words = contexts, _Cache(of_windows), _Cache(of_cells)
+        short_cells = _Cache(lambda cells: of_cells(cells)[:, None])
+        self.contexts, self.of_cells, self._windows = contexts, of_cells, _Cache(of_windows)
 
-    def of(self, stretches: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """In steps of ``LOGIT_STEP``: by stretch, by byte, and then eight bits for each predictor."""
-        answers = self._windows.of(self.contexts.windows(stretches)).view(np.uint64).reshape(len(words), -1)
-        answers[:, -1] = self._words.of(words)
-        return answers.view(np.int8).astype(np.float32).reshape(len(stretches), STRETCH_BYTES, -1)
+    def of(self, stretches: np.ndarray, of_words: np.ndarray) -> np.ndarray:
+        """In steps of ``LOGIT_STEP``: by predictor, stretch, byte and bit. The last predictor says ``of_words``."""
+        answers = np.empty((self.contexts.n_predictors, of_words.size), np.uint64)
+        answers[:-1], answers[-1] = self._windows.of(self.contexts.windows(stretches)).T, of_words.ravel()
+        return answers.view(np.int8).reshape(len(answers), -1, STRETCH_BYTES, 8)
 
 
 class _Cache:
-    """The latest answers of ``look_up``. Most windows and words recur, so few have to be searched for."""
+    """The latest rows of answers of ``look_up``. Most windows recur, so few have to be searched for.
+
+    A key lies before its answers, so that one read from memory fetches both.
+    """
 
     def __init__(self, look_up: Callable[[np.ndarray], np.ndarray]):
-        self._look_up, self._keys = look_up, np.zeros(1 << CACHE_BITS, np.uint64)
-        self._answers = look_up(self._keys[:1]).repeat(len(self._keys))
+        first = np.zeros(1, np.uint64)
+        self._look_up, self._rows = look_up, np.column_stack([first, look_up(first)]).repeat(1 << CACHE_BITS, axis=0)
+        self._whole_row = np.dtype(f"V{self._rows[0].nbytes}")
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         places = _cache_places(keys)
-        answers, missed = self._answers.take(places), np.flatnonzero(self._keys.take(places) != keys)
-        places, keys = places[missed], keys[missed]
-        answers[missed] = self._answers[places] = self._look_up(keys)
-        self._keys[places] = keys
-        return answers
-
-
-class _Repeats:
-    """The latest keys seen, by which most repeats are dropped before they have to be sorted."""
-
-    def __init__(self):
-        self._keys = np.zeros(1 << CACHE_BITS, np.uint64)
-        # The first place is that of the key 0, which has not been seen yet.
-        self._keys[0] = 1
-
-    def dropped_from(self, keys: np.ndarray) -> np.ndarray:
-        places = _cache_places(keys)
-        new = np.flatnonzero(self._keys.take(places) != keys)
-        self._keys[places[new]] = keys = keys[new]
-        return keys
+        rows = self._rows.take(places, axis=0)
+        missed = np.flatnonzero(rows[:, 0] != keys)
+        keys = keys.take(missed)
+        found = np.column_stack([keys, self._look_up(keys)]).view(self._whole_row)
+        rows.view(self._whole_row).put(missed, found)
+        self._rows.view(self._whole_row).put(places.take(missed), found)
+        return rows[:, 1:]
 
 
 def code_lengths(texts: pa.Array, predictions: Predictions) -> np.ndarray:
     """The bits that each text costs. Every logit here is that of the bit which really follows."""
     n_predictors = predictions.contexts.n_predictors
-    weights = np.full((len(texts), GATES, 8 * n_predictors), 1 / n_predictors, np.float32)
+    # Beyond the end of a text, a further gate with no weight is open. Its logits teach nothing and cost one bit each.
+    weights = np.zeros((n_predictors, len(texts), GATES + 1, 8), np.float32)
+    weights[:, :, :GATES] = 1 / n_predictors
     bends = np.zeros((len(MAP_KNOTS), len(texts)), np.float32)
     bits = np.zeros(len(texts))
-    by_bit = np.tile(np.eye(8, dtype=np.float32), (n_predictors, 1)) * LOGIT_STEP
-    to_inputs = by_bit.T.copy()
-    # No gate is open beyond the end of a text. Its logits are 0 there, teach nothing, and cost exactly one bit.
-    openings = np.eye(GATES + 1, GATES, dtype=np.float32)
-    for lanes, stretches, words, coded in _stretches(texts):
-        inputs = predictions.of(stretches, words)
-        is_open = openings.take(np.where(coded, _gates(stretches), GATES), axis=0)
-        weighted = is_open @ weights[lanes]
-        weighted *= inputs
-        logits = (weighted @ by_bit).reshape(len(lanes), -1)
-        ramps = [logits.clip(-knot, knot) for knot in MAP_KNOTS]
+    openings = np.eye(GATES + 1, GATES, dtype=np.float32) * LOGIT_STEP
+    for lanes, predicted, gates in _steps(texts, predictions):
+        inputs, own = predicted.astype(np.float32), weights.take(lanes, axis=1)
+        chosen = gates + (GATES + 1) * np.arange(len(lanes))[:, None]
+        logits = np.zeros((len(lanes), 8 * STRETCH_BYTES), np.float32)
+        for said, by_gate in zip(inputs, LOGIT_STEP * own.reshape(n_predictors, -1, 8)):
+            weighted = by_gate.take(chosen, axis=0)
+            weighted *= said
+            logits += weighted.reshape(logits.shape)
+        ramps, spare = [logits.clip(-knot, knot) for knot in MAP_KNOTS], weighted.reshape(logits.shape)
         for bend, ramp in zip(bends, ramps):
-            logits += bend[lanes, None] * ramp
-        odds_against = np.exp(-logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT))
-        surprise = 1 + odds_against
-        bits[lanes] += np.log2(surprise).sum(axis=1) - 8 * (~coded).sum(axis=1)
+            logits += np.multiply(ramp, bend[lanes, None], out=spare)
+        logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=spare)
+        odds_against = np.exp(np.negative(spare, out=spare), out=logits)
+        surprise = np.add(odds_against, 1, out=spare)
+        error = np.divide(odds_against, surprise, out=odds_against)
+        bits[lanes] += np.log2(surprise, out=surprise).sum(axis=1) - 8 * (gates == GATES).sum(axis=1)
 
-        error = odds_against / surprise
         for bend, ramp in zip(bends, ramps):
             bend[lanes] += (MAP_RATE * np.vecdot(error, ramp)).clip(-LARGEST_UPDATE, LARGEST_UPDATE)
-        inputs *= np.matmul(error.reshape(len(lanes), -1, 8), to_inputs, out=weighted)
-        weights[lanes] += (MIXER_RATE * (is_open.mT @ inputs)).clip(-LARGEST_UPDATE, LARGEST_UPDATE)
+        inputs *= error.reshape(inputs.shape[1:])
+        slopes = openings.take(gates, axis=0).mT @ inputs
+        own[:, :, :GATES] += (MIXER_RATE * slopes).clip(-LARGEST_UPDATE, LARGEST_UPDATE)
+        weights[:, lanes] = own
     return bits
 
 
@@ -243,47 +254,54 @@ def _coded(batches: Iterable[pa.RecordBatch], predictions: Predictions, schema:
         yield pa.record_batch([*kept, n_bytes, code_lengths(block["text"], predictions)], schema=schema)
 
 
-def _cell_counts(texts: pa.Array, contexts: Contexts) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of all bytes of the texts, and how often each occurs."""
-    found, done = np.empty((2, pc.sum(pc.binary_length(texts)).as_py() + len(texts)), np.uint64), 0
-    for _, stretches, words, coded in _stretches(texts):
-        own = np.flatnonzero(coded)
-        found[:, done : done + len(own)] = contexts.windows(stretches).take(own), words.take(own)
-        done += len(own)
-    found.sort()
-    starts = [run_starts(own) for own in found]
-    repeats, word_repeats = (np.diff(own, append=done) for own in starts)
-    cells = np.append(contexts.cells(found[0, starts[0]]), found[1, starts[1]])
-    return cells, np.append(repeats.repeat(len(contexts.orders)), word_repeats)
-
-
-def _lacking_cells(texts: pa.Array, contexts: Contexts, common: Logits) -> np.ndarray:
-    """The distinct cells of the texts whose context ``common`` does not have, sorted."""
-    repeated_windows, repeated_cells, found = _Repeats(), _Repeats(), []
-    for _, stretches, words, coded in _stretches(texts):
-        own = np.flatnonzero(coded)
-        windows = repeated_windows.dropped_from(contexts.windows(stretches).take(own))
-        found.append(repeated_cells.dropped_from(np.append(contexts.cells(windows).T, words.take(own))))
-    cells = np.concatenate(found)
-    cells.sort()
-    cells = cells[run_starts(cells)]
-    pieces = np.array_split(cells, len(cells) // (LANES * STRETCH_BYTES) + 1)
-    return np.concatenate([piece[common.lacks(piece)] for piece in pieces])
-
-
-def _word_cells(stretches: np.ndarray, begun: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each byte after all of its word so far, the space before the word included.
-
-    ``begun`` is the hash of the word in which each text's last stretch ended; that of this stretch is returned too.
+def _cell_counts(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In parts: the cells of all bytes of each ``text``, and how often each occurs.
+
+    Windows and words are counted first, so cells are worked out only for the different ones.
     """
-    last = stretches[:, CONTEXT_BYTES - 1 : -1]
-    terms, opens = (last + np.uint64(1)) * _FALLING_POWERS, last <= 0x20
-    terms[:, 0] += begun * ~opens[:, 0]
-    opens[:, 0] = True
-    sums, starts = terms.cumsum(), np.flatnonzero(opens)
-    sums -= (sums.take(starts) - terms.take(starts)).repeat(np.diff(starts, append=len(sums)))
-    hashes = sums.reshape(last.shape) * _RISING_POWERS
-    return (hashes >> 8 << 8 | stretches[:, CONTEXT_BYTES:]).ravel(), hashes[:, -1]
+
+    def counted() -> tuple[np.ndarray, np.ndarray]:
+        parts = [(cells, np.add.reduceat(windows[1], firsts)) for cells, firsts in contexts.distinct_cells(windows[0])]
+        return tuple(map(np.concatenate, zip(*parts, words)))
+
+    windows = words = None
+    for block in blocks(batches, COUNTED_BYTES):
+        windows = merged_counts(windows, _runs(_sorted_windows(block["text"], contexts)))
+        words = merged_counts(words, summed_counts(*Words(block["text"]).counted_cells()))
+        if max(len(windows[0]), len(words[0])) >= HELD_WINDOWS:
+            yield counted()
+            windows = words = None
+    if windows is not None:
+        yield counted()
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    firsts = run_starts(ordered)
+    return ordered.take(firsts), np.diff(firsts, append=len(ordered))
+
+
+def _sorted_windows(texts: pa.Array, contexts: Contexts) -> np.ndarray:
+    stream, starts, lengths = _stream(texts)
+    windows = contexts.windows(stream[None, : CONTEXT_BYTES + starts[-1] + lengths[-1]])
+    # The windows between two texts are sorted to the end, and left out there.
+    windows[starts[1:, None] - np.arange(1, CONTEXT_BYTES)] = np.iinfo(np.uint64).max
+    windows.sort()
+    return windows[: lengths.sum()]
+
+
+def _lacking_cells(batches: Iterable[pa.RecordBatch], contexts: Contexts, common: Logits) -> np.ndarray:
+    """The distinct cells of each ``text`` whose context ``common`` does not have, sorted."""
+    found = []
+    for block in blocks(batches, COUNTED_BYTES):
+        windows, _ = _runs(_sorted_windows(block["text"], contexts))
+        found += [cells for cells, _ in (*contexts.distinct_cells(windows), Words(block["text"]).counted_cells())]
+    cells, _ = _runs(np.sort(np.concatenate(found)))
+    return cells[_in_pieces(common.lacks, cells)]
+
+
+def _in_pieces(look_up: Callable[[np.ndarray], np.ndarray], cells: np.ndarray) -> np.ndarray:
+    """Search for only as many cells at a time as the processor's cache holds."""
+    return np.concatenate(list(map(look_up, np.array_split(cells, len(cells) // (LANES * STRETCH_BYTES) + 1))))
 
 
 def _gates(stretches: np.ndarray) -> np.ndarray:
@@ -292,13 +310,21 @@ def _gates(stretches: np.ndarray) -> np.ndarray:
     return last + (last & second & third)
 
 
-def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """Some texts' numbers, the next stretch of each after its context, its word cells, and which bytes are its own."""
+def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts in lower case, each after its first context; where these contexts start; and the bytes to code."""
     data, bounds = utf8_bytes(pc.ascii_lower(texts))
     padding = np.full(CONTEXT_BYTES + STRETCH_BYTES, END, np.uint8)
     stream = np.append(np.insert(data, bounds[:-1].repeat(CONTEXT_BYTES), END), padding)
+    return stream, bounds[:-1] + CONTEXT_BYTES * np.arange(len(texts)), np.diff(bounds) + 1
+
+
+def _steps(texts: pa.Array, predictions: Predictions) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some texts' numbers, and the predictions and gates for the next stretch of each."""
+    stream, starts, lengths = _stream(texts)
     windows = sliding_window_view(stream, CONTEXT_BYTES + STRETCH_BYTES)
-    starts, lengths = bounds[:-1] + CONTEXT_BYTES * np.arange(len(texts)), np.diff(bounds) + 1
+    word_cells, word_places = Words(texts).cells_by_byte(STRETCH_BYTES)
+    word_places, earlier_bytes = sliding_window_view(word_places, STRETCH_BYTES), lengths.cumsum() - lengths
+    of_words = _in_pieces(predictions.of_cells, word_cells)
     counts = -(-lengths // STRETCH_BYTES)
     firsts, owners = counts.cumsum() - counts, np.arange(len(texts)).repeat(counts)
     # The stretches are dealt over the steps in turn, which keeps all lanes busy. A text that wraps around from the
@@ -306,9 +332,11 @@ def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     steps = max(counts.max(initial=1), -(-len(owners) // LANES))
     wrapped = np.maximum(firsts % steps + counts - steps, 0)
     offsets = (np.arange(len(owners)) + (wrapped - firsts)[owners]) % counts[owners] * STRETCH_BYTES
-    begun = np.zeros(len(texts), np.uint64)
-    for step in range(steps):
-        lanes, done = owners[step::steps], offsets[step::steps]
-        stretches, coded = windows[starts[lanes] + done], np.arange(STRETCH_BYTES) < (lengths[lanes] - done)[:, None]
-        words, begun[lanes] = _word_cells(stretches, begun[lanes])
-        yield lanes, stretches, words, coded
+    for some_steps in batched(range(steps), STEPS_PER_LOOK_UP):
+        dealt = [np.arange(step, len(owners), steps) for step in some_steps]
+        lanes, done = owners.take(np.concatenate(dealt)), offsets.take(np.concatenate(dealt))
+        stretches = windows[starts[lanes] + done]
+        predicted = predictions.of(stretches, of_words.take(word_places[earlier_bytes[lanes] + done]))
+        gates = np.where(np.arange(STRETCH_BYTES) < (lengths[lanes] - done)[:, None], _gates(stretches), GATES)
+        for start, stop in pairwise(accumulate(map(len, dealt), initial=0)):
+            yield lanes[start:stop], predicted[:, start:stop], gates[start:stop]

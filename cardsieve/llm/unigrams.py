@@ -37,14 +37,19 @@ def unigram_scores(
     schema, arrow_schema = schema_of(texts, ["key"], "n_tokens long, n_common long, score double, rare array<string>")
 
     def look_up(batches):
-        scores = np.append(np.log10((common.value["count"].to_numpy() + smoothing) / denominator), 0)
+        # Outer spaces leave empty pieces. Like the rare words at place -1, they add nothing to the score here.
+        known = pa.concat_arrays([*common.value["word"].chunks, pa.array([""], common.value["word"].type)])
+        scores = np.append(np.log10((common.value["count"].to_numpy() + smoothing) / denominator), [0, 0])
         end_score = np.log10((n_ends + smoothing) / denominator)
         for block in blocks(batches, BLOCK_BYTES):
-            words, owners = _words(block["text"])
-            places = pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy()
-            n_all, n_rare = (np.bincount(some, minlength=len(block)) for some in (owners, owners[places < 0]))
-            score = np.bincount(owners, scores[places], len(block)) + end_score
-            rare = pa.ListArray.from_arrays(np.append(0, n_rare.cumsum()), words.filter(places < 0))
+            pieces = _pieces(block["text"])
+            places = pc.index_in(pieces.flatten(), known).fill_null(-1).to_numpy()
+            bounds, unknown = pieces.offsets.to_numpy(), np.flatnonzero(places < 0)
+            rare_bounds = np.searchsorted(unknown, bounds)
+            n_all = np.diff(bounds - np.searchsorted(np.flatnonzero(places == len(known) - 1), bounds))
+            n_rare, owners = np.diff(rare_bounds), np.arange(len(block)).repeat(np.diff(bounds))
+            score = np.bincount(owners, scores.take(places), len(block)) + end_score
+            rare = pa.ListArray.from_arrays(rare_bounds, pieces.flatten().take(unknown))
             columns = [block["key"], n_all + 1, n_all - n_rare + (n_ends > 0), score, rare]
             yield pa.record_batch(columns, schema=arrow_schema)
 
@@ -66,17 +71,15 @@ def unigram_scores(
     )
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words in order, and the number of the text that each comes from."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = pc.not_equal(pieces.flatten(), "")
-    return pieces.flatten().filter(is_word), pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+def _pieces(texts: pa.Array) -> pa.ListArray:
+    """Each text's words in order, with some empty pieces among them."""
+    return pc.ascii_split_whitespace(pc.ascii_lower(texts))
 
 
 def _word_counts(training: DataFrame) -> DataFrame:
     def count(batches):
         for block in blocks(batches, BLOCK_BYTES):
-            yield pa.record_batch(_words(block["text"])[0].value_counts().flatten(), ["word", "count"])
+            yield pa.record_batch(_pieces(block["text"]).flatten().value_counts().flatten(), ["word", "count"])
 
     counted = training.select(text_or_empty().alias("text")).mapInArrow(count, "word string, count long")
-    return counted.groupBy("word").agg(F.sum("count").alias("count"))
+    return counted.where(F.octet_length("word") > 0).groupBy("word").agg(F.sum("count").alias("count"))

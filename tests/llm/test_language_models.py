@@ -10,6 +10,8 @@ import pyarrow as pa
 import pytest
 
 from cardsieve.llm import context_mixing as mixing
+from cardsieve.llm import word_contexts
+from cardsieve.llm.context_counts import Logits, summed_counts
 from cardsieve.llm.context_mixing import ContextMixer, Contexts, Predictions, code_lengths
 from cardsieve.llm.jobs import language_model_scores
 from cardsieve.llm.unigrams import unigram_scores
@@ -107,6 +109,33 @@ def test_a_bundle_fetches_each_rare_cell_once_and_keeps_equal_rows(spark, monkey
     assert 0 < len(fetched) == len(set(fetched)) <= split.contexts.n_predictors * (len(text) + 1)
 
 
+def test_contexts_are_searched_for_less_often_than_once_a_step(mixer, monkeypatch):
+    nearest, searches, text = Logits._nearest, [], "the rat ran on the mat. " * 2_000
+    monkeypatch.setattr(Logits, "_nearest", lambda *given: searches.append(1) or nearest(*given))
+    code_lengths(pa.array([text]), Predictions(mixer.contexts, mixer.logits))
+    assert len(searches) < len(text) / mixing.STRETCH_BYTES
+
+
+def test_a_word_is_hashed_once_however_often_it_occurs():
+    cells, places = word_contexts.Words(pa.array(["a cat sat " * 1_000])).cells_by_byte(0)
+    assert len(cells) < 20 and len(places) == 10_001
+
+
+@pytest.mark.parametrize("orders", [(2, 3, 5), (1, 7)])
+def test_counts_do_not_depend_on_the_parts_in_which_they_are_taken(orders, monkeypatch):
+    texts = ["", " ", "\n\n", "a\x00b\tc ", *TRAINING_TEXTS, "x" * 300, prose(1, 70), ""]
+
+    def counted() -> tuple[np.ndarray, np.ndarray]:
+        parts = mixing._cell_counts([pa.record_batch({"text": texts})], Contexts(orders))
+        return summed_counts(*map(np.concatenate, zip(*parts)))
+
+    whole = counted()
+    monkeypatch.setattr(mixing, "COUNTED_BYTES", 1)
+    monkeypatch.setattr(mixing, "HELD_WINDOWS", 20)
+    assert all(map(np.array_equal, counted(), whole))
+    assert whole[1].sum() == (len(orders) + 1) * sum(len(text.encode()) + 1 for text in texts)
+
+
 @pytest.mark.parametrize("length", [8, 300])
 def test_the_start_of_a_long_word_predicts_its_end(spark, length):
     seen, other, crossed = (f"{first}{'m' * length}{last}" for first, last in ("ax", "by", "ay"))
