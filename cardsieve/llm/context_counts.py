@@ -7,14 +7,14 @@ Cells travel packed by stripe, a range of hashes, because a row for each would b
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import starmap
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.batches import batch_of, schema_of, utf8_bytes
+from cardsieve.llm.batches import batch_of, schema_of, stream_batches, utf8_bytes
 from cardsieve.session import shuffle_width
 from cardsieve.sources.workspace import short_lived_shuffles, stored
 
@@ -118,14 +118,14 @@ def count_contexts(rows: DataFrame, cells_of: Callable[[Iterable], Iterable[tupl
     width = shuffle_width(rows.sparkSession)
     n_stripes = max(LEAST_STRIPES, STRIPES_PER_TASK * width)
 
-    def striped(cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        parts = [(no, cells[own].tobytes(), counts[own].tobytes()) for no, own in _stripes(cells, n_stripes)]
-        return batch_of(parts, arrow_schema)
+    def striped(cells: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        parts = ((no, cells[own].tobytes(), counts[own].tobytes()) for no, own in _stripes(cells, n_stripes))
+        return stream_batches(parts, arrow_schema)
 
     def count(batches):
         # Python workers are reused, and Arrow holds on to what earlier tasks have freed.
         pa.default_memory_pool().release_unused()
-        return starmap(striped, cells_of(batches))
+        return chain.from_iterable(starmap(striped, cells_of(batches)))
 
     by_stripe = rows.mapInArrow(count, schema).repartition(width, "stripe").groupBy("stripe")
     with short_lived_shuffles(rows.sparkSession):
@@ -140,14 +140,21 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
 def summed_counts(keys: np.ndarray, counts: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The different keys, put in order by a sort of that ``kind``, and the sum of each one's counts."""
     order = np.argsort(keys, kind=kind)
-    starts = run_starts(keys := keys.take(order))
-    running = counts.take(order).cumsum()
-    return keys.take(starts), np.diff(running.take(starts[1:] - 1), prepend=running.dtype.type(0), append=running[-1])
+    # Each array is let go as soon as the next one is made from it.
+    counts = counts.take(order)
+    keys = keys.take(order)
+    del order
+    lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+    keys = keys.take(lasts)
+    counts = counts.cumsum(out=counts).take(lasts)
+    return keys, np.diff(counts, prepend=counts.dtype.type(0))
 
 
 def merged_counts(held: tuple | None, more: tuple) -> tuple[np.ndarray, np.ndarray]:
     """Add sorted keys and their counts to those ``held``, if any. A stable sort only has to merge the two."""
-    return more if held is None else summed_counts(*map(np.concatenate, zip(held, more)), "stable")
+    if held is None:
+        return more
+    return summed_counts(np.append(held[0], more[0]), np.append(held[1], more[1]), "stable")
 
 
 def _stripes(cells: np.ndarray, n_stripes: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -6,6 +6,7 @@ adaptive map refines the sum. Mixer and map learn from a text while they code it
 score depends on the text and the corpus but not on how either is partitioned.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, batched, pairwise
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.batches import blocks, schema_of, utf8_bytes
+from cardsieve.llm.batches import blocks, schema_of
 from cardsieve.llm.context_counts import (
     COMMON_CELLS,
     LOGIT_STEP,
@@ -30,7 +31,7 @@ from cardsieve.llm.context_counts import (
     summed_counts,
 )
 from cardsieve.llm.frames import row_key, text_or_empty
-from cardsieve.llm.word_contexts import END, Words
+from cardsieve.llm.word_contexts import END, Words, lower_bytes
 from cardsieve.session import shuffle_width
 
 # A window is a byte and at most this many before it, read as one little-endian number.
@@ -38,9 +39,13 @@ CONTEXT_BYTES = 7
 # The mixer and the map are updated after every stretch of this many bytes.
 STRETCH_BYTES = 128
 # Texts are coded side by side, this many at a time. Their contexts are looked up for several steps at once.
-LANES, STEPS_PER_LOOK_UP = 64, 8
-COUNTED_BYTES, CODED_BYTES = 4 << 20, 10 << 20
-# Windows are turned into cells once this many different ones have been counted.
+LANES, STEPS_PER_LOOK_UP = 40, 12
+# A task works on this much text at a time, because each byte of it takes ten or more in arrays.
+COUNTED_BYTES, CODED_BYTES = 3 << 20, 4_500_000
+# This many keys, and the arrays made from them, fit into the processor's cache.
+PIECE_KEYS = 1 << 14
+CACHE_LINE_BYTES = 64
+# Windows, and the cells of words, are passed on once this many different ones have been counted.
 HELD_WINDOWS = 1 << 20
 # Texts ask for their rare contexts together, in bundles of about this many bytes.
 BUNDLE_BYTES = 8 << 20
@@ -171,12 +176,17 @@ class Predictions:
             answers = np.empty((len(windows), len(contexts.orders)), np.uint64)
             for place, order in enumerate(contexts.orders):
                 # A new window is always a new cell of the longest order, but seldom of a shorter one.
-                look_up = of_cells if order == max(contexts.orders) else short_cells.of
+                look_up = of_cells if order == max(contexts.orders) else recent_cells.of
                 answers[:, place] = look_up(contexts.cells(windows, order)).ravel()
             return answers
 
-        short_cells = _Cache(lambda cells: of_cells(cells)[:, None])
-        self.contexts, self.of_cells, self._windows = contexts, of_cells, _Cache(of_windows)
+        recent_cells = _Cache(lambda cells: of_cells(cells)[:, None])
+        self.contexts, self._cells, self._windows = contexts, recent_cells, _Cache(of_windows)
+
+    def replace_cells(self, cells: np.ndarray) -> None:
+        """Overwrite each cell with its packed logits."""
+        for piece in _pieces(cells):
+            piece[:] = self._cells.of(piece)[:, 0]
 
     def of(self, stretches: np.ndarray, of_words: np.ndarray) -> np.ndarray:
         """In steps of ``LOGIT_STEP``: by predictor, stretch, byte and bit. The last predictor says ``of_words``."""
@@ -215,33 +225,48 @@ def code_lengths(texts: pa.Array, predictions: Predictions) -> np.ndarray:
     weights[:, :, :GATES] = 1 / n_predictors
     bends = np.zeros((len(MAP_KNOTS), len(texts)), np.float32)
     bits = np.zeros(len(texts))
+    # All steps work in the same memory, which therefore stays in the processor's cache.
+    planes = _aligned((n_predictors + len(MAP_KNOTS) + 2, LANES, 8 * STRETCH_BYTES))
     openings = np.eye(GATES + 1, GATES, dtype=np.float32) * LOGIT_STEP
+    first_gates = (GATES + 1) * np.arange(LANES)[:, None]
     for lanes, predicted, gates in _steps(texts, predictions):
-        inputs, own = predicted.astype(np.float32), weights.take(lanes, axis=1)
-        chosen = gates + (GATES + 1) * np.arange(len(lanes))[:, None]
-        logits = np.zeros((len(lanes), 8 * STRETCH_BYTES), np.float32)
-        for said, by_gate in zip(inputs, LOGIT_STEP * own.reshape(n_predictors, -1, 8)):
-            weighted = by_gate.take(chosen, axis=0)
-            weighted *= said
-            logits += weighted.reshape(logits.shape)
-        ramps, spare = [logits.clip(-knot, knot) for knot in MAP_KNOTS], weighted.reshape(logits.shape)
-        for bend, ramp in zip(bends, ramps):
-            logits += np.multiply(ramp, bend[lanes, None], out=spare)
+        inputs, (*ramps, logits, spare) = planes[:n_predictors, : len(lanes)], planes[n_predictors:, : len(lanes)]
+        own, chosen = weights.take(lanes, axis=1), (gates + first_gates[: len(lanes)]).ravel()
+        inputs[:] = predicted.reshape(inputs.shape)
+        for place, by_gate in enumerate(LOGIT_STEP * own.reshape(n_predictors, -1, 8)):
+            weighted = spare if place else logits
+            by_gate.take(chosen, axis=0, out=weighted.reshape(-1, 8), mode="wrap")
+            weighted *= inputs[place]
+            if place:
+                logits += weighted
+        for knot, ramp in zip(MAP_KNOTS, ramps):
+            logits.clip(-knot, knot, out=ramp)
+        own_bends = bends.take(lanes, axis=1)
+        for bend, ramp in zip(own_bends, ramps):
+            logits += np.einsum("lb,l->lb", ramp, bend, out=spare)
         logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=spare)
         odds_against = np.exp(np.negative(spare, out=spare), out=logits)
         surprise = np.add(odds_against, 1, out=spare)
         error = np.divide(odds_against, surprise, out=odds_against)
         bits[lanes] += np.log2(surprise, out=surprise).sum(axis=1) - 8 * (gates == GATES).sum(axis=1)
 
-        for bend, ramp in zip(bends, ramps):
-            bend[lanes] += (MAP_RATE * np.vecdot(error, ramp)).clip(-LARGEST_UPDATE, LARGEST_UPDATE)
-        inputs *= error.reshape(inputs.shape[1:])
-        slopes = openings.take(gates, axis=0).mT @ inputs
+        bend_slopes = np.vecdot(error, planes[n_predictors:-2, : len(lanes)])
+        bends[:, lanes] = own_bends + (MAP_RATE * bend_slopes).clip(-LARGEST_UPDATE, LARGEST_UPDATE)
+        for said in inputs:
+            said *= error
+        slopes = openings.take(gates, axis=0).mT @ inputs.reshape(predicted.shape)
         own[:, :, :GATES] += (MIXER_RATE * slopes).clip(-LARGEST_UPDATE, LARGEST_UPDATE)
         weights[:, lanes] = own
     return bits
 
 
+def _aligned(shape: tuple[int, ...]) -> np.ndarray:
+    """An empty array of floats that starts where a line of the processor's cache does."""
+    size = 4 * math.prod(shape)
+    memory = np.empty(size + CACHE_LINE_BYTES, np.uint8)
+    return memory[-memory.ctypes.data % CACHE_LINE_BYTES :][:size].view(np.float32).reshape(shape)
+
+
 def _cache_places(keys: np.ndarray) -> np.ndarray:
     return (keys * _HASH_MULTIPLIER >> 64 - CACHE_BITS).view(np.int64)
 
@@ -259,20 +284,38 @@ def _cell_counts(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> Itera
 
     Windows and words are counted first, so cells are worked out only for the different ones.
     """
-
-    def counted() -> tuple[np.ndarray, np.ndarray]:
-        parts = [(cells, np.add.reduceat(windows[1], firsts)) for cells, firsts in contexts.distinct_cells(windows[0])]
-        return tuple(map(np.concatenate, zip(*parts, words)))
-
     windows = words = None
     for block in blocks(batches, COUNTED_BYTES):
         windows = merged_counts(windows, _runs(_sorted_windows(block["text"], contexts)))
-        words = merged_counts(words, summed_counts(*Words(block["text"]).counted_cells()))
-        if max(len(windows[0]), len(words[0])) >= HELD_WINDOWS:
-            yield counted()
-            windows = words = None
+        if len(windows[0]) >= HELD_WINDOWS:
+            yield _window_cells(*windows, contexts)
+            windows = None
+        words = merged_counts(words, _word_cells(block["text"]))
+        if len(words[0]) >= HELD_WINDOWS:
+            yield words
+            words = None
+    if words is not None:
+        yield words
     if windows is not None:
-        yield counted()
+        yield _window_cells(*windows, contexts)
+
+
+def _window_cells(windows: np.ndarray, counts: np.ndarray, contexts: Contexts) -> tuple[np.ndarray, np.ndarray]:
+    parts = [(cells, np.add.reduceat(counts, firsts)) for cells, firsts in contexts.distinct_cells(windows)]
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _word_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted cells of all words, and their counts. Most words occur once, and need no count to be sorted along."""
+    cells, repeats = Words(texts).counted_cells()
+    recurring = np.flatnonzero(repeats > 1)
+    further = cells.take(recurring), repeats.take(recurring) - 1
+    cells.sort()
+    cells, counts = _runs(cells)
+    if len(recurring):
+        repeated, more = summed_counts(*further)
+        counts[np.searchsorted(cells, repeated)] += more
+    return cells, counts
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -280,6 +323,16 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered.take(firsts), np.diff(firsts, append=len(ordered))
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The different keys in order. Sorts ``keys`` in place."""
+    keys.sort()
+    return keys.take(run_starts(keys))
+
+
+def _pieces(keys: np.ndarray) -> Iterator[np.ndarray]:
+    return (keys[first : first + PIECE_KEYS] for first in range(0, len(keys), PIECE_KEYS))
+
+
 def _sorted_windows(texts: pa.Array, contexts: Contexts) -> np.ndarray:
     stream, starts, lengths = _stream(texts)
     windows = contexts.windows(stream[None, : CONTEXT_BYTES + starts[-1] + lengths[-1]])
@@ -291,17 +344,18 @@ def _sorted_windows(texts: pa.Array, contexts: Contexts) -> np.ndarray:
 
 def _lacking_cells(batches: Iterable[pa.RecordBatch], contexts: Contexts, common: Logits) -> np.ndarray:
     """The distinct cells of each ``text`` whose context ``common`` does not have, sorted."""
-    found = []
-    for block in blocks(batches, COUNTED_BYTES):
-        windows, _ = _runs(_sorted_windows(block["text"], contexts))
-        found += [cells for cells, _ in (*contexts.distinct_cells(windows), Words(block["text"]).counted_cells())]
-    cells, _ = _runs(np.sort(np.concatenate(found)))
-    return cells[_in_pieces(common.lacks, cells)]
+    parts = [block["text"] for block in blocks(batches, COUNTED_BYTES)]
+
+    def windows_of(texts: pa.Array) -> np.ndarray:
+        windows = _sorted_windows(texts, contexts)
+        return windows.take(run_starts(windows))
 
+    def by_predictor() -> Iterator[np.ndarray]:
+        for cells, _ in contexts.distinct_cells(_distinct(np.concatenate(list(map(windows_of, parts))))):
+            yield _distinct(cells)
+        yield _distinct(np.concatenate([_distinct(Words(texts).counted_cells()[0]) for texts in parts]))
 
-def _in_pieces(look_up: Callable[[np.ndarray], np.ndarray], cells: np.ndarray) -> np.ndarray:
-    """Search for only as many cells at a time as the processor's cache holds."""
-    return np.concatenate(list(map(look_up, np.array_split(cells, len(cells) // (LANES * STRETCH_BYTES) + 1))))
+    return np.sort(np.concatenate([own[common.lacks(own)] for cells in by_predictor() for own in _pieces(cells)]))
 
 
 def _gates(stretches: np.ndarray) -> np.ndarray:
@@ -312,7 +366,7 @@ def _gates(stretches: np.ndarray) -> np.ndarray:
 
 def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts in lower case, each after its first context; where these contexts start; and the bytes to code."""
-    data, bounds = utf8_bytes(pc.ascii_lower(texts))
+    data, bounds = lower_bytes(texts)
     padding = np.full(CONTEXT_BYTES + STRETCH_BYTES, END, np.uint8)
     stream = np.append(np.insert(data, bounds[:-1].repeat(CONTEXT_BYTES), END), padding)
     return stream, bounds[:-1] + CONTEXT_BYTES * np.arange(len(texts)), np.diff(bounds) + 1
@@ -322,9 +376,9 @@ def _steps(texts: pa.Array, predictions: Predictions) -> Iterator[tuple[np.ndarr
     """Some texts' numbers, and the predictions and gates for the next stretch of each."""
     stream, starts, lengths = _stream(texts)
     windows = sliding_window_view(stream, CONTEXT_BYTES + STRETCH_BYTES)
-    word_cells, word_places = Words(texts).cells_by_byte(STRETCH_BYTES)
+    of_words, word_places = Words(texts).cells_by_byte(STRETCH_BYTES)
+    predictions.replace_cells(of_words)
     word_places, earlier_bytes = sliding_window_view(word_places, STRETCH_BYTES), lengths.cumsum() - lengths
-    of_words = _in_pieces(predictions.of_cells, word_cells)
     counts = -(-lengths // STRETCH_BYTES)
     firsts, owners = counts.cumsum() - counts, np.arange(len(texts)).repeat(counts)
     # The stretches are dealt over the steps in turn, which keeps all lanes busy. A text that wraps around from the

@@ -14,6 +14,8 @@ BLOCK_BYTES = 8 << 20
 # A short word is broadcast if it makes up more than one in this many tokens, so there are fewer than this many.
 COMMON_WORDS = 1 << 21
 COMMON_WORD_BYTES = 24
+# The scores of rare words are summed as whole numbers of this unit, in two halves of which neither can overflow.
+SCORE_UNIT, HALF_BITS = 2.0**-52, 31
 
 
 def unigram_scores(
@@ -55,19 +57,22 @@ def unigram_scores(
 
     partial = stored(texts.mapInArrow(look_up, schema).withColumn("row_no", F.monotonically_increasing_id()))
     word_score = F.log10((F.coalesce("count", F.lit(0)) + smoothing) / denominator)
+    # Whole numbers add up alike in any order, so equal texts get equal scores.
+    units = (word_score / SCORE_UNIT).cast("long")
+    upper, lower = F.sum(F.shiftright(units, HALF_BITS)), F.sum(units.bitwiseAND((1 << HALF_BITS) - 1))
+    rare_score = (upper * 2.0**HALF_BITS + lower) * SCORE_UNIT
     rare = (
         partial.select("row_no", F.explode("rare").alias("word"))
         .join(vocabulary, "word", "left")
         .groupBy("row_no")
-        # Decimals add up alike in any order, so equal texts get equal scores.
-        .agg(F.count("count").alias("n_rare_known"), F.sum(word_score.cast("decimal(18, 15)")).alias("rare_score"))
+        .agg(F.count("count").alias("n_rare_known"), rare_score.alias("rare_score"))
     )
     return partial.join(rare, "row_no", "left").select(
         "key",
         "n_tokens",
         F.expr("n_common + coalesce(n_rare_known, 0) as n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        F.expr("score + coalesce(double(rare_score), 0) as base_score"),
+        F.expr("score + coalesce(rare_score, 0) as base_score"),
     )
 
 

@@ -3,6 +3,8 @@
 Most words recur, so their cells are worked out once for each different word.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +13,8 @@ from cardsieve.llm.batches import utf8_bytes
 
 # UTF-8 never holds this byte. It ends each text, and fills the context of a text's first bytes.
 END = 0xFF
+# Words are hashed about this many letters at a time.
+HASHED_LETTERS = 1 << 15
 _HASH_BASE = 0xD1342543DE82EF95
 
 
@@ -21,44 +25,66 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array):
-        data, bounds = utf8_bytes(pc.ascii_lower(texts))
-        stream = np.insert(data, bounds, END)
-        opens = stream <= 0x20
-        opens[bounds + np.arange(len(bounds))] = True
-        self._cuts = cuts = np.flatnonzero(opens)
+        stream, cuts = _cut(texts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(stream)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        self._word_nos = words.indices.to_numpy()
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        # What Arrow's own pool has freed is of no use to numpy, so a worker would hold the peaks of both.
+        words = pc.dictionary_encode(words, memory_pool=pa.system_memory_pool())
+        self._cuts, self._word_nos = cuts, words.indices.to_numpy()
         letters, self._bounds = utf8_bytes(words.dictionary)
-        closings = stream.take(cuts[1:])
+        closings, lasts = stream.take(cuts[1:]), self._bounds[1:] - 1
         self._unspaced = np.flatnonzero(closings != 0x20)
-        contexts, lasts = _prefix_hashes(letters, self._bounds) >> 8 << 8, self._bounds[1:] - 1
-        following = np.roll(letters, -1)
-        following[lasts] = 0x20
-        unspaced_cells = contexts.take(lasts.take(self._word_nos.take(self._unspaced))) | closings.take(self._unspaced)
-        self._cells = np.append(contexts | following, unspaced_cells)
+        self._cells = cells = np.empty(len(letters) + len(self._unspaced), "<u8")
+        _hash_prefixes(letters, self._bounds, cells)
+        cells[len(letters) :] = cells.take(lasts.take(self._word_nos.take(self._unspaced)))
+        following = cells.view(np.uint8)[::8]
+        following[: len(letters) - 1], following[lasts] = letters[1:], 0x20
+        following[len(letters) :] = closings.take(self._unspaced)
 
     def counted_cells(self) -> tuple[np.ndarray, np.ndarray]:
         """The cells that occur, a few of them more than once, and their repeats."""
         sizes, repeats = np.bincount(self._word_nos), np.ones(len(self._cells), np.int64)
         repeats[: self._bounds[-1]] = sizes.repeat(np.diff(self._bounds))
         repeats[self._bounds[1:] - 1] -= np.bincount(self._word_nos.take(self._unspaced), minlength=len(sizes))
-        occurring = np.flatnonzero(repeats)
-        return self._cells.take(occurring), repeats.take(occurring)
+        occurs = repeats > 0
+        return self._cells[occurs], repeats[occurs]
 
     def cells_by_byte(self, padding: int) -> tuple[np.ndarray, np.ndarray]:
         """Some cells, and which of them each byte and each text's end has, followed by ``padding`` zeros."""
         starts, size = self._cuts[:-1], self._cuts[-1]
-        places = np.arange(size + padding, dtype=np.uint32)
-        places[:size] -= (starts - self._bounds.take(self._word_nos)).astype(np.uint32).repeat(np.diff(self._cuts))
+        # The place rises by one within a word, and jumps where the next word starts.
+        places = np.ones(size + padding, np.uint32)
+        shifts = self._bounds.astype(np.uint32).take(self._word_nos) - starts.astype(np.uint32)
+        places[starts] = np.diff(shifts, prepend=np.uint32(1)) + 1
+        places.cumsum(dtype=np.uint32, out=places)
         places[self._cuts.take(self._unspaced + 1) - 1] = np.arange(self._bounds[-1], len(self._cells))
         places[size:] = 0
         return self._cells, places
 
 
-def _prefix_hashes(letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def lower_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts with A-Z in lower case, and the bounds between the texts."""
+    return utf8_bytes(pc.ascii_lower(texts, memory_pool=pa.system_memory_pool()))
+
+
+def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts with an ``END`` around each, and where their words start. The last start ends the last word."""
+    data, bounds = lower_bytes(texts)
+    stream = np.insert(data, bounds, END)
+    opens = stream <= 0x20
+    opens[bounds + np.arange(len(bounds))] = True
+    return stream, np.flatnonzero(opens)
+
+
+def _hash_prefixes(letters: np.ndarray, bounds: np.ndarray, out: np.ndarray) -> None:
     """For each letter, a polynomial in its word up to there. Scaled by powers, it is a difference of running sums."""
-    terms = (letters + np.uint64(1)) * np.full(len(letters), pow(_HASH_BASE, -1, 1 << 64), np.uint64).cumprod()
-    sums = terms.cumsum()
-    sums -= (sums.take(bounds[:-1]) - terms.take(bounds[:-1])).repeat(np.diff(bounds))
-    return sums * np.full(len(letters), _HASH_BASE, np.uint64).cumprod() * np.uint64(_HASH_BASE)
+    edges = np.unique(np.searchsorted(bounds, [*range(0, len(letters), HASHED_LETTERS), len(letters)]))
+    longest = np.diff(bounds.take(edges)).max()
+    falling = np.full(longest, pow(_HASH_BASE, -1, 1 << 64), np.uint64).cumprod()
+    rising = np.full(longest, _HASH_BASE, np.uint64).cumprod() * np.uint64(_HASH_BASE)
+    for first, last in pairwise(edges):
+        own, cuts = slice(bounds[first], bounds[last]), bounds[first : last + 1] - bounds[first]
+        terms = (letters[own] + np.uint64(1)) * falling[: cuts[-1]]
+        sums = terms.cumsum()
+        sums -= (sums.take(cuts[:-1]) - terms.take(cuts[:-1])).repeat(np.diff(cuts))
+        np.multiply(sums, rising[: cuts[-1]], out=out[own])

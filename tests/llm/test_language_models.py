@@ -2,6 +2,8 @@
 
 import math
 import random
+import string
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -25,6 +27,24 @@ def mixer(spark):
     return ContextMixer.fit(table(spark, [document(0, text) for text in TRAINING_TEXTS]))
 
 
+@pytest.fixture(scope="module")
+def bundle() -> pa.RecordBatch:
+    """As much text as a task codes at once. Its words are random letters, made up for the test."""
+    generator = random.Random(0)
+    words = ["".join(generator.choices(string.ascii_lowercase, k=7)) for _ in range(20_000)]
+    texts = [" ".join(generator.choices(words, k=512)) for _ in range(mixing.BUNDLE_BYTES // 4096)]
+    return pa.record_batch({"text": texts})
+
+
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def bit_contexts(text: str):
     """For each bit of a text and of its end: the bit, its place, the depth in the word, and its contexts."""
     data = b"\xff" * 8 + text.encode().lower() + b"\xff"
@@ -116,6 +136,24 @@ def test_contexts_are_searched_for_less_often_than_once_a_step(mixer, monkeypatc
     assert len(searches) < len(text) / mixing.STRETCH_BYTES
 
 
+def test_a_bundle_is_coded_in_under_eight_times_its_size(mixer, bundle):
+    schema = pa.schema({"n_bytes": pa.int64(), "bits": pa.float64()})
+    peak = peak_bytes(lambda: list(mixing._coded([bundle], Predictions(mixer.contexts, mixer.logits), schema)))
+    assert peak < 8 * mixing.BUNDLE_BYTES
+
+
+def test_words_that_never_recur_take_little_more_memory_than_their_cells():
+    text = " ".join(f"{number:019}" for number in range(100_000))
+    assert peak_bytes(lambda: word_contexts.Words(pa.array([text]))) < 12 * len(text)
+
+
+def test_cells_do_not_depend_on_how_many_letters_are_hashed_at_once(monkeypatch):
+    texts = pa.array(["", "\n", *TRAINING_TEXTS, "x" * 300, prose(1, 70), "y" * 50])
+    whole = np.take(*word_contexts.Words(texts).cells_by_byte(0))
+    monkeypatch.setattr(word_contexts, "HASHED_LETTERS", 7)
+    assert np.array_equal(np.take(*word_contexts.Words(texts).cells_by_byte(0)), whole)
+
+
 def test_a_word_is_hashed_once_however_often_it_occurs():
     cells, places = word_contexts.Words(pa.array(["a cat sat " * 1_000])).cells_by_byte(0)
     assert len(cells) < 20 and len(places) == 10_001
